@@ -10,8 +10,8 @@ SMALLEST_PROBABILITY = 1e-15
 
 
 def is_finite(value: Column) -> Column:
-    """False for NaN and the infinities, null for null. Spark orders NaN above infinity."""
-    return (value > float("-inf")) & (value < float("inf"))
+    """False for NaN and the infinities, null for null."""
+    return ~F.isnan(value) & (F.abs(value) != float("inf"))
 
 
 def sigmoid(value: Column) -> Column:

@@ -19,18 +19,18 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
-def collect_if_small(table: DataFrame, row_bytes: int) -> pa.Table | None:
-    """The table's rows, or None if they exceed the broadcast limit."""
-    max_rows = _rows_per_block(table, row_bytes)
+def collect_if_small(table: DataFrame, row_bytes: int, limit: Limit = Limit.BROADCAST_BYTES) -> pa.Table | None:
+    """The table's rows, or None if they exceed the limit."""
+    max_rows = _rows_within(limit, table, row_bytes)
     collected = table.limit(max_rows + 1).toArrow()
     return collected if collected.num_rows <= max_rows else None
 
 
 def collect_model_part(table: DataFrame, row_bytes: int, description: str) -> pa.Table:
     """The rows of something that is only usable whole, such as a net's layers; an error if it is too large."""
-    collected = collect_if_small(table, row_bytes)
+    collected = collect_if_small(table, row_bytes, Limit.MODEL_BYTES)
     if collected is None:
-        raise ValueError(f"Too many {description} for one model; check the input or raise {Limit.BROADCAST_BYTES.key}")
+        raise ValueError(f"Too many {description} for one model; check the input or raise {Limit.MODEL_BYTES.key}")
     return collected
 
 
@@ -52,7 +52,7 @@ def map_against(
         return rows.mapInArrow(lambda batches: task(batches, shared.value), schema)
 
     table = stage(table, "blocks")
-    n_blocks = math.ceil(table.count() / _rows_per_block(table, row_bytes))
+    n_blocks = math.ceil(table.count() / _rows_within(Limit.BROADCAST_BYTES, table, row_bytes))
     n_lanes = math.ceil(task_count(spark) / n_blocks)
     lane = F.pmod(F.xxhash64(rows.columns[0]), F.lit(n_lanes))
     block = F.pmod(F.xxhash64(table.columns[0]), F.lit(n_blocks))
@@ -93,5 +93,5 @@ def _unwrap(batches, side: str) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_struct_array(batch[side].drop_null())
 
 
-def _rows_per_block(table: DataFrame, row_bytes: int) -> int:
-    return max(1, Limit.BROADCAST_BYTES.of(table.sparkSession) // max(1, row_bytes))
+def _rows_within(limit: Limit, table: DataFrame, row_bytes: int) -> int:
+    return max(1, limit.of(table.sparkSession) // max(1, row_bytes))

@@ -1,6 +1,6 @@
 """The results of ``evaluation`` stated in DuckDB SQL; the AUCs compare every positive with every negative."""
 
-from nextpick.plans.views_sql import ROW_LOSS, SCORED_ROW
+from nextpick.plans.views_sql import IS_PROBABILITY, ROW_LOSS, SCORED_ROW
 
 _SCORED = f"scored AS (SELECT * FROM eval_scores WHERE {SCORED_ROW})"
 
@@ -63,9 +63,9 @@ SELECT model, step, count(*) FILTER ({SCORED_ROW}) AS n_rows, count(*) - n_rows
        avg({ROW_LOSS}) FILTER ({SCORED_ROW}) AS log_loss
 FROM eval_scores GROUP BY model, step"""
 
-RANK_SCORED_CANDIDATES = """WITH latest AS (
+RANK_SCORED_CANDIDATES = f"""WITH latest AS (
     SELECT model, step, reviewer_id, asin, first(score ORDER BY scored_at DESC, score DESC) AS score
-    FROM eval_scores WHERE reviewer_id IS NOT NULL AND asin IS NOT NULL AND score BETWEEN 0 AND 1 GROUP BY ALL
+    FROM eval_scores WHERE reviewer_id IS NOT NULL AND asin IS NOT NULL AND {IS_PROBABILITY} GROUP BY ALL
 )
 SELECT model, step, reviewer_id,
        CAST(row_number() OVER (PARTITION BY model, step, reviewer_id ORDER BY score DESC, asin) AS INT) AS rank_no,

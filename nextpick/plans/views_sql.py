@@ -23,7 +23,9 @@ RATING_LINES = r"""rating_lines AS (
     WHERE feed = 'ratings' AND regexp_full_match(line, '\d{1,18},\d{1,18},\d{1,18}(\.\d+)?,\d{1,18}')
 )"""
 
-SCORED_ROW = "label IN (0, 1) AND score BETWEEN 0 AND 1"
+# DuckDB may settle a range test from Parquet statistics, which leave out NaN.
+IS_PROBABILITY = "isfinite(score) AND score BETWEEN 0 AND 1"
+SCORED_ROW = f"label IN (0, 1) AND {IS_PROBABILITY}"
 ROW_LOSS = "-ln(greatest(CASE WHEN label = 1 THEN score ELSE 1 - score END, 1e-15))"
 
 

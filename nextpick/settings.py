@@ -15,6 +15,8 @@ class Limit(Enum):
     SLICE_ROWS = ("sliceRows", 100_000)
     # Largest table that is collected or broadcast; larger ones are shuffled in blocks of this size.
     BROADCAST_BYTES = ("broadcastBytes", 64 << 20)
+    # Largest net, forest or slate, which every task needs whole.
+    MODEL_BYTES = ("modelBytes", 64 << 20)
     # Items along one side of a tile of the item-by-item matrix.
     TILE_ITEMS = ("tileItems", 2048)
     # Users with more items than this are not paired out when only the best neighbours are wanted.
