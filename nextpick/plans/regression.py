@@ -18,6 +18,7 @@ TRAIN_SHARE = 0.8
 SEED = 1234
 MAX_ITERATIONS = 500
 _BINARY_LABEL = "int(label > 0)"
+_POINT_COLUMNS = "line_id bigint, label int, split string"
 
 
 def train_binary_regression(
@@ -37,6 +38,8 @@ def train_binary_regression(
     """
     folder = run_folder(spark, model_dir)
     points, counts = _split_points(spark, points_path, folder, seed, input_format)
+    if points.n_points == 0:
+        return spark.createDataFrame([], f"{_POINT_COLUMNS}, probability double, threshold double, prediction int")
     rows = points.rows.withColumn("label", F.expr(_BINARY_LABEL))
     training = rows.where("split = 'train'")
     fitted = fit_regression(training, "binomial", max_iterations, penalty, l1_share)
@@ -80,6 +83,8 @@ def train_multinomial_regression(
     """
     folder = run_folder(spark, model_dir)
     points, counts = _split_points(spark, points_path, folder, seed, input_format)
+    if points.n_points == 0:
+        return spark.createDataFrame([], f"{_POINT_COLUMNS}, probabilities array<double>, prediction int")
     training = points.rows.where("split = 'train'")
     classes = sorted(collect_model_part(training.select("label").distinct(), 64 << 10, "classes")["label"].to_pylist())
     numbered = training.withColumn("label", F.array_position(F.lit(classes), F.col("label")) - 1)
@@ -126,8 +131,8 @@ def _split_points(spark: SparkSession, path: str, folder: str, seed: int, input_
     split = F.when(F.col("status") == "ok", draw_split(TRAIN_SHARE, seed, "line_id")).otherwise("skipped")
     lines = ingest_points(spark, path, folder, input_format).withColumn("split", split)
     counts = lines.selectExpr(*(f"count_if(split = '{name}') AS {name}" for name in ("train", "test", "skipped"))).first()
-    if counts.train == 0:
-        raise ValueError(f"There are no training points in {path}")
+    if counts.test and not counts.train:
+        raise ValueError(f"Too few points in {path}: none was drawn for training")
     points = SparsePoints.of(valid_rows(lines))
     if points.positions is not None:
         write_table(points.positions, folder, "feature_positions")

@@ -62,14 +62,23 @@ def empty_dir(small_dir, tmp_path_factory):
 
 
 @pytest.fixture
-def set_limits(spark):
-    def apply(limits):
-        for limit, value in limits.items():
-            spark.conf.set(limit.key, value)
+def set_conf(spark):
+    """Change session settings for one test."""
+    changed = set()
+
+    def apply(settings):
+        changed.update(settings)
+        for key, value in settings.items():
+            spark.conf.set(key, value)
 
     yield apply
-    for limit in Limit:
-        spark.conf.unset(limit.key)
+    for key in changed:
+        spark.conf.unset(key)
+
+
+@pytest.fixture
+def set_limits(set_conf):
+    return lambda limits: set_conf({limit.key: value for limit, value in limits.items()})
 
 
 @pytest.fixture
