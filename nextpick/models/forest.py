@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextpick.operators.blocks import collect_model_part
+from nextpick.sources.tables import small_table
 
 _NODE_BYTES = 1024
 _SPLIT_OR_LEAF = re.compile(r"If \(feature (\d+) (?:<= (\S+)|in \{(.*)\})\)|Predict: (\S+)")
@@ -118,7 +119,7 @@ class Forest:
     def explain(self, rows: DataFrame, is_positive: Column, rules: Sequence[tuple[float, str]]) -> DataFrame:
         """One row per leaf with its weight and rule from ``rules``, and ``n_rows`` and ``n_positive`` reaching it."""
         listed = [(leaf.tree_no, leaf.leaf_no, leaf.slot, *rule) for leaf, rule in zip(self.leaves, rules, strict=True)]
-        leaves = rows.sparkSession.createDataFrame(listed, "tree_no int, leaf_no int, slot int, weight double, rule string")
+        leaves = small_table(rows.sparkSession, listed, "tree_no int, leaf_no int, slot int, weight double, rule string")
         reached = rows.select(F.explode(self.slots()).alias("slot"), is_positive.alias("is_positive"))
         counts = reached.groupBy("slot").agg(F.count("*").alias("n_rows"), F.count_if("is_positive").alias("n_positive"))
         return leaves.join(counts, "slot", "left").fillna(0, ["n_rows", "n_positive"])

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from nextpick.operators.blocks import stage_for_fitting
 from nextpick.operators.metrics import best_f1
 from nextpick.operators.ordering import dense_index
-from nextpick.sources.workspace import stage
 
 # Up to this width, unused positions cost less than renumbering the features would.
 _ALWAYS_DIRECT_WIDTH = 1 << 16
@@ -46,9 +46,10 @@ class SparsePoints:
             if 4 * (n_in_use := in_use.count()) < width:
                 positions, width = in_use, n_in_use
                 lists = written.join(positions, "feature").groupBy("line_id").agg(F.sort_array(F.collect_list("position")).alias("positions"))
-                placed = stage(points.join(lists, "line_id", "left"), "points")
+                placed = points.join(lists, "line_id", "left")
         features = sparse_vector(width, F.coalesce("positions", F.array()), F.col("feature_values"))
-        return cls(placed.withColumn("features", features).drop("positions"), n_points, width, positions)
+        rows = stage_for_fitting(placed.withColumn("features", features).drop("positions", "feature_values"), "line_id", n_points)
+        return cls(rows, n_points, width, positions)
 
     def weights(self, model: LogisticRegressionModel) -> DataFrame:
         """``feature_index`` from 1, with 0 for the intercept, the ``n_points`` that write it, and its ``weight``."""

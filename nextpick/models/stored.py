@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from nextpick.functions import numbers
 from nextpick.models.descent import sigmoid
 from nextpick.operators.blocks import collect_model_part
-from nextpick.sources.tables import SCHEMAS
+from nextpick.sources.tables import SCHEMAS, small_table
 
 # Rows that go through a net together; few enough that the activations stay in the processor's cache.
 ROWS_PER_PASS = 1024
@@ -82,4 +82,4 @@ def nets_table(spark: SparkSession, nets: Mapping[str, Net]) -> DataFrame:
         for name, net in nets.items()
         for layer_no, layer in enumerate(net, start=1)
     ]
-    return spark.createDataFrame(rows, SCHEMAS["net_layers"])
+    return small_table(spark, rows, SCHEMAS["net_layers"])

@@ -35,12 +35,12 @@ def with_negative(events: DataFrame, user: str, n_items: int, seed: int) -> Data
 def _skip_seen_by_search(events: DataFrame, user: str, unseen_rank: Column, max_seen: int) -> DataFrame:
     """For short histories: binary search in the user's sorted items."""
     skipped = count_leading(F.col("seen"), lambda item, place: item - place <= F.col("unseen_rank"), max_seen)
-    return (
-        events.withColumn("seen", F.sort_array(F.collect_set("item_idx").over(Window.partitionBy(user))))
-        .withColumn("n_seen", F.size("seen"))
-        .withColumn("unseen_rank", unseen_rank)
-        .select(*events.columns, (F.col("unseen_rank") + skipped).alias("neg_idx"))
+    seen = F.sort_array(F.collect_set("item_idx"))
+    histories = events.groupBy(user).agg(
+        seen.alias("seen"), F.size(seen).alias("n_seen"), F.collect_list(F.struct(*events.drop(user).columns)).alias("events")
     )
+    ranked = histories.select(user, "seen", "n_seen", F.inline("events")).withColumn("unseen_rank", unseen_rank)
+    return ranked.select(*events.columns, (F.col("unseen_rank") + skipped).alias("neg_idx"))
 
 
 def _skip_seen_by_merge(events: DataFrame, user: str, unseen_rank: Column) -> DataFrame:

@@ -119,12 +119,17 @@ def with_history(events: DataFrame, user: str, item: str, wanted: Column) -> Dat
     The histories of one user grow with the square of their events, so they are cut only after the
     last shuffle, each stretch in a task of its own.
     """
-    event = F.struct(*events.drop(user).columns)
-    stretches = with_stretch(events).groupBy(user, "stretch").agg(collect_by("event_no", event).alias("events"))
-    earlier = Window.partitionBy(user).orderBy("stretch").rowsBetween(Window.unboundedPreceding, 0)
-    so_far = stretches.withColumn("so_far", F.flatten(F.collect_list(f"events.{item}").over(earlier)))
-    exploded = spread(so_far, user, "stretch").select(user, "so_far", F.inline("events"))
-    return exploded.where(wanted).withColumn("history", F.expr("slice(so_far, 1, event_no - 1)")).drop("so_far")
+    picked = F.collect_list(F.when(wanted, F.struct(*events.drop(user).columns))).alias("picked")
+    stretches = with_stretch(events).groupBy(user, "stretch").agg(collect_by("event_no", item).alias("items"), picked)
+    users = stretches.groupBy(user).agg(
+        F.flatten(collect_by("stretch", "items")).alias("items"),
+        F.expr("collect_list(if(size(picked) > 0, picked, NULL)) AS stretches"),
+    )
+    prefixes = users.select(user, "items", F.explode("stretches").alias("picked")).selectExpr(
+        user, "picked", "slice(items, 1, array_max(picked.event_no) - 1) AS items"
+    )
+    samples = spread(prefixes, user, F.size("items")).select(user, "items", F.inline("picked"))
+    return samples.withColumn("history", F.expr("slice(items, 1, event_no - 1)")).drop("items")
 
 
 def _all_present(columns: Sequence[str]) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from nextpick.functions.draws import draw_split
 from nextpick.models.tree_lr import TREE_DEFAULTS, TreeLogisticClassifier, TreeLogisticModel
+from nextpick.operators.blocks import stage_for_fitting
 from nextpick.operators.categories import frequency_index, index_labels
 from nextpick.operators.metrics import overall_auc
 from nextpick.plans.campaign import FEATURES, TEXT_FEATURES, leaf_report, usable_calls, validate_calls
@@ -156,7 +157,7 @@ def tree_lr_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_lr_trained_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """A model trained with the defaults, explained: each leaf as an SQL rule with its weight and its calls."""
-    calls = _stage_for_training(usable_calls(read_table(spark, data_dir, "campaign_calls")))
+    calls = _stored_calls(read_table(spark, data_dir, "campaign_calls"))
     encoder = CallEncoder.fit(calls)
     model = encoder.classifier().fit(encoder.transform(calls))
     forest, rules = model.forest(FEATURES, encoder.labels), model.rules(FEATURES, encoder.labels)
@@ -165,7 +166,7 @@ def tree_lr_trained_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_lr_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of a model whose regression gives the rare and the common label equal weight."""
-    calls = _stage_for_training(usable_calls(read_table(spark, data_dir, "campaign_calls")))
+    calls = _stored_calls(read_table(spark, data_dir, "campaign_calls"))
     n_calls, n_signed = calls.selectExpr("count(*)", "count_if(label = 1)").first()
     weighted = calls.withColumn("weight", F.expr(f"{n_calls} / (2D * if(label = 1, {n_signed}, {n_calls - n_signed}))"))
     encoder = CallEncoder.fit(calls)
@@ -173,12 +174,12 @@ def tree_lr_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_calls(encoder.followed_by(classifier.fit(encoder.transform(weighted))), weighted)
 
 
-def _split_calls(calls: DataFrame, seed: int) -> DataFrame:
-    return _stage_for_training(usable_calls(calls).withColumn("split", draw_split(TRAIN_SHARE, seed, "call_id")))
+def _stored_calls(calls: DataFrame) -> DataFrame:
+    return stage_for_fitting(usable_calls(calls), "call_id", calls.count())
 
 
-def _stage_for_training(calls: DataFrame) -> DataFrame:
-    return stage(calls, "calls")
+def _split_calls(calls: DataFrame, seed: int) -> DataFrame:
+    return _stored_calls(calls).withColumn("split", draw_split(TRAIN_SHARE, seed, "call_id"))
 
 
 def _test_auc(predictions: DataFrame) -> float | None:

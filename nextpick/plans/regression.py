@@ -11,7 +11,7 @@ from nextpick.operators.metrics import auc, roc_points
 from nextpick.plans.ingest import ingest_points
 from nextpick.sources.parsers import valid_rows
 from nextpick.sources.sinks import run_folder, write_report, write_table
-from nextpick.sources.tables import table_path
+from nextpick.sources.tables import small_table, table_path
 from nextpick.sources.workspace import scratch_folder
 
 TRAIN_SHARE = 0.8
@@ -39,7 +39,7 @@ def train_binary_regression(
     folder = run_folder(spark, model_dir)
     points, counts = _split_points(spark, points_path, folder, seed, input_format)
     if points.n_points == 0:
-        return spark.createDataFrame([], f"{_POINT_COLUMNS}, probability double, threshold double, prediction int")
+        return small_table(spark, [], f"{_POINT_COLUMNS}, probability double, threshold double, prediction int")
     rows = points.rows.withColumn("label", F.expr(_BINARY_LABEL))
     training = rows.where("split = 'train'")
     fitted = fit_regression(training, "binomial", max_iterations, penalty, l1_share)
@@ -84,7 +84,7 @@ def train_multinomial_regression(
     folder = run_folder(spark, model_dir)
     points, counts = _split_points(spark, points_path, folder, seed, input_format)
     if points.n_points == 0:
-        return spark.createDataFrame([], f"{_POINT_COLUMNS}, probabilities array<double>, prediction int")
+        return small_table(spark, [], f"{_POINT_COLUMNS}, probabilities array<double>, prediction int")
     training = points.rows.where("split = 'train'")
     classes = sorted(collect_model_part(training.select("label").distinct(), 64 << 10, "classes")["label"].to_pylist())
     numbered = training.withColumn("label", F.array_position(F.lit(classes), F.col("label")) - 1)
@@ -115,7 +115,7 @@ def lr_multinomial_train(spark: SparkSession, data_dir: str) -> DataFrame:
 def lr_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of a binary regression on all points; feature 0 is the intercept."""
     points, model = _fit_on_all(spark, data_dir)
-    return points.weights(model) if model else spark.createDataFrame([], "feature_index int, n_points bigint, weight double")
+    return points.weights(model) if model else small_table(spark, [], "feature_index int, n_points bigint, weight double")
 
 
 def lr_objective_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +123,7 @@ def lr_objective_history(spark: SparkSession, data_dir: str) -> DataFrame:
     points, model = _fit_on_all(spark, data_dir)
     objectives = model.summary.objectiveHistory if model else []
     rows = [(iteration, points.n_points, objective) for iteration, objective in enumerate(objectives)]
-    return spark.createDataFrame(rows, "iteration int, n_points bigint, objective double")
+    return small_table(spark, rows, "iteration int, n_points bigint, objective double")
 
 
 def _split_points(spark: SparkSession, path: str, folder: str, seed: int, input_format: str) -> tuple[SparsePoints, dict]:

@@ -12,7 +12,7 @@ class Limit(Enum):
     """A setting's name and default."""
 
     # Rows of one group that a single task sorts; larger groups are cut into ranges of this size.
-    SLICE_ROWS = ("sliceRows", 100_000)
+    SLICE_ROWS = ("sliceRows", 40_000)
     # Largest table that is collected or broadcast; larger ones are shuffled in blocks of this size.
     BROADCAST_BYTES = ("broadcastBytes", 64 << 20)
     # Largest net, forest or slate, which every task needs whole.

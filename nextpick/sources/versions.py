@@ -11,10 +11,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from nextpick.sources.files import complete_subfolders, mark_complete
 from nextpick.sources.sinks import write_table
+from nextpick.sources.tables import small_table
 
 CHANGES_PER_SNAPSHOT = 16
 _VERSION_FOLDER = re.compile(r"(\d{10})-(changes|snapshot)")
@@ -25,7 +25,8 @@ class AppendTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark, self.path = spark, path
-        self._schema = StructType.fromDDL(f"{schema}, version bigint")
+        self._no_rows = small_table(spark, [], f"{schema}, version bigint")
+        self._schema = self._no_rows.schema
         self.columns = self._schema.names[:-1]
 
     def latest_version(self) -> int:
@@ -78,7 +79,7 @@ class AppendTable:
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
-            return self.spark.createDataFrame([], self._schema).limit(0)
+            return self._no_rows
         return self.spark.read.schema(self._schema).parquet(*(f"{self.path}/{name}" for name in folders))
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
