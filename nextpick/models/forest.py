@@ -9,6 +9,7 @@ from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nextpick.functions.vectors import total
 from nextpick.operators.blocks import collect_model_part
 from nextpick.sources.tables import small_table
 
@@ -110,21 +111,22 @@ class Forest:
 
     def slots(self) -> Column:
         """The slots that a row reaches, one per tree."""
-        return F.array(*self._route(lambda leaf: str(leaf.slot))).cast("array<int>")
+        return self._route(lambda leaf: str(leaf.slot), "int")
 
     def total_weight(self) -> Column:
         """The sum of the weights of the leaves that a row reaches."""
-        return sum(self._route(lambda leaf: f"{leaf.weight!r}D"), F.lit(0.0))
+        return total(self._route(lambda leaf: f"{leaf.weight!r}D", "double"))
 
     def explain(self, rows: DataFrame, is_positive: Column, rules: Sequence[tuple[float, str]]) -> DataFrame:
         """One row per leaf with its weight and rule from ``rules``, and ``n_rows`` and ``n_positive`` reaching it."""
         listed = [(leaf.tree_no, leaf.leaf_no, leaf.slot, *rule) for leaf, rule in zip(self.leaves, rules, strict=True)]
         leaves = small_table(rows.sparkSession, listed, "tree_no int, leaf_no int, slot int, weight double, rule string")
-        reached = rows.select(F.explode(self.slots()).alias("slot"), is_positive.alias("is_positive"))
+        reached = rows.select(F.explode_outer(self.slots()).alias("slot"), is_positive.alias("is_positive"))
         counts = reached.groupBy("slot").agg(F.count("*").alias("n_rows"), F.count_if("is_positive").alias("n_positive"))
         return leaves.join(counts, "slot", "left").fillna(0, ["n_rows", "n_positive"])
 
-    def _route(self, outcome: Callable[[Leaf], str]) -> list[Column]:
+    def _route(self, outcome: Callable[[Leaf], str], kind: str) -> Column:
+        """An array of the ``outcome`` of the leaf reached in each tree."""
         outcomes = {(leaf.tree_no, leaf.node_no): outcome(leaf) for leaf in self.leaves}
 
         def descend(tree_no: int, node_no: int) -> str:
@@ -133,7 +135,9 @@ class Forest:
                 return outcomes[tree_no, node_no]
             return f"if({node.sql()}, {descend(tree_no, 2 * node_no)}, {descend(tree_no, 2 * node_no + 1)})"
 
-        return [F.expr(descend(tree_no, 1)) for tree_no in self.trees]
+        # Inside transform the trees are interpreted. Compiled, they form one method too large for the JIT.
+        per_tree = ", ".join(descend(tree_no, 1) for tree_no in self.trees)
+        return F.expr(f"transform(array({per_tree}), reached -> {kind}(reached))")
 
 
 def _left_to_right(tree: Tree, node_no: int, path: tuple) -> Iterator[tuple[int, tuple]]:

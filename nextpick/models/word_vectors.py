@@ -19,6 +19,7 @@ from nextpick.functions.arrays import collect_by
 from nextpick.models.descent import ShardWeights, Tensor, sigmoid
 from nextpick.models.training import Checkpoints, Shards, embedding_table, train
 from nextpick.operators.batches import numbers, ragged
+from nextpick.operators.joins import salted_join
 from nextpick.operators.nearest import vector_bytes
 from nextpick.operators.ordering import dense_index
 from nextpick.settings import Limit, task_count
@@ -94,7 +95,7 @@ def learn_vectors(sentences: DataFrame, model: SkipGram, seed: int) -> DataFrame
 def _learn_as_table(sentences: DataFrame, vocabulary: DataFrame, n_tokens: int, model: SkipGram, seed: int) -> DataFrame:
     spark, keys = sentences.sparkSession, sentences.drop("tokens").columns
     vocabulary = dense_index(vocabulary, "word", "token_id")
-    known = sentences.select(*keys, F.posexplode("tokens").alias("place", "word")).join(vocabulary, "word")
+    known = salted_join(sentences.select(*keys, F.posexplode("tokens").alias("place", "word")), vocabulary, "word")
     examples = known.groupBy(keys).agg(collect_by("place", "token_id").alias("token_ids"))
     shards = Shards.deal(examples, keys, n_tokens, dict.fromkeys(model.tables, F.array_distinct("token_ids")))
     checkpoints = Checkpoints(spark, scratch_folder(spark, "skip-gram"))

@@ -1,15 +1,12 @@
-"""Looking items up in a catalogue.
-
-These are plain joins with a stored table: Spark broadcasts the catalogue while its files are small,
-and beyond that shuffles both sides and splits the partitions of popular items.
-"""
+"""Looking items up in a catalogue, which is broadcast only while its files are small."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextpick.functions.arrays import last_category
+from nextpick.functions.arrays import collect_by, last_category
+from nextpick.operators.joins import salted_join
 
 
 def with_labels(rows: DataFrame, column: str, catalogue: DataFrame, **labels: str) -> DataFrame:
@@ -36,9 +33,8 @@ def gather(rows: DataFrame, key: str, lists: Mapping[str, str], lookup: DataFram
     sizes = F.array(*(F.array_size(source) for source in lists.values())).alias("sizes")
     end_to_end = F.flatten(F.array_compact(F.array(*lists.values())))
     entries = rows.select(key, sizes, F.posexplode_outer(end_to_end).alias("place", "entry"))
-    found = entries.join(lookup.toDF("entry", "value"), "entry", "left")
-    values = F.sort_array(F.collect_list(F.struct("place", "value")))["value"].alias("values")
-    regrouped = found.groupBy(key, "sizes").agg(values)
+    found = salted_join(entries, lookup.toDF("entry", "value"), "entry", "left")
+    regrouped = found.groupBy(key, "sizes").agg(collect_by("place", "value").alias("values"))
 
     columns, start = [], F.lit(1)
     for position, name in enumerate(lists):

@@ -10,7 +10,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextpick.functions.arrays import collect_by
 from nextpick.operators.batches import at_most, list_column, numbers, ragged, whole
 from nextpick.operators.blocks import map_against
 from nextpick.operators.ordering import top_per_group
@@ -79,10 +78,10 @@ def match_batches(
 
 
 def merge_matches(per_block: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
-    """Combine the matches that a row found in any number of blocks."""
-    best = top_per_group(per_block.select(*keys, F.inline("matches")), keys, ["sort_key", "id"], count)
-    match = F.struct(*best.drop(*keys, "rank_no").columns)
-    return best.groupBy(*keys).agg(collect_by("rank_no", match).alias("matches"))
+    """Combine a row's matches from any number of blocks. Only the ``count`` lists with the best heads can matter."""
+    contending = top_per_group(per_block, keys, [F.get("matches", 0).asc_nulls_last()], count)
+    pooled = F.sort_array(F.flatten(F.collect_list("matches")))
+    return contending.groupBy(*keys).agg(F.slice(pooled, 1, count).alias("matches"))
 
 
 def explode_matches(matched: DataFrame, rank: str, **fields: str) -> DataFrame:
@@ -108,8 +107,11 @@ def all_matches(rows: DataFrame, keys: Sequence[str], catalogue: DataFrame, entr
 
 def _best_cells(scores: np.ndarray, count: int, decimals: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, column and ascending sort key of each row's best cells, in order; the lower column wins ties."""
-    kth = max(scores.shape[1] - count, 0)
-    cutoff = np.partition(scores, kth, axis=1)[:, kth] - 2 * 10.0**-decimals
+    # The best cells of ``count`` groups of columns are ``count`` different cells, so the least of them is a floor.
+    n_groups = min(scores.shape[1], 3 * count)
+    peaks = scores[:, : scores.shape[1] // n_groups * n_groups].reshape(len(scores), -1, n_groups).max(axis=1)
+    kth = max(n_groups - count, 0)
+    cutoff = np.partition(peaks, kth, axis=1)[:, kth] - 2 * 10.0**-decimals
     row, column = np.nonzero(scores >= np.maximum(cutoff, np.finfo(scores.dtype).min)[:, None])
     values = scores[row, column]
     sort_key = 0.0 - np.sign(values) * np.floor(np.abs(values) * 10.0**decimals + 0.5)

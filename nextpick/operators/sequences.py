@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from nextpick.functions.arrays import collect_by
 from nextpick.functions.numbers import SECONDS_PER_DAY
 from nextpick.operators.blocks import spread
+from nextpick.operators.joins import salted_join
 from nextpick.operators.ordering import sums_before, top_per_group
 from nextpick.settings import Limit
 
@@ -26,9 +27,14 @@ def rating_events(ratings: DataFrame, movies: DataFrame | None = None) -> DataFr
     return (events if movies is None else events.join(movies, "movie_id", "left_semi")).distinct()
 
 
+def complete_reviews(reviews: DataFrame) -> DataFrame:
+    """(reviewer, time, asin) of the reviews that have all three; repeated rows stay."""
+    return reviews.select(REVIEW_EVENT).where(_all_present(REVIEW_EVENT))
+
+
 def review_events(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """(reviewer, time, asin) of the complete reviews of known products; repeated rows stay."""
-    return reviews.select(REVIEW_EVENT).where(_all_present(REVIEW_EVENT)).join(products, "asin", "left_semi")
+    """The complete reviews of known products."""
+    return salted_join(complete_reviews(reviews), products.select("asin"), "asin", "left_semi")
 
 
 def review_non_events(reviews: DataFrame, products: DataFrame) -> DataFrame:

@@ -5,16 +5,18 @@ by time, then asin.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextpick.functions.arrays import swap_adjacent
 from nextpick.operators.catalogue import gather, product_categories
-from nextpick.operators.ordering import dense_index
+from nextpick.operators.joins import salted_join
+from nextpick.operators.ordering import dense_index, sums_before
 from nextpick.operators.sampling import candidate_lists, with_negative
-from nextpick.operators.sequences import REVIEW_EVENT, leave_last_out, numbered_reviews, review_events, review_non_events, with_history
-from nextpick.session import in_parallel
+from nextpick.operators.sequences import complete_reviews, leave_last_out, numbered_reviews, review_events, review_non_events, with_history
+from nextpick.session import side_by_side
 from nextpick.sources.sinks import write_report, write_table, write_tables
 from nextpick.sources.tables import read_input, read_table, table_path
 from nextpick.sources.workspace import scratch_folder, stage
@@ -35,9 +37,10 @@ class IndexedReviews:
     @classmethod
     def of(cls, reviews: DataFrame, products: DataFrame) -> "IndexedReviews":
         reviewers = review_events(reviews, products).select("reviewer_id").distinct()
-        builders = [lambda: dense_index(reviewers, "reviewer_id", "user_idx"), lambda: item_lookup(reviews, products)]
-        users, items = in_parallel(reviews.sparkSession, lambda build: build(), builders)
-        events = numbered_reviews(reviews, products).join(users, "reviewer_id").join(items.drop("n_events"), "asin")
+        index_users = partial(dense_index, reviewers, "reviewer_id", "user_idx")
+        users, items = side_by_side(reviews.sparkSession, index_users, partial(item_lookup, reviews, products))
+        events = salted_join(numbered_reviews(reviews, products), users, "reviewer_id", sample_from=reviews)
+        events = salted_join(events, items.drop("n_events"), "asin", sample_from=reviews)
         return cls(events.select("user_idx", "event_no", "n_events", "item_idx", "category_idx", "unix_review_time"), users, items)
 
     def counts(self) -> dict[str, int]:
@@ -57,9 +60,10 @@ class IndexedReviews:
 def item_lookup(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Each product with events: ``asin``, ``item_idx``, ``category``, ``category_idx`` and ``n_events``."""
     counts = review_events(reviews, products).groupBy("asin").agg(F.count("*").alias("n_events"))
-    items = dense_index(counts.join(product_categories(products), "asin"), "asin", "item_idx")
+    items = stage(counts.join(product_categories(products), "asin"), "items")
     categories = dense_index(items.select("category").dropna().distinct(), "category", "category_idx")
-    return items.join(categories, "category", "left").select("asin", "item_idx", "category", "category_idx", "n_events")
+    indexed = sums_before(items, [], ["asin"], {"item_idx": F.lit(1)}).join(categories, "category", "left")
+    return stage(indexed.select("asin", "item_idx", "category", "category_idx", "n_events"), "items")
 
 
 def remap_review_ids(spark: SparkSession, reviews_path: str, products_path: str, output_dir: str) -> DataFrame:
@@ -142,7 +146,7 @@ def approx_category_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     Theta sketches merge on the map side, are exact for small counts and have a standard error below 1%.
     """
     reviews, products = _review_tables(spark, data_dir)
-    events = reviews.select(REVIEW_EVENT).dropna().join(product_categories(products).dropna(), "asin")
+    events = salted_join(complete_reviews(reviews), product_categories(products).dropna(), "asin")
     reach = [
         F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64(column), _SKETCH_SIZE_LOG2)).alias(name)
         for column, name in (("reviewer_id", "n_reviewers"), ("asin", "n_products"))
@@ -160,7 +164,7 @@ def negative_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every event, one product that its reviewer never reviewed."""
     events = stage(numbered_reviews(*_review_tables(spark, data_dir)).drop("unix_review_time"), "events")
     items = dense_index(events.select("asin").distinct(), "asin", "item_idx")
-    drawn = with_negative(events.join(items, "asin"), "reviewer_id", items.count(), SEED)
+    drawn = with_negative(salted_join(events, items, "asin"), "reviewer_id", items.count(), SEED)
     return drawn.join(items.toDF("neg_asin", "neg_idx"), "neg_idx", "left").select("reviewer_id", "event_no", "asin", "neg_asin")
 
 

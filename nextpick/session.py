@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -13,9 +15,17 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Training repeats a few hundred generated classes every epoch, more than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Stream state grows with the data, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_MAX_THREADS = 6
 
 
 def build_session(app_name: str = "nextpick", overrides: Mapping[str, str] | None = None) -> SparkSession:
@@ -24,8 +34,13 @@ def build_session(app_name: str = "nextpick", overrides: Mapping[str, str] | Non
     return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
 
 
-def in_parallel(spark: SparkSession, work: Callable, items: Iterable, max_threads: int = 6) -> list:
-    """``work(item)`` for every item, submitted side by side so that small Spark jobs share the cluster."""
-    with ThreadPoolExecutor(max_threads) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run independent steps in threads, so that their Spark jobs share the cluster, and return their results."""
+    with ThreadPoolExecutor(_MAX_THREADS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in running]
+
+
+def in_parallel(spark: SparkSession, work: Callable, items: Iterable) -> list:
+    """``work(item)`` for every item, side by side."""
+    return side_by_side(spark, *(partial(work, item) for item in items))

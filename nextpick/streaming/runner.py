@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nextpick.sources.tables import SCHEMAS, read_table, table_path
+from nextpick.sources.tables import SCHEMAS, read_input, table_path
 from nextpick.sources.workspace import scratch_folder
 
 FILES_PER_BATCH = 1000
@@ -50,12 +50,13 @@ def run_flows(output_dir: str, follow: bool, **flows: Flow) -> None:
 def replay(spark: SparkSession, data_dir: str, table: str, job: Callable[..., DataFrame]) -> DataFrame:
     """Run a streaming job over a stored table, in several batches, and return the job's final table.
 
-    A table of enough files is streamed where it lies. Otherwise its rows are copied, unchanged,
-    into one file per batch first.
+    A table of enough files is streamed where it lies. Otherwise its rows are first copied, unchanged,
+    into several files.
     """
-    rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
-    n_files = len(rows.inputFiles())
-    if n_files < REPLAY_BATCHES:
+    folder = table_path(data_dir, table)
+    rows = read_input(spark, folder, table)
+    if len(rows.inputFiles()) < REPLAY_BATCHES:
         folder = scratch_folder(spark, "arrivals")
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / REPLAY_BATCHES)).parquet(folder)
-    return job(spark, folder, scratch_folder(spark, "stream"), files_per_batch=max(1, math.ceil(n_files / REPLAY_BATCHES)))
+    files_per_batch = math.ceil(len(read_input(spark, folder, table).inputFiles()) / REPLAY_BATCHES)
+    return job(spark, folder, scratch_folder(spark, "stream"), files_per_batch=files_per_batch)
