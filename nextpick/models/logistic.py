@@ -12,10 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from nextpick.functions.arrays import collect_by
+from nextpick.models.errors import NoUsableRows
 from nextpick.operators.blocks import stage_for_fitting
+from nextpick.operators.joins import salted_join
 from nextpick.operators.metrics import best_f1
 from nextpick.operators.ordering import dense_index
+from nextpick.settings import Limit
+from nextpick.sources.tables import small_table
 
+WEIGHTS_SCHEMA = "feature_index int, n_points bigint, weight double"
 # Up to this width, unused positions cost less than renumbering the features would.
 _ALWAYS_DIRECT_WIDTH = 1 << 16
 # With a single label the best intercept is infinite; this one gives the same probabilities.
@@ -39,34 +45,48 @@ class SparsePoints:
     def of(cls, points: DataFrame) -> "SparsePoints":
         """From stored rows with ``line_id``, ``feature_indices`` and ``feature_values``."""
         n_points, width = points.selectExpr("count(*)", "coalesce(max(array_max(feature_indices)), 0) + 1").first()
+        if n_points == 0:
+            raise NoUsableRows("There are no valid points to train on")
         positions, placed = None, points.withColumn("positions", F.col("feature_indices"))
         if width > _ALWAYS_DIRECT_WIDTH:
             written = points.select("line_id", F.explode("feature_indices").alias("feature"))
             in_use = dense_index(written.select("feature").distinct(), "feature", "position")
             if 4 * (n_in_use := in_use.count()) < width:
                 positions, width = in_use, n_in_use
-                lists = written.join(positions, "feature").groupBy("line_id").agg(F.sort_array(F.collect_list("position")).alias("positions"))
-                placed = points.join(lists, "line_id", "left")
+                lists = salted_join(written, positions, "feature").groupBy("line_id")
+                placed = points.join(lists.agg(collect_by("feature", "position").alias("positions")), "line_id", "left")
+
         features = sparse_vector(width, F.coalesce("positions", F.array()), F.col("feature_values"))
-        rows = stage_for_fitting(placed.withColumn("features", features).drop("positions", "feature_values"), "line_id", n_points)
-        return cls(rows, n_points, width, positions)
+        rows = placed.withColumn("features", features).drop("positions", "feature_values")
+        return cls(stage_for_fitting(rows, "line_id", n_points), n_points, width, positions)
+
+    def __post_init__(self) -> None:
+        if self.bytes_per_class > Limit.MODEL_BYTES.of(self.rows.sparkSession):
+            raise ValueError(f"{self.width} coefficients are too many to broadcast; raise {Limit.MODEL_BYTES.key}")
+
+    @property
+    def bytes_per_class(self) -> int:
+        return 8 * self.width
 
     def weights(self, model: LogisticRegressionModel) -> DataFrame:
         """``feature_index`` from 1, with 0 for the intercept, the ``n_points`` that write it, and its ``weight``."""
         spark = self.rows.sparkSession
         usage = self.rows.select(F.explode("feature_indices").alias("feature")).groupBy("feature").count()
-        placed = usage.withColumn("position", F.col("feature")) if self.positions is None else usage.join(self.positions, "feature")
-        coefficients = model.coefficients.toArray()
-        learned = spark.createDataFrame(pa.table({"position": np.arange(len(coefficients)), "weight": coefficients}))
-        intercept = spark.range(1).select("id", F.lit(self.n_points), F.lit(finite_intercept(model.intercept)))
-        features = placed.join(learned, "position").select(F.col("feature") + 1, "count", "weight")
-        return features.union(intercept).toDF("feature_index", "n_points", "weight").withColumn("feature_index", F.expr("int(feature_index)"))
+        if self.positions is None:
+            placed = usage.withColumn("position", F.col("feature"))
+        else:
+            placed = usage.join(self.positions, "feature")
+        learned = pa.table({"position": np.arange(self.width), "weight": model.coefficients.toArray()})
+        features = placed.join(spark.createDataFrame(learned), "position").selectExpr("feature + 1", "count", "weight")
+        intercept = [(0, self.n_points, finite_intercept(model.intercept))]
+        return small_table(spark, intercept, WEIGHTS_SCHEMA).union(features)
 
 
 def sparse_vector(size: int, positions: Column, values: Column) -> Column:
     """A Spark ML sparse vector. SQL has no constructor for one, but can read it from its JSON form."""
-    parts = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), positions.alias("indices"), values.alias("values"))
-    return F.from_json(F.to_json(F.struct(parts.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
+    parts = {"type": F.lit(0), "size": F.lit(size), "indices": positions, "values": values}
+    vector = F.struct(*(part.alias(name) for name, part in parts.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT()))["vector"]
 
 
 def finite_intercept(intercept: float) -> float:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nextpick.models.checkpoints import Checkpoints
 from nextpick.models.retrieval_net import AGE_UNIT_DAYS, RetrievalNet
 from nextpick.models.stored import Layer, Net
-from nextpick.models.training import Checkpoints, Shards, embedding_table, layer_arrays, train
+from nextpick.models.training import Shards, embedding_table, layer_arrays, train
 
 
 def train_retrieval_net(

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextpick.functions.arrays import collect_by
+from nextpick.models.checkpoints import Checkpoints
 from nextpick.models.descent import ShardWeights, Tensor, sigmoid
-from nextpick.models.training import Checkpoints, Shards, embedding_table, train
+from nextpick.models.training import Shards, embedding_table, train
 from nextpick.operators.batches import numbers, ragged
 from nextpick.operators.joins import salted_join
 from nextpick.operators.nearest import vector_bytes

@@ -61,7 +61,7 @@ def map_against(
         return rows.mapInArrow(lambda batches: task(batches, shared.value), schema)
 
     table = stage(table, "blocks")
-    n_blocks = math.ceil(table.count() / _rows_within(Limit.BROADCAST_BYTES, table, row_bytes))
+    n_blocks = math.ceil(table.count() / _rows_within(Limit.BLOCK_BYTES, table, row_bytes))
     n_lanes = math.ceil(task_count(spark) / n_blocks)
     lane = F.pmod(F.xxhash64(rows.columns[0]), F.lit(n_lanes))
     block = F.pmod(F.xxhash64(table.columns[0]), F.lit(n_blocks))

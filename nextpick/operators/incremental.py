@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextpick.operators.pairs import Preferences, lower_first, pair_sums
+from nextpick.operators.pairs import Preferences, pair_sums
 from nextpick.operators.ratings import rated_pairs
 from nextpick.operators.similarity import COOCCURRENCE, with_audiences
 from nextpick.sources.versions import AppendTable, CounterTable
@@ -40,7 +40,7 @@ class CooccurrenceCounts:
 
         sums = pair_sums(baskets, {"n_old": lambda x, y: x * y})
         gained = sums.withColumn("n_both", F.expr("n_both - bigint(n_old)")).where("n_both > 0")
-        self._pairs.write_changes(lower_first(gained), version)
+        self._pairs.write_changes(gained, version)
         self._movies.write_changes(fresh.groupBy("item").agg(F.count("*").alias("n_users")), version)
         self._covered.write_changes(fresh, version)
         for table in (self._pairs, self._movies, self._covered):

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextpick.functions.draws import draw_split
+from nextpick.models.errors import NoUsableRows, empty_without_rows
 from nextpick.models.tree_lr import TREE_DEFAULTS, TreeLogisticClassifier, TreeLogisticModel
 from nextpick.operators.blocks import stage_for_fitting
 from nextpick.operators.categories import frequency_index, index_labels
@@ -41,7 +42,7 @@ class CallEncoder:
         if labels is None:
             raise ValueError("The text features have too many distinct values for trees to split on")
         if not all(labels.values()):
-            raise ValueError("There are no usable calls to train on")
+            raise NoUsableRows("There are no usable calls to train on")
         indices = {name: f"{name}_index" for name in TEXT_FEATURES}
         indexer = StringIndexerModel.from_arrays_of_labels(list(labels.values()), TEXT_FEATURES, list(indices.values()), "keep")
         return cls(labels, [indexer, VectorAssembler(inputCols=[indices.get(name, name) for name in FEATURES], outputCol="features")])
@@ -87,9 +88,10 @@ def train_call_model(
     usable = _split_calls(calls, seed)
     training = usable.where("split = 'train'")
     encoder = CallEncoder.fit(training)
-    fitted = encoder.classifier(
+    classifier = encoder.classifier(
         numTrees=n_trees, maxDepth=max_depth, stepSize=step_size, maxIter=max_iterations, regParam=penalty, elasticNetParam=l1_share, seed=seed
-    ).fit(encoder.transform(training))
+    )
+    fitted = classifier.fit(encoder.transform(training))
     encoder.followed_by(fitted).save(f"{folder}/model")
 
     predictions = write_table(predict_calls(PipelineModel.load(f"{folder}/model"), usable), folder, "predictions")
@@ -127,17 +129,18 @@ def select_call_model(
     grid = [{classifier.getParam(name): value for name, value in setting.items()} for setting in settings]
     models = [encoder.followed_by(model) for model in classifier.fit(encoder.transform(training), grid)]
 
-    predictions = in_parallel(spark, lambda model: stage(predict_calls(model, usable).drop("prediction"), "predictions"), models)
+    predictions = in_parallel(spark, lambda model: stage(predict_calls(model, usable), "predictions"), models)
     aucs = in_parallel(spark, _test_auc, predictions)
     best, folder = max(range(len(settings)), key=lambda trial: aucs[trial] or 0), run_folder(spark, model_dir)
     models[best].save(f"{folder}/model")
-    write_report(spark, folder, best=settings[best], trials=[{**setting, "test_auc": auc} for setting, auc in zip(settings, aucs)])
+    trials = [{**setting, "test_auc": auc} for setting, auc in zip(settings, aucs)]
+    write_report(spark, folder, best=settings[best], trials=trials)
 
     def described(trial: int) -> DataFrame:
         return predictions[trial].select(
             F.lit(settings[trial]["numTrees"]).alias("n_trees"),
             F.lit("regParam" in settings[trial]).alias("penalised"),
-            "*",
+            *("call_id", "label", "split", "probability"),
             F.lit(aucs[trial]).cast("double").alias("test_auc"),
             F.lit(trial == best).alias("is_best"),
         )
@@ -145,16 +148,22 @@ def select_call_model(
     return reduce(DataFrame.union, map(described, range(len(settings))))
 
 
+@empty_without_rows("call_id bigint, label int, split string, probability double, prediction int, test_auc double")
 def tree_lr_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable call's predicted chance of signing, with the model's test AUC."""
     return train_call_model(spark, table_path(data_dir, "campaign_calls"), scratch_folder(spark, "call-model"))
 
 
+@empty_without_rows(
+    "n_trees int, penalised boolean, call_id bigint, label int, split string, probability double, "
+    "test_auc double, is_best boolean"
+)
 def tree_lr_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions of four settings of the model, with the best one marked."""
     return select_call_model(spark, table_path(data_dir, "campaign_calls"), scratch_folder(spark, "call-models"))
 
 
+@empty_without_rows("tree_no int, leaf_no int, rule string, weight double, n_calls bigint, n_yes bigint")
 def tree_lr_trained_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """A model trained with the defaults, explained: each leaf as an SQL rule with its weight and its calls."""
     calls = _stored_calls(read_table(spark, data_dir, "campaign_calls"))
@@ -164,6 +173,7 @@ def tree_lr_trained_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaf_report(forest, calls, F.col("label") == 1, rules).drop("slot")
 
 
+@empty_without_rows("call_id bigint, label int, weight double, probability double, prediction int")
 def tree_lr_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of a model whose regression gives the rare and the common label equal weight."""
     calls = _stored_calls(read_table(spark, data_dir, "campaign_calls"))

@@ -15,7 +15,7 @@ from nextpick.operators.nearest import nearest_to_all, nearest_to_few
 from nextpick.operators.pooling import vector_width
 from nextpick.operators.sequences import numbered_ratings, with_stretch
 from nextpick.sources.feeds import read_feed, read_lines
-from nextpick.sources.sinks import show_first, write_lines, write_report, write_table
+from nextpick.sources.sinks import show_first, write_lines, write_model_table, write_report, write_table
 from nextpick.sources.tables import read_input, read_model_table, read_table, table_path
 from nextpick.sources.workspace import scratch_folder, stage
 
@@ -41,7 +41,7 @@ def train_word_vectors(
     """
     model = SkipGram(width=width, min_count=min_count, epochs=epochs)
     sentences = _sentences(read_lines(spark, corpus_path, "corpus", input_format))
-    vectors = write_table(learn_vectors(sentences, model, seed), model_dir, "word_vectors.parquet")
+    vectors = write_model_table(learn_vectors(sentences, model, seed), model_dir, "word_vectors")
     export_vector_text(vectors, "word", "vector", model_dir)
     write_report(spark, model_dir, vocabulary_size=vectors.count(), seed=seed, **asdict(model))
     if show_word is not None:
@@ -66,12 +66,14 @@ def train_movie_embeddings(
     events = with_stretch(numbered_ratings(read_input(spark, ratings_path, "ratings", input_format)))
     sentences = events.groupBy("user_id", "stretch").agg(collect_by("event_no", F.expr("string(movie_id)")).alias("tokens"))
     vectors = learn_vectors(stage(sentences, "sentences"), SkipGram(), seed)
-    return write_table(vectors.selectExpr("bigint(word) AS movie_id", "n_tokens AS n_events", "vector"), output_dir, "movie_embeddings")
+    movies = vectors.selectExpr("bigint(word) AS movie_id", "n_tokens AS n_events", "vector")
+    return write_table(movies, output_dir, "movie_embeddings")
 
 
 def export_vector_text(vectors: DataFrame, key: str, vector: str, output_dir: str) -> DataFrame:
     """Write ``vector_text`` files, and return their lines with the key and vector parsed back from each."""
-    lines, line = write_lines(vectors.select(vector_line(F.col(key), F.col(vector))), output_dir, "vector_text"), F.col("line")
+    lines = write_lines(vectors.select(vector_line(F.col(key), F.col(vector))), output_dir, "vector_text")
+    line = F.col("line")
     return lines.select(vector_line_key(line).alias(key), line, vector_line_values(line).alias(vector))
 
 
@@ -98,7 +100,8 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     # With a line's tokens sorted, a word's first occurrence is found without shuffling (line, word) pairs.
     in_order = _sentences(read_feed(spark, data_dir, "corpus")).select(F.sort_array("tokens").alias("tokens"))
     words = in_order.select("tokens", F.posexplode("tokens").alias("place", "word"))
-    return words.groupBy("word").agg(F.count("*").alias("n_tokens"), F.expr("count_if(NOT word <=> get(tokens, place - 1)) AS n_lines"))
+    is_first = F.expr("NOT word <=> get(tokens, place - 1)")
+    return words.groupBy("word").agg(F.count("*").alias("n_tokens"), F.count_if(is_first).alias("n_lines"))
 
 
 def vector_text_export(spark: SparkSession, data_dir: str) -> DataFrame:

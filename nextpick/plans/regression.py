@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextpick.functions.draws import draw_split
-from nextpick.models.logistic import SparsePoints, best_threshold, finite_intercept, fit_regression, predict
+from nextpick.models.errors import empty_without_rows
+from nextpick.models.logistic import WEIGHTS_SCHEMA, SparsePoints, best_threshold, finite_intercept, fit_regression, predict
 from nextpick.operators.blocks import collect_model_part
 from nextpick.operators.metrics import auc, roc_points
 from nextpick.plans.ingest import ingest_points
@@ -18,7 +19,7 @@ TRAIN_SHARE = 0.8
 SEED = 1234
 MAX_ITERATIONS = 500
 _BINARY_LABEL = "int(label > 0)"
-_POINT_COLUMNS = "line_id bigint, label int, split string"
+_HISTORY_SCHEMA = "iteration int, n_points bigint, objective double"
 
 
 def train_binary_regression(
@@ -38,8 +39,6 @@ def train_binary_regression(
     """
     folder = run_folder(spark, model_dir)
     points, counts = _split_points(spark, points_path, folder, seed, input_format)
-    if points.n_points == 0:
-        return small_table(spark, [], f"{_POINT_COLUMNS}, probability double, threshold double, prediction int")
     rows = points.rows.withColumn("label", F.expr(_BINARY_LABEL))
     training = rows.where("split = 'train'")
     fitted = fit_regression(training, "binomial", max_iterations, penalty, l1_share)
@@ -83,10 +82,9 @@ def train_multinomial_regression(
     """
     folder = run_folder(spark, model_dir)
     points, counts = _split_points(spark, points_path, folder, seed, input_format)
-    if points.n_points == 0:
-        return small_table(spark, [], f"{_POINT_COLUMNS}, probabilities array<double>, prediction int")
     training = points.rows.where("split = 'train'")
-    classes = sorted(collect_model_part(training.select("label").distinct(), 64 << 10, "classes")["label"].to_pylist())
+    labels = collect_model_part(training.select("label").distinct(), points.bytes_per_class, "classes")
+    classes = sorted(labels["label"].to_pylist())
     numbered = training.withColumn("label", F.array_position(F.lit(classes), F.col("label")) - 1)
     model = fit_regression(numbered, "multinomial", max_iterations, penalty, l1_share)
     model.save(f"{folder}/model")
@@ -102,28 +100,32 @@ def train_multinomial_regression(
     return predict(model, points.rows).select("line_id", "label", "split", "probabilities", likeliest)
 
 
+@empty_without_rows("line_id bigint, label int, split string, probability double, threshold double, prediction int")
 def lr_binary_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each point's click probability and its prediction at the threshold of best F1."""
     return train_binary_regression(spark, table_path(data_dir, "file_lines"), scratch_folder(spark, "binary-regression"))
 
 
+@empty_without_rows("line_id bigint, label int, split string, probabilities array<double>, prediction int")
 def lr_multinomial_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each point's probability of every label, and the likeliest label."""
     return train_multinomial_regression(spark, table_path(data_dir, "file_lines"), scratch_folder(spark, "multinomial-regression"))
 
 
+@empty_without_rows(WEIGHTS_SCHEMA)
 def lr_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of a binary regression on all points; feature 0 is the intercept."""
     points, model = _fit_on_all(spark, data_dir)
-    return points.weights(model) if model else small_table(spark, [], "feature_index int, n_points bigint, weight double")
+    return points.weights(model)
 
 
+@empty_without_rows(_HISTORY_SCHEMA)
 def lr_objective_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean loss at each iteration of a binary regression on all points."""
     points, model = _fit_on_all(spark, data_dir)
-    objectives = model.summary.objectiveHistory if model else []
+    objectives = model.summary.objectiveHistory
     rows = [(iteration, points.n_points, objective) for iteration, objective in enumerate(objectives)]
-    return small_table(spark, rows, "iteration int, n_points bigint, objective double")
+    return small_table(spark, rows, _HISTORY_SCHEMA)
 
 
 def _split_points(spark: SparkSession, path: str, folder: str, seed: int, input_format: str) -> tuple[SparsePoints, dict]:
@@ -139,7 +141,7 @@ def _split_points(spark: SparkSession, path: str, folder: str, seed: int, input_
     return points, counts.asDict()
 
 
-def _fit_on_all(spark: SparkSession, data_dir: str) -> tuple[SparsePoints, LogisticRegressionModel | None]:
+def _fit_on_all(spark: SparkSession, data_dir: str) -> tuple[SparsePoints, LogisticRegressionModel]:
     lines = ingest_points(spark, table_path(data_dir, "file_lines"), scratch_folder(spark, "points"))
     points = SparsePoints.of(valid_rows(lines).withColumn("label", F.expr(_BINARY_LABEL)))
-    return points, fit_regression(points.rows, "binomial", MAX_ITERATIONS) if points.n_points else None
+    return points, fit_regression(points.rows, "binomial", MAX_ITERATIONS)

@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 from nextpick.functions.draws import draw_split
 from nextpick.functions.numbers import rounded_order
 from nextpick.models import movie_scoring
+from nextpick.models.checkpoints import Checkpoints
 from nextpick.models.retrieval import train_retrieval_net
 from nextpick.models.retrieval_net import RetrievalNet
 from nextpick.models.stored import load_nets, nets_table
-from nextpick.models.training import Checkpoints
 from nextpick.operators.catalogue import with_labels
 from nextpick.operators.matching import explode_matches
 from nextpick.operators.ordering import dense_index, top_per_group
 from nextpick.operators.sequences import WINDOW_EVENTS, example_age, numbered_ratings, rating_events, window_samples
 from nextpick.plans.viewing import SPLIT_SEED, TRAIN_SHARE
-from nextpick.sources.sinks import write_report, write_table
+from nextpick.sources.sinks import write_model_table, write_report, write_table
 from nextpick.sources.tables import read_input, read_model_table, read_table, table_path
 from nextpick.sources.workspace import scratch_folder, stage
 
@@ -48,8 +48,8 @@ def train_retrieval(
     n_samples = training.where(F.col("event_no") > WINDOW_EVENTS).count()
     checkpoints = Checkpoints(spark, f"{model_dir}/checkpoints")
     vectors, net = train_retrieval_net(samples, n_samples, vocabulary, RetrievalNet(), checkpoints, epochs, seed)
-    vectors = write_table(vectors, model_dir, "movie_vectors.parquet")
-    write_table(nets_table(spark, {"retrieval": net}), model_dir, "net_layers.parquet")
+    vectors = write_model_table(vectors, model_dir, "movie_vectors")
+    write_model_table(nets_table(spark, {"retrieval": net}), model_dir, "net_layers")
 
     keys = ["user_id", "event_no", "movie_id"]
     best = movie_scoring.retrieve(movie_scoring.window_profiles(events, vectors, net), keys, vectors, net, TOP_N)
@@ -87,7 +87,8 @@ def retrieve_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's 20 likeliest next movies under the stored retrieval net."""
     vectors = read_table(spark, data_dir, "movie_vectors")
     net = load_nets(read_table(spark, data_dir, "net_layers"), ["retrieval"])["retrieval"]
-    profiles = movie_scoring.serving_profiles(rating_events(read_table(spark, data_dir, "ratings"), vectors), vectors, net)
+    events = rating_events(read_table(spark, data_dir, "ratings"), vectors)
+    profiles = movie_scoring.serving_profiles(events, vectors, net)
     best = movie_scoring.retrieve(profiles, ["user_id"], vectors, net, TOP_N)
     return explode_matches(best, "rank_no", movie_id="id", logit="score")
 
@@ -103,8 +104,9 @@ def retrieve_then_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     retrieved = movie_scoring.retrieve_unseen_with_clicks(profiles, vectors, nets["retrieval"], nets["movie_click"], N_RETRIEVED)
     candidates = explode_matches(retrieved, "retrieval_rank", movie_id="id", score="click")
     order = [rounded_order(F.col("score"), movie_scoring.LOGIT_DECIMALS).desc(), "movie_id"]
-    best = with_labels(top_per_group(candidates, ["user_id"], order, TOP_N), "movie_id", read_table(spark, data_dir, "movies"), title="title")
-    return best.select("user_id", "rank_no", "movie_id", "title", "retrieval_rank", "score")
+    best = top_per_group(candidates, ["user_id"], order, TOP_N)
+    titled = with_labels(best, "movie_id", read_table(spark, data_dir, "movies"), title="title")
+    return titled.select("user_id", "rank_no", "movie_id", "title", "retrieval_rank", "score")
 
 
 def score_whole_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,4 +115,5 @@ def score_whole_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     net = load_nets(read_table(spark, data_dir, "net_layers"), ["movie_click"])["movie_click"]
     history = read_table(spark, data_dir, "ratings").select("user_id", "movie_id").dropna().distinct()
     profiles = movie_scoring.user_profiles(history, vectors, width=len(net[0].weights) // 2)
-    return explode_matches(movie_scoring.best_clicks(profiles, vectors, net, TOP_N), "rank_no", movie_id="id", score="score")
+    best = movie_scoring.best_clicks(profiles, vectors, net, TOP_N)
+    return explode_matches(best, "rank_no", movie_id="id", score="score")

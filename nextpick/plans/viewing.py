@@ -7,6 +7,7 @@ from nextpick.functions.draws import draw_split
 from nextpick.functions.numbers import is_finite
 from nextpick.operators.ordering import dense_index
 from nextpick.operators.sequences import example_age, numbered_ratings, packed_sequences, window_samples
+from nextpick.session import in_parallel
 from nextpick.sources.feeds import read_lines
 from nextpick.sources.parsers import EVENT_SEPARATOR, parse_sequence_lines, valid_rows
 from nextpick.sources.sinks import write_by_status, write_csv, write_table
@@ -32,15 +33,17 @@ def export_sequences(
     """
     ratings = read_input(spark, ratings_path, "ratings", input_format)
     write_csv(ratings.select("movie_id").dropna().distinct(), output_dir, "movies", header=False)
-    packed = packed_sequences(numbered_ratings(ratings), "user_id", F.concat_ws(":", "movie_id", "rated_at"), EVENT_SEPARATOR)
+    event_text = F.concat_ws(":", "movie_id", "rated_at")
+    packed = packed_sequences(numbered_ratings(ratings), "user_id", event_text, EVENT_SEPARATOR)
     packed = stage(packed.withColumn("split", draw_split(train_share, seed, "user_id")), "sequences")
 
     def export(split: str) -> DataFrame:
         written = write_csv(packed.where(F.col("split") == split).drop("split"), output_dir, split, header=False)
-        n_events = F.length("packed") - F.length(F.replace("packed", F.lit(":")))
-        return written.select("user_id", n_events.cast("bigint").alias("n_events"), "packed", F.lit(split).alias("split"))
+        n_events = F.expr("bigint(length(packed) - length(replace(packed, ':'))) AS n_events")
+        return written.select("user_id", n_events, "packed", F.lit(split).alias("split"))
 
-    return export("train").union(export("test"))
+    training, test = in_parallel(spark, export, ["train", "test"])
+    return training.union(test)
 
 
 def build_window_samples(spark: SparkSession, sequences_path: str, output_dir: str, input_format: str = "parquet") -> DataFrame:
@@ -50,10 +53,10 @@ def build_window_samples(spark: SparkSession, sequences_path: str, output_dir: s
     """
     parsed = parse_sequence_lines(read_lines(spark, sequences_path, "sequences", input_format))
     sequences = valid_rows(write_by_status(parsed, output_dir, "sequences"))
-    events = sequences.select("line_id", "user_id", F.size("events").alias("n_events"), F.posexplode("events")).selectExpr(
-        "line_id", "user_id", "n_events", "pos + 1 AS event_no", "col.*"
-    )
-    labels = write_table(dense_index(events.select("movie_id").distinct(), "movie_id", "label"), output_dir, "movie_labels")
+    exploded = sequences.selectExpr("line_id", "user_id", "size(events) AS n_events", "posexplode(events)")
+    events = exploded.selectExpr("line_id", "user_id", "n_events", "pos + 1 AS event_no", "col.*")
+    labels = dense_index(events.select("movie_id").distinct(), "movie_id", "label")
+    write_table(labels, output_dir, "movie_labels")
     samples = window_samples(events.join(labels, "movie_id"), "line_id", "label").select(
         "line_id", "event_no", "user_id", "history", "label", example_age("rated_at", events).alias("example_age")
     )
@@ -106,5 +109,5 @@ def rating_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max(value).alias("max_value"),
         )
 
-    profiles = read_table(spark, data_dir, "ratings").agg(F.array(profile("rated_at"), profile("rating")).alias("profiles"))
-    return profiles.select(F.inline("profiles"))
+    profiles = F.array(profile("rated_at"), profile("rating")).alias("profiles")
+    return read_table(spark, data_dir, "ratings").agg(profiles).select(F.inline("profiles"))

@@ -13,10 +13,12 @@ class Limit(Enum):
 
     # Rows of one group that a single task sorts; larger groups are cut into ranges of this size.
     SLICE_ROWS = ("sliceRows", 40_000)
-    # Largest table that is collected or broadcast; larger ones are shuffled in blocks of this size.
+    # Largest table that is collected or broadcast.
     BROADCAST_BYTES = ("broadcastBytes", 64 << 20)
-    # Largest net, forest or slate, which every task needs whole.
-    MODEL_BYTES = ("modelBytes", 64 << 20)
+    # What one task holds of a table that is too large to broadcast.
+    BLOCK_BYTES = ("blockBytes", 256 << 20)
+    # Largest net, forest, coefficient vector or slate, which every task needs whole.
+    MODEL_BYTES = ("modelBytes", 256 << 20)
     # Items along one side of a tile of the item-by-item matrix.
     TILE_ITEMS = ("tileItems", 2048)
     # Users with more items than this are not paired out when only the best neighbours are wanted.
@@ -41,6 +43,8 @@ class Limit(Enum):
 
 
 def task_count(spark: SparkSession) -> int:
-    """Tasks for compute-bound stages: the cores, or the configured shuffle width if that is more."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return max(spark.sparkContext.defaultParallelism, int(configured or 0))
+    """Tasks for compute-bound stages: one per core, and on a cluster, which may yet grow, at least the shuffle width."""
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        return context.defaultParallelism
+    return max(context.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

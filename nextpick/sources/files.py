@@ -1,6 +1,7 @@
 """Markers and small JSON documents on any file system that Spark can reach."""
 
 import json
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -34,13 +35,18 @@ def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getParent().getName() for status in file_system.globStatus(pattern) or [])
 
 
-def make_transient_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that goes away when the application ends."""
+def file_names(spark: SparkSession, folder: str) -> set[str]:
+    file_system, pattern = _locate(spark, f"{folder}/*")
+    return {status.getPath().getName() for status in file_system.globStatus(pattern) or []}
+
+
+def make_transient_folder(spark: SparkSession, parent: str) -> str:
+    """Create a uniquely named folder under ``parent``. That folder alone goes away when the application ends."""
+    path = f"{parent}/nextpick-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    return path
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:

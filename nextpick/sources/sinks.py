@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextpick.session import in_parallel
-from nextpick.sources.files import exists, is_complete, mark_complete, write_json
+from nextpick.sources.files import exists, file_names, is_complete, mark_complete, write_json
 from nextpick.sources.tables import CSV_OPTIONS, ddl, read_csv
 
 log = logging.getLogger("nextpick")
@@ -23,6 +23,11 @@ def write_table(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_model_table(rows: DataFrame, model_dir: str, table: str) -> DataFrame:
+    """Write one table of a model where ``read_model_table`` looks for it."""
+    return write_table(rows, model_dir, f"{table}.parquet")
+
+
 def write_tables(output_dir: str, **tables: DataFrame) -> dict[str, DataFrame]:
     """Write independent tables side by side."""
     spark = next(iter(tables.values())).sparkSession
@@ -58,14 +63,27 @@ def write_lines(lines: DataFrame, output_dir: str, name: str) -> DataFrame:
 def write_date_partition(rows: DataFrame, table_dir: str, ds: int) -> None:
     """Replace partition ``ds`` of a table. Its old rows stay readable until the new ones are committed."""
     spark, folder = rows.sparkSession, f"{table_dir}/ds={ds}"
+    files_before = file_names(spark, folder)
     writer = rows.withColumn("ds", F.lit(ds)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("ds").parquet(table_dir)
-    if is_complete(spark, folder) or not exists(spark, folder):
+    if file_names(spark, folder) == files_before:
         # Spark touched nothing, so there were no rows: the date's result is an empty partition.
         write_table(rows.limit(0), table_dir, f"ds={ds}")
     mark_complete(spark, folder)
 
 
+def register_date_partition(spark: SparkSession, table_name: str, table_dir: str, schema: str, ds: int) -> None:
+    """Make a written partition visible in a catalog table, which is created over ``table_dir`` if need be."""
+    location = table_dir.replace("'", "''")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schema}, ds int) "
+        f"USING parquet PARTITIONED BY (ds) LOCATION '{location}'",
+        {"name": table_name},
+    )
+    spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS PARTITION (ds = {ds:d})", {"name": table_name})
+    spark.catalog.refreshTable(table_name)
+
+
 def has_date_partition(spark: SparkSession, table_dir: str, ds: int) -> bool:
     return is_complete(spark, f"{table_dir}/ds={ds}")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nextpick.sources.files import make_transient_folder
 
-_run_folders: dict[str, str] = {}
+_run_folders: dict[tuple[str, str], str] = {}
 _run_folders_lock = threading.Lock()
 
 
@@ -25,21 +25,20 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path inside this application's own folder, which lasts until the application ends."""
-    application = spark.sparkContext.applicationId
+    shared = _shared_folder(spark)
+    owner = spark.sparkContext.applicationId, shared
     with _run_folders_lock:
-        if application not in _run_folders:
-            folder = f"{_shared_folder(spark)}/nextpick-{uuid.uuid4().hex}"
-            make_transient_folder(spark, folder)
-            _run_folders[application] = folder
-    return f"{_run_folders[application]}/{purpose}-{uuid.uuid4().hex[:12]}"
+        if owner not in _run_folders:
+            _run_folders[owner] = make_transient_folder(spark, shared)
+    return f"{_run_folders[owner]}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
+def stage(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once and continue from the written table.
 
     This cuts lineage, lets later steps prune columns, and tells Spark the table's true size, so
     that joins with it are broadcast when it is small and split on hot keys when it is not.
     """
     path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -10,6 +10,7 @@ from tests.datasets import write_empty_tables, write_odd_tables
 TINY_LIMITS = {
     Limit.SLICE_ROWS: 24,
     Limit.BROADCAST_BYTES: 200 << 10,
+    Limit.BLOCK_BYTES: 200 << 10,
     Limit.TILE_ITEMS: 200,
     Limit.HEAVY_USER_ITEMS: 20,
     Limit.STRETCH_EVENTS: 7,

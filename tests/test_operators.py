@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from nextpick.operators import metrics, ordering, pairs, similarity
 from nextpick.operators.catalogue import gather
 from nextpick.operators.categories import assemble_features
+from nextpick.operators.joins import salted_join
 from nextpick.operators.neighbours import top_neighbours
 from nextpick.operators.pairs import Preferences
 from nextpick.operators.recommend import recommend
-from nextpick.operators.sequences import review_events
 from nextpick.plans import click_data, click_data_sql, collaborative
 from nextpick.settings import Limit
 from nextpick.sources.tables import read_table
@@ -59,9 +59,10 @@ def test_matrix_and_join_recommend_the_same(spark, odd_dir, set_limits, top_n):
     assert_same_rows(recommend(preferences, links, top_n), by_matrix)
 
 
-def test_pair_sums_in_many_small_sparse_steps(spark, small_dir, monkeypatch):
-    preferences = collaborative.movie_preferences(read_table(spark, small_dir, "ratings"))
+def test_pair_sums_over_a_sparse_catalogue_in_many_small_steps(spark, odd_dir, set_limits, monkeypatch):
+    preferences = collaborative.movie_preferences(read_table(spark, odd_dir, "ratings"))
     in_one_tile = rows_of(similarity.item_similarity(preferences, "cosine"))
+    set_limits({Limit.MATRIX_ITEMS: 1, Limit.TILE_ITEMS: 16})
     for name, value in {"_MAX_DENSE_CELLS": 0, "_PRODUCTS_PER_STEP": 500, "_BYTES_PER_FLUSH": 1}.items():
         monkeypatch.setattr(pairs, name, value)
     assert_same_rows(similarity.item_similarity(preferences, "cosine"), in_one_tile)
@@ -101,17 +102,15 @@ def test_a_hot_group_is_spread_over_tasks(spark, set_limits, set_conf, monkeypat
     assert max(Counter(task for *_, task in rows).values()) < len(rows) / 3
 
 
-def test_a_hot_product_is_split_in_a_shuffled_join(spark, set_conf):
-    set_conf(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 10_000,
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": 10_000,
-        }
-    )
-    reviews = spark.range(50_000).selectExpr("string(id) reviewer_id", "id unix_review_time", "string(if(id % 3 = 0, id, 1)) asin")
-    products = stage(spark.range(50_000).selectExpr("string(id) asin"), "products")
-    assert "skew=true" in final_plan(review_events(reviews, products))
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_hot_join_key_is_spread_over_tasks(spark, set_conf, tiny_limits, how):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(9000).selectExpr("CASE id % 3 WHEN 0 THEN id WHEN 1 THEN 7 END AS key", "id")
+    table = spark.range(200).selectExpr("id % 100 AS key", "id AS value")
+    joined = salted_join(rows, table, "key", how)
+    assert_same_rows(joined, rows.join(table, "key", how))
+    tasks = Counter(rows_of(joined.select(F.spark_partition_id())))
+    assert max(tasks.values()) < tasks.total() / 3
 
 
 def test_top_per_group_limits_before_the_shuffle(spark):

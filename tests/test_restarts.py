@@ -59,8 +59,9 @@ def test_publishing_replaces_only_its_own_date(spark, tmp_path):
     second = write_rows(spark, tmp_path / "b", "ratings", [(1, 1, 4.0, 0)])
     output, expected = str(tmp_path / "out"), (2, 2, "Two", "", 2 / 2**0.5)
     for ds in (20200101, 20200102, 20200102):
-        collaborative.publish_recommendations(spark, first, movies, output, ds, show=0)
+        collaborative.publish_recommendations(spark, first, movies, output, ds, table_name="daily", show=0)
         assert_same_rows(spark.table(collaborative.RECOMMENDATIONS_VIEW), [(*expected, ds)])
+    assert_same_rows(spark.table("daily").select("ds"), [(20200101,), (20200102,)])
     assert report_in(f"{output}/runs/20200102")["unusable_ratings"] == 1
 
     assert collaborative.publish_recommendations(spark, second, movies, output, 20200102, show=0).collect() == []

@@ -132,6 +132,17 @@ def test_fixed_slate(spark, odd_dir, any_limits):
     assert_same_rows(click_serving.score_first_products(spark, odd_dir), expected)
 
 
+def test_ranking_test_when_every_product_is_a_candidate(spark, odd_dir):
+    direct, expected = Direct(odd_dir), []
+    histories = {reviewer: own for reviewer, own in review_histories(odd_dir, "product_vectors").items() if own[1:]}
+    pool = {asin for own in histories.values() for asin in own[:-1]}
+    assert len(pool) < 100
+    for reviewer, (*history, last) in histories.items():
+        scores = {asin: round(direct.averaging_scores(history, asin)[3], 9) for asin in pool | {last}}
+        expected.append((reviewer, last, len(scores), sum(bool(score >= scores[last]) for score in scores.values())))
+    assert_same_rows(click_serving.rank_candidate_sets(spark, odd_dir), expected)
+
+
 def test_retrieval(spark, odd_dir, any_limits):
     direct = Direct(odd_dir)
     expected = [

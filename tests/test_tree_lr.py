@@ -158,3 +158,26 @@ def test_selection_saves_the_best_setting(spark, odd_dir, tmp_path):
     assert auc == max(setting[2] for setting in settings)
     saved = PipelineModel.load(f"{next(tmp_path.iterdir())}/model").stages[-1]
     assert (len(saved.leafCounts), saved.getRegParam() > 0) == (n_trees, penalised)
+
+
+def test_calls_that_all_have_the_same_label(spark, small_dir, tmp_path):
+    refusals = read_table(spark, small_dir, "campaign_calls").where("y = 'no'")
+    refusals.write.parquet(table_path(tmp_path, "campaign_calls"))
+    predictions = campaign_training.tree_lr_campaign(spark, str(tmp_path))
+    assert set(rows_of(predictions.select("probability", "prediction", "test_auc"))) == {(0.0, 0, None)}
+    leaves = campaign_training.tree_lr_trained_rules(spark, str(tmp_path))
+    assert set(rows_of(leaves.select("weight", "n_yes"))) == {(0.0, 0)}
+    assert leaves.where("tree_no = 0").first().rule == "true"
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        campaign_training.tree_lr_campaign,
+        campaign_training.tree_lr_model_selection,
+        campaign_training.tree_lr_trained_rules,
+        campaign_training.tree_lr_weighted,
+    ],
+)
+def test_no_calls_give_no_rows(spark, empty_dir, query):
+    assert query(spark, empty_dir).collect() == []
