@@ -66,7 +66,8 @@ class ShardWeights:
             self._moments[table] = np.ones(len(self._ids[table]), np.float32)
         self._moments[table][rows] += (gradient**2).sum(axis=1)
         self._uses[table][rows] += counts
-        self._values[table][rows] -= self._tensors[table].learning_rate * gradient / np.sqrt(self._moments[table][rows, None])
+        rates = self._tensors[table].learning_rate / np.sqrt(self._moments[table][rows, None])
+        self._values[table][rows] -= rates * gradient
 
     def track(self, name: str, observed: np.ndarray) -> None:
         """Move a running statistic towards this batch's value."""
@@ -77,7 +78,8 @@ class ShardWeights:
         for name, ids in self._ids.items():
             used = self._uses[name] > 0
             if used.any():
-                yield weight_rows(name, ids[used], self._values[name].reshape(len(ids), -1)[used], self._uses[name][used])
+                values = self._values[name].reshape(len(ids), -1)
+                yield weight_rows(name, ids[used], values[used], self._uses[name][used])
 
 
 class Learner(Protocol):

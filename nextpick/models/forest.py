@@ -73,12 +73,14 @@ class Forest:
         trees = {}
         for node in collect_model_part(nodes, _NODE_BYTES, "tree nodes").sort_by("tree_no").to_pylist():
             values = node["left_values"] if node["kind"] == "category" else None
-            content = node["leaf_weight"] if node["kind"] == "leaf" else Split(node["feature"], node["threshold"], values)
-            trees.setdefault(node["tree_no"], {})[node["node_no"]] = content
+            tree, split = trees.setdefault(node["tree_no"], {}), Split(node["feature"], node["threshold"], values)
+            tree[node["node_no"]] = node["leaf_weight"] if node["kind"] == "leaf" else split
         return cls(trees)
 
     @classmethod
-    def from_model(cls, model: GBTClassificationModel, features: Sequence[str], labels: Mapping[str, Sequence[str]]) -> "Forest":
+    def from_model(
+        cls, model: GBTClassificationModel, features: Sequence[str], labels: Mapping[str, Sequence[str]]
+    ) -> "Forest":
         """The fitted trees in terms of named ``features``, with category indices turned back into ``labels``."""
 
         def split(feature: str, threshold: str, categories: str) -> Split:
@@ -90,7 +92,8 @@ class Forest:
                 return Split(name, values=[str(index) for index in left])
             # The index after the last label stands for every unseen text, which only NOT IN can express.
             negated = len(labels[name]) in left
-            return Split(name, values=[label for i, label in enumerate(labels[name]) if (i in left) != negated], negated=negated)
+            listed = [label for index, label in enumerate(labels[name]) if (index in left) != negated]
+            return Split(name, values=listed, negated=negated)
 
         trees = {}
         for tree_no, tree in enumerate(model.trees):
@@ -120,9 +123,13 @@ class Forest:
     def explain(self, rows: DataFrame, is_positive: Column, rules: Sequence[tuple[float, str]]) -> DataFrame:
         """One row per leaf with its weight and rule from ``rules``, and ``n_rows`` and ``n_positive`` reaching it."""
         listed = [(leaf.tree_no, leaf.leaf_no, leaf.slot, *rule) for leaf, rule in zip(self.leaves, rules, strict=True)]
-        leaves = small_table(rows.sparkSession, listed, "tree_no int, leaf_no int, slot int, weight double, rule string")
+        leaves = small_table(
+            rows.sparkSession, listed, "tree_no int, leaf_no int, slot int, weight double, rule string"
+        )
         reached = rows.select(F.explode_outer(self.slots()).alias("slot"), is_positive.alias("is_positive"))
-        counts = reached.groupBy("slot").agg(F.count("*").alias("n_rows"), F.count_if("is_positive").alias("n_positive"))
+        counts = reached.groupBy("slot").agg(
+            F.count("*").alias("n_rows"), F.count_if("is_positive").alias("n_positive")
+        )
         return leaves.join(counts, "slot", "left").fillna(0, ["n_rows", "n_positive"])
 
     def _route(self, outcome: Callable[[Leaf], str], kind: str) -> Column:

@@ -97,7 +97,9 @@ def fit_regression(
     rows: DataFrame, family: str, max_iterations: int = 500, penalty: float = 0.0, l1_share: float = 0.0
 ) -> LogisticRegressionModel:
     """Fit on ``features`` and ``label``, closely enough that the loss is at its minimum to several decimals."""
-    estimator = LogisticRegression(family=family, maxIter=max_iterations, regParam=penalty, elasticNetParam=l1_share, tol=1e-8)
+    estimator = LogisticRegression(
+        family=family, maxIter=max_iterations, regParam=penalty, elasticNetParam=l1_share, tol=1e-8
+    )
     return estimator.fit(rows.select("features", "label"))
 
 

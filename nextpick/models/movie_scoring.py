@@ -3,11 +3,11 @@
 Rows to be scored carry ``profile``, the mean input vector of a history, and for retrieval ``example_age``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from nextpick.functions.vectors import components, mean_vector
@@ -27,26 +27,30 @@ _SAFE_EXPONENT = 300
 def user_profiles(history: DataFrame, vectors: DataFrame, width: int) -> DataFrame:
     """``user_id``, ``n_movies`` and ``profile`` from rows of ``user_id`` and ``movie_id``."""
     entries = spread(history, "user_id").join(vectors.select("movie_id", "input_vec"), "movie_id")
-    return entries.groupBy("user_id").agg(F.count("*").alias("n_movies"), mean_vector("input_vec", width).alias("profile"))
+    return entries.groupBy("user_id").agg(
+        F.count("*").alias("n_movies"), mean_vector("input_vec", width).alias("profile")
+    )
 
 
 def serving_profiles(events: DataFrame, vectors: DataFrame, retrieval: Net) -> DataFrame:
     """The present state of every user with a full window of events; at serving time the age is 0."""
     profiles = user_profiles(latest_rating_events(events), vectors, _input_width(retrieval))
-    return profiles.where(F.col("n_movies") == WINDOW_EVENTS).select("user_id", "profile", F.lit(0.0).alias("example_age"))
+    return profiles.where(F.col("n_movies") == WINDOW_EVENTS).select(
+        "user_id", "profile", F.lit(0.0).alias("example_age")
+    )
 
 
 def window_profiles(events: DataFrame, vectors: DataFrame, retrieval: Net) -> DataFrame:
     """For every stored, numbered event with a full window before it, the state just before that event."""
-    values = components("input_vec", _input_width(retrieval))
-    windows = sliding_windows(
-        events,
-        "user_id",
-        "profile",
-        lambda preceding: F.array(*(F.avg(value).over(preceding) for value in values)),
-        enrich=lambda stretches: spread(stretches, "user_id", "stretch").join(vectors.select("movie_id", "input_vec"), "movie_id"),
-    )
-    return windows.select("user_id", "event_no", "movie_id", "profile", example_age("rated_at", events).alias("example_age"))
+
+    def with_vectors(stretches: DataFrame) -> DataFrame:
+        return spread(stretches, "user_id", "stretch").join(vectors.select("movie_id", "input_vec"), "movie_id")
+
+    def mean_over(preceding: WindowSpec) -> Column:
+        return F.array(*(F.avg(value).over(preceding) for value in components("input_vec", _input_width(retrieval))))
+
+    windows = sliding_windows(events, "user_id", "profile", mean_over, enrich=with_vectors)
+    return windows.select("user_id", "event_no", "movie_id", "profile", example_age("rated_at", events))
 
 
 def retrieve(profiles: DataFrame, keys: Sequence[str], vectors: DataFrame, retrieval: Net, count: int) -> DataFrame:
@@ -55,10 +59,14 @@ def retrieve(profiles: DataFrame, keys: Sequence[str], vectors: DataFrame, retri
     return best_matches(profiles, keys, catalogue, entry_bytes, _RetrievalScorer(retrieval), count, LOGIT_DECIMALS)
 
 
-def retrieve_unseen_with_clicks(profiles: DataFrame, vectors: DataFrame, retrieval: Net, click: Net, count: int) -> DataFrame:
-    """Like ``retrieve`` per ``user_id``, skipping the movies listed in ``seen``; each match also gets its ``click`` score."""
+def retrieve_unseen_with_clicks(
+    profiles: DataFrame, vectors: DataFrame, retrieval: Net, click: Net, count: int
+) -> DataFrame:
+    """Like ``retrieve`` per ``user_id``, without the movies in ``seen``; each match also has a ``click`` score."""
     entry_bytes = vector_bytes(_input_width(retrieval) + len(retrieval[-1].bias))
-    return best_matches(profiles, ["user_id"], vectors, entry_bytes, _TwoStageScorer(retrieval, click), count, LOGIT_DECIMALS)
+    return best_matches(
+        profiles, ["user_id"], vectors, entry_bytes, _TwoStageScorer(retrieval, click), count, LOGIT_DECIMALS
+    )
 
 
 def best_clicks(profiles: DataFrame, vectors: DataFrame, click: Net, count: int) -> DataFrame:
@@ -126,9 +134,10 @@ class _ClickScorer(Scorer):
                 logits[user, movies] = apply_net(self.rest, hidden)[:, 0]
         return sigmoid(logits + self.bias)
 
-    def _first_layer(self, from_user: np.ndarray, from_movie: np.ndarray):
+    def _first_layer(self, from_user: np.ndarray, from_movie: np.ndarray) -> Iterator[np.ndarray]:
         """Per user, the activations for all movies. As sigmoid(a + b) = e^a / (e^a + e^-b), a pair needs no exp."""
-        if self.first.activation == "sigmoid" and max(np.abs(from_user).max(), np.abs(from_movie).max()) < _SAFE_EXPONENT:
+        largest = max(np.abs(from_user).max(), np.abs(from_movie).max())
+        if self.first.activation == "sigmoid" and largest < _SAFE_EXPONENT:
             against = np.exp(-from_movie)
             return (in_favour / (in_favour + against) for in_favour in np.exp(from_user))
         return (self.first.activate(user + from_movie) for user in from_user)

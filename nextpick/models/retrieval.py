@@ -10,7 +10,13 @@ from nextpick.models.training import Shards, embedding_table, layer_arrays, trai
 
 
 def train_retrieval_net(
-    samples: DataFrame, n_samples: int, vocabulary: DataFrame, net: RetrievalNet, checkpoints: Checkpoints, epochs: int, seed: int
+    samples: DataFrame,
+    n_samples: int,
+    vocabulary: DataFrame,
+    net: RetrievalNet,
+    checkpoints: Checkpoints,
+    epochs: int,
+    seed: int,
 ) -> tuple[DataFrame, Net]:
     """Train or resume, and return the movie vectors and the net.
 

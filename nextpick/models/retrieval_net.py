@@ -53,7 +53,8 @@ class RetrievalNet:
             features = np.hstack([weights["input"][history].mean(axis=1), ages[batch]])
             query, backward = dense_stack(weights, features, self.n_layers, "relu", is_training=True)
 
-            movies, columns = np.unique(np.r_[targets[batch], random.integers(n_movies, size=self.n_sampled)], return_inverse=True)
+            sampled = random.integers(n_movies, size=self.n_sampled)
+            movies, columns = np.unique(np.r_[targets[batch], sampled], return_inverse=True)
             truth, outputs = (np.arange(len(batch)), columns[: len(batch)]), weights["output"][movies]
             logits = query @ outputs.T
             corrected = logits - correction[movies]

@@ -58,7 +58,9 @@ def net_columns(net: Net, inputs: Sequence[Column]) -> list[Column]:
     """A small net as SQL expressions, one per output; null if any input is."""
     for layer in net:
         units = zip(layer.weights.T.tolist(), layer.bias.tolist())
-        sums = [sum((x * weight for x, weight in zip(inputs, weights, strict=True)), F.lit(bias)) for weights, bias in units]
+        sums = [
+            sum((x * weight for x, weight in zip(inputs, weights, strict=True)), F.lit(bias)) for weights, bias in units
+        ]
         inputs = [_COLUMN_ACTIVATIONS[layer.activation](value) for value in sums]
     return list(inputs)
 
@@ -68,7 +70,9 @@ def load_nets(layers: DataFrame, names: Sequence[str]) -> dict[str, Net]:
     stored = collect_model_part(layers.where(F.col("net").isin(*names)), _LAYER_BYTES, "layers")
     nets = {}
     for row in stored.sort_by("layer_no").to_pylist():
-        nets.setdefault(row["net"], []).append(Layer(row["activation"], np.array(row["weights"]), np.array(row["bias"])))
+        nets.setdefault(row["net"], []).append(
+            Layer(row["activation"], np.array(row["weights"]), np.array(row["bias"]))
+        )
     missing = sorted(set(names) - set(nets))
     if missing:
         raise ValueError(f"The stored model has no net named {', '.join(missing)}")

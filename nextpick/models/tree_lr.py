@@ -97,7 +97,9 @@ class _TreeLogisticParams(
     minInfoGain = _param("minInfoGain", "least gain that justifies a split", TypeConverters.toFloat)
     subsamplingRate = _param("subsamplingRate", "share of the rows that each tree learns from", TypeConverters.toFloat)
     lossType = _param("lossType", "boosting loss; only 'logistic'", TypeConverters.toString)
-    cacheNodeIds = _param("cacheNodeIds", "whether to cache each row's node while a tree grows", TypeConverters.toBoolean)
+    cacheNodeIds = _param(
+        "cacheNodeIds", "whether to cache each row's node while a tree grows", TypeConverters.toBoolean
+    )
     maxMemoryInMB = _param("maxMemoryInMB", "memory for the trees' histograms", TypeConverters.toInt)
     family = _param("family", "regression family: 'auto', 'binomial' or 'multinomial'", TypeConverters.toString)
     combinedFeaturesCol = _param(
@@ -162,7 +164,8 @@ class TreeLogisticClassifier(Estimator, _TreeLogisticParams, DefaultParamsReadab
         """Settings that differ only in the regression share their trees."""
         estimators = [self.copy(params) for params in paramMaps]
         growers = {repr(estimator._tree_settings()): estimator for estimator in estimators}
-        forests = dict(zip(growers, in_parallel(dataset.sparkSession, lambda e: e._grow_trees(dataset), growers.values())))
+        grown = in_parallel(dataset.sparkSession, lambda grower: grower._grow_trees(dataset), growers.values())
+        forests = dict(zip(growers, grown))
 
         def fit(estimator: TreeLogisticClassifier) -> TreeLogisticModel:
             return estimator._fit_regression(dataset, forests[repr(estimator._tree_settings())])
@@ -179,7 +182,9 @@ class TreeLogisticClassifier(Estimator, _TreeLogisticParams, DefaultParamsReadab
     def _regression(self) -> LogisticRegression:
         weighted = ["weightCol"] if self.isSet(self.weightCol) and self.getWeightCol() else []
         settings = self._settings([*REGRESSION_DEFAULTS, *_OUTPUT_COLUMNS, "labelCol", *weighted])
-        return LogisticRegression(**settings, featuresCol=self.getOrDefault(self.combinedFeaturesCol), threshold=self.getThreshold())
+        return LogisticRegression(
+            **settings, featuresCol=self.getOrDefault(self.combinedFeaturesCol), threshold=self.getThreshold()
+        )
 
     def _grow_trees(self, dataset: DataFrame) -> GBTClassificationModel:
         if self.getOrDefault(self.numTrees) < 1:
@@ -220,9 +225,12 @@ class TreeLogisticModel(Model, _TreeLogisticParams, MLReadable, MLWritable):
         trees = self.trees.copy().setFeaturesCol(self.getFeaturesCol()).setLeafCol("_leaves")
         routed = trees.setPredictionCol("").setProbabilityCol("").setRawPredictionCol("_margin").transform(dataset)
         slots = F.zip_with(
-            vector_to_array("_leaves"), F.lit(self._offsets()), lambda leaf, offset: (leaf.cast("int") + offset).cast("string")
+            vector_to_array("_leaves"),
+            F.lit(self._offsets()),
+            lambda leaf, offset: (leaf.cast("int") + offset).cast("string"),
         )
-        encoder = CountVectorizerModel.from_vocabulary(list(map(str, range(sum(self.leafCounts)))), "_slots", "_indicators")
+        all_slots = [str(slot) for slot in range(sum(self.leafCounts))]
+        encoder = CountVectorizerModel.from_vocabulary(all_slots, "_slots", "_indicators")
         assembler = VectorAssembler(
             inputCols=[self.getFeaturesCol(), "_indicators"], outputCol=self.getOrDefault(self.combinedFeaturesCol)
         )
@@ -231,7 +239,8 @@ class TreeLogisticModel(Model, _TreeLogisticParams, MLReadable, MLWritable):
 
     def combinedVector(self, features: Vector) -> SparseVector:
         """``combineFeatures`` for a single vector."""
-        slots = [len(features) + offset + int(leaf) for offset, leaf in zip(self._offsets(), self.trees.predictLeaf(features))]
+        leaves = self.trees.predictLeaf(features)
+        slots = [len(features) + offset + int(leaf) for offset, leaf in zip(self._offsets(), leaves)]
         entries = dict(enumerate(features.toArray())) | dict.fromkeys(slots, 1.0)
         return SparseVector(len(features) + sum(self.leafCounts), entries)
 
@@ -241,7 +250,9 @@ class TreeLogisticModel(Model, _TreeLogisticParams, MLReadable, MLWritable):
     def evaluate(self, dataset: DataFrame) -> LogisticRegressionSummary:
         return self._tuned_regression().evaluate(self.combineFeatures(dataset))
 
-    def forest(self, features: Sequence[str] | None = None, labels: Mapping[str, Sequence[str]] | None = None) -> Forest:
+    def forest(
+        self, features: Sequence[str] | None = None, labels: Mapping[str, Sequence[str]] | None = None
+    ) -> Forest:
         names = features or [f"feature_{position}" for position in range(self.trees.numFeatures)]
         return Forest.from_model(self.trees, names, labels or {})
 
@@ -290,6 +301,8 @@ class _ModelWriter(MLWriter):
 class _ModelReader(MLReader):
     def load(self, path: str) -> TreeLogisticModel:
         metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
-        model = TreeLogisticModel(GBTClassificationModel.load(f"{path}/trees"), LogisticRegressionModel.load(f"{path}/regression"))
+        model = TreeLogisticModel(
+            GBTClassificationModel.load(f"{path}/trees"), LogisticRegressionModel.load(f"{path}/regression")
+        )
         DefaultParamsReader.getAndSetParams(model._resetUid(metadata["uid"]), metadata)
         return model

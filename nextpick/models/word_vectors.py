@@ -53,7 +53,9 @@ class SkipGram:
         ids, bounds = ragged(examples["token_ids"])
         tokens = weights.locate("centre", numbers(ids, np.int64))
         sentence = np.repeat(np.arange(examples.num_rows), np.diff(bounds))
-        near = [np.flatnonzero(sentence[gap:] == sentence[:-gap])[:, None] + [0, gap] for gap in range(1, self.window + 1)]
+        near = [
+            np.flatnonzero(sentence[gap:] == sentence[:-gap])[:, None] + [0, gap] for gap in range(1, self.window + 1)
+        ]
         pairs = random.permutation(tokens[np.concatenate([*near, *(pair[:, ::-1] for pair in near)])])
         signs = np.r_[1, [-1] * self.n_negatives].astype(np.float32)
         for start in range(0, len(pairs), self.batch_size):
@@ -93,7 +95,9 @@ def learn_vectors(sentences: DataFrame, model: SkipGram, seed: int) -> DataFrame
     return vocabulary.join(fitted.getVectors(), "word").withColumn("vector", vector_to_array("vector", "float32"))
 
 
-def _learn_as_table(sentences: DataFrame, vocabulary: DataFrame, n_tokens: int, model: SkipGram, seed: int) -> DataFrame:
+def _learn_as_table(
+    sentences: DataFrame, vocabulary: DataFrame, n_tokens: int, model: SkipGram, seed: int
+) -> DataFrame:
     spark, keys = sentences.sparkSession, sentences.drop("tokens").columns
     vocabulary = dense_index(vocabulary, "word", "token_id")
     known = salted_join(sentences.select(*keys, F.posexplode("tokens").alias("place", "word")), vocabulary, "word")

@@ -17,7 +17,9 @@ def frequency_index(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``column_name``, ``category``, ``n_rows`` and ``category_idx``: 0 for the commonest, lower text first on ties."""
     values = rows.unpivot([], list(columns), "column_name", "category").where("category IS NOT NULL")
     counts = stage(values.groupBy("column_name", "category").agg(F.count("*").alias("n_rows")), "categories")
-    ranked = sums_before(counts.withColumn("rarity", -F.col("n_rows")), ["column_name"], ["rarity", "category"], {"place": F.lit(1)})
+    ranked = sums_before(
+        counts.withColumn("rarity", -F.col("n_rows")), ["column_name"], ["rarity", "category"], {"place": F.lit(1)}
+    )
     return ranked.selectExpr("column_name", "category", "n_rows", "int(place) AS category_idx")
 
 
@@ -53,7 +55,9 @@ def assemble_features(rows: DataFrame, features: Sequence[str], text_columns: Se
 
     attributes = {
         "numeric": [{"idx": idx, "name": name} for idx, name in enumerate(features) if name not in sizes],
-        "nominal": [{"idx": idx, "name": name, "num_vals": sizes[name]} for idx, name in enumerate(features) if name in sizes],
+        "nominal": [
+            {"idx": idx, "name": name, "num_vals": sizes[name]} for idx, name in enumerate(features) if name in sizes
+        ],
     }
     vector = F.array(*(F.col(f"_{name}" if name in text_columns else name).cast("double") for name in features))
     metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(features)}}

@@ -46,7 +46,11 @@ def approximate_nearest(
         """A crowded cell becomes a grid of groups: its targets split into parts, its visitors into lanes."""
         # There is one row per centre, and the centres are within the broadcast limit.
         placed = side.join(F.broadcast(sizes), "cell").selectExpr(
-            "key", "vector", "cell", f"pmod(xxhash64(key), n_{own}s) AS {own}", f"explode(sequence(0, n_{other}s - 1)) AS {other}"
+            "key",
+            "vector",
+            "cell",
+            f"pmod(xxhash64(key), n_{own}s) AS {own}",
+            f"explode(sequence(0, n_{other}s - 1)) AS {other}",
         )
         return spread(placed, "cell", "part", "lane").groupBy("cell", "part", "lane")
 
@@ -55,7 +59,8 @@ def approximate_nearest(
         return pa.Table.from_batches(list(found))
 
     groups = on_grid(visits, "lane", "part").cogroup(on_grid(homes, "part", "lane"))
-    return merge_matches(groups.applyInArrow(search, matches_schema(vectors, ["key"], vectors, CosineScorer())), ["key"], count)
+    per_cell = groups.applyInArrow(search, matches_schema(vectors, ["key"], vectors, CosineScorer()))
+    return merge_matches(per_cell, ["key"], count)
 
 
 def _centres(targets: DataFrame, width: int, min_cell_size: int, seed: int) -> np.ndarray:
@@ -65,7 +70,8 @@ def _centres(targets: DataFrame, width: int, min_cell_size: int, seed: int) -> n
     if n_cells < 2:
         return np.ones((1, width))
     sample = targets.sample(min(1.0, n_cells * _TRAINING_VECTORS_PER_CELL / n_targets), seed)
-    points = Normalizer(inputCol="raw", outputCol="features").transform(sample.select(array_to_vector("vector").alias("raw")))
+    raw = sample.select(array_to_vector("vector").alias("raw"))
+    points = Normalizer(inputCol="raw", outputCol="features").transform(raw)
     centres = np.array(KMeans(k=n_cells, initMode="random", maxIter=8, seed=seed).fit(points).clusterCenters())
     return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
 

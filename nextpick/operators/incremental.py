@@ -18,7 +18,9 @@ class CooccurrenceCounts:
 
     def __init__(self, spark: SparkSession, path: str):
         pair_key = ["item_i", "item_j"]
-        self._pairs = CounterTable(spark, f"{path}/pair_counts", "item_i bigint, item_j bigint, n_both bigint", pair_key)
+        self._pairs = CounterTable(
+            spark, f"{path}/pair_counts", "item_i bigint, item_j bigint, n_both bigint", pair_key
+        )
         self._movies = CounterTable(spark, f"{path}/movie_counts", "item bigint, n_users bigint", ["item"])
         self._covered = AppendTable(spark, f"{path}/covered", "user bigint, item bigint")
 

@@ -49,7 +49,13 @@ def positions_in(ids: pa.Array, known: pa.Array) -> np.ndarray:
 
 
 def best_matches(
-    rows: DataFrame, keys: Sequence[str], catalogue: DataFrame, entry_bytes: int, scorer: Scorer, count: int, decimals: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    catalogue: DataFrame,
+    entry_bytes: int,
+    scorer: Scorer,
+    count: int,
+    decimals: int,
 ) -> DataFrame:
     """``keys`` and ``matches``: each row's best ``count`` entries as structs of id, score and details.
 
@@ -62,7 +68,8 @@ def best_matches(
 
 def matches_schema(rows: DataFrame, keys: Sequence[str], catalogue: DataFrame, scorer: Scorer) -> str:
     details = "".join(f", {name} double" for name in scorer.details)
-    return f"{ddl(rows.select(*keys))}, matches array<struct<sort_key double, id {catalogue.dtypes[0][1]}, score double{details}>>"
+    match = f"struct<sort_key double, id {catalogue.dtypes[0][1]}, score double{details}>"
+    return f"{ddl(rows.select(*keys))}, matches array<{match}>"
 
 
 def match_batches(
@@ -92,7 +99,9 @@ def explode_matches(matched: DataFrame, rank: str, **fields: str) -> DataFrame:
     return exploded.select(*keys, (F.col("place") + 1).alias(rank), *picked)
 
 
-def all_matches(rows: DataFrame, keys: Sequence[str], catalogue: DataFrame, entry_bytes: int, scorer: Scorer) -> DataFrame:
+def all_matches(
+    rows: DataFrame, keys: Sequence[str], catalogue: DataFrame, entry_bytes: int, scorer: Scorer
+) -> DataFrame:
     """``keys``, ``id`` and ``score`` of every match that the scorer does not rule out."""
 
     def task(batches: Iterator[pa.RecordBatch], block: pa.Table) -> Iterator[pa.RecordBatch]:

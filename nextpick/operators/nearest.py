@@ -8,7 +8,15 @@ from pyspark.sql import DataFrame
 
 from nextpick.operators.batches import matrix, whole
 from nextpick.operators.blocks import map_against, spread
-from nextpick.operators.matching import NO_MATCH, Scorer, best_matches, match_batches, matches_schema, merge_matches, positions_in
+from nextpick.operators.matching import (
+    NO_MATCH,
+    Scorer,
+    best_matches,
+    match_batches,
+    matches_schema,
+    merge_matches,
+    positions_in,
+)
 
 COSINE_DECIMALS = 9
 
@@ -39,11 +47,13 @@ class CosineScorer(Scorer):
 
 def nearest_to_all(vectors: DataFrame, width: int, count: int) -> DataFrame:
     """``key`` and ``matches`` for every vector. The arithmetic is quadratic; see ``approximate_nearest``."""
-    return best_matches(spread(vectors, "key"), ["key"], vectors, vector_bytes(width), CosineScorer(), count, COSINE_DECIMALS)
+    return best_matches(
+        spread(vectors, "key"), ["key"], vectors, vector_bytes(width), CosineScorer(), count, COSINE_DECIMALS
+    )
 
 
 def nearest_to_few(probes: DataFrame, vectors: DataFrame, width: int, count: int) -> DataFrame:
-    """``key`` and ``matches`` for each probe. The probes travel to the vectors, which are read once and not shuffled."""
+    """``key`` and ``matches`` for each probe. The probes travel to the vectors, which are never shuffled."""
 
     def task(batches: Iterator[pa.RecordBatch], probe_block: pa.Table) -> Iterator[pa.RecordBatch]:
         for batch in batches:

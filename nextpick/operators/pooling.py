@@ -27,7 +27,9 @@ def with_history_mean(
     sums = {f"_sum{position}": value for position, value in enumerate(components(vector, width))}
     running = sums_before(events, [user], order, {"_n_earlier": F.lit(1), **sums}, sample_from=sample_from)
     means = ", ".join(f"{name} / _n_earlier" for name in sums)
-    return running.where("_n_earlier > 0").selectExpr(*events.columns, "int(_n_earlier + 1) AS event_no", f"array({means}) AS pooled")
+    return running.where("_n_earlier > 0").selectExpr(
+        *events.columns, "int(_n_earlier + 1) AS event_no", f"array({means}) AS pooled"
+    )
 
 
 def with_crosses(rows: DataFrame, history: str, candidate: str, width: int) -> DataFrame:

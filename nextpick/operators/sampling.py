@@ -37,7 +37,9 @@ def _skip_seen_by_search(events: DataFrame, user: str, unseen_rank: Column, max_
     skipped = count_leading(F.col("seen"), lambda item, place: item - place <= F.col("unseen_rank"), max_seen)
     seen = F.sort_array(F.collect_set("item_idx"))
     histories = events.groupBy(user).agg(
-        seen.alias("seen"), F.size(seen).alias("n_seen"), F.collect_list(F.struct(*events.drop(user).columns)).alias("events")
+        seen.alias("seen"),
+        F.size(seen).alias("n_seen"),
+        F.collect_list(F.struct(*events.drop(user).columns)).alias("events"),
     )
     ranked = histories.select(user, "seen", "n_seen", F.inline("events")).withColumn("unseen_rank", unseen_rank)
     return ranked.select(*events.columns, (F.col("unseen_rank") + skipped).alias("neg_idx"))
@@ -66,7 +68,10 @@ def candidate_lists(positives: DataFrame, pool: DataFrame, n_drawn: int, seed: i
     index = dense_index(pool.toDF("item"), "item", "item_idx")
     pool_size = index.count()
     located = positives.join(index.toDF(positive, "own_idx"), positive, "left").select(
-        user, positive, F.coalesce("own_idx", F.lit(pool_size)).alias("own_idx"), F.xxhash64(F.lit(seed), user).alias("seed")
+        user,
+        positive,
+        F.coalesce("own_idx", F.lit(pool_size)).alias("own_idx"),
+        F.xxhash64(F.lit(seed), user).alias("seed"),
     )
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -74,7 +74,7 @@ def leave_last_out() -> Column:
 
 def example_age(time: str, events: DataFrame) -> Column:
     """Days from ``time`` to the latest time in ``events``."""
-    return (events.agg(F.max(time)).scalar() - F.col(time)) / SECONDS_PER_DAY
+    return ((events.agg(F.max(time)).scalar() - F.col(time)) / SECONDS_PER_DAY).alias("example_age")
 
 
 def with_stretch(events: DataFrame) -> DataFrame:

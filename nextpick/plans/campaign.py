@@ -23,9 +23,12 @@ TEXT_FEATURES = [name for name in FEATURES if name not in NUMBER_FEATURES]
 def validate_calls(calls: DataFrame) -> DataFrame:
     """Add ``label``, ``n_missing`` and ``status``: 'bad_label', 'missing_feature' or 'ok'."""
     n_missing = " + ".join(f"int({name} IS NULL)" for name in FEATURES)
-    checked = calls.selectExpr("*", "CASE y WHEN 'yes' THEN 1 WHEN 'no' THEN 0 END AS label", f"{n_missing} AS n_missing")
+    checked = calls.selectExpr(
+        "*", "CASE y WHEN 'yes' THEN 1 WHEN 'no' THEN 0 END AS label", f"{n_missing} AS n_missing"
+    )
     return checked.withColumn(
-        "status", F.expr("CASE WHEN label IS NULL THEN 'bad_label' WHEN n_missing > 0 THEN 'missing_feature' ELSE 'ok' END")
+        "status",
+        F.expr("CASE WHEN label IS NULL THEN 'bad_label' WHEN n_missing > 0 THEN 'missing_feature' ELSE 'ok' END"),
     )
 
 
@@ -41,7 +44,9 @@ def ingest_calls(spark: SparkSession, csv_path: str, output_dir: str, strict: bo
     return write_by_status(calls, output_dir, "calls")
 
 
-def score_calls(spark: SparkSession, model_dir: str, calls_path: str, output_dir: str, input_format: str = "parquet") -> DataFrame:
+def score_calls(
+    spark: SparkSession, model_dir: str, calls_path: str, output_dir: str, input_format: str = "parquet"
+) -> DataFrame:
     """Write ``scored_calls`` under stored trees and regression weights. The whole model is one SQL projection."""
     forest = Forest.from_table(read_model_table(spark, model_dir, "tree_nodes"))
     net = load_nets(read_model_table(spark, model_dir, "net_layers"), ["campaign"])["campaign"]
@@ -65,19 +70,25 @@ def category_string_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable call's label, and its numbers and category indices as one vector."""
-    return assemble_features(usable_calls(_calls(spark, data_dir)), FEATURES, TEXT_FEATURES).select("call_id", "label", "features")
+    return assemble_features(usable_calls(_calls(spark, data_dir)), FEATURES, TEXT_FEATURES).select(
+        "call_id", "label", "features"
+    )
 
 
 def tree_leaf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each call as a sparse one-hot vector of the leaves that it reaches in the stored trees."""
     forest = Forest.from_table(read_table(spark, data_dir, "tree_nodes"))
-    return _calls(spark, data_dir).select("call_id", F.lit(len(forest.leaves)).alias("n_slots"), forest.slots().alias("slots"))
+    return _calls(spark, data_dir).select(
+        "call_id", F.lit(len(forest.leaves)).alias("n_slots"), forest.slots().alias("slots")
+    )
 
 
 def tree_leaf_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored leaf's rule and weight, with the calls that reach it and how many of those signed."""
     forest = Forest.from_table(read_table(spark, data_dir, "tree_nodes"))
-    return leaf_report(forest, _calls(spark, data_dir), F.col("y") == "yes", [(leaf.weight, leaf.words()) for leaf in forest.leaves])
+    return leaf_report(
+        forest, _calls(spark, data_dir), F.col("y") == "yes", [(leaf.weight, leaf.words()) for leaf in forest.leaves]
+    )
 
 
 def tree_lr_batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +108,9 @@ def scalar_helpers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leaf_report(forest: Forest, calls: DataFrame, has_signed: Column, rules: list[tuple[float, str]]) -> DataFrame:
     explained = forest.explain(calls, has_signed, rules)
-    return explained.selectExpr("tree_no", "leaf_no", "slot", "rule", "weight", "n_rows AS n_calls", "n_positive AS n_yes")
+    return explained.selectExpr(
+        "tree_no", "leaf_no", "slot", "rule", "weight", "n_rows AS n_calls", "n_positive AS n_yes"
+    )
 
 
 def _calls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,8 @@ _LEAVES_REACHED = """paths AS (
     UNION ALL
     SELECT child.*, parent.turns || child.node_no % 2, list_append(parent.tests, parent.feature || CASE
         WHEN parent.kind = 'number' THEN printf(' %s %.1f', if(child.node_no % 2 = 0, '<=', '>'), parent.threshold)
-        ELSE if(child.node_no % 2 = 0, ' in [', ' not in [') || coalesce(array_to_string(parent.left_values, ','), '') || ']'
+        ELSE if(child.node_no % 2 = 0, ' in [', ' not in [')
+             || coalesce(array_to_string(parent.left_values, ','), '') || ']'
     END)
     FROM paths parent JOIN tree_nodes child ON child.tree_no = parent.tree_no AND child.node_no // 2 = parent.node_no
     WHERE parent.kind <> 'leaf'
@@ -51,6 +52,8 @@ reached AS (SELECT call_id, slot, leaf_weight FROM walks JOIN leaves USING (tree
     texts=" ".join(f"WHEN '{name}' THEN {name}" for name in TEXT_FEATURES),
 )
 
+_NUMBER_TERMS = " + ".join(f"CAST({name} AS DOUBLE) * weights[{k}][1]" for k, name in enumerate(NUMBER_FEATURES, 1))
+
 CAMPAIGN_CSV_INGEST = f"""WITH {_CHECKED}
 SELECT call_id, job, y, label, n_missing,
        CASE WHEN label IS NULL THEN 'bad_label' WHEN n_missing > 0 THEN 'missing_feature' ELSE 'ok' END AS status
@@ -75,7 +78,6 @@ FROM leaves LEFT JOIN (reached JOIN campaign_calls USING (call_id)) USING (slot)
 TREE_LR_BATCH_SCORE = f"""WITH RECURSIVE {_LEAVES_REACHED},
 from_trees AS (SELECT call_id, sum(leaf_weight) AS total FROM reached GROUP BY call_id)
 SELECT call_id,
-       total + bias[1] + {" + ".join(f"CAST({n} AS DOUBLE) * weights[{k}][1]" for k, n in enumerate(NUMBER_FEATURES, 1))}
-           AS margin,
+       total + bias[1] + {_NUMBER_TERMS} AS margin,
        1 / (1 + exp(-margin)) AS probability, CAST(margin > 0 AS INT) AS prediction
 FROM campaign_calls JOIN from_trees USING (call_id), net_layers WHERE net = 'campaign'"""

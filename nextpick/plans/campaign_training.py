@@ -44,8 +44,13 @@ class CallEncoder:
         if not all(labels.values()):
             raise NoUsableRows("There are no usable calls to train on")
         indices = {name: f"{name}_index" for name in TEXT_FEATURES}
-        indexer = StringIndexerModel.from_arrays_of_labels(list(labels.values()), TEXT_FEATURES, list(indices.values()), "keep")
-        return cls(labels, [indexer, VectorAssembler(inputCols=[indices.get(name, name) for name in FEATURES], outputCol="features")])
+        indexer = StringIndexerModel.from_arrays_of_labels(
+            list(labels.values()), TEXT_FEATURES, list(indices.values()), "keep"
+        )
+        return cls(
+            labels,
+            [indexer, VectorAssembler(inputCols=[indices.get(name, name) for name in FEATURES], outputCol="features")],
+        )
 
     def transform(self, calls: DataFrame) -> DataFrame:
         return PipelineModel(self.stages).transform(calls)
@@ -63,7 +68,9 @@ class CallEncoder:
 def predict_calls(model: PipelineModel, calls: DataFrame) -> DataFrame:
     """The calls' other columns with ``probability`` and ``prediction`` in place of their features."""
     probability = vector_to_array("probability")[1].alias("probability")
-    return model.transform(calls).select(*calls.drop(*FEATURES).columns, probability, F.expr("int(prediction) AS prediction"))
+    return model.transform(calls).select(
+        *calls.drop(*FEATURES).columns, probability, F.expr("int(prediction) AS prediction")
+    )
 
 
 def train_call_model(
@@ -89,7 +96,13 @@ def train_call_model(
     training = usable.where("split = 'train'")
     encoder = CallEncoder.fit(training)
     classifier = encoder.classifier(
-        numTrees=n_trees, maxDepth=max_depth, stepSize=step_size, maxIter=max_iterations, regParam=penalty, elasticNetParam=l1_share, seed=seed
+        numTrees=n_trees,
+        maxDepth=max_depth,
+        stepSize=step_size,
+        maxIter=max_iterations,
+        regParam=penalty,
+        elasticNetParam=l1_share,
+        seed=seed,
     )
     fitted = classifier.fit(encoder.transform(training))
     encoder.followed_by(fitted).save(f"{folder}/model")

@@ -15,7 +15,14 @@ from nextpick.operators.catalogue import gather, product_categories
 from nextpick.operators.joins import salted_join
 from nextpick.operators.ordering import dense_index, sums_before
 from nextpick.operators.sampling import candidate_lists, with_negative
-from nextpick.operators.sequences import complete_reviews, leave_last_out, numbered_reviews, review_events, review_non_events, with_history
+from nextpick.operators.sequences import (
+    complete_reviews,
+    leave_last_out,
+    numbered_reviews,
+    review_events,
+    review_non_events,
+    with_history,
+)
 from nextpick.session import side_by_side
 from nextpick.sources.sinks import write_report, write_table, write_tables
 from nextpick.sources.tables import read_input, read_table, table_path
@@ -41,7 +48,11 @@ class IndexedReviews:
         users, items = side_by_side(reviews.sparkSession, index_users, partial(item_lookup, reviews, products))
         events = salted_join(numbered_reviews(reviews, products), users, "reviewer_id", sample_from=reviews)
         events = salted_join(events, items.drop("n_events"), "asin", sample_from=reviews)
-        return cls(events.select("user_idx", "event_no", "n_events", "item_idx", "category_idx", "unix_review_time"), users, items)
+        return cls(
+            events.select("user_idx", "event_no", "n_events", "item_idx", "category_idx", "unix_review_time"),
+            users,
+            items,
+        )
 
     def counts(self) -> dict[str, int]:
         items = self.items.selectExpr(
@@ -54,7 +65,9 @@ class IndexedReviews:
     def samples(self, split: str, n_items: int, seed: int) -> DataFrame:
         """The events of one side of the leave-last-out split, each with its ``history`` and a ``neg_idx``."""
         events = stage(self.events.select("user_idx", "event_no", "n_events", "item_idx"), "events")
-        return with_history(with_negative(events, "user_idx", n_items, seed), "user_idx", "item_idx", leave_last_out() == split)
+        return with_history(
+            with_negative(events, "user_idx", n_items, seed), "user_idx", "item_idx", leave_last_out() == split
+        )
 
 
 def item_lookup(reviews: DataFrame, products: DataFrame) -> DataFrame:
@@ -83,27 +96,42 @@ def remap_review_ids(spark: SparkSession, reviews_path: str, products_path: str,
     return written["events"]
 
 
-def build_train_samples(spark: SparkSession, reviews_path: str, products_path: str, output_dir: str, seed: int = SEED) -> DataFrame:
+def build_train_samples(
+    spark: SparkSession, reviews_path: str, products_path: str, output_dir: str, seed: int = SEED
+) -> DataFrame:
     """Store, for every event between a reviewer's first and last, its history with that item and with a negative."""
-    indexed = IndexedReviews.of(read_input(spark, reviews_path, "reviews"), read_input(spark, products_path, "products"))
+    reviews, products = read_input(spark, reviews_path, "reviews"), read_input(spark, products_path, "products")
+    indexed = IndexedReviews.of(reviews, products)
     counts = indexed.counts()
-    labelled = indexed.samples("train", counts["item_count"], seed).selectExpr("*", "stack(2, 1, item_idx, 0, neg_idx) AS (label, target)")
-    samples = labelled.where("target IS NOT NULL").selectExpr("user_idx", "event_no", "label", "history", "item_idx AS next_item", "target")
-    written = write_tables(output_dir, train_samples=samples, item_categories=indexed.items.select("item_idx", "category_idx"))
+    samples = (
+        indexed.samples("train", counts["item_count"], seed)
+        .selectExpr("*", "stack(2, 1, item_idx, 0, neg_idx) AS (label, target)")
+        .where("target IS NOT NULL")
+        .selectExpr("user_idx", "event_no", "label", "history", "item_idx AS next_item", "target")
+    )
+    written = write_tables(
+        output_dir, train_samples=samples, item_categories=indexed.items.select("item_idx", "category_idx")
+    )
     write_report(spark, output_dir, **counts, seed=seed)
     return written["train_samples"]
 
 
-def build_test_samples(spark: SparkSession, reviews_path: str, products_path: str, output_dir: str, seed: int = SEED) -> DataFrame:
+def build_test_samples(
+    spark: SparkSession, reviews_path: str, products_path: str, output_dir: str, seed: int = SEED
+) -> DataFrame:
     """Store each reviewer's last item, a negative and the history, and list the reviewers who have no history."""
-    indexed = IndexedReviews.of(read_input(spark, reviews_path, "reviews"), read_input(spark, products_path, "products"))
+    reviews, products = read_input(spark, reviews_path, "reviews"), read_input(spark, products_path, "products")
+    indexed = IndexedReviews.of(reviews, products)
     counts = indexed.counts()
-    samples = indexed.samples("test", counts["item_count"], seed)
-    samples = write_table(samples.selectExpr("user_idx", "history", "item_idx AS pos_item", "neg_idx AS neg_item"), output_dir, "test_samples")
-    n_untested = write_table(indexed.users.join(samples, "user_idx", "left_anti"), output_dir, "untested_users").count()
-    n_samples = samples.count()
+    last_events = indexed.samples("test", counts["item_count"], seed)
+    samples = last_events.selectExpr("user_idx", "history", "item_idx AS pos_item", "neg_idx AS neg_item")
+    samples = write_table(samples, output_dir, "test_samples")
+    untested = write_table(indexed.users.join(samples, "user_idx", "left_anti"), output_dir, "untested_users")
+    n_samples, n_untested = samples.count(), untested.count()
     if n_samples + n_untested != counts["user_count"]:
-        raise RuntimeError(f"{n_samples} test samples for {counts['user_count'] - n_untested} reviewers; expected one each")
+        raise RuntimeError(
+            f"{n_samples} test samples for {counts['user_count'] - n_untested} reviewers; expected one each"
+        )
     write_report(spark, output_dir, **counts, seed=seed, sample_count=n_samples, untested_user_count=n_untested)
     return samples
 
@@ -134,7 +162,9 @@ def review_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
     events = review_events(reviews, products)
     items = events.groupBy("asin").agg(F.count("*").alias("n_events")).join(product_categories(products), "asin")
     sizes = items.selectExpr(
-        "count(*) AS item_count", "count(DISTINCT category) AS category_count", "coalesce(sum(n_events), 0) AS example_count"
+        "count(*) AS item_count",
+        "count(DISTINCT category) AS category_count",
+        "coalesce(sum(n_events), 0) AS example_count",
     )
     n_users, n_reviews = events.agg(F.count_distinct("reviewer_id")).scalar(), reviews.agg(F.count("*")).scalar()
     return sizes.select(n_users.alias("user_count"), "*", (n_reviews - F.col("example_count")).alias("dropped_count"))
@@ -165,14 +195,18 @@ def negative_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     events = stage(numbered_reviews(*_review_tables(spark, data_dir)).drop("unix_review_time"), "events")
     items = dense_index(events.select("asin").distinct(), "asin", "item_idx")
     drawn = with_negative(salted_join(events, items, "asin"), "reviewer_id", items.count(), SEED)
-    return drawn.join(items.toDF("neg_asin", "neg_idx"), "neg_idx", "left").select("reviewer_id", "event_no", "asin", "neg_asin")
+    return drawn.join(items.toDF("neg_asin", "neg_idx"), "neg_idx", "left").select(
+        "reviewer_id", "event_no", "asin", "neg_asin"
+    )
 
 
 def candidate_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """A ranking test per reviewer: 99 products drawn from everyone's histories, then the held-out one."""
     events = stage(numbered_reviews(*_review_tables(spark, data_dir)).drop("unix_review_time"), "events")
     held_out = events.where(leave_last_out() == "test").selectExpr("reviewer_id", "asin AS pos_asin")
-    lists = candidate_lists(held_out, events.where("event_no < n_events").select("asin").distinct(), N_RANDOM_CANDIDATES, SEED)
+    lists = candidate_lists(
+        held_out, events.where("event_no < n_events").select("asin").distinct(), N_RANDOM_CANDIDATES, SEED
+    )
     return lists.select("reviewer_id", "pos_asin", F.size("candidates").alias("n_candidates"), "candidates")
 
 

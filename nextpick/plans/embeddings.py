@@ -64,7 +64,9 @@ def train_movie_embeddings(
 ) -> DataFrame:
     """Learn and write ``movie_embeddings``, treating each stretch of a user's viewing sequence as a sentence."""
     events = with_stretch(numbered_ratings(read_input(spark, ratings_path, "ratings", input_format)))
-    sentences = events.groupBy("user_id", "stretch").agg(collect_by("event_no", F.expr("string(movie_id)")).alias("tokens"))
+    sentences = events.groupBy("user_id", "stretch").agg(
+        collect_by("event_no", F.expr("string(movie_id)")).alias("tokens")
+    )
     vectors = learn_vectors(stage(sentences, "sentences"), SkipGram(), seed)
     movies = vectors.selectExpr("bigint(word) AS movie_id", "n_tokens AS n_events", "vector")
     return write_table(movies, output_dir, "movie_embeddings")
@@ -87,7 +89,9 @@ def word_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     model = SkipGram()
     vectors = stage(learn_vectors(_sentences(read_feed(spark, data_dir, "corpus")), model, SEED), "word-vectors")
     nearest = nearest_to_all(vectors.selectExpr("word AS key", "vector"), model.width, N_NEIGHBOURS)
-    return vectors.join(nearest, F.col("word") == F.col("key")).selectExpr("word", "vector", "matches.id AS synonyms", "matches.score AS cosines")
+    return vectors.join(nearest, F.col("word") == F.col("key")).selectExpr(
+        "word", "vector", "matches.id AS synonyms", "matches.score AS cosines"
+    )
 
 
 def sequence_movie_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ pairs AS (
     SELECT probes.asin, used.asin AS neighbour_asin, list_cosine_similarity(probes.v, used.v) AS cosine
     FROM probes JOIN used ON probes.asin <> used.asin
 )
-SELECT asin, CAST(row_number() OVER (PARTITION BY asin ORDER BY round(cosine, 9) DESC, neighbour_asin) AS INT) AS rank_no,
+SELECT asin,
+       CAST(row_number() OVER (PARTITION BY asin ORDER BY round(cosine, 9) DESC, neighbour_asin) AS INT) AS rank_no,
        neighbour_asin, cosine
 FROM pairs QUALIFY rank_no <= 40"""

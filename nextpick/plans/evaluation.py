@@ -73,7 +73,9 @@ def log_loss_by_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_scored_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per checkpoint, each reviewer's 20 best products; a product scored twice keeps its latest score."""
     owner = [*CHECKPOINT, "reviewer_id"]
-    rows = read_table(spark, data_dir, "eval_scores").where("reviewer_id IS NOT NULL AND asin IS NOT NULL AND score BETWEEN 0 AND 1")
+    rows = read_table(spark, data_dir, "eval_scores").where(
+        "reviewer_id IS NOT NULL AND asin IS NOT NULL AND score BETWEEN 0 AND 1"
+    )
     latest = rows.groupBy(*owner, "asin").agg(F.expr("max(struct(scored_at, score)).score AS score"))
     return top_per_group(latest, owner, [F.desc("score"), "asin"], TOP_N).select(*owner, "rank_no", "asin", "score")
 

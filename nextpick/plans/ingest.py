@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from nextpick.functions.arrays import last_category
 from nextpick.sources.feeds import read_lines
-from nextpick.sources.parsers import parse_point_lines, parse_product_lines, parse_rating_lines, parse_review_lines, valid_rows
+from nextpick.sources.parsers import (
+    parse_point_lines,
+    parse_product_lines,
+    parse_rating_lines,
+    parse_review_lines,
+    valid_rows,
+)
 from nextpick.sources.sinks import write_by_status
 from nextpick.sources.tables import read_input, table_path
 from nextpick.sources.workspace import scratch_folder, stage
@@ -31,7 +37,9 @@ def ingest_products(
 ) -> DataFrame:
     """Load the reviewed products of a dump of dict literals into ``products``, and return them."""
     parsed = parse_product_lines(read_lines(spark, dump_path, "meta", input_format))
-    reviewed = stage(read_input(spark, reviews_path, "reviews").selectExpr("asin", "true AS is_reviewed").distinct(), "reviewed")
+    reviewed = stage(
+        read_input(spark, reviews_path, "reviews").selectExpr("asin", "true AS is_reviewed").distinct(), "reviewed"
+    )
     kept = parsed.join(reviewed, "asin", "left").where("is_reviewed OR status != 'ok'")
     products = kept.select(*parsed.columns, last_category(F.col("categories")).alias("category"))
     return valid_rows(write_by_status(products, output_dir, "products"))
@@ -39,7 +47,9 @@ def ingest_products(
 
 def ingest_points(spark: SparkSession, lines_path: str, output_dir: str, input_format: str = "parquet") -> DataFrame:
     """Load sparse labelled points into ``points``; returns every line with its status."""
-    return write_by_status(parse_point_lines(read_lines(spark, lines_path, "points", input_format)), output_dir, "points")
+    return write_by_status(
+        parse_point_lines(read_lines(spark, lines_path, "points", input_format)), output_dir, "points"
+    )
 
 
 def rating_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 
 from nextpick.functions.draws import draw_split
 from nextpick.models.errors import empty_without_rows
-from nextpick.models.logistic import WEIGHTS_SCHEMA, SparsePoints, best_threshold, finite_intercept, fit_regression, predict
+from nextpick.models.logistic import (
+    WEIGHTS_SCHEMA,
+    SparsePoints,
+    best_threshold,
+    finite_intercept,
+    fit_regression,
+    predict,
+)
 from nextpick.operators.blocks import collect_model_part
 from nextpick.operators.metrics import auc, roc_points
 from nextpick.plans.ingest import ingest_points
@@ -47,7 +54,12 @@ def train_binary_regression(
 
     model = LogisticRegressionModel.load(f"{folder}/model")
     predictions = predict(model, rows).selectExpr(
-        "line_id", "label", "split", "probabilities[1] AS probability", f"{model.getThreshold()!r}D AS threshold", "prediction"
+        "line_id",
+        "label",
+        "split",
+        "probabilities[1] AS probability",
+        f"{model.getThreshold()!r}D AS threshold",
+        "prediction",
     )
     predictions = write_table(predictions, folder, "predictions")
     scored = predictions.withColumnRenamed("probability", "score")
@@ -103,13 +115,17 @@ def train_multinomial_regression(
 @empty_without_rows("line_id bigint, label int, split string, probability double, threshold double, prediction int")
 def lr_binary_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each point's click probability and its prediction at the threshold of best F1."""
-    return train_binary_regression(spark, table_path(data_dir, "file_lines"), scratch_folder(spark, "binary-regression"))
+    return train_binary_regression(
+        spark, table_path(data_dir, "file_lines"), scratch_folder(spark, "binary-regression")
+    )
 
 
 @empty_without_rows("line_id bigint, label int, split string, probabilities array<double>, prediction int")
 def lr_multinomial_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each point's probability of every label, and the likeliest label."""
-    return train_multinomial_regression(spark, table_path(data_dir, "file_lines"), scratch_folder(spark, "multinomial-regression"))
+    return train_multinomial_regression(
+        spark, table_path(data_dir, "file_lines"), scratch_folder(spark, "multinomial-regression")
+    )
 
 
 @empty_without_rows(WEIGHTS_SCHEMA)
@@ -128,11 +144,15 @@ def lr_objective_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, _HISTORY_SCHEMA)
 
 
-def _split_points(spark: SparkSession, path: str, folder: str, seed: int, input_format: str) -> tuple[SparsePoints, dict]:
+def _split_points(
+    spark: SparkSession, path: str, folder: str, seed: int, input_format: str
+) -> tuple[SparsePoints, dict]:
     """The points with their ``split``, and the numbers of training, test and skipped lines."""
     split = F.when(F.col("status") == "ok", draw_split(TRAIN_SHARE, seed, "line_id")).otherwise("skipped")
     lines = ingest_points(spark, path, folder, input_format).withColumn("split", split)
-    counts = lines.selectExpr(*(f"count_if(split = '{name}') AS {name}" for name in ("train", "test", "skipped"))).first()
+    counts = lines.selectExpr(
+        *(f"count_if(split = '{name}') AS {name}" for name in ("train", "test", "skipped"))
+    ).first()
     if counts.test and not counts.train:
         raise ValueError(f"Too few points in {path}: none was drawn for training")
     points = SparsePoints.of(valid_rows(lines))

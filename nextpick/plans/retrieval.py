@@ -43,7 +43,7 @@ def train_retrieval(
     split = draw_split(train_share, seed, "user_id")
     training = events.where(split == "train")
     samples = window_samples(training.join(vocabulary, "movie_id"), "user_id", "label").select(
-        "user_id", "event_no", "history", "label", example_age("rated_at", events).alias("example_age")
+        "user_id", "event_no", "history", "label", example_age("rated_at", events)
     )
     n_samples = training.where(F.col("event_no") > WINDOW_EVENTS).count()
     checkpoints = Checkpoints(spark, f"{model_dir}/checkpoints")
@@ -65,7 +65,9 @@ def evaluate_retrieval(spark: SparkSession, model_dir: str, ratings_path: str, o
     best = movie_scoring.retrieve(profiles, ["user_id", "event_no", "movie_id"], vectors, net, TOP_N)
     place = F.array_position("matches.id", F.col("movie_id"))
     hits = best.groupBy("movie_id").agg(
-        F.count("*").alias("n_samples"), F.count_if(place == 1).alias("hits_at_1"), F.count_if(place > 0).alias("hits_at_20")
+        F.count("*").alias("n_samples"),
+        F.count_if(place == 1).alias("hits_at_1"),
+        F.count_if(place > 0).alias("hits_at_20"),
     )
     hits = write_table(hits, output_dir, "hits_by_movie")
     overall = hits.selectExpr(*(f"sum(hits_at_{k}) / sum(n_samples) AS accuracy_at_{k}" for k in (1, TOP_N))).first()
@@ -80,7 +82,9 @@ def retrieval_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrieval_window_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """By target movie, how often the stored retrieval net puts it first and among the first 20."""
-    return evaluate_retrieval(spark, data_dir, table_path(data_dir, "ratings"), scratch_folder(spark, "retrieval-accuracy"))
+    return evaluate_retrieval(
+        spark, data_dir, table_path(data_dir, "ratings"), scratch_folder(spark, "retrieval-accuracy")
+    )
 
 
 def retrieve_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +105,9 @@ def retrieve_then_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     # A user's distinct movies are at most the model's vocabulary.
     seen = events.groupBy("user_id").agg(F.collect_set("movie_id").alias("seen"))
     profiles = movie_scoring.serving_profiles(events, vectors, nets["retrieval"]).join(seen.hint("merge"), "user_id")
-    retrieved = movie_scoring.retrieve_unseen_with_clicks(profiles, vectors, nets["retrieval"], nets["movie_click"], N_RETRIEVED)
+    retrieved = movie_scoring.retrieve_unseen_with_clicks(
+        profiles, vectors, nets["retrieval"], nets["movie_click"], N_RETRIEVED
+    )
     candidates = explode_matches(retrieved, "retrieval_rank", movie_id="id", score="click")
     order = [rounded_order(F.col("score"), movie_scoring.LOGIT_DECIMALS).desc(), "movie_id"]
     best = top_per_group(candidates, ["user_id"], order, TOP_N)

@@ -31,7 +31,9 @@ def merge_rating_delivery(
     Only ratings newer than the stored ones are written, so late or repeated deliveries change nothing.
     Returns the merged table, with each row's ``outcome`` under this delivery.
     """
-    table = UpsertTable(spark, f"{output_dir}/current_ratings", f"{SCHEMAS['ratings']}, outcome string", RATING_COLUMNS[:2])
+    table = UpsertTable(
+        spark, f"{output_dir}/current_ratings", f"{SCHEMAS['ratings']}, outcome string", RATING_COLUMNS[:2]
+    )
     if table.latest_version() < 0:
         initial = current_ratings(read_input(spark, ratings_path, "ratings"))
         table.write_snapshot(initial.withColumn("outcome", F.lit("inserted")), version=0)
@@ -40,7 +42,9 @@ def merge_rating_delivery(
     parsed = parse_rating_lines(read_lines(spark, delivery_path, "ratings", input_format))
     _quarantine(parsed, output_dir, version)
     table.commit(rating_changes(table.read(), valid_rows(parsed)), version)
-    return table.read(with_version=True).selectExpr(*RATING_COLUMNS, f"if(version = {version}, outcome, 'kept') AS outcome")
+    return table.read(with_version=True).selectExpr(
+        *RATING_COLUMNS, f"if(version = {version}, outcome, 'kept') AS outcome"
+    )
 
 
 def merge_product_dump(
@@ -56,12 +60,18 @@ def merge_product_dump(
     category = last_category(F.col("categories")).alias("category")
     if table.latest_version() < 0:
         products = read_input(spark, products_path, "products").select("asin", "title", category)
-        table.write_snapshot(products.selectExpr("*", "string(NULL) AS old_category", "'inserted' AS outcome"), version=0)
+        table.write_snapshot(
+            products.selectExpr("*", "string(NULL) AS old_category", "'inserted' AS outcome"), version=0
+        )
     version = table.latest_version() + 1
 
     parsed = stage(parse_product_lines(read_lines(spark, dump_path, "meta", input_format)), "products")
     _quarantine(parsed, output_dir, version)
-    delivered = valid_rows(parsed).groupBy("asin").agg(F.max_by(F.struct("title", category), "line_id").alias("product"))
+    delivered = (
+        valid_rows(parsed)
+        .groupBy("asin")
+        .agg(F.max_by(F.struct("title", category), "line_id").alias("product"))
+    )
     known = table.read().selectExpr("asin", "category AS old_category", "'replaced' AS outcome")
     changes = delivered.select("asin", "product.*").join(known, "asin", "left").fillna("inserted", ["outcome"])
     table.commit(changes, version)
@@ -92,7 +102,13 @@ def update_cooccurrence(
     return (
         counts.similarities()
         .join(before, ["item_i", "item_j"], "left")
-        .selectExpr("item_i AS movie_i", "item_j AS movie_j", "coalesce(n_before, 0) AS n_before", "n_both AS n_after", "similarity")
+        .selectExpr(
+            "item_i AS movie_i",
+            "item_j AS movie_j",
+            "coalesce(n_before, 0) AS n_before",
+            "n_both AS n_after",
+            "similarity",
+        )
     )
 
 
@@ -104,14 +120,16 @@ def backfill_neighbours(
     Dates whose partition is already complete are skipped, so a stopped backfill is simply run again.
     """
     ratings, table_dir = read_input(spark, ratings_path, "ratings"), f"{output_dir}/neighbours"
-    day_ends = {ds: int(datetime.strptime(str(ds), "%Y%m%d").replace(tzinfo=UTC).timestamp()) + SECONDS_PER_DAY for ds in dates}
+    day_ends = {ds: _day_start(ds) + SECONDS_PER_DAY for ds in dates}
 
     def write_snapshot(ds: int) -> None:
         neighbours = top_neighbours(movie_audiences(ratings.where(F.col("rated_at") < day_ends[ds])), top_n)
-        write_date_partition(neighbours.selectExpr("item_i AS movie_id", "rank_no", "item_j AS neighbour_id", "similarity"), table_dir, ds)
+        named = neighbours.selectExpr("item_i AS movie_id", "rank_no", "item_j AS neighbour_id", "similarity")
+        write_date_partition(named, table_dir, ds)
 
     in_parallel(spark, write_snapshot, [ds for ds in day_ends if not has_date_partition(spark, table_dir, ds)])
-    snapshots = read_date_partitions(spark, table_dir, "movie_id bigint, rank_no int, neighbour_id bigint, similarity double", dates)
+    schema = "movie_id bigint, rank_no int, neighbour_id bigint, similarity double"
+    snapshots = read_date_partitions(spark, table_dir, schema, dates)
     return snapshots.select("ds", "movie_id", "rank_no", "neighbour_id", "similarity")
 
 
@@ -135,7 +153,13 @@ def cooccurrence_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbour_snapshot_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's 20 best neighbours as they stood on three past dates."""
-    return backfill_neighbours(spark, table_path(data_dir, "ratings"), scratch_folder(spark, "backfill"), BACKFILL_DATES)
+    return backfill_neighbours(
+        spark, table_path(data_dir, "ratings"), scratch_folder(spark, "backfill"), BACKFILL_DATES
+    )
+
+
+def _day_start(ds: int) -> int:
+    return int(datetime.strptime(str(ds), "%Y%m%d").replace(tzinfo=UTC).timestamp())
 
 
 def _quarantine(parsed: DataFrame, output_dir: str, version: int) -> None:

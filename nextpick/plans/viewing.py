@@ -46,7 +46,9 @@ def export_sequences(
     return training.union(test)
 
 
-def build_window_samples(spark: SparkSession, sequences_path: str, output_dir: str, input_format: str = "parquet") -> DataFrame:
+def build_window_samples(
+    spark: SparkSession, sequences_path: str, output_dir: str, input_format: str = "parquet"
+) -> DataFrame:
     """Turn packed sequence lines into ``samples`` of nine movie labels, the next label and its age.
 
     Also writes ``movie_labels``, and ``sequences`` with the rejected lines quarantined.
@@ -58,12 +60,14 @@ def build_window_samples(spark: SparkSession, sequences_path: str, output_dir: s
     labels = dense_index(events.select("movie_id").distinct(), "movie_id", "label")
     write_table(labels, output_dir, "movie_labels")
     samples = window_samples(events.join(labels, "movie_id"), "line_id", "label").select(
-        "line_id", "event_no", "user_id", "history", "label", example_age("rated_at", events).alias("example_age")
+        "line_id", "event_no", "user_id", "history", "label", example_age("rated_at", events)
     )
     return write_table(samples, output_dir, "samples")
 
 
-def build_movie_vocabulary(spark: SparkSession, ratings_path: str, output_dir: str, input_format: str = "parquet") -> DataFrame:
+def build_movie_vocabulary(
+    spark: SparkSession, ratings_path: str, output_dir: str, input_format: str = "parquet"
+) -> DataFrame:
     """Write ``movie_labels``: each rated movie's dense label, with its numbers of rows and users."""
     ratings = read_input(spark, ratings_path, "ratings", input_format).where("movie_id IS NOT NULL")
     movies = ratings.groupBy("movie_id").agg(F.count("*").alias("n_rows"), F.count_distinct("user_id").alias("n_users"))
@@ -86,7 +90,7 @@ def sliding_window_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings = read_table(spark, data_dir, "ratings")
     age = example_age("rated_at", ratings.dropna(subset=["user_id", "movie_id"]))
     samples = window_samples(numbered_ratings(ratings), "user_id", "movie_id")
-    return samples.select("user_id", "event_no", "history", F.col("movie_id").alias("target"), age.alias("example_age"))
+    return samples.select("user_id", "event_no", "history", F.col("movie_id").alias("target"), age)
 
 
 def movie_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ class Limit(Enum):
 
 
 def task_count(spark: SparkSession) -> int:
-    """Tasks for compute-bound stages: one per core, and on a cluster, which may yet grow, at least the shuffle width."""
+    """Tasks for compute-bound stages: one per core. A cluster may yet grow, so it gets at least its shuffle width."""
     context = spark.sparkContext
     if context.master.startswith("local"):
         return context.defaultParallelism

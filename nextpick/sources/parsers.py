@@ -45,7 +45,8 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
     """CSV lines ``user,movie,rating,time`` of plain digits; the header line gets status 'header'."""
     line, fields = F.col("line"), F.split("line", ",")
-    status = F.when(_is_all(line, rf"{_ID},{_ID},{_ID}(?:\.[0-9]+)?,{_ID}"), "ok").when(line == RATINGS_HEADER, "header")
+    is_valid = _is_all(line, rf"{_ID},{_ID},{_ID}(?:\.[0-9]+)?,{_ID}")
+    status = F.when(is_valid, "ok").when(line == RATINGS_HEADER, "header")
     return _typed(
         lines,
         status,
@@ -86,9 +87,14 @@ def parse_point_lines(lines: DataFrame) -> DataFrame:
         return _is_all(pair, f"{_SMALL_ID}:{_DECIMAL}") & (index(pair) >= 0) & is_finite(value(pair))
 
     indices = F.transform(pairs, index)
-    is_valid = _is_all(label, _SMALL_ID) & F.forall(pairs, is_feature) & (indices == F.sort_array(F.array_distinct(indices)))
+    is_ascending = indices == F.sort_array(F.array_distinct(indices))
+    is_valid = _is_all(label, _SMALL_ID) & F.forall(pairs, is_feature) & is_ascending
     return _typed(
-        lines, F.when(is_valid, "ok"), label=label.cast("int"), feature_indices=indices, feature_values=F.transform(pairs, value)
+        lines,
+        F.when(is_valid, "ok"),
+        label=label.cast("int"),
+        feature_indices=indices,
+        feature_values=F.transform(pairs, value),
     )
 
 
@@ -115,7 +121,8 @@ def parse_review_lines(lines: DataFrame) -> DataFrame:
         "review_text": field("reviewText", "STRING", "string"),
     }
     is_valid = is_whole & F.expr("reviewer_id IS NOT NULL AND asin IS NOT NULL AND unix_review_time IS NOT NULL")
-    typed = {name: F.col(name) for name in columns} | {"helpful": F.when(F.forall("helpful", F.isnotnull), F.col("helpful"))}
+    typed = {name: F.col(name) for name in columns}
+    typed["helpful"] = F.when(F.forall("helpful", F.isnotnull), F.col("helpful"))
     return _typed(objects.withColumns(columns), F.when(is_valid, "ok"), **typed)
 
 

@@ -84,7 +84,9 @@ def read_input(spark: SparkSession, path: str, table: str, input_format: str = "
     raise ValueError(f"input_format must be 'parquet' or 'csv', got {input_format!r}")
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None, separator: str = ",", header: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: str | None, separator: str = ",", header: bool = True
+) -> DataFrame:
     """CSV whose fields are matched to ``schema`` by position; unreadable fields become null.
 
     Without a schema, names and types are inferred in an extra pass. Text fields may span lines, so

@@ -33,7 +33,8 @@ def keep_daily_counts(
 ) -> DataFrame:
     """Keep ``daily_counts``: each movie's number and mean of ratings per UTC day, without resent rows."""
     ratings = read_stream(spark, ratings_dir, "ratings", files_per_batch).where(is_usable() & F.isnotnull("rated_at"))
-    days = ratings.dropDuplicates().groupBy("movie_id", floor_divide(F.col("rated_at"), SECONDS_PER_DAY).alias("epoch_day"))
+    epoch_day = floor_divide(F.col("rated_at"), SECONDS_PER_DAY).alias("epoch_day")
+    days = ratings.dropDuplicates().groupBy("movie_id", epoch_day)
     counts = days.agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating"))
     table = UpsertTable(spark, f"{output_dir}/daily_counts", ddl(counts), ["movie_id", "epoch_day"])
     run_flows(output_dir, follow, daily_counts=Flow(counts, table.commit))
@@ -45,7 +46,8 @@ def keep_pair_counts(
 ) -> DataFrame:
     """Keep the stored movie and pair counts current, and return the pairs with their similarity."""
     counts = CooccurrenceCounts(spark, output_dir)
-    run_flows(output_dir, follow, pair_counts=Flow(read_stream(spark, ratings_dir, "ratings", files_per_batch), counts.add))
+    ratings = read_stream(spark, ratings_dir, "ratings", files_per_batch)
+    run_flows(output_dir, follow, pair_counts=Flow(ratings, counts.add))
     return counts.similarities().withColumnsRenamed({"item_i": "movie_i", "item_j": "movie_j"})
 
 
@@ -69,8 +71,11 @@ def keep_recent_history(
         histories = merged.withColumn("events", F.reverse(F.slice(newest_first, 1, WINDOW_EVENTS)))
         table.commit(histories.where("NOT events <=> stored"), version)
 
-    run_flows(output_dir, follow, recent_history=Flow(read_stream(spark, ratings_dir, "ratings", files_per_batch), update))
-    return table.read().selectExpr("user_id", "events.movie_id AS history", "array_max(events.rated_at) AS last_rated_at")
+    stream = read_stream(spark, ratings_dir, "ratings", files_per_batch)
+    run_flows(output_dir, follow, recent_history=Flow(stream, update))
+    return table.read().selectExpr(
+        "user_id", "events.movie_id AS history", "array_max(events.rated_at) AS last_rated_at"
+    )
 
 
 def stream_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

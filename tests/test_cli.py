@@ -9,7 +9,9 @@ from tests.support import assert_same_rows, write_text
 
 
 def test_options_follow_the_job_parameters():
-    parsed = cli.build_parser().parse_args("backfill-neighbours --ratings-path r --output-dir o --dates 20200101 20200102".split())
+    parsed = cli.build_parser().parse_args(
+        "backfill-neighbours --ratings-path r --output-dir o --dates 20200101 20200102".split()
+    )
     assert (parsed.job, parsed.dates, parsed.top_n) == (upkeep.backfill_neighbours, [20200101, 20200102], 20)
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args(["backfill-neighbours"])
@@ -17,10 +19,12 @@ def test_options_follow_the_job_parameters():
 
 def test_similar_movies_from_csv_files(spark, tmp_path, capsys):
     # The unreadable rating and the titles are made up for the test.
-    ratings = write_text(tmp_path / "ratings.csv", ["userId,movieId,rating,timestamp", "1,1,4,9", "1,2,3,9", "2,2,n/a,9"])
+    ratings = write_text(
+        tmp_path / "ratings.csv", ["userId,movieId,rating,timestamp", "1,1,4,9", "1,2,3,9", "2,2,n/a,9"]
+    )
     movies = write_text(tmp_path / "movies.csv", ["movieId,title,genres", '1,"One, ""Two"" (1999)",Drama|War'])
-    options = f"--ratings-path {ratings} --movies-path {movies} --output-dir {tmp_path} --input-format csv --measure euclidean"
-    cli.main(["find-similar-movies", *options.split()])
+    options = f"--ratings-path {ratings} --movies-path {movies} --output-dir {tmp_path} --input-format csv"
+    cli.main(["find-similar-movies", "--measure", "euclidean", *options.split()])
     title = 'One, "Two" (1999)'
     assert title in capsys.readouterr().out
     expected = [(1, 2, 1, 0.5, title, "", "Drama|War", ""), (2, 1, 1, 0.5, "", title, "", "Drama|War")]

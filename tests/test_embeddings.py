@@ -28,7 +28,9 @@ def assert_neighbours_are_alike(learned, sentences):
         return np.mean([vectors[a] @ vectors[b] for a, b in pairs if a != b and a in vectors and b in vectors])
 
     shuffled = np.random.default_rng(0).permutation(list(counts.elements()))
-    assert mean_cosine(pair for sentence in sentences for pair in pairwise(sentence)) > mean_cosine(pairwise(shuffled)) + 0.1
+    assert mean_cosine(pair for sentence in sentences for pair in pairwise(sentence)) > mean_cosine(
+        pairwise(shuffled)
+    ) + 0.1
 
 
 @pytest.mark.parametrize("limits", [{}, {Limit.BROADCAST_BYTES: 1000}], ids=["broadcast_model", "model_as_table"])
@@ -57,7 +59,9 @@ def test_synonyms_are_the_nearest_returned_vectors(spark, medium_dir, any_limits
     place = {word: number for number, word in enumerate(words)}
     truth = unit(vectors) @ unit(vectors).T - 9 * np.eye(len(words))
     np.testing.assert_allclose(cosines, -np.sort(-truth)[:, :40], atol=1e-8)
-    np.testing.assert_allclose(cosines, [row[[place[word] for word in named]] for row, named in zip(truth, synonyms)], atol=1e-8)
+    np.testing.assert_allclose(
+        cosines, [row[[place[word] for word in named]] for row, named in zip(truth, synonyms)], atol=1e-8
+    )
 
 
 def assert_mostly_true_neighbours(spark, data_dir):
@@ -87,10 +91,17 @@ def test_approximate_neighbours_without_clusters_and_with_many_copies(spark, tmp
     monkeypatch.setattr(cells, "_MAX_GROUP_VECTORS", 400)
     vectors = np.random.default_rng(0).normal(size=(4500, 32))
     vectors[:1500], vectors[-1] = vectors[0], 0
-    write_rows(spark, tmp_path, "product_vectors", [(str(number), vector.tolist(), 0.0) for number, vector in enumerate(vectors)])
+    write_rows(
+        spark,
+        tmp_path,
+        "product_vectors",
+        [(str(number), vector.tolist(), 0.0) for number, vector in enumerate(vectors)],
+    )
     assert_mostly_true_neighbours(spark, str(tmp_path))
 
 
-@pytest.mark.parametrize("query", [embeddings.word_vectors_train, embeddings.word_synonyms, embeddings.sequence_movie_embeddings])
+@pytest.mark.parametrize(
+    "query", [embeddings.word_vectors_train, embeddings.word_synonyms, embeddings.sequence_movie_embeddings]
+)
 def test_no_vocabulary_gives_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []

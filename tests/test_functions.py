@@ -23,7 +23,11 @@ def power(base, exponent):
 
 
 def unit_product(word):
-    return None if word is None else signed(math.prod(unit for (unit,) in struct.iter_unpack("<H", word.encode("utf-16-le"))))
+    return (
+        None
+        if word is None
+        else signed(math.prod(unit for (unit,) in struct.iter_unpack("<H", word.encode("utf-16-le"))))
+    )
 
 
 def test_power_wraps_around(spark):
@@ -33,12 +37,19 @@ def test_power_wraps_around(spark):
 
 def test_code_unit_product_wraps_around(spark):
     words = ["", "a", "Admin. ", "🍇é", "oddlylongwordgoesonandon" * 3, "a\0", None]
-    assert evaluate(spark, numbers.code_unit_product, "a string", [(word,) for word in words]) == list(map(unit_product, words))
+    assert evaluate(spark, numbers.code_unit_product, "a string", [(word,) for word in words]) == list(
+        map(unit_product, words)
+    )
 
 
 def test_scalar_helpers(spark, odd_dir):
     expected = [
-        (row["call_id"], row["balance"] and abs(row["balance"]), power(row["campaign"], row["previous"]), unit_product(row["job"]))
+        (
+            row["call_id"],
+            row["balance"] and abs(row["balance"]),
+            power(row["campaign"], row["previous"]),
+            unit_product(row["job"]),
+        )
         for row in table_rows(odd_dir, "campaign_calls")
     ]
     assert_same_rows(scalar_helpers(spark, odd_dir), expected)
@@ -58,7 +69,10 @@ def test_times_before_1970_round_down(spark):
 
 def test_last_category_never_falls_back_to_an_earlier_name(spark):
     paths = [[["a", "b"], ["c", "d"]], [["a"], []], [["a"], None], [["a", None]], [], None]
-    assert evaluate(spark, arrays.last_category, "a array<array<string>>", [(path,) for path in paths]) == ["d", *[None] * 5]
+    assert evaluate(spark, arrays.last_category, "a array<array<string>>", [(path,) for path in paths]) == [
+        "d",
+        *[None] * 5,
+    ]
 
 
 def test_swap_adjacent(spark):
@@ -72,7 +86,13 @@ def test_tokens_split_at_plain_spaces_only(spark):
 
 def test_split_depends_on_seed_and_key_alone(spark):
     def training_ids(seed, partitions):
-        return {row.id for row in spark.range(5000).repartition(partitions).where(draws.draw_split(0.7, seed, "id") == "train").collect()}
+        return {
+            row.id
+            for row in spark.range(5000)
+            .repartition(partitions)
+            .where(draws.draw_split(0.7, seed, "id") == "train")
+            .collect()
+        }
 
     chosen = training_ids(1, 1)
     assert abs(len(chosen) / 5000 - 0.7) < 4 * math.sqrt(0.21 / 5000)

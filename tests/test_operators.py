@@ -24,7 +24,15 @@ from tests.support import assert_same_rows, pairwise_auc, rows_of, run_sql
 
 @pytest.fixture(scope="module")
 def three_users(spark):
-    ratings = [("u1", "a", 5), ("u1", "b", 3), ("u2", "a", 4), ("u2", "b", 4), ("u2", "c", 1), ("u3", "b", 2), ("u3", "d:x", 5)]
+    ratings = [
+        ("u1", "a", 5),
+        ("u1", "b", 3),
+        ("u2", "a", 4),
+        ("u2", "b", 4),
+        ("u2", "c", 1),
+        ("u3", "b", 2),
+        ("u3", "d:x", 5),
+    ]
     return Preferences.of(spark.createDataFrame(ratings, "u string, i string, x int"), "u", "i", F.col("x"))
 
 
@@ -86,7 +94,9 @@ def test_running_sums_with_hot_null_and_identical_rows(spark, tiny_limits, keys)
     found = ordering.sums_before(frame, keys, ["place"], {"before": F.col("place")}, {"size": F.lit(1)})
     expected = []
     for group in {row[: len(keys)] for row in rows}:
-        places = sorted((row[1] for row in rows if row[: len(keys)] == group), key=lambda place: (place is not None, place))
+        places = sorted(
+            (row[1] for row in rows if row[: len(keys)] == group), key=lambda place: (place is not None, place)
+        )
         before = accumulate((place or 0 for place in places), initial=0)
         expected += [(*group, place, total, len(places)) for place, total in zip(places, before)]
     assert_same_rows(found.select(*keys, "place", "before", "size"), expected)
@@ -96,7 +106,9 @@ def test_a_hot_group_is_spread_over_tasks(spark, set_limits, set_conf, monkeypat
     set_limits({Limit.SLICE_ROWS: 100})
     set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     monkeypatch.setattr(ordering, "_MAX_SAMPLES", 1000)
-    numbered = ordering.sums_before(spark.range(30_000).withColumn("key", F.lit(1)), ["key"], ["id"], {"place": F.lit(1)})
+    numbered = ordering.sums_before(
+        spark.range(30_000).withColumn("key", F.lit(1)), ["key"], ["id"], {"place": F.lit(1)}
+    )
     rows = rows_of(numbered.select("id", "place", F.spark_partition_id()))
     assert all(number == place for number, place, _ in rows)
     assert max(Counter(task for *_, task in rows).values()) < len(rows) / 3
@@ -121,7 +133,9 @@ def test_top_per_group_limits_before_the_shuffle(spark):
 def test_gather_keeps_positions_nulls_and_empty_lists(spark):
     rows = [(1, ["a", None, "?", "a"], None), (2, [], ["b"]), (3, None, []), (4, None, None)]
     frame = spark.createDataFrame(rows, "id int, x array<string>, y array<string>")
-    gathered = gather(frame, "id", {"xs": "x", "ys": "y"}, spark.createDataFrame([("a", "A"), ("b", None)], "k string, v string"))
+    gathered = gather(
+        frame, "id", {"xs": "x", "ys": "y"}, spark.createDataFrame([("a", "A"), ("b", None)], "k string, v string")
+    )
     assert_same_rows(gathered, [(1, ["A", None, None, "A"], None), (2, [], [None]), (3, None, []), (4, None, None)])
 
 
@@ -131,16 +145,25 @@ def test_feature_vectors_record_their_categorical_positions(spark, set_limits, b
     rows = spark.createDataFrame([(1, "🍇"), (2, "～"), (3, ""), (4, "")], "number int, word string")
     assembled = assemble_features(rows, ["number", "word"], ["word"])
     assert_same_rows(assembled.select("features"), [([1.0, 2.0],), ([2.0, 1.0],), ([3.0, 0.0],), ([4.0, 0.0],)])
-    assert assembled.schema["features"].metadata["ml_attr"]["attrs"]["nominal"] == [{"idx": 1, "name": "word", "num_vals": 3}]
+    assert assembled.schema["features"].metadata["ml_attr"]["attrs"]["nominal"] == [
+        {"idx": 1, "name": "word", "num_vals": 3}
+    ]
 
 
 def test_approximate_auc_keeps_its_bound_when_scores_crowd_or_tie(spark):
     random = np.random.default_rng(0)
     labels = (random.random(20_000) < 0.05).astype(int)
     signal = labels + random.normal(size=len(labels))
-    logs = {"crowded": 0.5 + 1e-12 * signal, "tied": np.round(signal) / 20 + 0.5, "constant": 0 * signal, "few": signal[:70]}
+    logs = {
+        "crowded": 0.5 + 1e-12 * signal,
+        "tied": np.round(signal) / 20 + 0.5,
+        "constant": 0 * signal,
+        "few": signal[:70],
+    }
     rows = [(name, int(label), float(score)) for name, scores in logs.items() for label, score in zip(labels, scores)]
-    scored = spark.createDataFrame([*rows, ("positive", 1, 0.5), ("negative", 0, 0.5)], "log string, label int, score double")
+    scored = spark.createDataFrame(
+        [*rows, ("positive", 1, 0.5), ("negative", 0, 0.5)], "log string, label int, score double"
+    )
     found = {row.log: row for row in metrics.approximate_auc(scored, ["log"]).collect()}
     assert found["positive"][1:] == (1, 0, None) and found["negative"][1:] == (0, 1, None)
     for name, scores in logs.items():
@@ -160,4 +183,6 @@ def test_approximate_similarity_is_close_even_with_a_harsh_sample(spark, large_d
 
 
 def test_category_reach_is_exact_for_small_counts(spark, odd_dir):
-    assert_same_rows(click_data.approx_category_reach(spark, odd_dir), run_sql(odd_dir, click_data_sql.EXACT_CATEGORY_REACH)[1])
+    assert_same_rows(
+        click_data.approx_category_reach(spark, odd_dir), run_sql(odd_dir, click_data_sql.EXACT_CATEGORY_REACH)[1]
+    )

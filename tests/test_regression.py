@@ -31,7 +31,9 @@ def lowest_loss(features, labels):
         p /= p.sum(axis=1, keepdims=True)
         classes = range(truth.shape[1])
         hessian = np.block([[(x.T * p[:, a] * ((a == b) - p[:, b])) @ x for b in classes] for a in classes])
-        weights -= np.linalg.solve(hessian + 1e-6 * np.eye(weights.size), ((p - truth).T @ x).ravel()).reshape(weights.shape)
+        weights -= np.linalg.solve(hessian + 1e-6 * np.eye(weights.size), ((p - truth).T @ x).ravel()).reshape(
+            weights.shape
+        )
     return -np.log(p[truth == 1]).mean()
 
 
@@ -41,7 +43,9 @@ def write_points(spark, folder, lines):
 
 
 def test_coefficients_and_objective_reach_the_minimum(spark, medium_dir, points):
-    labels, x = [int(label > 0) for label, _ in points.values()], np.array([features for _, features in points.values()])
+    labels, x = [int(label > 0) for label, _ in points.values()], np.array(
+        [features for _, features in points.values()]
+    )
     lowest = lowest_loss(x, labels)
     indices, counts, weights = zip(*sorted(rows_of(regression.lr_coefficients(spark, medium_dir))))
     assert list(indices) == list(range(x.shape[1])) and counts[0] == len(x) and (counts >= (x != 0).sum(axis=0)).all()
@@ -93,12 +97,19 @@ def test_points_with_a_single_label(spark, tmp_path, label):
     weights = sorted(rows_of(regression.lr_coefficients(spark, data_dir)))
     assert [row[:2] for row in weights] == [(0, 9), (2, 9), (800_000_000, 9)] and np.isfinite(weights).all()
     assert {row.prediction for row in regression.lr_binary_train(spark, data_dir).collect()} == {int(label > 0)}
-    assert {(*row.probabilities, row.prediction) for row in regression.lr_multinomial_train(spark, data_dir).collect()} == {(1, label)}
+    assert {
+        (*row.probabilities, row.prediction) for row in regression.lr_multinomial_train(spark, data_dir).collect()
+    } == {(1, label)}
 
 
 @pytest.mark.parametrize(
     "query",
-    [regression.lr_coefficients, regression.lr_objective_history, regression.lr_binary_train, regression.lr_multinomial_train],
+    [
+        regression.lr_coefficients,
+        regression.lr_objective_history,
+        regression.lr_binary_train,
+        regression.lr_multinomial_train,
+    ],
 )
 def test_no_points_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []

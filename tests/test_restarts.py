@@ -55,7 +55,9 @@ def test_versions_merge_across_snapshots_and_count_once(spark, tmp_path, monkeyp
 
 def test_publishing_replaces_only_its_own_date(spark, tmp_path):
     movies = write_rows(spark, tmp_path, "movies", [(2, "Two", None)])
-    first = write_rows(spark, tmp_path / "a", "ratings", [(1, 1, 4.0, 0), (1, 2, 1.0, 0), (2, 1, 2.0, 0), (3, 1, float("nan"), 0)])
+    first = write_rows(
+        spark, tmp_path / "a", "ratings", [(1, 1, 4.0, 0), (1, 2, 1.0, 0), (2, 1, 2.0, 0), (3, 1, float("nan"), 0)]
+    )
     second = write_rows(spark, tmp_path / "b", "ratings", [(1, 1, 4.0, 0)])
     output, expected = str(tmp_path / "out"), (2, 2, "Two", "", 2 / 2**0.5)
     for ds in (20200101, 20200102, 20200102):
@@ -71,7 +73,9 @@ def test_publishing_replaces_only_its_own_date(spark, tmp_path):
 def test_a_failed_publication_leaves_the_old_partition(spark, tmp_path):
     write_date_partition(spark.range(3), str(tmp_path), 1)
     with pytest.raises(Exception, match="made-up failure"):
-        write_date_partition(spark.range(8).selectExpr("if(id = 7, raise_error('made-up failure'), id) AS id"), str(tmp_path), 1)
+        write_date_partition(
+            spark.range(8).selectExpr("if(id = 7, raise_error('made-up failure'), id) AS id"), str(tmp_path), 1
+        )
     assert has_date_partition(spark, str(tmp_path), 1)
     assert spark.read.parquet(str(tmp_path)).count() == 3
 
@@ -95,7 +99,9 @@ def test_backfill_redoes_only_unfinished_dates(spark, small_dir, tmp_path):
         (upkeep.update_cooccurrence, "ratings", "covered/0000000001-changes", ["n_before"]),
     ],
 )
-def test_a_delivery_survives_a_stop_and_a_repeat(spark, small_dir, tmp_path, job, table, stopping_point, about_delivery):
+def test_a_delivery_survives_a_stop_and_a_repeat(
+    spark, small_dir, tmp_path, job, table, stopping_point, about_delivery
+):
     merge = partial(job, spark, table_path(small_dir, table), table_path(small_dir, "file_lines"))
     undisturbed = merge(str(tmp_path / "undisturbed"))
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
@@ -141,5 +147,7 @@ def test_a_late_rating_in_a_later_run_does_not_replace_a_newer_one(spark, tmp_pa
     folder = write_rows(spark, tmp_path, "ratings", [(1, 1, 2.0, 500), (1, 2, 1.0, 500)])
     ratings.keep_latest_ratings(spark, folder, str(tmp_path / "out"))
     write_rows(spark, tmp_path, "ratings", [(1, 1, 5.0, 100), (1, 2, 3.0, 500), (None, 1, 1.0, 0)])
-    assert_same_rows(ratings.keep_latest_ratings(spark, folder, str(tmp_path / "out")), [(1, 1, 2.0, 500), (1, 2, 3.0, 500)])
+    assert_same_rows(
+        ratings.keep_latest_ratings(spark, folder, str(tmp_path / "out")), [(1, 1, 2.0, 500), (1, 2, 3.0, 500)]
+    )
     assert spark.read.parquet(f"{tmp_path}/out/unusable_ratings/*").count() == 1

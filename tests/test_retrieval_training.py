@@ -21,7 +21,12 @@ def test_a_resumed_run_predicts_every_window_and_saves_a_usable_model(spark, odd
     retrieval.train_retrieval(spark, ratings_path, str(tmp_path), epochs=1)
     windows = rows_of(retrieval.train_retrieval(spark, ratings_path, str(tmp_path), epochs=2))
 
-    expected = [(user, place + 1, movie) for user, own in histories.items() for place, (_, movie) in enumerate(own) if place >= 9]
+    expected = [
+        (user, place + 1, movie)
+        for user, own in histories.items()
+        for place, (_, movie) in enumerate(own)
+        if place >= 9
+    ]
     assert_same_rows([window[:3] for window in windows], expected)
     assert len({(user, split) for user, _, _, split, _ in windows}) == len({window[0] for window in windows})
     movies = {movie for own in histories.values() for _, movie in own}

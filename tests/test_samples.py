@@ -49,7 +49,9 @@ def test_train_samples(spark, odd_dir, any_limits):
 def test_test_samples(spark, odd_dir, any_limits):
     histories, _ = indexed_histories(odd_dir)
     samples = rows_of(click_data.ctr_test_samples(spark, odd_dir))
-    assert_same_rows([row[:-1] for row in samples], [(user, own[:-1], own[-1]) for user, own in enumerate(histories) if len(own) > 1])
+    assert_same_rows(
+        [row[:-1] for row in samples], [(user, own[:-1], own[-1]) for user, own in enumerate(histories) if len(own) > 1]
+    )
     assert all(negative not in histories[user] for user, *_, negative in samples)
 
 
@@ -95,7 +97,9 @@ def test_candidate_sets(spark, request, folder):
 
 
 def test_candidate_set_when_the_pool_has_nothing_else(spark, tmp_path):
-    assert rows_of(click_data.candidate_sets(spark, write_reviews(spark, tmp_path, {"r": "aa"}))) == [("r", "a", 1, ["a"])]
+    assert rows_of(click_data.candidate_sets(spark, write_reviews(spark, tmp_path, {"r": "aa"}))) == [
+        ("r", "a", 1, ["a"])
+    ]
 
 
 def test_remap_accounts_for_every_review(spark, odd_dir, tmp_path):

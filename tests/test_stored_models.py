@@ -184,19 +184,35 @@ def test_window_accuracy_and_its_report(spark, odd_dir, any_limits, tmp_path):
     latest = max(events[-1][0] for events in viewings)
     for events in viewings:
         for position, (time, movie) in enumerate(events[9:]):
-            best = [key for _, key, _ in ranked(direct.logits(events[position : position + 9], (latest - time) / 86400), 20, 8)]
+            best = [
+                key
+                for _, key, _ in ranked(direct.logits(events[position : position + 9], (latest - time) / 86400), 20, 8)
+            ]
             places.update({(movie, "all"): 1, (movie, 1): movie == best[0], (movie, 20): movie in best})
-    expected = [(movie, count, places[movie, 1], places[movie, 20]) for (movie, kind), count in places.items() if kind == "all"]
+    expected = [
+        (movie, count, places[movie, 1], places[movie, 20]) for (movie, kind), count in places.items() if kind == "all"
+    ]
 
-    assert_same_rows(retrieval.evaluate_retrieval(spark, odd_dir, table_path(odd_dir, "ratings"), str(tmp_path)), expected)
+    assert_same_rows(
+        retrieval.evaluate_retrieval(spark, odd_dir, table_path(odd_dir, "ratings"), str(tmp_path)), expected
+    )
     _, n_samples, n_first, _ = map(sum, zip(*expected))
     assert report_in(tmp_path)["accuracy_at_1"] == pytest.approx(n_first / n_samples)
 
 
 def test_requests_without_usable_entries_get_no_answer(spark, small_dir, tmp_path):
     a, b, c = sorted(Direct(small_dir).embedding)[:3]
-    lists = [([a], [b, b, None, "?", a], None), ([], [a], 5), (None, [a], 5), (["?"], [a], 5), ([a], None, 5), ([a], [c], 0)]
-    path = write_rows(spark, tmp_path, "rank_requests", [(number, None, *row, None) for number, row in enumerate(lists)])
+    lists = [
+        ([a], [b, b, None, "?", a], None),
+        ([], [a], 5),
+        (None, [a], 5),
+        (["?"], [a], 5),
+        ([a], None, 5),
+        ([a], [c], 0),
+    ]
+    path = write_rows(
+        spark, tmp_path, "rank_requests", [(number, None, *row, None) for number, row in enumerate(lists)]
+    )
     answers = click_serving.answer_requests(spark, small_dir, path, str(tmp_path / "out"))
     assert_same_rows(answers.select("request_id", "asin"), [(0, a), (0, b)])
 
@@ -205,7 +221,9 @@ def test_a_missing_model_is_a_clear_error(spark, small_dir, tmp_path):
     arguments = str(tmp_path), table_path(small_dir, "rank_requests"), str(tmp_path / "out")
     with pytest.raises(FileNotFoundError, match="No stored model"):
         click_serving.answer_requests(spark, *arguments)
-    read_table(spark, small_dir, "net_layers").where("net != 'ranker'").write.parquet(table_path(tmp_path, "net_layers"))
+    read_table(spark, small_dir, "net_layers").where("net != 'ranker'").write.parquet(
+        table_path(tmp_path, "net_layers")
+    )
     with pytest.raises(ValueError, match="no net named ranker"):
         click_serving.answer_requests(spark, *arguments)
 

@@ -29,7 +29,11 @@ def model(bands):
 
 def used_labels(data_dir):
     calls = table_rows(data_dir, "campaign_calls")
-    return [(row["call_id"], int(row["y"] == "yes")) for row in calls if row["y"] in ("yes", "no") and None not in row.values()]
+    return [
+        (row["call_id"], int(row["y"] == "yes"))
+        for row in calls
+        if row["y"] in ("yes", "no") and None not in row.values()
+    ]
 
 
 def test_parameters_have_defaults_and_can_be_set(spark):
@@ -86,7 +90,9 @@ def test_each_rule_holds_for_exactly_the_rows_with_its_indicator(bands, model):
     assert [weight for weight, _ in rules] == list(model.regression.coefficients.toArray()[3:])
     rows = model.transform(bands).collect()
     columns = bands.sparkSession.createDataFrame([row.features.tolist() for row in rows], ["a", "b", "c"])
-    for row, holds in zip(rows, rows_of(columns.selectExpr(*(f"double({rule}) AS r{n}" for n, (_, rule) in enumerate(rules))))):
+    for row, holds in zip(
+        rows, rows_of(columns.selectExpr(*(f"double({rule}) AS r{n}" for n, (_, rule) in enumerate(rules))))
+    ):
         assert row.gbt_generated_features.toArray().tolist() == [*row.features, *holds]
         assert sum(holds) == 4
     assert model.combinedVector(rows[50].features) == rows[50].gbt_generated_features
@@ -106,7 +112,9 @@ def test_summary_and_save_and_load(bands, model, tmp_path):
 def test_routing_with_awkward_categories_nulls_and_a_lone_leaf(spark):
     awkward = ["it's", "back\\slash", "${x}", ""]
     forest = Forest({0: {1: Split("job", values=awkward), 2: Split("age", 30.0), 3: 0.1, 4: 0.2, 5: 0.3}, 1: {1: 0.4}})
-    rows = spark.createDataFrame([(job, 30) for job in awkward] + [("", None), (None, 1), ("its", 1)], "job string, age int")
+    rows = spark.createDataFrame(
+        [(job, 30) for job in awkward] + [("", None), (None, 1), ("its", 1)], "job string, age int"
+    )
     assert rows_of(rows.select(forest.slots())) == [([0, 3],)] * 4 + [([1, 3],), ([2, 3],), ([2, 3],)]
     assert (forest.leaves[3].sql(), forest.leaves[3].words()) == ("true", "")
 
@@ -128,7 +136,9 @@ def test_training_job_from_csv(spark, medium_dir, tmp_path):
 
 def test_trained_rules_are_sql_that_splits_the_calls(spark, odd_dir):
     leaves = campaign_training.tree_lr_trained_rules(spark, odd_dir).collect()
-    counts = ", ".join(f"[count(*) FILTER ({leaf.rule}), count(*) FILTER (y = 'yes' AND {leaf.rule})]" for leaf in leaves)
+    counts = ", ".join(
+        f"[count(*) FILTER ({leaf.rule}), count(*) FILTER (y = 'yes' AND {leaf.rule})]" for leaf in leaves
+    )
     used = " AND ".join(["y IN ('yes', 'no')", *(f"{name} IS NOT NULL" for name in FEATURES)])
     _, (expected,) = run_sql(odd_dir, f"SELECT {counts} FROM campaign_calls WHERE {used}")
     assert [[leaf.n_calls, leaf.n_yes] for leaf in leaves] == list(expected)
@@ -140,14 +150,18 @@ def test_trained_rules_are_sql_that_splits_the_calls(spark, odd_dir):
 
 
 def test_weights_balance_the_labels(spark, medium_dir):
-    _, labels, weights, scores, predictions = map(np.array, zip(*rows_of(campaign_training.tree_lr_weighted(spark, medium_dir))))
+    _, labels, weights, scores, predictions = map(
+        np.array, zip(*rows_of(campaign_training.tree_lr_weighted(spark, medium_dir)))
+    )
     assert weights[labels == 1].sum() == pytest.approx(len(labels) / 2) == weights[labels == 0].sum()
     assert np.average(scores, weights=weights) == pytest.approx(0.5, abs=0.02)
     assert (predictions == (scores > 0.6)).all() and pairwise_auc(labels, scores) > 0.8
 
 
 def test_selection_saves_the_best_setting(spark, odd_dir, tmp_path):
-    rows = campaign_training.select_call_model(spark, table_path(odd_dir, "campaign_calls"), str(tmp_path), [1, 3]).collect()
+    rows = campaign_training.select_call_model(
+        spark, table_path(odd_dir, "campaign_calls"), str(tmp_path), [1, 3]
+    ).collect()
     settings = Counter((row.n_trees, row.penalised, row.test_auc, row.is_best) for row in rows)
     assert list(settings.values()) == [len(used_labels(odd_dir))] * 4
     assert len({(row.call_id, row.split) for row in rows}) == len(rows) / 4
