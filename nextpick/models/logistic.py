@@ -1,6 +1,5 @@
 """Logistic regression on sparse points."""
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -112,4 +111,5 @@ def predict(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
 def best_threshold(scored: DataFrame) -> float:
     """The threshold that a ``score`` must exceed for the best F1 on these rows."""
     lowest_positive = best_f1(scored, []).first().threshold
-    return math.nextafter(lowest_positive, 0.0)
+    # Spark compares log-odds, so the margin must survive the conversion.
+    return lowest_positive * (1 - 1e-12)

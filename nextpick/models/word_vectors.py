@@ -26,6 +26,7 @@ from nextpick.operators.ordering import dense_index
 from nextpick.settings import Limit, task_count
 from nextpick.sources.workspace import scratch_folder, stage
 
+# Also the length of the pieces that a very long line is shared out in; none of it is left out.
 _MIN_TOKENS_PER_TASK = 20_000
 
 
@@ -88,7 +89,7 @@ def learn_vectors(sentences: DataFrame, model: SkipGram, seed: int) -> DataFrame
         windowSize=model.window,
         minCount=model.min_count,
         maxIter=model.epochs,
-        maxSentenceLength=1 << 20,
+        maxSentenceLength=_MIN_TOKENS_PER_TASK,
         numPartitions=min(task_count(sentences.sparkSession), math.ceil(n_tokens / _MIN_TOKENS_PER_TASK)),
         seed=seed,
     ).fit(sentences)

@@ -50,7 +50,7 @@ def map_against(
 
     A table within the broadcast limit goes whole to the tasks that already hold the rows. A larger
     one is cut into blocks, each row visits each block, and ``merge`` combines the per-block results.
-    The first column of either input identifies its rows.
+    The first column of either input identifies its rows. A large table is read again, so it should be stored.
     """
     spark = rows.sparkSession
     collected = collect_if_small(table, row_bytes)
@@ -60,7 +60,6 @@ def map_against(
         shared = spark.sparkContext.broadcast(collected)
         return rows.mapInArrow(lambda batches: task(batches, shared.value), schema)
 
-    table = stage(table, "blocks")
     n_blocks = math.ceil(table.count() / _rows_within(Limit.BLOCK_BYTES, table, row_bytes))
     n_lanes = math.ceil(task_count(spark) / n_blocks)
     lane = F.pmod(F.xxhash64(rows.columns[0]), F.lit(n_lanes))

@@ -31,8 +31,11 @@ def gather(rows: DataFrame, key: str, lists: Mapping[str, str], lookup: DataFram
     unknown or null entry gives a null in its place; null and empty lists stay as they are.
     """
     sizes = F.array(*(F.array_size(source) for source in lists.values())).alias("sizes")
-    end_to_end = F.flatten(F.array_compact(F.array(*lists.values())))
-    entries = rows.select(key, sizes, F.posexplode_outer(end_to_end).alias("place", "entry"))
+    end_to_end = F.flatten(F.array_compact(F.array(*lists.values()))).alias("entries")
+    # The sizes are taken before the explode, which would otherwise carry the lists along with every entry.
+    entries = rows.select(key, sizes, end_to_end).selectExpr(
+        key, "sizes", "posexplode_outer(entries) AS (place, entry)"
+    )
     found = salted_join(entries, lookup.toDF("entry", "value"), "entry", "left")
     regrouped = found.groupBy(key, "sizes").agg(collect_by("place", "value").alias("values"))
 

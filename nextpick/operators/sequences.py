@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from nextpick.functions.arrays import collect_by
 from nextpick.functions.numbers import SECONDS_PER_DAY
-from nextpick.operators.blocks import spread
 from nextpick.operators.joins import salted_join
 from nextpick.operators.ordering import sums_before, top_per_group
-from nextpick.settings import Limit
+from nextpick.settings import Limit, task_count
 
 RATING_EVENT = ["user_id", "rated_at", "movie_id"]
 REVIEW_EVENT = ["reviewer_id", "unix_review_time", "asin"]
@@ -123,7 +122,7 @@ def with_history(events: DataFrame, user: str, item: str, wanted: Column) -> Dat
     """The ``wanted`` numbered events, each with ``history``: the items of all the user's earlier events.
 
     The histories of one user grow with the square of their events, so they are cut only after the
-    last shuffle, each stretch in a task of its own.
+    last shuffle, which deals the stretches out to the tasks in turn.
     """
     picked = F.collect_list(F.when(wanted, F.struct(*events.drop(user).columns))).alias("picked")
     stretches = with_stretch(events).groupBy(user, "stretch").agg(collect_by("event_no", item).alias("items"), picked)
@@ -131,10 +130,13 @@ def with_history(events: DataFrame, user: str, item: str, wanted: Column) -> Dat
         F.flatten(collect_by("stretch", "items")).alias("items"),
         F.expr("collect_list(if(size(picked) > 0, picked, NULL)) AS stretches"),
     )
-    prefixes = users.select(user, "items", F.explode("stretches").alias("picked")).selectExpr(
-        user, "picked", "slice(items, 1, array_max(picked.event_no) - 1) AS items"
+    n_tasks = task_count(events.sparkSession)
+    samples = (
+        users.select(user, "items", F.posexplode("stretches").alias("stretch", "picked"))
+        .withColumn("items", F.expr("slice(items, 1, array_max(picked.event_no) - 1)"))
+        .repartitionById(n_tasks, F.pmod(F.hash(user) % n_tasks + F.col("stretch"), F.lit(n_tasks)))
+        .select(user, "items", F.inline("picked"))
     )
-    samples = spread(prefixes, user, F.size("items")).select(user, "items", F.inline("picked"))
     return samples.withColumn("history", F.expr("slice(items, 1, event_no - 1)")).drop("items")
 
 

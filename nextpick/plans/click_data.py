@@ -109,11 +109,10 @@ def build_train_samples(
         .where("target IS NOT NULL")
         .selectExpr("user_idx", "event_no", "label", "history", "item_idx AS next_item", "target")
     )
-    written = write_tables(
-        output_dir, train_samples=samples, item_categories=indexed.items.select("item_idx", "category_idx")
-    )
+    samples = write_table(samples, output_dir, "train_samples", has_long_rows=True)
+    write_table(indexed.items.select("item_idx", "category_idx"), output_dir, "item_categories")
     write_report(spark, output_dir, **counts, seed=seed)
-    return written["train_samples"]
+    return samples
 
 
 def build_test_samples(

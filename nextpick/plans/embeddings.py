@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextpick.functions.arrays import collect_by
+from nextpick.functions.numbers import rounded_order
 from nextpick.functions.text import tokens, vector_line, vector_line_key, vector_line_values
 from nextpick.functions.vectors import is_nonzero
 from nextpick.models.word_vectors import SkipGram, learn_vectors
 from nextpick.operators.cells import approximate_nearest
 from nextpick.operators.matching import explode_matches
-from nextpick.operators.nearest import nearest_to_all, nearest_to_few
+from nextpick.operators.nearest import COSINE_DECIMALS, nearest_to_all, nearest_to_few
 from nextpick.operators.pooling import vector_width
 from nextpick.operators.sequences import numbered_ratings, with_stretch
 from nextpick.sources.feeds import read_feed, read_lines
@@ -101,11 +102,14 @@ def sequence_movie_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each word of the corpus occurs, and in how many lines."""
-    # With a line's tokens sorted, a word's first occurrence is found without shuffling (line, word) pairs.
-    in_order = _sentences(read_feed(spark, data_dir, "corpus")).select(F.sort_array("tokens").alias("tokens"))
-    words = in_order.select("tokens", F.posexplode("tokens").alias("place", "word"))
-    is_first = F.expr("NOT word <=> get(tokens, place - 1)")
-    return words.groupBy("word").agg(F.count("*").alias("n_tokens"), F.count_if(is_first).alias("n_lines"))
+    # A line's tokens are followed by its distinct ones, so both counts combine before the only shuffle.
+    return (
+        _sentences(read_feed(spark, data_dir, "corpus"))
+        .selectExpr("size(tokens) AS length", "concat(tokens, array_distinct(tokens)) AS words")
+        .selectExpr("length", "posexplode(words) AS (place, word)")
+        .groupBy("word")
+        .agg(F.expr("count_if(place < length) AS n_tokens"), F.expr("count_if(place >= length) AS n_lines"))
+    )
 
 
 def vector_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,9 +127,10 @@ def nearest_product_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_product_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About the 40 nearest products by cosine for every product."""
+    """About the 40 nearest products by cosine, given to nine decimals, for every product."""
     vectors = _directions(read_table(spark, data_dir, "product_vectors"), "asin", "embedding")
-    return _product_neighbours(approximate_nearest(vectors, vector_width(vectors, "vector"), N_NEIGHBOURS))
+    neighbours = _product_neighbours(approximate_nearest(vectors, vector_width(vectors, "vector"), N_NEIGHBOURS))
+    return neighbours.withColumn("cosine", rounded_order(F.col("cosine"), COSINE_DECIMALS) / 10**COSINE_DECIMALS)
 
 
 def _sentences(lines: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ def build_window_samples(
     """
     parsed = parse_sequence_lines(read_lines(spark, sequences_path, "sequences", input_format))
     sequences = valid_rows(write_by_status(parsed, output_dir, "sequences"))
-    exploded = sequences.selectExpr("line_id", "user_id", "size(events) AS n_events", "posexplode(events)")
+    exploded = sequences.withColumn("n_events", F.size("events")).selectExpr("*", "posexplode(events)")
     events = exploded.selectExpr("line_id", "user_id", "n_events", "pos + 1 AS event_no", "col.*")
     labels = dense_index(events.select("movie_id").distinct(), "movie_id", "label")
     write_table(labels, output_dir, "movie_labels")

@@ -6,7 +6,7 @@ The typed columns are null unless the status is 'ok'. No line can make a parser
 
 import ast
 import warnings
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,7 +22,7 @@ _ID = "[0-9]{1,18}"
 _SMALL_ID = "[0-9]{1,9}"
 _DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _REVIEW_KEYS = ("reviewerID", "asin", "unixReviewTime", "overall", "helpful", "reviewText")
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 _PRODUCT_TYPE = pa.struct(
     {
         "asin": pa.string(),
@@ -100,16 +100,9 @@ def parse_point_lines(lines: DataFrame) -> DataFrame:
 
 def parse_review_lines(lines: DataFrame) -> DataFrame:
     """JSON objects with a string reviewer and asin and an integer time; other fields of a wrong type are null."""
-    # Spark stops reading after one complete value. Each line is therefore parsed as the first element
-    # of an array, and counts as whole only if the element put after it comes through.
-    end_mark = F.xxhash64("line").cast("string")
-    wrapped = F.concat(F.lit("["), "line", F.lit(',{"asin":'), end_mark, F.lit("}]"))
-    schema = f"array<struct<{', '.join(f'{key} variant' for key in _REVIEW_KEYS)}>>"
-    objects = lines.withColumn("objects", F.from_json(wrapped, schema, _STRICT_JSON))
-    is_whole = (F.size("objects") == 2) & (F.get("objects", 1)["asin"].try_cast("string") == end_mark)
 
     def field(key: str, json_type: str, sql_type: str) -> Column:
-        value = F.get("objects", 0)[key]
+        value = F.col("review")[key]
         return F.when(_is_all(F.schema_of_variant(value), json_type), value.try_cast(sql_type))
 
     columns = {
@@ -120,10 +113,11 @@ def parse_review_lines(lines: DataFrame) -> DataFrame:
         "helpful": field("helpful", "ARRAY<(?:BIGINT|VOID)>", "array<int>"),
         "review_text": field("reviewText", "STRING", "string"),
     }
-    is_valid = is_whole & F.expr("reviewer_id IS NOT NULL AND asin IS NOT NULL AND unix_review_time IS NOT NULL")
+    is_valid = F.expr("reviewer_id IS NOT NULL AND asin IS NOT NULL AND unix_review_time IS NOT NULL")
     typed = {name: F.col(name) for name in columns}
     typed["helpful"] = F.when(F.forall("helpful", F.isnotnull), F.col("helpful"))
-    return _typed(objects.withColumns(columns), F.when(is_valid, "ok"), **typed)
+    reviews = _with_json_object(lines, "review", _REVIEW_KEYS)
+    return _typed(reviews.withColumns(columns), F.when(is_valid, "ok"), **typed)
 
 
 def parse_product_lines(lines: DataFrame) -> DataFrame:
@@ -141,6 +135,23 @@ def parse_product_lines(lines: DataFrame) -> DataFrame:
     return _typed(parsed, F.when(F.isnotnull("product"), "ok"), **columns)
 
 
+def _with_json_object(lines: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
+    """Add the values of ``keys`` as a struct of variants; null unless the line is one whole JSON object.
+
+    Spark ignores whatever follows a complete value. Each line is therefore parsed as the first
+    element of an array, and counts as whole only if the element put after it comes through.
+    """
+    end_mark = F.xxhash64("line").cast("string")
+    wrapped = F.concat(F.lit('{"objects":['), "line", F.lit(f',{{"{keys[0]}":'), end_mark, F.lit("}]}"))
+    fields = ", ".join(f"{key} variant" for key in keys)
+    parsed = lines.withColumn(
+        name, F.from_json(wrapped, f"objects array<struct<{fields}>>, damage string", _STRICT_JSON)
+    )
+    own, following = F.get(f"{name}.objects", 0), F.get(f"{name}.objects", 1)
+    is_whole = F.isnull(f"{name}.damage") & (following[keys[0]].try_cast("string") == end_mark)
+    return parsed.withColumn(name, F.when(is_whole, own))
+
+
 def _product(line: str | None) -> dict | None:
     try:
         record = ast.literal_eval(line or "")

@@ -15,11 +15,18 @@ from nextpick.sources.tables import CSV_OPTIONS, ddl, read_csv
 
 log = logging.getLogger("nextpick")
 
+_SMALL_ROW_GROUP_BYTES = 4 << 20
 
-def write_table(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
-    """Write Parquet and return the written table."""
+
+def write_table(rows: DataFrame, output_dir: str, name: str, has_long_rows: bool = False) -> DataFrame:
+    """Write Parquet and return the written table.
+
+    Readers decode thousands of rows at once, but never more than a row group, so tables whose rows
+    can be very long get small row groups.
+    """
     path = f"{output_dir}/{name}"
-    rows.write.mode("overwrite").parquet(path)
+    options = {"parquet.block.size": _SMALL_ROW_GROUP_BYTES} if has_long_rows else {}
+    rows.write.mode("overwrite").options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

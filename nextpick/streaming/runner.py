@@ -10,12 +10,15 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
+from nextpick.settings import task_count
 from nextpick.sources.tables import SCHEMAS, read_input, table_path
 from nextpick.sources.workspace import scratch_folder
 
 FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
+_SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -36,9 +39,7 @@ def run_flows(output_dir: str, follow: bool, **flows: Flow) -> None:
     running = []
     try:
         for name, flow in flows.items():
-            writer = flow.rows.writeStream.outputMode("update").foreachBatch(flow.handle)
-            writer = writer if follow else writer.trigger(availableNow=True)
-            running.append(writer.start(checkpointLocation=f"{output_dir}/checkpoints/{name}"))
+            running.append(_start(flow, f"{output_dir}/checkpoints/{name}", follow))
         # Waiting on each in turn surfaces a failure of any of them.
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
@@ -47,6 +48,20 @@ def run_flows(output_dir: str, follow: bool, **flows: Flow) -> None:
             query.stop()
 
 
+def _start(flow: Flow, checkpoint_dir: str, follow: bool) -> StreamingQuery:
+    """A stream keeps the shuffle width of its first start and never coalesces it, so it is fitted to the cores."""
+    spark = flow.rows.sparkSession
+    writer = flow.rows.writeStream.outputMode("update").foreachBatch(flow.handle)
+    if not follow:
+        writer = writer.trigger(availableNow=True)
+    session_width = spark.conf.get(_SHUFFLE_WIDTH)
+    spark.conf.set(_SHUFFLE_WIDTH, task_count(spark))
+    try:
+        return writer.start(checkpointLocation=checkpoint_dir)
+    finally:
+        spark.conf.set(_SHUFFLE_WIDTH, session_width)
+
+
 def replay(spark: SparkSession, data_dir: str, table: str, job: Callable[..., DataFrame]) -> DataFrame:
     """Run a streaming job over a stored table, in several batches, and return the job's final table.
 
