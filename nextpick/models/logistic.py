@@ -13,13 +13,15 @@ from pyspark.sql.types import StructType
 
 from nextpick.functions.arrays import collect_by
 from nextpick.models.errors import NoUsableRows
-from nextpick.operators.blocks import stage_for_fitting
-from nextpick.operators.joins import salted_join
+from nextpick.operators.blocks import spread_for_fitting
+from nextpick.operators.joins import salted_lookup
 from nextpick.operators.metrics import best_f1
 from nextpick.operators.ordering import dense_index
 from nextpick.settings import Limit
 from nextpick.sources.tables import small_table
+from nextpick.sources.workspace import stage
 
+REGRESSION_ROWS_PER_TASK = 80_000
 WEIGHTS_SCHEMA = "feature_index int, n_points bigint, weight double"
 # Up to this width, unused positions cost less than renumbering the features would.
 _ALWAYS_DIRECT_WIDTH = 1 << 16
@@ -52,12 +54,13 @@ class SparsePoints:
             in_use = dense_index(written.select("feature").distinct(), "feature", "position")
             if 4 * (n_in_use := in_use.count()) < width:
                 positions, width = in_use, n_in_use
-                lists = salted_join(written, positions, "feature").groupBy("line_id")
+                lists = salted_lookup(written, positions, "feature").groupBy("line_id")
                 placed = points.join(lists.agg(collect_by("feature", "position").alias("positions")), "line_id", "left")
 
         features = sparse_vector(width, F.coalesce("positions", F.array()), F.col("feature_values"))
         rows = placed.withColumn("features", features).drop("positions", "feature_values")
-        return cls(stage_for_fitting(rows, "line_id", n_points), n_points, width, positions)
+        rows = stage(spread_for_fitting(rows, n_points, REGRESSION_ROWS_PER_TASK), "points")
+        return cls(rows, n_points, width, positions)
 
     def __post_init__(self) -> None:
         if self.bytes_per_class > Limit.MODEL_BYTES.of(self.rows.sparkSession):

@@ -35,6 +35,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextpick.models.forest import Forest
+from nextpick.models.logistic import REGRESSION_ROWS_PER_TASK
+from nextpick.operators.blocks import spread_for_fitting
 from nextpick.session import in_parallel
 
 # Defaults of the settings that are passed on to the trees, and to the regression.
@@ -161,19 +163,21 @@ class TreeLogisticClassifier(Estimator, _TreeLogisticParams, DefaultParamsReadab
         self.setParams(**params)
 
     def fitMultiple(self, dataset: DataFrame, paramMaps: Sequence[dict]) -> Iterator[tuple[int, "TreeLogisticModel"]]:
-        """Settings that differ only in the regression share their trees."""
-        estimators = [self.copy(params) for params in paramMaps]
+        """Fit several settings side by side; those that differ only in the regression share their trees."""
+        spark, estimators = dataset.sparkSession, [self.copy(params) for params in paramMaps]
+        for estimator in estimators:
+            estimator._validate()
         growers = {repr(estimator._tree_settings()): estimator for estimator in estimators}
-        grown = in_parallel(dataset.sparkSession, lambda grower: grower._grow_trees(dataset), growers.values())
-        forests = dict(zip(growers, grown))
+        grown = dict(zip(growers, in_parallel(spark, lambda grower: grower._grow_trees(dataset), growers.values())))
 
         def fit(estimator: TreeLogisticClassifier) -> TreeLogisticModel:
-            return estimator._fit_regression(dataset, forests[repr(estimator._tree_settings())])
+            return estimator._fit_regression(dataset, *grown[repr(estimator._tree_settings())])
 
-        return enumerate(in_parallel(dataset.sparkSession, fit, estimators))
+        return enumerate(in_parallel(spark, fit, estimators))
 
     def _fit(self, dataset: DataFrame) -> "TreeLogisticModel":
-        return self._fit_regression(dataset, self._grow_trees(dataset))
+        self._validate()
+        return self._fit_regression(dataset, *self._grow_trees(dataset))
 
     def _tree_settings(self) -> dict[str, Any]:
         settings = self._settings([*TREE_DEFAULTS, "featuresCol", "labelCol"])
@@ -186,20 +190,25 @@ class TreeLogisticClassifier(Estimator, _TreeLogisticParams, DefaultParamsReadab
             **settings, featuresCol=self.getOrDefault(self.combinedFeaturesCol), threshold=self.getThreshold()
         )
 
-    def _grow_trees(self, dataset: DataFrame) -> GBTClassificationModel:
+    def _validate(self) -> None:
+        """Fail on a bad setting before any work is done. Copying an estimator runs Spark ML's own checks."""
         if self.getOrDefault(self.numTrees) < 1:
             raise ValueError("numTrees must be at least 1")
-        # Copying hands the settings to Spark ML's validators, so a bad one fails before any work is done.
-        trees, _ = GBTClassifier(**self._tree_settings()).copy(), self._regression().copy()
-        label = F.col(self.getLabelCol())
-        n_rows, n_binary = dataset.agg(F.count("*"), F.count_if(label.isin(0, 1))).first()
+        GBTClassifier(**self._tree_settings()).copy()
+        self._regression().copy()
+
+    def _grow_trees(self, dataset: DataFrame) -> tuple[GBTClassificationModel, int]:
+        """The trees, and the number of rows that they were grown on."""
+        n_rows, n_binary = dataset.agg(F.count("*"), F.count_if(F.col(self.getLabelCol()).isin(0, 1))).first()
         if n_rows == 0 or n_binary < n_rows:
             raise ValueError(f"Training needs rows whose labels are all 0 or 1; {n_binary} of {n_rows} are")
-        return trees.fit(dataset)
+        return GBTClassifier(**self._tree_settings()).fit(dataset), n_rows
 
-    def _fit_regression(self, dataset: DataFrame, trees: GBTClassificationModel) -> "TreeLogisticModel":
+    def _fit_regression(self, dataset: DataFrame, trees: GBTClassificationModel, n_rows: int) -> "TreeLogisticModel":
         model = self._copyValues(TreeLogisticModel(trees))
-        model.regression = self._regression().fit(model.combineFeatures(dataset))
+        # Behind this shuffle the leaves are worked out once, not again for each of the regression's first passes.
+        combined = spread_for_fitting(model.combineFeatures(dataset), n_rows, REGRESSION_ROWS_PER_TASK)
+        model.regression = self._regression().fit(combined)
         return model
 
 

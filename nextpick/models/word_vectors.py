@@ -20,7 +20,7 @@ from nextpick.models.checkpoints import Checkpoints
 from nextpick.models.descent import ShardWeights, Tensor, sigmoid
 from nextpick.models.training import Shards, embedding_table, train
 from nextpick.operators.batches import numbers, ragged
-from nextpick.operators.joins import salted_join
+from nextpick.operators.joins import salted_lookup
 from nextpick.operators.nearest import vector_bytes
 from nextpick.operators.ordering import dense_index
 from nextpick.settings import Limit, task_count
@@ -101,7 +101,7 @@ def _learn_as_table(
 ) -> DataFrame:
     spark, keys = sentences.sparkSession, sentences.drop("tokens").columns
     vocabulary = dense_index(vocabulary, "word", "token_id")
-    known = salted_join(sentences.select(*keys, F.posexplode("tokens").alias("place", "word")), vocabulary, "word")
+    known = salted_lookup(sentences.select(*keys, F.posexplode("tokens").alias("place", "word")), vocabulary, "word")
     examples = known.groupBy(keys).agg(collect_by("place", "token_id").alias("token_ids"))
     shards = Shards.deal(examples, keys, n_tokens, dict.fromkeys(model.tables, F.array_distinct("token_ids")))
     checkpoints = Checkpoints(spark, scratch_folder(spark, "skip-gram"))

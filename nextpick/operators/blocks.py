@@ -10,22 +10,18 @@ from pyspark.sql import functions as F
 
 from nextpick.settings import Limit, task_count
 from nextpick.sources.tables import small_table
-from nextpick.sources.workspace import stage
 
 Task = Callable[[Iterator[pa.RecordBatch], pa.Table], Iterator[pa.RecordBatch]]
 
-_MIN_FITTING_ROWS = 15_000
-
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Use every core for rows that are few in bytes but costly to process, which Spark would coalesce."""
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
-def stage_for_fitting(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
-    """Store rows that a Spark ML fit will pass over many times, in as many parts as are worth a task each."""
-    n_parts = min(task_count(rows.sparkSession), math.ceil((n_rows + 1) / _MIN_FITTING_ROWS))
-    return stage(rows.repartition(n_parts, key), "fitting")
+def spread_for_fitting(rows: DataFrame, n_rows: int, min_rows_per_task: int) -> DataFrame:
+    """Deal out rows that a Spark ML fit passes over many times, into no more tasks than repay their overhead."""
+    return rows.repartition(min(task_count(rows.sparkSession), n_rows // min_rows_per_task + 1))
 
 
 def collect_if_small(table: DataFrame, row_bytes: int, limit: Limit = Limit.BROADCAST_BYTES) -> pa.Table | None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextpick.functions.arrays import collect_by, last_category
-from nextpick.operators.joins import salted_join
+from nextpick.operators.joins import lookup, salted_lookup
 
 
 def with_labels(rows: DataFrame, column: str, catalogue: DataFrame, **labels: str) -> DataFrame:
@@ -16,7 +16,7 @@ def with_labels(rows: DataFrame, column: str, catalogue: DataFrame, **labels: st
     """
     entries = catalogue.select(catalogue.columns[0], *labels.values()).toDF(column, *labels)
     filled = [F.coalesce(name, F.lit("")).alias(name) for name in labels]
-    return rows.join(entries, column, "left").select(*rows.columns, *filled)
+    return lookup(rows, entries, column, "left").select(*rows.columns, *filled)
 
 
 def product_categories(products: DataFrame) -> DataFrame:
@@ -24,8 +24,8 @@ def product_categories(products: DataFrame) -> DataFrame:
     return products.select("asin", last_category(F.col("categories")).alias("category"))
 
 
-def gather(rows: DataFrame, key: str, lists: Mapping[str, str], lookup: DataFrame) -> DataFrame:
-    """Replace every entry of some list columns by its value in a two-column ``lookup``, keeping positions.
+def gather(rows: DataFrame, key: str, lists: Mapping[str, str], table: DataFrame) -> DataFrame:
+    """Replace every entry of some list columns by its value in a two-column ``table``, keeping positions.
 
     ``rows`` has one row per ``key``, and ``lists`` maps new column names to its list columns. An
     unknown or null entry gives a null in its place; null and empty lists stay as they are.
@@ -36,7 +36,7 @@ def gather(rows: DataFrame, key: str, lists: Mapping[str, str], lookup: DataFram
     entries = rows.select(key, sizes, end_to_end).selectExpr(
         key, "sizes", "posexplode_outer(entries) AS (place, entry)"
     )
-    found = salted_join(entries, lookup.toDF("entry", "value"), "entry", "left")
+    found = salted_lookup(entries, table.toDF("entry", "value"), "entry", "left")
     regrouped = found.groupBy(key, "sizes").agg(collect_by("place", "value").alias("values"))
 
     columns, start = [], F.lit(1)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextpick.operators.blocks import collect_if_small
+from nextpick.operators.joins import salted_lookup
 from nextpick.operators.ordering import sums_before
 from nextpick.sources.workspace import stage
 
@@ -50,8 +51,8 @@ def assemble_features(rows: DataFrame, features: Sequence[str], text_columns: Se
         index = stage(index, "categories")
         sizes = dict(index.groupBy("column_name").count().collect())
         for column in text_columns:
-            lookup = index.where(F.col("column_name") == column).select("category", "category_idx")
-            indexed = indexed.join(lookup.toDF(column, f"_{column}"), column, "left")
+            own = index.where(F.col("column_name") == column).select("category", "category_idx")
+            indexed = salted_lookup(indexed, own.toDF(column, f"_{column}"), column, "left", sample_from=rows)
 
     attributes = {
         "numeric": [{"idx": idx, "name": name} for idx, name in enumerate(features) if name not in sizes],

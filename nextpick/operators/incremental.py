@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextpick.operators.pairs import Preferences, pair_sums
-from nextpick.operators.ratings import rated_pairs
+from nextpick.operators.ratings import is_usable
 from nextpick.operators.similarity import COOCCURRENCE, with_audiences
 from nextpick.sources.versions import AppendTable, CounterTable
 
@@ -28,15 +28,17 @@ class CooccurrenceCounts:
         return self._covered.latest_version()
 
     def add(self, ratings: DataFrame, version: int) -> None:
-        """Count the user-movie pairs of ``ratings`` that are new. Only the users who have some are paired again."""
+        """Count the user-movie pairs of ``ratings`` that are new. Only the users who occur in them are paired again."""
         latest = self.latest_version()
         if version <= latest:
             return
-        affected = rated_pairs(ratings).toDF("user", "item").withColumn("is_old", F.lit(0))
-        if latest >= 0:
-            covered = self._covered.read(latest)
-            fresh = affected.join(covered, ["user", "item"], "left_anti")
-            affected = fresh.unionByName(covered.join(fresh, "user", "left_semi").withColumn("is_old", F.lit(1)))
+        arrived = ratings.where(is_usable()).selectExpr("user_id AS user", "movie_id AS item", "0 AS is_old")
+        earlier = self._covered.read(latest).join(arrived.select("user").distinct(), "user", "left_semi")
+        affected = (
+            arrived.unionByName(earlier.withColumn("is_old", F.lit(1)))
+            .groupBy("user", "item")
+            .agg(F.max("is_old").alias("is_old"))
+        )
         baskets = Preferences.of(affected, "user", "item", F.col("is_old"))
         fresh = baskets.rows.where("value = 0")
 

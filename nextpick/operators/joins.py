@@ -1,4 +1,10 @@
-"""Joining many rows to a table when a few keys hold a large share of them."""
+"""Joins that say which side may be broadcast.
+
+Left to itself, Spark may broadcast the wrong side: its estimate of that side's size ignores how far
+an explode multiplies the rows.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,28 +15,50 @@ _SAMPLES_PER_HOT_KEY = 16
 _MAX_HOT_KEYS = 1000
 
 
-def salted_join(
+def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti join that never broadcasts ``rows``.
+
+    ``table`` is broadcast if its files are within the session's threshold. Beyond that both sides are
+    shuffled, and adaptive execution splits any oversized partition.
+    """
+    if _fits_broadcast(table):
+        return rows.join(F.broadcast(table), on, how)
+    return shuffle_join(rows, table, on) if how == "inner" else rows.join(table, on, how)
+
+
+def salted_lookup(
     rows: DataFrame, table: DataFrame, key: str, how: str = "inner", sample_from: DataFrame | None = None
 ) -> DataFrame:
-    """An inner, left, semi or anti join in which no task gets all the rows of a hot key.
+    """A ``lookup`` in which no task gets all the rows of a hot key.
 
-    If Spark will broadcast ``table``, or a sample shows no hot key, this is a plain join. Otherwise
-    the rows of the hot keys are scattered over many salts, and only those keys' entries are copied to
-    each. Adaptive execution alone goes by shuffled bytes, so it misses narrow rows that become
-    expensive after the join. ``sample_from`` may name a cheaper table with much the same keys as ``rows``.
+    Unless the table is broadcast, a sample looks for hot keys. Their rows are scattered over many
+    salts, and only their entries are copied to each. Adaptive execution alone goes by shuffled bytes,
+    so it misses narrow rows that become expensive after the join. ``sample_from`` may name a cheaper
+    table with much the same keys as ``rows``.
     """
     hot_keys = [] if _fits_broadcast(table) else _hot_key_hashes(rows if sample_from is None else sample_from, key)
     if not hot_keys:
-        return rows.join(table, key, how)
+        return lookup(rows, table, key, how)
     n_salts = F.expr(f"if(xxhash64({key}) IN ({', '.join(hot_keys)}), {4 * task_count(rows.sparkSession)}, 1)")
     scattered = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), n_salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return scattered.join(copied, [key, "_salt"], how).drop("_salt")
+    return shuffle_join(scattered, copied, [key, "_salt"], how).drop("_salt")
+
+
+def shuffle_join(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """A join of two sides that both grow with the data."""
+    return left.join(right.hint("merge"), on, how)
+
+
+def with_stored(changes: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join a far larger stored table. While the changes are few, it is filtered as it is read, not shuffled."""
+    return shuffle_join(changes, stored.join(changes, list(keys), "left_semi"), list(keys), "left")
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
     planned = table._jdf.queryExecution().optimizedPlan()
-    return planned.stats().sizeInBytes() <= planned.conf().autoBroadcastJoinThreshold()
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return planned.stats().sizeInBytes() <= threshold
 
 
 def _hot_key_hashes(rows: DataFrame, key: str) -> list[str]:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextpick.functions.numbers import rounded_order
+from nextpick.operators.joins import lookup, salted_lookup
 from nextpick.operators.ordering import top_per_group
 from nextpick.operators.pairs import Preferences, both_directions, pair_sums
 from nextpick.operators.similarity import COOCCURRENCE, item_similarity
@@ -54,18 +55,21 @@ def _contenders(preferences: Preferences, heavy_users: list, count: int) -> Data
     # paired over those alone. Any one of them then speaks for all items with its mask.
     own_mask = items_j.where("mask_j != 0").withColumn("mask_i", F.col("mask_j"))
     delegates = stage(_shortlist(own_mask, count, rounding_reach), "delegates")
-    delegate_rows = flagged.where("heavy_no > 0").join(delegates, F.col("item") == F.col("item_j"), "left_semi")
+    delegate_rows = lookup(flagged.where("heavy_no > 0"), delegates.selectExpr("item_j AS item"), "item", "left_semi")
     speakers = delegates.groupBy("mask_i").agg(F.min("item_j").alias("item_i"))
-    met = both_directions(pair_sums(Preferences(delegate_rows, delegates.count()))).join(speakers, "item_i")
-    partners = met.select("mask_i", "item_j").union(delegates).distinct().join(items_j, "item_j")
+    met = lookup(both_directions(pair_sums(Preferences(delegate_rows, delegates.count()))), speakers, "item_i")
+    partners = lookup(met.select("mask_i", "item_j").union(delegates).distinct(), items_j, "item_j")
     shortlists = stage(_shortlist(partners, count, rounding_reach), "shortlists")
 
-    proposed = items_i.join(shortlists, "mask_i").where("item_i != item_j").selectExpr("item_i", "item_j", "0L")
-    ordinary = both_directions(pair_sums(replace(preferences, rows=flagged.where("heavy_no = 0"))))
-    pairs = ordinary.union(proposed).groupBy("item_i", "item_j").agg(F.sum("n_both").alias("n_both"))
+    proposed = salted_lookup(items_i, shortlists, "mask_i").where("item_i != item_j")
+    pairs = (
+        both_directions(pair_sums(replace(preferences, rows=flagged.where("heavy_no = 0"))))
+        .union(proposed.selectExpr("item_i", "item_j", "0L AS n_both"))
+        .groupBy("item_i", "item_j")
+        .agg(F.sum("n_both").alias("n_both"))
+    )
     return (
-        pairs.join(items_i, "item_i")
-        .join(items_j, "item_j")
+        lookup(lookup(pairs, items_i, "item_i"), items_j, "item_j")
         .withColumn("n_both", F.expr("n_both + bit_count(mask_i & mask_j)"))
         .selectExpr("item_i", "item_j", "n_both", f"{COOCCURRENCE} AS similarity")
     )

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextpick.functions.numbers import is_finite
+from nextpick.operators.joins import with_stored
 
 RATING_COLUMNS = ("user_id", "movie_id", "rating", "rated_at")
 REVIEW_COLUMNS = ("reviewer_id", "asin", "overall", "unix_review_time")
@@ -34,6 +35,6 @@ def rating_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """The delivered ratings that are newer than the stored ones, with ``outcome`` 'inserted' or 'updated'."""
     version = F.struct("rated_at", "rating")
     known = stored.select("user_id", "movie_id", version.alias("stored"))
-    compared = current_ratings(delivered).join(known, ["user_id", "movie_id"], "left")
+    compared = with_stored(current_ratings(delivered), known, ["user_id", "movie_id"])
     outcome = F.when(F.isnull("stored"), "inserted").when(version > F.col("stored"), "updated")
     return compared.select(*RATING_COLUMNS, outcome.alias("outcome")).where("outcome IS NOT NULL")

@@ -4,13 +4,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextpick.functions.arrays import collect_by, count_leading
 from nextpick.functions.draws import draw_below
 from nextpick.operators.batches import list_column, numbers
 from nextpick.operators.blocks import spread
+from nextpick.operators.joins import lookup, salted_lookup
 from nextpick.operators.ordering import dense_index, sums_before
 from nextpick.settings import Limit
 from nextpick.sources.tables import ddl
@@ -50,7 +51,7 @@ def _skip_seen_by_merge(events: DataFrame, user: str, unseen_rank: Column) -> Da
     seen = events.select(user, "item_idx").distinct()
     seen = stage(sums_before(seen, [user], ["item_idx"], {"place": F.lit(1)}, {"n_seen": F.lit(1)}), "seen")
     marks = seen.selectExpr(user, "item_idx - place AS unseen_rank", "0 AS is_draw")
-    draws = events.join(seen.where("place = 0").select(user, "n_seen"), user).withColumns(
+    draws = salted_lookup(events, stage(seen.where("place = 0").select(user, "n_seen"), "sizes"), user).withColumns(
         {"unseen_rank": unseen_rank, "is_draw": F.lit(1)}
     )
     merged = draws.unionByName(marks, allowMissingColumns=True)
@@ -67,7 +68,7 @@ def candidate_lists(positives: DataFrame, pool: DataFrame, n_drawn: int, seed: i
     user, positive = positives.columns
     index = dense_index(pool.toDF("item"), "item", "item_idx")
     pool_size = index.count()
-    located = positives.join(index.toDF(positive, "own_idx"), positive, "left").select(
+    located = salted_lookup(positives, index.toDF(positive, "own_idx"), positive, "left").select(
         user,
         positive,
         F.coalesce("own_idx", F.lit(pool_size)).alias("own_idx"),
@@ -88,7 +89,7 @@ def candidate_lists(positives: DataFrame, pool: DataFrame, n_drawn: int, seed: i
     entries = drawn.select(user, positive, F.posexplode_outer("drawn").alias("place", "item_idx"))
     others = F.array_compact(collect_by("place", "item"))
     return (
-        entries.join(index, "item_idx", "left")
+        lookup(entries, index, "item_idx", "left")
         .groupBy(user, positive)
         .agg(F.array_append(others, F.col(positive)).alias("candidates"))
     )

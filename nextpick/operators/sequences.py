@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from nextpick.functions.arrays import collect_by
 from nextpick.functions.numbers import SECONDS_PER_DAY
-from nextpick.operators.joins import salted_join
+from nextpick.operators.joins import lookup, salted_lookup
 from nextpick.operators.ordering import sums_before, top_per_group
 from nextpick.settings import Limit, task_count
 
@@ -23,7 +23,7 @@ WINDOW_EVENTS = 9
 def rating_events(ratings: DataFrame, movies: DataFrame | None = None) -> DataFrame:
     """The distinct complete (user, time, movie) of the ratings, optionally only those of known ``movies``."""
     events = ratings.select(RATING_EVENT).where(_all_present(RATING_EVENT))
-    return (events if movies is None else events.join(movies, "movie_id", "left_semi")).distinct()
+    return (events if movies is None else salted_lookup(events, movies, "movie_id", "left_semi")).distinct()
 
 
 def complete_reviews(reviews: DataFrame) -> DataFrame:
@@ -33,13 +33,13 @@ def complete_reviews(reviews: DataFrame) -> DataFrame:
 
 def review_events(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """The complete reviews of known products."""
-    return salted_join(complete_reviews(reviews), products.select("asin"), "asin", "left_semi")
+    return salted_lookup(complete_reviews(reviews), products.select("asin"), "asin", "left_semi")
 
 
 def review_non_events(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """The reviews that ``review_events`` leaves out, with the ``reason``."""
     incomplete = reviews.where(~_all_present(REVIEW_EVENT)).withColumn("reason", F.lit("incomplete"))
-    unknown = reviews.where(_all_present(REVIEW_EVENT)).join(products, "asin", "left_anti")
+    unknown = lookup(reviews.where(_all_present(REVIEW_EVENT)), products, "asin", "left_anti")
     return incomplete.unionByName(unknown.withColumn("reason", F.lit("unknown_product")))
 
 

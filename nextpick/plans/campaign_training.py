@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from nextpick.functions.draws import draw_split
 from nextpick.models.errors import NoUsableRows, empty_without_rows
 from nextpick.models.tree_lr import TREE_DEFAULTS, TreeLogisticClassifier, TreeLogisticModel
-from nextpick.operators.blocks import stage_for_fitting
+from nextpick.operators.blocks import spread_for_fitting
 from nextpick.operators.categories import frequency_index, index_labels
 from nextpick.operators.metrics import overall_auc
 from nextpick.plans.campaign import FEATURES, TEXT_FEATURES, leaf_report, usable_calls, validate_calls
@@ -27,6 +27,7 @@ TRAIN_SHARE = 0.8
 SEED = 1234
 PENALISED = {"regParam": 0.01, "elasticNetParam": 0.5}
 CLASS_THRESHOLDS = [0.4, 0.6]
+_TREE_ROWS_PER_TASK = 15_000
 
 
 @dataclass(frozen=True)
@@ -198,7 +199,7 @@ def tree_lr_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_calls(calls: DataFrame) -> DataFrame:
-    return stage_for_fitting(usable_calls(calls), "call_id", calls.count())
+    return stage(spread_for_fitting(usable_calls(calls), calls.count(), _TREE_ROWS_PER_TASK), "calls")
 
 
 def _split_calls(calls: DataFrame, seed: int) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from nextpick.functions.arrays import swap_adjacent
 from nextpick.operators.catalogue import gather, product_categories
-from nextpick.operators.joins import salted_join
+from nextpick.operators.joins import lookup, salted_lookup
 from nextpick.operators.ordering import dense_index, sums_before
 from nextpick.operators.sampling import candidate_lists, with_negative
 from nextpick.operators.sequences import (
@@ -46,8 +46,8 @@ class IndexedReviews:
         reviewers = review_events(reviews, products).select("reviewer_id").distinct()
         index_users = partial(dense_index, reviewers, "reviewer_id", "user_idx")
         users, items = side_by_side(reviews.sparkSession, index_users, partial(item_lookup, reviews, products))
-        events = salted_join(numbered_reviews(reviews, products), users, "reviewer_id", sample_from=reviews)
-        events = salted_join(events, items.drop("n_events"), "asin", sample_from=reviews)
+        events = salted_lookup(numbered_reviews(reviews, products), users, "reviewer_id", sample_from=reviews)
+        events = salted_lookup(events, items.drop("n_events"), "asin", sample_from=reviews)
         return cls(
             events.select("user_idx", "event_no", "n_events", "item_idx", "category_idx", "unix_review_time"),
             users,
@@ -75,7 +75,7 @@ def item_lookup(reviews: DataFrame, products: DataFrame) -> DataFrame:
     counts = review_events(reviews, products).groupBy("asin").agg(F.count("*").alias("n_events"))
     items = stage(counts.join(product_categories(products), "asin"), "items")
     categories = dense_index(items.select("category").dropna().distinct(), "category", "category_idx")
-    indexed = sums_before(items, [], ["asin"], {"item_idx": F.lit(1)}).join(categories, "category", "left")
+    indexed = lookup(sums_before(items, [], ["asin"], {"item_idx": F.lit(1)}), categories, "category", "left")
     return stage(indexed.select("asin", "item_idx", "category", "category_idx", "n_events"), "items")
 
 
@@ -175,7 +175,7 @@ def approx_category_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     Theta sketches merge on the map side, are exact for small counts and have a standard error below 1%.
     """
     reviews, products = _review_tables(spark, data_dir)
-    events = salted_join(complete_reviews(reviews), product_categories(products).dropna(), "asin")
+    events = salted_lookup(complete_reviews(reviews), product_categories(products).dropna(), "asin")
     reach = [
         F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64(column), _SKETCH_SIZE_LOG2)).alias(name)
         for column, name in (("reviewer_id", "n_reviewers"), ("asin", "n_products"))
@@ -193,8 +193,8 @@ def negative_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every event, one product that its reviewer never reviewed."""
     events = stage(numbered_reviews(*_review_tables(spark, data_dir)).drop("unix_review_time"), "events")
     items = dense_index(events.select("asin").distinct(), "asin", "item_idx")
-    drawn = with_negative(salted_join(events, items, "asin"), "reviewer_id", items.count(), SEED)
-    return drawn.join(items.toDF("neg_asin", "neg_idx"), "neg_idx", "left").select(
+    drawn = with_negative(salted_lookup(events, items, "asin"), "reviewer_id", items.count(), SEED)
+    return lookup(drawn, items.toDF("neg_asin", "neg_idx"), "neg_idx", "left").select(
         "reviewer_id", "event_no", "asin", "neg_asin"
     )
 

@@ -11,6 +11,7 @@ from nextpick.models.retrieval import train_retrieval_net
 from nextpick.models.retrieval_net import RetrievalNet
 from nextpick.models.stored import load_nets, nets_table
 from nextpick.operators.catalogue import with_labels
+from nextpick.operators.joins import salted_lookup, shuffle_join
 from nextpick.operators.matching import explode_matches
 from nextpick.operators.ordering import dense_index, top_per_group
 from nextpick.operators.sequences import WINDOW_EVENTS, example_age, numbered_ratings, rating_events, window_samples
@@ -42,7 +43,7 @@ def train_retrieval(
     vocabulary = dense_index(events.select("movie_id").distinct(), "movie_id", "label")
     split = draw_split(train_share, seed, "user_id")
     training = events.where(split == "train")
-    samples = window_samples(training.join(vocabulary, "movie_id"), "user_id", "label").select(
+    samples = window_samples(salted_lookup(training, vocabulary, "movie_id"), "user_id", "label").select(
         "user_id", "event_no", "history", "label", example_age("rated_at", events)
     )
     n_samples = training.where(F.col("event_no") > WINDOW_EVENTS).count()
@@ -104,7 +105,7 @@ def retrieve_then_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     events = rating_events(read_table(spark, data_dir, "ratings"), vectors)
     # A user's distinct movies are at most the model's vocabulary.
     seen = events.groupBy("user_id").agg(F.collect_set("movie_id").alias("seen"))
-    profiles = movie_scoring.serving_profiles(events, vectors, nets["retrieval"]).join(seen.hint("merge"), "user_id")
+    profiles = shuffle_join(movie_scoring.serving_profiles(events, vectors, nets["retrieval"]), seen, "user_id")
     retrieved = movie_scoring.retrieve_unseen_with_clicks(
         profiles, vectors, nets["retrieval"], nets["movie_click"], N_RETRIEVED
     )

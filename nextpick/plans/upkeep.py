@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from nextpick.functions.arrays import last_category
 from nextpick.functions.numbers import SECONDS_PER_DAY
 from nextpick.operators.incremental import CooccurrenceCounts
+from nextpick.operators.joins import shuffle_join, with_stored
 from nextpick.operators.neighbours import top_neighbours
 from nextpick.operators.ratings import RATING_COLUMNS, current_ratings, rating_changes
 from nextpick.plans.collaborative import TOP_N, movie_audiences
@@ -73,7 +74,7 @@ def merge_product_dump(
         .agg(F.max_by(F.struct("title", category), "line_id").alias("product"))
     )
     known = table.read().selectExpr("asin", "category AS old_category", "'replaced' AS outcome")
-    changes = delivered.select("asin", "product.*").join(known, "asin", "left").fillna("inserted", ["outcome"])
+    changes = with_stored(delivered.select("asin", "product.*"), known, ["asin"]).fillna("inserted", ["outcome"])
     table.commit(changes, version)
     return table.read(with_version=True).selectExpr(
         "asin",
@@ -99,16 +100,8 @@ def update_cooccurrence(
     _quarantine(parsed, output_dir, previous + 1)
     counts.add(valid_rows(parsed), previous + 1)
     before = counts.pair_counts(previous).withColumnRenamed("n_both", "n_before")
-    return (
-        counts.similarities()
-        .join(before, ["item_i", "item_j"], "left")
-        .selectExpr(
-            "item_i AS movie_i",
-            "item_j AS movie_j",
-            "coalesce(n_before, 0) AS n_before",
-            "n_both AS n_after",
-            "similarity",
-        )
+    return shuffle_join(counts.similarities(), before, ["item_i", "item_j"], "left").selectExpr(
+        "item_i AS movie_i", "item_j AS movie_j", "coalesce(n_before, 0) AS n_before", "n_both AS n_after", "similarity"
     )
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from nextpick.functions.draws import draw_split
 from nextpick.functions.numbers import is_finite
+from nextpick.operators.joins import salted_lookup
 from nextpick.operators.ordering import dense_index
 from nextpick.operators.sequences import example_age, numbered_ratings, packed_sequences, window_samples
 from nextpick.session import in_parallel
@@ -59,7 +60,7 @@ def build_window_samples(
     events = exploded.selectExpr("line_id", "user_id", "n_events", "pos + 1 AS event_no", "col.*")
     labels = dense_index(events.select("movie_id").distinct(), "movie_id", "label")
     write_table(labels, output_dir, "movie_labels")
-    samples = window_samples(events.join(labels, "movie_id"), "line_id", "label").select(
+    samples = window_samples(salted_lookup(events, labels, "movie_id"), "line_id", "label").select(
         "line_id", "event_no", "user_id", "history", "label", example_age("rated_at", events)
     )
     return write_table(samples, output_dir, "samples")

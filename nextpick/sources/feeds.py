@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nextpick.operators.joins import lookup
 from nextpick.operators.ordering import sums_before
 from nextpick.sources.tables import read_input, table_path
 from nextpick.sources.workspace import stage
@@ -30,4 +31,4 @@ def _numbered_text(spark: SparkSession, path: str) -> DataFrame:
     )
     splits = stage(lines.groupBy(split).agg(F.count("*").alias("n_lines"), F.min("read_no").alias("first")), "splits")
     offsets = sums_before(splits, [], split, {"lines_before": F.col("n_lines")})
-    return lines.join(offsets, split).selectExpr("lines_before + read_no - first + 1 AS line_id", "value AS line")
+    return lookup(lines, offsets, split).selectExpr("lines_before + read_no - first + 1 AS line_id", "value AS line")

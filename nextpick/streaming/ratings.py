@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from nextpick.functions.numbers import SECONDS_PER_DAY, floor_divide
 from nextpick.operators.incremental import CooccurrenceCounts
+from nextpick.operators.joins import with_stored
 from nextpick.operators.ratings import current_ratings, is_usable
 from nextpick.operators.sequences import WINDOW_EVENTS, latest_rating_events, rating_events
 from nextpick.sources.tables import SCHEMAS, ddl
 from nextpick.sources.versions import AppendTable, UpsertTable
+from nextpick.sources.workspace import stage
 from nextpick.streaming.runner import FILES_PER_BATCH, Flow, read_stream, replay, run_flows
 
 
@@ -66,7 +68,7 @@ def keep_recent_history(
         arrived = latest_rating_events(rating_events(ratings)).groupBy("user_id").agg(
             F.collect_list(F.struct("rated_at", "movie_id")).alias("arrived")
         )
-        merged = arrived.join(table.read().toDF("user_id", "stored"), "user_id", "left")
+        merged = with_stored(stage(arrived, "arrived"), table.read().toDF("user_id", "stored"), ["user_id"])
         newest_first = F.sort_array(F.array_union("arrived", F.coalesce("stored", "arrived")), asc=False)
         histories = merged.withColumn("events", F.reverse(F.slice(newest_first, 1, WINDOW_EVENTS)))
         table.commit(histories.where("NOT events <=> stored"), version)

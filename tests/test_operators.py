@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from nextpick.operators import metrics, ordering, pairs, similarity
 from nextpick.operators.catalogue import gather
 from nextpick.operators.categories import assemble_features
-from nextpick.operators.joins import salted_join
+from nextpick.operators.joins import salted_lookup
 from nextpick.operators.neighbours import top_neighbours
 from nextpick.operators.pairs import Preferences
 from nextpick.operators.recommend import recommend
@@ -119,7 +119,7 @@ def test_a_hot_join_key_is_spread_over_tasks(spark, set_conf, tiny_limits, how):
     set_conf({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"})
     rows = spark.range(9000).selectExpr("CASE id % 3 WHEN 0 THEN id WHEN 1 THEN 7 END AS key", "id")
     table = spark.range(200).selectExpr("id % 100 AS key", "id AS value")
-    joined = salted_join(rows, table, "key", how)
+    joined = salted_lookup(rows, table, "key", how)
     assert_same_rows(joined, rows.join(table, "key", how))
     tasks = Counter(rows_of(joined.select(F.spark_partition_id())))
     assert max(tasks.values()) < tasks.total() / 3

@@ -4,7 +4,9 @@ import numpy as np
 import pytest
 from pyspark.errors import IllegalArgumentException
 from pyspark.ml import PipelineModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.linalg import Vectors
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 
 from nextpick.models.forest import Forest, Split
 from nextpick.models.tree_lr import TreeLogisticClassifier, TreeLogisticModel
@@ -84,6 +86,17 @@ def test_transform_adds_four_columns_and_fits_the_bands(bands, model):
     assert model.predict(Vectors.dense(45, 3, 1)) == 1
 
 
+def test_it_works_in_a_tuning_grid_with_other_column_names(bands):
+    classifier = TreeLogisticClassifier(featuresCol="x", labelCol="y", rawPredictionCol="margin", numTrees=1)
+    tuning = TrainValidationSplit(
+        estimator=classifier,
+        estimatorParamMaps=ParamGridBuilder().addGrid(classifier.maxDepth, [0, 4]).build(),
+        evaluator=BinaryClassificationEvaluator(labelCol="y", rawPredictionCol="margin"),
+        seed=1,
+    )
+    assert tuning.fit(bands.toDF("y", "x")).bestModel.getOrDefault("maxDepth") == 4
+
+
 def test_each_rule_holds_for_exactly_the_rows_with_its_indicator(bands, model):
     rules = model.rules(["a", "b", "c"])
     assert len(rules) == sum(model.leafCounts)
