@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextpick.session import in_parallel
-from nextpick.sources.files import exists, file_names, is_complete, mark_complete, write_json
+from nextpick.sources.files import exists, file_names, is_complete, mark_complete, qualified, write_json
 from nextpick.sources.tables import CSV_OPTIONS, ddl, read_csv
 
 log = logging.getLogger("nextpick")
@@ -81,7 +81,7 @@ def write_date_partition(rows: DataFrame, table_dir: str, ds: int) -> None:
 
 def register_date_partition(spark: SparkSession, table_name: str, table_dir: str, schema: str, ds: int) -> None:
     """Make a written partition visible in a catalog table, which is created over ``table_dir`` if need be."""
-    location = table_dir.replace("'", "''")
+    location = qualified(spark, table_dir).replace("'", "''")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schema}, ds int) "
         f"USING parquet PARTITIONED BY (ds) LOCATION '{location}'",
