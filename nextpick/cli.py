@@ -1,9 +1,9 @@
-"""Command line for the jobs: ``python -m nextpick <job> --<argument> <value> ...``."""
+"""Command line for the jobs and queries: ``python -m nextpick <command> --<argument> <value> ...``."""
 
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import get_args, get_origin
 
 from nextpick.plans import (
@@ -14,6 +14,7 @@ from nextpick.plans import (
     click_training,
     collaborative,
     embeddings,
+    evaluation,
     ingest,
     regression,
     retrieval,
@@ -21,71 +22,62 @@ from nextpick.plans import (
     viewing,
 )
 from nextpick.session import build_session
-from nextpick.sources.sinks import log
+from nextpick.sources.sinks import log, write_table
 from nextpick.streaming import ratings, serving
 
-JOBS = (
-    ingest.ingest_ratings,
-    ingest.ingest_reviews,
-    ingest.ingest_products,
-    ingest.ingest_points,
-    campaign.ingest_calls,
-    collaborative.find_similar_movies,
-    collaborative.publish_recommendations,
-    collaborative.build_product_neighbours,
-    upkeep.merge_rating_delivery,
-    upkeep.merge_product_dump,
-    upkeep.update_cooccurrence,
-    upkeep.backfill_neighbours,
-    viewing.export_sequences,
-    viewing.build_window_samples,
-    viewing.build_movie_vocabulary,
-    retrieval.train_retrieval,
-    retrieval.evaluate_retrieval,
-    click_data.remap_review_ids,
-    click_data.build_train_samples,
-    click_data.build_test_samples,
-    click_training.train_click_model,
-    click_training.compare_click_models,
-    click_serving.answer_requests,
-    campaign.score_calls,
-    campaign_training.train_call_model,
-    campaign_training.select_call_model,
-    regression.train_binary_regression,
-    regression.train_multinomial_regression,
-    embeddings.train_word_vectors,
-    embeddings.find_synonyms,
-    embeddings.train_movie_embeddings,
-    ratings.keep_latest_ratings,
-    ratings.keep_daily_counts,
-    ratings.keep_pair_counts,
-    ratings.keep_recent_history,
-    serving.answer_request_stream,
-    serving.monitor_scores,
+MODULES = (
+    ingest,
+    collaborative,
+    upkeep,
+    viewing,
+    retrieval,
+    click_data,
+    click_training,
+    click_serving,
+    evaluation,
+    campaign,
+    campaign_training,
+    regression,
+    embeddings,
+    ratings,
+    serving,
 )
 
 
+def commands() -> Iterator[Callable]:
+    """The modules' public functions that start from a session."""
+    for module in MODULES:
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            is_own = function.__module__ == module.__name__ and not name.startswith("_")
+            if is_own and "spark" in inspect.signature(function).parameters:
+                yield function
+
+
 def build_parser() -> argparse.ArgumentParser:
-    """One command per job, with an option for each of its parameters."""
-    parser = argparse.ArgumentParser(prog="nextpick", description="Recommender data jobs on Spark.")
-    commands = parser.add_subparsers(required=True, metavar="job")
-    for job in JOBS:
+    """One command per job or query, with an option for each of its parameters."""
+    parser = argparse.ArgumentParser(prog="nextpick", description="Recommender data work on Spark.")
+    choices = parser.add_subparsers(required=True, metavar="command")
+    for job in commands():
         about = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(job.__name__.replace("_", "-"), help=about.splitlines()[0], description=about)
+        command = choices.add_parser(job.__name__.replace("_", "-"), help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
-        command.add_argument("--head", type=int, default=0, help="print this many rows of the result")
         _add_options(command, job)
+        command.add_argument("--save-to", help="also write the result as Parquet under this folder")
+        command.add_argument("--head", type=int, default=0, help="print this many rows of the result")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
-    job, head = arguments.pop("job"), arguments.pop("head")
+    job, save_to, head = (arguments.pop(name) for name in ("job", "save_to", "head"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     log.setLevel(logging.INFO)
     result = job(build_session(f"nextpick {job.__name__}"), **arguments)
-    if head:
-        result.show(head)
+    if save_to:
+        result = write_table(result, save_to, job.__name__)
+    is_query = "data_dir" in arguments
+    if head or (is_query and not save_to):
+        result.show(head or 20)
 
 
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:

@@ -12,10 +12,24 @@ from nextpick.sources.tables import read_input, read_model_table, read_table, ta
 from nextpick.sources.workspace import scratch_folder
 
 # A call's features, in the order of the feature vector.
-FEATURES = (
-    "age job marital education in_default balance housing loan contact call_day call_month duration "
-    "campaign pdays previous poutcome"
-).split()
+FEATURES = [
+    "age",
+    "job",
+    "marital",
+    "education",
+    "in_default",
+    "balance",
+    "housing",
+    "loan",
+    "contact",
+    "call_day",
+    "call_month",
+    "duration",
+    "campaign",
+    "pdays",
+    "previous",
+    "poutcome",
+]
 NUMBER_FEATURES = ["age", "balance", "call_day", "duration", "campaign", "pdays", "previous"]
 TEXT_FEATURES = [name for name in FEATURES if name not in NUMBER_FEATURES]
 
@@ -70,9 +84,8 @@ def category_string_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable call's label, and its numbers and category indices as one vector."""
-    return assemble_features(usable_calls(_calls(spark, data_dir)), FEATURES, TEXT_FEATURES).select(
-        "call_id", "label", "features"
-    )
+    calls = usable_calls(_calls(spark, data_dir))
+    return assemble_features(calls, FEATURES, TEXT_FEATURES).select("call_id", "label", "features")
 
 
 def tree_leaf_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,9 +99,8 @@ def tree_leaf_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def tree_leaf_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored leaf's rule and weight, with the calls that reach it and how many of those signed."""
     forest = Forest.from_table(read_table(spark, data_dir, "tree_nodes"))
-    return leaf_report(
-        forest, _calls(spark, data_dir), F.col("y") == "yes", [(leaf.weight, leaf.words()) for leaf in forest.leaves]
-    )
+    rules = [(leaf.weight, leaf.words()) for leaf in forest.leaves]
+    return leaf_report(forest, _calls(spark, data_dir), F.col("y") == "yes", rules)
 
 
 def tree_lr_batch_score(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,10 +48,8 @@ class CallEncoder:
         indexer = StringIndexerModel.from_arrays_of_labels(
             list(labels.values()), TEXT_FEATURES, list(indices.values()), "keep"
         )
-        return cls(
-            labels,
-            [indexer, VectorAssembler(inputCols=[indices.get(name, name) for name in FEATURES], outputCol="features")],
-        )
+        assembler = VectorAssembler(inputCols=[indices.get(name, name) for name in FEATURES], outputCol="features")
+        return cls(labels, [indexer, assembler])
 
     def transform(self, calls: DataFrame) -> DataFrame:
         return PipelineModel(self.stages).transform(calls)
@@ -154,7 +152,10 @@ def select_call_model(
         return predictions[trial].select(
             F.lit(settings[trial]["numTrees"]).alias("n_trees"),
             F.lit("regParam" in settings[trial]).alias("penalised"),
-            *("call_id", "label", "split", "probability"),
+            "call_id",
+            "label",
+            "split",
+            "probability",
             F.lit(aucs[trial]).cast("double").alias("test_auc"),
             F.lit(trial == best).alias("is_best"),
         )

@@ -48,11 +48,8 @@ class IndexedReviews:
         users, items = side_by_side(reviews.sparkSession, index_users, partial(item_lookup, reviews, products))
         events = salted_lookup(numbered_reviews(reviews, products), users, "reviewer_id", sample_from=reviews)
         events = salted_lookup(events, items.drop("n_events"), "asin", sample_from=reviews)
-        return cls(
-            events.select("user_idx", "event_no", "n_events", "item_idx", "category_idx", "unix_review_time"),
-            users,
-            items,
-        )
+        events = events.select("user_idx", "event_no", "n_events", "item_idx", "category_idx", "unix_review_time")
+        return cls(events, users, items)
 
     def counts(self) -> dict[str, int]:
         items = self.items.selectExpr(
@@ -65,15 +62,13 @@ class IndexedReviews:
     def samples(self, split: str, n_items: int, seed: int) -> DataFrame:
         """The events of one side of the leave-last-out split, each with its ``history`` and a ``neg_idx``."""
         events = stage(self.events.select("user_idx", "event_no", "n_events", "item_idx"), "events")
-        return with_history(
-            with_negative(events, "user_idx", n_items, seed), "user_idx", "item_idx", leave_last_out() == split
-        )
+        drawn = with_negative(events, "user_idx", n_items, seed)
+        return with_history(drawn, "user_idx", "item_idx", wanted=leave_last_out() == split)
 
 
 def item_lookup(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Each product with events: ``asin``, ``item_idx``, ``category``, ``category_idx`` and ``n_events``."""
-    counts = review_events(reviews, products).groupBy("asin").agg(F.count("*").alias("n_events"))
-    items = stage(counts.join(product_categories(products), "asin"), "items")
+    items = stage(_reviewed_products(reviews, products), "items")
     categories = dense_index(items.select("category").dropna().distinct(), "category", "category_idx")
     indexed = lookup(sums_before(items, [], ["asin"], {"item_idx": F.lit(1)}), categories, "category", "left")
     return stage(indexed.select("asin", "item_idx", "category", "category_idx", "n_events"), "items")
@@ -159,8 +154,7 @@ def review_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of users, items, categories and examples, and of the reviews that are no events."""
     reviews, products = _review_tables(spark, data_dir)
     events = review_events(reviews, products)
-    items = events.groupBy("asin").agg(F.count("*").alias("n_events")).join(product_categories(products), "asin")
-    sizes = items.selectExpr(
+    sizes = _reviewed_products(reviews, products).selectExpr(
         "count(*) AS item_count",
         "count(DISTINCT category) AS category_count",
         "coalesce(sum(n_events), 0) AS example_count",
@@ -194,18 +188,16 @@ def negative_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     events = stage(numbered_reviews(*_review_tables(spark, data_dir)).drop("unix_review_time"), "events")
     items = dense_index(events.select("asin").distinct(), "asin", "item_idx")
     drawn = with_negative(salted_lookup(events, items, "asin"), "reviewer_id", items.count(), SEED)
-    return lookup(drawn, items.toDF("neg_asin", "neg_idx"), "neg_idx", "left").select(
-        "reviewer_id", "event_no", "asin", "neg_asin"
-    )
+    named = lookup(drawn, items.toDF("neg_asin", "neg_idx"), "neg_idx", "left")
+    return named.select("reviewer_id", "event_no", "asin", "neg_asin")
 
 
 def candidate_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """A ranking test per reviewer: 99 products drawn from everyone's histories, then the held-out one."""
     events = stage(numbered_reviews(*_review_tables(spark, data_dir)).drop("unix_review_time"), "events")
     held_out = events.where(leave_last_out() == "test").selectExpr("reviewer_id", "asin AS pos_asin")
-    lists = candidate_lists(
-        held_out, events.where("event_no < n_events").select("asin").distinct(), N_RANDOM_CANDIDATES, SEED
-    )
+    pool = events.where("event_no < n_events").select("asin").distinct()
+    lists = candidate_lists(held_out, pool, N_RANDOM_CANDIDATES, SEED)
     return lists.select("reviewer_id", "pos_asin", F.size("candidates").alias("n_candidates"), "candidates")
 
 
@@ -222,6 +214,12 @@ def swap_adjacent_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.select("request_id", swap_adjacent(F.col("candidates")).alias("swapped"))
 
 
+def _reviewed_products(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """``asin``, ``n_events`` and ``category``. Counting first leaves the join one row per product."""
+    counts = complete_reviews(reviews).groupBy("asin").agg(F.count("*").alias("n_events"))
+    return lookup(counts, product_categories(products), "asin")
+
+
 def _review_paths(data_dir: str) -> tuple[str, str]:
     return table_path(data_dir, "reviews"), table_path(data_dir, "products")
 

@@ -1,6 +1,6 @@
 """Next-movie retrieval: training the model, and serving and evaluating stored ones."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextpick.functions.draws import draw_split
@@ -9,11 +9,11 @@ from nextpick.models import movie_scoring
 from nextpick.models.checkpoints import Checkpoints
 from nextpick.models.retrieval import train_retrieval_net
 from nextpick.models.retrieval_net import RetrievalNet
-from nextpick.models.stored import load_nets, nets_table
+from nextpick.models.stored import Net, load_nets, nets_table
 from nextpick.operators.catalogue import with_labels
 from nextpick.operators.joins import salted_lookup, shuffle_join
 from nextpick.operators.matching import explode_matches
-from nextpick.operators.ordering import dense_index, top_per_group
+from nextpick.operators.ordering import dense_index
 from nextpick.operators.sequences import WINDOW_EVENTS, example_age, numbered_ratings, rating_events, window_samples
 from nextpick.plans.viewing import SPLIT_SEED, TRAIN_SHARE
 from nextpick.sources.sinks import write_model_table, write_report, write_table
@@ -59,8 +59,7 @@ def train_retrieval(
 
 def evaluate_retrieval(spark: SparkSession, model_dir: str, ratings_path: str, output_dir: str) -> DataFrame:
     """Test a stored retrieval model on every window: write hits per target movie, and report the overall accuracy."""
-    vectors = read_model_table(spark, model_dir, "movie_vectors")
-    net = load_nets(read_model_table(spark, model_dir, "net_layers"), ["retrieval"])["retrieval"]
+    vectors, net = _load_retrieval_model(spark, model_dir)
     events = stage(numbered_ratings(read_input(spark, ratings_path, "ratings"), vectors), "events")
     profiles = movie_scoring.window_profiles(events, vectors, net)
     best = movie_scoring.retrieve(profiles, ["user_id", "event_no", "movie_id"], vectors, net, TOP_N)
@@ -76,6 +75,16 @@ def evaluate_retrieval(spark: SparkSession, model_dir: str, ratings_path: str, o
     return hits
 
 
+def retrieve_movies(spark: SparkSession, model_dir: str, ratings_path: str, top_n: int = TOP_N) -> DataFrame:
+    """Serve a stored retrieval model: the likeliest next movies of every user with nine events or more."""
+    vectors, net = _load_retrieval_model(spark, model_dir)
+    events = rating_events(read_input(spark, ratings_path, "ratings"), vectors)
+    best = movie_scoring.retrieve(
+        movie_scoring.serving_profiles(events, vectors, net), ["user_id"], vectors, net, top_n
+    )
+    return explode_matches(best, "rank_no", movie_id="id", logit="score")
+
+
 def retrieval_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """A newly trained retrieval model's 20 best movies for every nine-movie window."""
     return train_retrieval(spark, table_path(data_dir, "ratings"), scratch_folder(spark, "retrieval-model"))
@@ -90,12 +99,7 @@ def retrieval_window_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrieve_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's 20 likeliest next movies under the stored retrieval net."""
-    vectors = read_table(spark, data_dir, "movie_vectors")
-    net = load_nets(read_table(spark, data_dir, "net_layers"), ["retrieval"])["retrieval"]
-    events = rating_events(read_table(spark, data_dir, "ratings"), vectors)
-    profiles = movie_scoring.serving_profiles(events, vectors, net)
-    best = movie_scoring.retrieve(profiles, ["user_id"], vectors, net, TOP_N)
-    return explode_matches(best, "rank_no", movie_id="id", logit="score")
+    return retrieve_movies(spark, data_dir, table_path(data_dir, "ratings"))
 
 
 def retrieve_then_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,9 +113,14 @@ def retrieve_then_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     retrieved = movie_scoring.retrieve_unseen_with_clicks(
         profiles, vectors, nets["retrieval"], nets["movie_click"], N_RETRIEVED
     )
-    candidates = explode_matches(retrieved, "retrieval_rank", movie_id="id", score="click")
-    order = [rounded_order(F.col("score"), movie_scoring.LOGIT_DECIMALS).desc(), "movie_id"]
-    best = top_per_group(candidates, ["user_id"], order, TOP_N)
+    ranked = F.slice(F.sort_array(F.transform("matches", _by_click_score)), 1, TOP_N)
+    best = explode_matches(
+        retrieved.withColumn("matches", ranked),
+        "rank_no",
+        movie_id="id",
+        retrieval_rank="retrieval_rank",
+        score="click",
+    )
     titled = with_labels(best, "movie_id", read_table(spark, data_dir, "movies"), title="title")
     return titled.select("user_id", "rank_no", "movie_id", "title", "retrieval_rank", "score")
 
@@ -124,3 +133,15 @@ def score_whole_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = movie_scoring.user_profiles(history, vectors, width=len(net[0].weights) // 2)
     best = movie_scoring.best_clicks(profiles, vectors, net, TOP_N)
     return explode_matches(best, "rank_no", movie_id="id", score="score")
+
+
+def _load_retrieval_model(spark: SparkSession, model_dir: str) -> tuple[DataFrame, Net]:
+    nets = load_nets(read_model_table(spark, model_dir, "net_layers"), ["retrieval"])
+    return read_model_table(spark, model_dir, "movie_vectors"), nets["retrieval"]
+
+
+def _by_click_score(match: Column, place: Column) -> Column:
+    """A retrieved movie as a struct that sorts by click score, best first, then by id."""
+    sort_key = -rounded_order(match["click"], movie_scoring.LOGIT_DECIMALS)
+    fields = {"sort_key": sort_key, "id": match["id"], "click": match["click"], "retrieval_rank": place + 1}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))

@@ -31,6 +31,19 @@ def test_similar_movies_from_csv_files(spark, tmp_path, capsys):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/similar_movies_euclidean"), expected)
 
 
+def test_a_query_is_a_command_too(spark, small_dir, tmp_path):
+    cli.main(["rating-time-profile", "--data-dir", small_dir, "--save-to", str(tmp_path)])
+    assert spark.read.parquet(f"{tmp_path}/rating_time_profile").count() == 2
+
+
+def test_every_command_explains_itself(capsys):
+    parser = cli.build_parser()
+    for name in (job.__name__.replace("_", "-") for job in cli.commands()):
+        with pytest.raises(SystemExit, match="0"):
+            parser.parse_args([name, "--help"])
+        assert name in capsys.readouterr().out and name in parser.format_help()
+
+
 def test_scratch_lies_in_the_shared_checkpoint_folder(spark):
     assert scratch_folder(spark, "anything").startswith(spark.conf.get("spark.checkpoint.dir"))
 
