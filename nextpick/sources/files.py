@@ -46,13 +46,23 @@ def file_names(spark: SparkSession, folder: str) -> set[str]:
     return {status.getPath().getName() for status in file_system.globStatus(pattern) or []}
 
 
-def make_transient_folder(spark: SparkSession, parent: str) -> str:
-    """Create a uniquely named folder under ``parent``. That folder alone goes away when the application ends."""
-    path = f"{parent}/nextpick-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+class TransientFolder:
+    """A new, uniquely named folder. It goes away when it is discarded, or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/nextpick-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def discard(self) -> None:
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:

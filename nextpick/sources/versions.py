@@ -12,11 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextpick.sources.files import complete_subfolders, mark_complete
+from nextpick.sources.files import complete_subfolders, folder_bytes, mark_complete
 from nextpick.sources.sinks import write_table
 from nextpick.sources.tables import small_table
 
 CHANGES_PER_SNAPSHOT = 16
+_MAX_CHANGES = 512
 _VERSION_FOLDER = re.compile(r"(\d{10})-(changes|snapshot)")
 
 
@@ -55,10 +56,16 @@ class AppendTable:
             rows.write.format("noop").mode("append").save()
 
     def compact(self, version: int) -> None:
-        """Fold the changes up to ``version`` into a snapshot if enough have piled up."""
-        if len(self._live_folders(version)[1]) >= CHANGES_PER_SNAPSHOT:
+        """Fold the changes up to ``version`` into a snapshot once they are many, and worth rewriting the table for."""
+        snapshot, changes = self._live_folders(version)
+        if len(changes) < CHANGES_PER_SNAPSHOT:
+            return
+        if len(changes) >= _MAX_CHANGES or 2 * self._bytes(changes) >= self._bytes(snapshot):
             self._write(self.read(version, with_version=True), version, "snapshot")
 
+    def _bytes(self, folders: list[str]) -> int:
+        return sum(folder_bytes(self.spark, f"{self.path}/{name}") for name in folders)
+
     def _merge(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         return snapshot.unionByName(changes)
 

@@ -3,13 +3,17 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nextpick.sources.files import make_transient_folder
+from nextpick.sources.files import TransientFolder
 
-_run_folders: dict[tuple[str, str], str] = {}
+_run_folders: dict[tuple[str, str], TransientFolder] = {}
 _run_folders_lock = threading.Lock()
+_step_folder: ContextVar[TransientFolder | None] = ContextVar("step_folder", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -23,14 +27,31 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside this application's own folder, which lasts until the application ends."""
+def _run_folder(spark: SparkSession) -> TransientFolder:
     shared = _shared_folder(spark)
     owner = spark.sparkContext.applicationId, shared
     with _run_folders_lock:
         if owner not in _run_folders:
-            _run_folders[owner] = make_transient_folder(spark, shared)
-    return f"{_run_folders[owner]}/{purpose}-{uuid.uuid4().hex[:12]}"
+            _run_folders[owner] = TransientFolder(spark, shared)
+        return _run_folders[owner]
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path inside this application's own folder, which lasts until the application ends."""
+    parent = _step_folder.get() or _run_folder(spark)
+    return f"{parent.path}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep what this thread stages only until the block ends, so that an endless job does not fill the disk."""
+    folder = TransientFolder(spark, _run_folder(spark).path)
+    token = _step_folder.set(folder)
+    try:
+        yield
+    finally:
+        _step_folder.reset(token)
+        folder.discard()
 
 
 def stage(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from nextpick.settings import task_count
 from nextpick.sources.tables import SCHEMAS, read_input, table_path
-from nextpick.sources.workspace import scratch_folder
+from nextpick.sources.workspace import scratch_folder, short_lived_scratch
 
 FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
@@ -51,7 +51,12 @@ def run_flows(output_dir: str, follow: bool, **flows: Flow) -> None:
 def _start(flow: Flow, checkpoint_dir: str, follow: bool) -> StreamingQuery:
     """A stream keeps the shuffle width of its first start and never coalesces it, so it is fitted to the cores."""
     spark = flow.rows.sparkSession
-    writer = flow.rows.writeStream.outputMode("update").foreachBatch(flow.handle)
+
+    def handle(rows: DataFrame, batch_no: int) -> None:
+        with short_lived_scratch(spark):
+            flow.handle(rows, batch_no)
+
+    writer = flow.rows.writeStream.outputMode("update").foreachBatch(handle)
     if not follow:
         writer = writer.trigger(availableNow=True)
     session_width = spark.conf.get(_SHUFFLE_WIDTH)

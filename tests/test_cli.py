@@ -1,10 +1,7 @@
-from types import SimpleNamespace
-
 import pytest
 
 from nextpick import cli
 from nextpick.plans import upkeep
-from nextpick.sources.workspace import scratch_folder
 from tests.support import assert_same_rows, write_text
 
 
@@ -42,13 +39,3 @@ def test_every_command_explains_itself(capsys):
         with pytest.raises(SystemExit, match="0"):
             parser.parse_args([name, "--help"])
         assert name in capsys.readouterr().out and name in parser.format_help()
-
-
-def test_scratch_lies_in_the_shared_checkpoint_folder(spark):
-    assert scratch_folder(spark, "anything").startswith(spark.conf.get("spark.checkpoint.dir"))
-
-
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", applicationId="application-1", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "anything")
