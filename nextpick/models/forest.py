@@ -142,9 +142,10 @@ class Forest:
                 return outcomes[tree_no, node_no]
             return f"if({node.sql()}, {descend(tree_no, 2 * node_no)}, {descend(tree_no, 2 * node_no + 1)})"
 
-        # Inside transform the trees are interpreted. Compiled, they form one method too large for the JIT.
-        per_tree = ", ".join(descend(tree_no, 1) for tree_no in self.trees)
-        return F.expr(f"transform(array({per_tree}), reached -> {kind}(reached))")
+        # Whole-stage code generation would put all trees into one method, too large for the JIT. The
+        # empty lambda call opts out of it, and each tree is then compiled into a method of its own.
+        per_tree = ", ".join(f"{kind}({descend(tree_no, 1)})" for tree_no in self.trees)
+        return F.expr(f"concat(array({per_tree}), transform(array(), nothing -> {kind}(0)))")
 
 
 def _left_to_right(tree: Tree, node_no: int, path: tuple) -> Iterator[tuple[int, tuple]]:
