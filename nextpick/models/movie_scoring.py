@@ -1,6 +1,7 @@
 """Retrieving and scoring movies with stored models.
 
-Rows to be scored carry ``profile``, the mean input vector of a history, and for retrieval ``example_age``.
+Rows to be scored carry ``profile``, the mean input vector of a history. For retrieval they also carry
+``example_age``, and ``profile`` may instead hold the history's vectors end to end.
 """
 
 from collections.abc import Iterator, Sequence
@@ -10,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from nextpick.functions.vectors import components, mean_vector
+from nextpick.functions.vectors import mean_vector
 from nextpick.models.descent import sigmoid
 from nextpick.models.stored import ROWS_PER_PASS, Net, apply_net
 from nextpick.operators.batches import matrix, numbers
@@ -47,10 +48,10 @@ def window_profiles(events: DataFrame, vectors: DataFrame, retrieval: Net) -> Da
     def with_vectors(stretches: DataFrame) -> DataFrame:
         return lookup(spread(stretches, "user_id", "stretch"), vectors.select("movie_id", "input_vec"), "movie_id")
 
-    def mean_over(preceding: WindowSpec) -> Column:
-        return F.array(*(F.avg(value).over(preceding) for value in components("input_vec", _input_width(retrieval))))
+    def end_to_end(preceding: WindowSpec) -> Column:
+        return F.flatten(F.collect_list("input_vec").over(preceding))
 
-    windows = sliding_windows(events, "user_id", "profile", mean_over, enrich=with_vectors)
+    windows = sliding_windows(events, "user_id", "profile", end_to_end, enrich=with_vectors)
     return windows.select("user_id", "event_no", "movie_id", "profile", example_age("rated_at", events))
 
 
@@ -89,7 +90,8 @@ class _RetrievalScorer(Scorer):
         self.outputs = matrix(catalogue["output_vec"])
 
     def scores(self, batch: pa.RecordBatch) -> np.ndarray:
-        return apply_net(self.retrieval, matrix(batch["profile"]), numbers(batch["example_age"])) @ self.outputs.T
+        means = matrix(batch["profile"]).reshape(batch.num_rows, -1, _input_width(self.retrieval)).mean(axis=1)
+        return apply_net(self.retrieval, means, numbers(batch["example_age"])) @ self.outputs.T
 
 
 class _TwoStageScorer(_RetrievalScorer):

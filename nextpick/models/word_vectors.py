@@ -75,7 +75,8 @@ def learn_vectors(sentences: DataFrame, model: SkipGram, seed: int) -> DataFrame
 
     ``sentences`` has an array of strings ``tokens``; its other columns identify a row.
     """
-    counts = sentences.select(F.explode("tokens").alias("word")).groupBy("word").agg(F.count("*").alias("n_tokens"))
+    words = sentences.select(F.explode_outer("tokens").alias("word")).dropna()
+    counts = words.groupBy("word").agg(F.count("*").alias("n_tokens"))
     vocabulary = stage(counts.where(F.col("n_tokens") >= model.min_count), "vocabulary")
     n_words, n_tokens = vocabulary.selectExpr("count(*)", "sum(n_tokens)").first()
     if n_words == 0:

@@ -121,14 +121,24 @@ def _best_cells(scores: np.ndarray, count: int, decimals: int) -> tuple[np.ndarr
     peaks = scores[:, : scores.shape[1] // n_groups * n_groups].reshape(len(scores), -1, n_groups).max(axis=1)
     kth = max(n_groups - count, 0)
     cutoff = np.partition(peaks, kth, axis=1)[:, kth] - 2 * 10.0**-decimals
-    row, column = np.nonzero(scores >= np.maximum(cutoff, np.finfo(scores.dtype).min)[:, None])
+    row, column = _cells_where(scores >= np.maximum(cutoff, np.finfo(scores.dtype).min)[:, None])
     values = scores[row, column]
     sort_key = 0.0 - np.sign(values) * np.floor(np.abs(values) * 10.0**decimals + 0.5)
-    ranked = np.lexsort((sort_key, row))
-    kept = ranked[np.arange(len(row)) - np.searchsorted(row, row) < count]
+
+    n_contenders = np.bincount(row, minlength=len(scores))[:, None]
+    is_filled = np.arange(n_contenders.max()) < n_contenders
+    padded = np.full(is_filled.shape, np.inf)
+    padded[is_filled] = sort_key
+    places = np.argsort(padded, axis=1, kind="stable") + np.cumsum(n_contenders, axis=0) - n_contenders
+    kept = places[:, :count][is_filled[:, :count]]
     return row[kept], column[kept], sort_key[kept]
 
 
+def _cells_where(is_wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``np.nonzero``, which is several times faster on a flat array."""
+    return np.divmod(np.flatnonzero(is_wanted), is_wanted.shape[1])
+
+
 def _score_steps(scorer: Scorer, batches: Iterable[pa.RecordBatch], block: pa.Table) -> Iterator[tuple]:
     scorer.load(block.sort_by(block.column_names[0]))
     for batch in at_most(batches, max(16, _CELLS_PER_STEP // block.num_rows)):

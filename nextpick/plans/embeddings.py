@@ -106,7 +106,8 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         _sentences(read_feed(spark, data_dir, "corpus"))
         .selectExpr("size(tokens) AS length", "concat(tokens, array_distinct(tokens)) AS words")
-        .selectExpr("length", "posexplode(words) AS (place, word)")
+        .selectExpr("length", "posexplode_outer(words) AS (place, word)")
+        .where("word IS NOT NULL")
         .groupBy("word")
         .agg(F.expr("count_if(place < length) AS n_tokens"), F.expr("count_if(place >= length) AS n_lines"))
     )
