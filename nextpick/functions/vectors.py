@@ -1,5 +1,7 @@
 """Expressions on vectors held as arrays of numbers. Results are in double precision."""
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,9 +18,9 @@ def mean_vector(vector: str, width: int) -> Column:
     return F.array(*(F.avg(value) for value in components(vector, width)))
 
 
-def weighted_sum_vector(vector: str, weight: str, width: int) -> Column:
-    """Aggregate: the elementwise sum of ``weight * vector``."""
-    return F.array(*(F.expr(f"sum({weight} * {vector}[{position}])") for position in range(width)))
+def sum_vector(vector: str, weight: Column | None = None) -> Column:
+    """Aggregate: the elementwise sum, optionally weighted. It is one expression however wide the vectors are."""
+    return vector_to_array(Summarizer.sum(array_to_vector(F.col(vector)), weight))
 
 
 def multiply(left: Column, right: Column) -> Column:
