@@ -39,7 +39,8 @@ def salted_lookup(
     hot_keys = [] if _fits_broadcast(table) else _hot_key_hashes(rows if sample_from is None else sample_from, key)
     if not hot_keys:
         return lookup(rows, table, key, how)
-    n_salts = F.expr(f"if(xxhash64({key}) IN ({', '.join(hot_keys)}), {4 * task_count(rows.sparkSession)}, 1)")
+    key_hash = f"xxhash64(try_cast({key} AS {rows.schema[key].dataType.simpleString()}))"
+    n_salts = F.expr(f"if({key_hash} IN ({', '.join(hot_keys)}), {4 * task_count(rows.sparkSession)}, 1)")
     scattered = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), n_salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return shuffle_join(scattered, copied, [key, "_salt"], how).drop("_salt")

@@ -87,6 +87,14 @@ def test_approximate_neighbours(spark, request, folder):
     assert_mostly_true_neighbours(spark, request.getfixturevalue(folder))
 
 
+@pytest.mark.parametrize("n_vectors", [0, 1, 2])
+def test_approximate_neighbours_in_a_tiny_catalogue(spark, tmp_path, n_vectors):
+    vectors = [("zero", [0.0, 0.0], 0.0), ("a", [1.0, 0.0], 0.0), ("b", [-2.0, 0.0], 0.0)]
+    write_rows(spark, tmp_path, "product_vectors", vectors[: n_vectors + 1])
+    expected = [("a", 1, "b", -1.0), ("b", 1, "a", -1.0)] if n_vectors == 2 else []
+    assert sorted(rows_of(embeddings.approx_product_neighbours(spark, str(tmp_path)))) == expected
+
+
 def test_approximate_neighbours_without_clusters_and_with_many_copies(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(cells, "_MAX_GROUP_VECTORS", 400)
     vectors = np.random.default_rng(0).normal(size=(4500, 32))

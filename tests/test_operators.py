@@ -15,7 +15,7 @@ from nextpick.operators.joins import salted_lookup
 from nextpick.operators.neighbours import top_neighbours
 from nextpick.operators.pairs import Preferences
 from nextpick.operators.recommend import recommend
-from nextpick.plans import click_data, click_data_sql, collaborative
+from nextpick.plans import click_data, click_data_sql, collaborative, evaluation, evaluation_sql
 from nextpick.settings import Limit
 from nextpick.sources.tables import read_table
 from nextpick.sources.workspace import stage
@@ -118,7 +118,7 @@ def test_a_hot_group_is_spread_over_tasks(spark, set_limits, set_conf, monkeypat
 def test_a_hot_join_key_is_spread_over_tasks(spark, set_conf, tiny_limits, how):
     set_conf({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"})
     rows = spark.range(9000).selectExpr("CASE id % 3 WHEN 0 THEN id WHEN 1 THEN 7 END AS key", "id")
-    table = spark.range(200).selectExpr("id % 100 AS key", "id AS value")
+    table = spark.range(200).selectExpr("int(id % 100) AS key", "id AS value")
     joined = salted_lookup(rows, table, "key", how)
     assert_same_rows(joined, rows.join(table, "key", how))
     tasks = Counter(rows_of(joined.select(F.spark_partition_id())))
@@ -171,6 +171,11 @@ def test_approximate_auc_keeps_its_bound_when_scores_crowd_or_tie(spark):
         assert found[name].auc == pytest.approx(pairwise_auc(labels[: len(scores)], scores), abs=0.002)
 
 
+def test_approximate_auc_by_checkpoint(spark, odd_dir):
+    _, exact = run_sql(odd_dir, evaluation_sql.AUC_BY_CHECKPOINT)
+    assert_same_rows(evaluation.approx_auc(spark, odd_dir), exact, tolerance=0.002)
+
+
 def test_approximate_similarity_is_close_even_with_a_harsh_sample(spark, large_dir):
     audiences = collaborative.movie_audiences(read_table(spark, large_dir, "ratings"))
     exact = similarity.item_similarity(audiences, "cooccurrence").where("item_i < item_j AND similarity > 0.03")

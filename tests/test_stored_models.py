@@ -1,5 +1,6 @@
 """Scoring with the stored nets equals a direct, one-pair-at-a-time computation."""
 
+import shutil
 from collections import Counter
 from functools import cache
 
@@ -244,3 +245,19 @@ def test_a_missing_model_is_a_clear_error(spark, small_dir, tmp_path):
 )
 def test_nothing_to_score(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
+
+
+def test_models_without_any_vectors_score_nothing(spark, small_dir, tmp_path):
+    for table in ("ratings", "movies", "reviews", "rank_requests", "net_layers"):
+        shutil.copy(table_path(small_dir, table), tmp_path)
+    for table in ("product_vectors", "movie_vectors"):
+        write_rows(spark, tmp_path, table, [])
+    for query in (
+        click_serving.rank_request_candidates,
+        click_serving.score_first_products,
+        click_serving.interaction_features,
+        click_serving.dice_activation,
+        retrieval.retrieve_then_rank,
+        retrieval.score_whole_catalog,
+    ):
+        assert query(spark, str(tmp_path)).collect() == []
