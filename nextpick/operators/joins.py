@@ -6,13 +6,13 @@ an explode multiplies the rows.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextpick.settings import Limit, task_count
 
 _SAMPLES_PER_HOT_KEY = 16
-_MAX_HOT_KEYS = 1000
+_SALTS_PER_TASK = 4
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
@@ -36,16 +36,35 @@ def salted_lookup(
     so it misses narrow rows that become expensive after the join. ``sample_from`` may name a cheaper
     table with much the same keys as ``rows``.
     """
-    hot_keys = [] if _fits_broadcast(table) else _hot_key_hashes(rows if sample_from is None else sample_from, key)
-    if not hot_keys:
+    n_salts = None if _fits_broadcast(table) else salt_count(rows, key, sample_from)
+    if n_salts is None:
         return lookup(rows, table, key, how)
-    key_hash = f"xxhash64(try_cast({key} AS {rows.schema[key].dataType.simpleString()}))"
-    n_salts = F.expr(f"if({key_hash} IN ({', '.join(hot_keys)}), {4 * task_count(rows.sparkSession)}, 1)")
-    scattered = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), n_salts))
+    scattered = rows.withColumn("_salt", F.pmod(row_salt(rows), n_salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return shuffle_join(scattered, copied, [key, "_salt"], how).drop("_salt")
 
 
+def salt_count(rows: DataFrame, key: str, sample_from: DataFrame | None = None) -> Column | None:
+    """Over how many salts to scatter a value of ``key``: many if it is hot, else 1. None if no value is hot.
+
+    With n salts, only the n hottest keys can need them: any other holds less than one n-th of the rows.
+    """
+    spark = rows.sparkSession
+    n_salts = _SALTS_PER_TASK * task_count(spark)
+    key_hash = f"xxhash64(try_cast({key} AS {rows.schema[key].dataType.simpleString()}))"
+    fraction = min(1.0, _SAMPLES_PER_HOT_KEY / (2 * Limit.SLICE_ROWS.of(spark)))
+    sample = (rows if sample_from is None else sample_from).select(key).sample(fraction, seed=0)
+    counts = sample.groupBy(F.expr(key_hash)).count().where(F.col("count") >= _SAMPLES_PER_HOT_KEY)
+    hottest = ", ".join(str(hot) for hot, _ in counts.orderBy(F.desc("count")).take(n_salts))
+    return F.expr(f"if({key_hash} IN ({hottest}), {n_salts}, 1)") if hottest else None
+
+
+def row_salt(rows: DataFrame) -> Column:
+    """A hash of the row and of the partition it comes from, so that even copies of one row part ways."""
+    hashable = [rows[index] for index, (_, kind) in enumerate(rows.dtypes) if "map<" not in kind]
+    return F.hash(F.spark_partition_id(), *hashable)
+
+
 def shuffle_join(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """A join of two sides that both grow with the data."""
     return left.join(right.hint("merge"), on, how)
@@ -60,10 +79,3 @@ def _fits_broadcast(table: DataFrame) -> bool:
     planned = table._jdf.queryExecution().optimizedPlan()
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return planned.stats().sizeInBytes() <= threshold
-
-
-def _hot_key_hashes(rows: DataFrame, key: str) -> list[str]:
-    fraction = min(1.0, _SAMPLES_PER_HOT_KEY / (2 * Limit.SLICE_ROWS.of(rows.sparkSession)))
-    counts = rows.select(key).sample(fraction, seed=0).groupBy(F.xxhash64(key)).count()
-    hottest = counts.where(F.col("count") >= _SAMPLES_PER_HOT_KEY).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
-    return [str(key_hash) for key_hash, _ in hottest]

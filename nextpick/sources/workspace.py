@@ -3,7 +3,7 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nextpick.sources.files import TransientFolder
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _run_folders: dict[tuple[str, str], TransientFolder] = {}
 _run_folders_lock = threading.Lock()
 _step_folder: ContextVar[TransientFolder | None] = ContextVar("step_folder", default=None)
@@ -63,3 +65,23 @@ def stage(rows: DataFrame, purpose: str, partition_by: str | None = None) -> Dat
     path = scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def staged_result(spark: SparkSession, purpose: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Like ``stage(compute())``, but the tables that ``compute`` stages on its way are freed afterwards."""
+    path = scratch_folder(spark, purpose)
+    with short_lived_scratch(spark):
+        rows = compute()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each action's shuffle files when it ends, rather than at some later garbage collection."""
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
