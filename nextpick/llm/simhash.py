@@ -40,13 +40,13 @@ def fingerprints(
     other columns are ignored, and an empty table gives no rows.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    terms = F.array_distinct(F.split(F.lower(text), r"\s+"))
-    # All terms of a row stay in one task, where they are summed before the shuffle.
-    rows = docs.select(F.struct(*keys).alias("keys"), F.xxhash64(text).alias("text_hash"), terms.alias("terms"))
-    rows = rows.withColumn("row_no", F.monotonically_increasing_id())
-    term = F.col("term")
+    rows = docs.select(F.struct(*keys).alias("keys"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    # Sorted, a task that runs again gives its rows the same numbers.
+    rows = rows.sortWithinPartitions("text_hash", "keys").withColumn("row_no", F.monotonically_increasing_id())
+    term, terms = F.col("term"), F.array_distinct(F.split(F.lower("text"), r"\s+"))
     term_weight = F.when(term == "", 0).otherwise(weight(term)).cast("long")
-    ballots = rows.select("keys", "text_hash", "row_no", F.explode("terms").alias("term"))
+    # All terms of a row stay in one task, where they are summed before the shuffle.
+    ballots = rows.select("keys", "text_hash", "row_no", F.explode(terms).alias("term"))
     ballots = ballots.withColumns({"hash": F.xxhash64(term), "weight": term_weight})
     votes = [F.sum(F.shiftright("hash", bit).bitwiseAND(_TWO_LANES) * F.col("weight")) for bit in range(BITS // 2)]
     lanes = [vote.bitwiseAND(0xFFFFFFFF) for vote in votes] + [F.shiftright(vote, 32) for vote in votes]
