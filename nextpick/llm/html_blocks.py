@@ -52,6 +52,8 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Eight digits already lie beyond Unicode, and Python refuses to read a number of thousands.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in _RAW_TEXT_TAGS}
@@ -105,7 +107,7 @@ class _Page:
     def add_text(self, text: str) -> None:
         element = self._elements[-1]
         if text and not element.is_unseen:
-            text = unescape(text)
+            text = unescape(_LONG_REFERENCE.sub(r"&#\1", text))
             self._pieces.append(text)
             self._link_chars += len(" ".join(text.split())) if element.is_link else 0
             self._after_break &= text.isspace()
