@@ -31,6 +31,16 @@ class PrefixScheme:
         if not 0 < self.percent <= 100:
             raise ValueError(f"percent must lie from 1 to 100, got {self.percent}")
 
+    @property
+    def top_class(self) -> int:
+        """The highest class in use.
+
+        A group of class k leaves k - 1 tokens idle, and all idle tokens together must be fewer than the
+        least overlap. A low threshold has long prefixes and so many groups, which leaves room for fewer classes.
+        """
+        classes = range(1, len(self.class_floors) + 2)
+        return max(k for k in classes if sum(range(k)) * (100 - self.percent) < 2 * self.percent)
+
     def signatures(self, size: int, shared: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
         """The signatures of a set of ``size`` tokens, given those that are ``shared``, in the global order.
 
@@ -40,14 +50,13 @@ class PrefixScheme:
         least_overlap = -(-self.percent * size // 100)
         # The set's own tokens are the rarest of all, and each is already proven missing elsewhere.
         to_prove = len(shared) - least_overlap + 1
-        classes = 1 + np.searchsorted(self.class_floors, frequencies, side="right")
+        classes = 1 + np.searchsorted(self.class_floors[: self.top_class - 1], frequencies, side="right")
         levels = range(least_overlap.bit_length() - 1, size.bit_length()) if to_prove > 0 else ()
         return np.concatenate([shared[:0], *(self._at_level(level, shared, classes, to_prove) for level in levels)])
 
     def _at_level(self, level: int, tokens: np.ndarray, classes: np.ndarray, to_prove: int) -> np.ndarray:
-        # Each group of class k leaves k - 1 tokens idle; together they must stay below the least overlap.
-        idle_per_group = max(1, sum(range(len(self.class_floors) + 1)))
-        n_groups = min(100 - self.percent, self.percent // idle_per_group) * (1 << level) // 200
+        # One group for every two tokens that the smallest set of this level may lack.
+        n_groups = (100 - self.percent) * (1 << level) // 200
         if n_groups == 0:
             return scrambled(tokens[:to_prove] + np.uint64(level))
         groups = classes * n_groups + (tokens % np.uint64(n_groups)).astype(np.int64)

@@ -45,7 +45,8 @@ def filter_urls(
     The longest rule that fits gives the verdict; of equally long ones, that with the longer host, then
     the blocking one. Otherwise a URL is blocked if its chance exceeds ``max_block_chance``. The models
     look back up to ``context_chars`` characters and learn from every distinct ruled URL outside the
-    ``calibration_share``, so a much repeated URL counts once. With no ruled URL the chance is one half.
+    ``calibration_share``, so a much repeated URL counts once. Unless both verdicts occur among the
+    ruled URLs there is nothing to learn, and every chance is one half.
 
     A null URL, or one without ``://``, has an empty host and path, and is judged by the models. Columns
     of the five names are replaced, others pass through, and an empty table gives no rows.
@@ -155,6 +156,8 @@ def _calibration(ruled: DataFrame) -> tuple[float, float]:
     """
     keys = [F.round("log_ratio", 2), (F.col("verdict") == BLOCK).cast("int"), F.col("is_held_out").cast("int")]
     bins = np.array(sorted(ruled.groupBy(*keys).count().collect()), float).reshape(-1, 4)
+    if len(set(bins[:, 1])) < 2:
+        return 0.0, 0.0
     held_out = bins[bins[:, 2] == 1]
     scores, is_blocked, _, counts = (held_out if len(set(held_out[:, 1])) == 2 else bins).T
     n_blocked, n_allowed = counts @ is_blocked, counts @ (1 - is_blocked)
