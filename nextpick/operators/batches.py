@@ -39,3 +39,16 @@ def at_most(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
     for batch in batches:
         for start in range(0, batch.num_rows, size):
             yield batch.slice(start, size)
+
+
+def loads(batches: Iterable[pa.RecordBatch], n_bytes: int, extra_per_row: int = 0) -> Iterator[list[pa.RecordBatch]]:
+    """The non-empty batches in lists that each end once they reach ``n_bytes``."""
+    load, size = [], 0
+    for batch in filter(len, batches):
+        load.append(batch)
+        size += batch.nbytes + extra_per_row * batch.num_rows
+        if size >= n_bytes:
+            yield load
+            load, size = [], 0
+    if load:
+        yield load

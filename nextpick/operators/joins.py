@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextpick.settings import Limit, task_count
+from nextpick.sources.workspace import stage
 
 _SAMPLES_PER_HOT_KEY = 16
 _SALTS_PER_TASK = 4
@@ -44,6 +45,11 @@ def salted_lookup(
     return shuffle_join(scattered, copied, [key, "_salt"], how).drop("_salt")
 
 
+def with_group_totals(rows: DataFrame, key: str, *totals: Column, having: str = "true") -> DataFrame:
+    """Add aggregates over each stored row's group. Unlike a window, this never brings a group into one task."""
+    return salted_lookup(rows, stage(rows.groupBy(key).agg(*totals).where(having), "totals"), key)
+
+
 def salt_count(rows: DataFrame, key: str, sample_from: DataFrame | None = None) -> Column | None:
     """Over how many salts to scatter a value of ``key``: many if it is hot, else 1. None if no value is hot.
 

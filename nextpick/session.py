@@ -1,7 +1,9 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 from functools import partial
 from typing import Any
 
@@ -34,10 +36,23 @@ def build_session(app_name: str = "nextpick", overrides: Mapping[str, str] | Non
     return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
+    """Apply SQL settings to the actions within a block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Run independent steps in threads, so that their Spark jobs share the cluster, and return their results."""
     with ThreadPoolExecutor(_MAX_THREADS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in running]
 
 

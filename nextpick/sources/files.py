@@ -3,7 +3,9 @@
 import json
 import uuid
 from typing import Any
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 COMPLETE_MARKER = "_SUCCESS"
@@ -20,6 +22,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def open_in_task(location: str) -> tuple[FileSystem, str]:
+    """The Arrow file system and path of a ``qualified`` location, for tasks that read or write files themselves."""
+    return FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)

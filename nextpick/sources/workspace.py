@@ -4,15 +4,15 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nextpick.session import temporary_settings
 from nextpick.sources.files import TransientFolder
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 _run_folders: dict[tuple[str, str], TransientFolder] = {}
 _run_folders_lock = threading.Lock()
 _step_folder: ContextVar[TransientFolder | None] = ContextVar("step_folder", default=None)
@@ -46,7 +46,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
-    """Keep what this thread stages only until the block ends, so that an endless job does not fill the disk."""
+    """Keep what is staged within a block only until it ends, so that a long job does not fill the disk."""
     folder = TransientFolder(spark, _run_folder(spark).path)
     token = _step_folder.set(folder)
     try:
@@ -76,12 +76,17 @@ def staged_result(spark: SparkSession, purpose: str, compute: Callable[[], DataF
     return spark.read.schema(rows.schema).parquet(path)
 
 
-@contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+def frees_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For a job whose result is read from its own output: free all that it staged when it returns."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        with short_lived_scratch(spark):
+            return job(spark, *arguments, **options)
+
+    return run
+
+
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark free each action's shuffle files when it ends, rather than at some later garbage collection."""
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+    return temporary_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True})

@@ -12,13 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from nextpick.session import temporary_settings
 from nextpick.settings import task_count
 from nextpick.sources.tables import SCHEMAS, read_input, table_path
 from nextpick.sources.workspace import scratch_folder, short_lived_scratch
 
 FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
-_SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -59,12 +59,8 @@ def _start(flow: Flow, checkpoint_dir: str, follow: bool) -> StreamingQuery:
     writer = flow.rows.writeStream.outputMode("update").foreachBatch(handle)
     if not follow:
         writer = writer.trigger(availableNow=True)
-    session_width = spark.conf.get(_SHUFFLE_WIDTH)
-    spark.conf.set(_SHUFFLE_WIDTH, task_count(spark))
-    try:
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": task_count(spark)}):
         return writer.start(checkpointLocation=checkpoint_dir)
-    finally:
-        spark.conf.set(_SHUFFLE_WIDTH, session_width)
 
 
 def replay(spark: SparkSession, data_dir: str, table: str, job: Callable[..., DataFrame]) -> DataFrame:
