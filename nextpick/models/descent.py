@@ -26,18 +26,26 @@ class Tensor:
     scale: float = 0.0
     centre: float = 0.0
 
+    def state_size(self, is_layer: bool) -> int:
+        """Per row, Adam keeps its steps and two moments of each value, and AdaGrad one sum. All start at 0."""
+        return 1 + 2 * self.shape[-1] * is_layer
+
 
 class ShardWeights:
-    """The layers, and the embedding rows that one shard uses, as arrays."""
+    """The layers, and the embedding rows that one shard uses, as arrays. Of a row's versions, the newest counts."""
 
     def __init__(self, entries: pa.Table, learner: "Learner"):
         self._tensors = {**learner.tables, **learner.layers}
-        self._values, self._ids, self._uses, self._moments = {}, {}, {}, {}
+        self._values, self._ids, self._uses, self._states, self._messages = {}, {}, {}, {}, []
+        if "version" in entries.column_names:
+            entries = entries.sort_by([("version", "descending")])
         for name, tensor in self._tensors.items():
-            rows = entries.filter(pc.field("name") == name).sort_by("row")
-            values = matrix(rows["values"], np.float32).copy() if rows.num_rows else np.empty((0, *tensor.shape))
-            self._values[name] = values.reshape(tensor.shape) if name in learner.layers else values
-            self._ids[name], self._uses[name] = numbers(rows["row"], np.int64), np.zeros(rows.num_rows)
+            rows = entries.filter(pc.field("name") == name)
+            self._ids[name], newest = np.unique(numbers(rows["row"], np.int64), return_index=True)
+            self._values[name], self._uses[name] = np.empty((0, *tensor.shape)), np.zeros(len(newest))
+            if len(newest):
+                values, self._states[name] = (matrix(rows[column], np.float32)[newest] for column in ("values", "state"))
+                self._values[name] = values.reshape(tensor.shape) if name in learner.layers else values
 
     def __getitem__(self, name: str) -> np.ndarray:
         return self._values[name]
@@ -49,24 +57,22 @@ class ShardWeights:
     def update_layer(self, name: str, gradient: np.ndarray) -> None:
         """One Adam step."""
         self._uses[name] += 1
-        step = int(self._uses[name][0])
-        mean, square = self._moments.get(name, (0.0, 0.0))
-        mean = _MOMENTUM * mean + (1 - _MOMENTUM) * gradient
-        square = _VARIANCE_DECAY * square + (1 - _VARIANCE_DECAY) * gradient**2
-        self._moments[name] = mean, square
+        state, width = self._states[name], gradient.shape[-1]
+        state[:, 0] += 1
+        step, mean, square = float(state[0, 0]), state[:, 1 : 1 + width], state[:, 1 + width :]
+        mean += (1 - _MOMENTUM) * (gradient - mean)
+        square += (1 - _VARIANCE_DECAY) * (gradient**2 - square)
         rate = self._tensors[name].learning_rate * math.sqrt(1 - _VARIANCE_DECAY**step) / (1 - _MOMENTUM**step)
-        self._values[name] -= rate * mean / (np.sqrt(square) + 1e-6)
+        self._values[name] -= (rate * mean / (np.sqrt(square) + 1e-6)).reshape(gradient.shape)
 
     def update_rows(self, table: str, positions: np.ndarray, gradients: np.ndarray) -> None:
         """One row-wise AdaGrad step, in which rare rows move in proportion to their evidence."""
         by_row = np.argsort(positions, kind="stable")
         rows, starts, counts = np.unique(positions[by_row], return_index=True, return_counts=True)
         gradient = np.add.reduceat(gradients[by_row], starts)
-        if table not in self._moments:
-            self._moments[table] = np.ones(len(self._ids[table]), np.float32)
-        self._moments[table][rows] += (gradient**2).sum(axis=1)
+        self._states[table][rows, 0] += (gradient**2).sum(axis=1)
         self._uses[table][rows] += counts
-        rates = self._tensors[table].learning_rate / np.sqrt(self._moments[table][rows, None])
+        rates = self._tensors[table].learning_rate / np.sqrt(1 + self._states[table][rows])
         self._values[table][rows] -= rates * gradient
 
     def track(self, name: str, observed: np.ndarray) -> None:
@@ -74,12 +80,17 @@ class ShardWeights:
         self._uses[name] += 1
         self._values[name] += (1 - _STATISTICS_DECAY) * (observed - self._values[name])
 
+    def send(self, name: str, row: int, values: np.ndarray) -> None:
+        """Pass numbers out of the task, among the changed rows."""
+        self._messages.append(weight_rows(name, np.array([row]), values.reshape(1, -1), np.ones(1)))
+
     def changed_rows(self) -> Iterator[pa.RecordBatch]:
+        yield from self._messages
         for name, ids in self._ids.items():
             used = self._uses[name] > 0
             if used.any():
                 values = self._values[name].reshape(len(ids), -1)
-                yield weight_rows(name, ids[used], values[used], self._uses[name][used])
+                yield weight_rows(name, ids[used], values[used], self._uses[name][used], self._states[name][used])
 
 
 class Learner(Protocol):
@@ -92,9 +103,11 @@ class Learner(Protocol):
         """Update ``weights`` batch by batch, yielding each batch's predictions made, total loss and hits."""
 
 
-def weight_rows(name: str, ids: np.ndarray, values: np.ndarray, uses: np.ndarray) -> pa.RecordBatch:
-    columns = [pa.repeat(name, len(ids)), ids, vector_column(values.astype(np.float32)), uses]
-    return pa.record_batch(columns, names=["name", "row", "values", "uses"])
+def weight_rows(
+    name: str, ids: np.ndarray, values: np.ndarray, uses: np.ndarray, states: np.ndarray | None = None
+) -> pa.RecordBatch:
+    vectors = (vector_column(part.astype(np.float32)) for part in (values, values[:, :0] if states is None else states))
+    return pa.record_batch([pa.repeat(name, len(ids)), ids, *vectors, uses], ["name", "row", "values", "state", "uses"])
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:

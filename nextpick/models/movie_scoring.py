@@ -16,7 +16,7 @@ from nextpick.models.descent import sigmoid
 from nextpick.models.stored import ROWS_PER_PASS, Net, apply_net
 from nextpick.operators.batches import matrix, numbers
 from nextpick.operators.blocks import spread
-from nextpick.operators.joins import lookup
+from nextpick.operators.joins import salted_lookup
 from nextpick.operators.matching import Scorer, best_matches
 from nextpick.operators.nearest import vector_bytes
 from nextpick.operators.sequences import WINDOW_EVENTS, example_age, latest_rating_events, sliding_windows
@@ -28,7 +28,7 @@ _SAFE_EXPONENT = 300
 
 def user_profiles(history: DataFrame, vectors: DataFrame, width: int) -> DataFrame:
     """``user_id``, ``n_movies`` and ``profile`` from rows of ``user_id`` and ``movie_id``."""
-    entries = lookup(spread(history, "user_id"), vectors.select("movie_id", "input_vec"), "movie_id")
+    entries = salted_lookup(spread(history, "user_id"), vectors.select("movie_id", "input_vec"), "movie_id")
     return entries.groupBy("user_id").agg(
         F.count("*").alias("n_movies"), mean_vector("input_vec", width).alias("profile")
     )
@@ -46,7 +46,8 @@ def window_profiles(events: DataFrame, vectors: DataFrame, retrieval: Net) -> Da
     """For every stored, numbered event with a full window before it, the state just before that event."""
 
     def with_vectors(stretches: DataFrame) -> DataFrame:
-        return lookup(spread(stretches, "user_id", "stretch"), vectors.select("movie_id", "input_vec"), "movie_id")
+        inputs = vectors.select("movie_id", "input_vec")
+        return salted_lookup(spread(stretches, "user_id", "stretch"), inputs, "movie_id", sample_from=events)
 
     def end_to_end(preceding: WindowSpec) -> Column:
         return F.flatten(F.collect_list("input_vec").over(preceding))

@@ -1,12 +1,14 @@
 """Training the next-movie retrieval model into the form that ``movie_scoring`` applies."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextpick.models.checkpoints import Checkpoints
 from nextpick.models.retrieval_net import AGE_UNIT_DAYS, RetrievalNet
 from nextpick.models.stored import Layer, Net
-from nextpick.models.training import Shards, embedding_table, layer_arrays, train
+from nextpick.models.training import Schedule, Shards, embedding_table, layer_arrays, train
 
 
 def train_retrieval_net(
@@ -17,18 +19,27 @@ def train_retrieval_net(
     checkpoints: Checkpoints,
     epochs: int,
     seed: int,
+    schedule: Schedule,
+    evaluate: Callable[[DataFrame, Net], dict],
 ) -> tuple[DataFrame, Net]:
     """Train or resume, and return the movie vectors and the net.
 
     ``samples`` holds ``user_id``, ``event_no``, ``history``, ``label`` and ``example_age``, and
     ``vocabulary`` maps ``movie_id`` to ``label``. Movies in no sample keep their starting vectors.
+    ``evaluate(vectors, net)`` gives the figures of each epoch.
     """
     rows_used = {"input": F.col("history"), "output": F.array_append("history", F.col("label"))}
-    shards = Shards.deal(samples, ["user_id", "event_no"], n_samples, rows_used)
+    shards = Shards.deal(samples, ["user_id", "event_no"], n_samples, rows_used, schedule)
     rows = vocabulary.select(F.explode(F.lit(list(net.tables))).alias("name"), F.col("label").alias("row"))
-    train(net, shards, checkpoints, epochs, seed, rows)
 
-    weights = checkpoints.best_weights()
+    def test(weights: DataFrame) -> dict:
+        return evaluate(*_exported(weights, vocabulary, net))
+
+    train(net, shards, checkpoints, epochs, seed, rows, evaluate=test)
+    return _exported(checkpoints.best_weights(), vocabulary, net)
+
+
+def _exported(weights: DataFrame, vocabulary: DataFrame, net: RetrievalNet) -> tuple[DataFrame, Net]:
     vectors = vocabulary
     for table in net.tables:
         vectors = vectors.join(embedding_table(weights, table, "label", f"{table}_vec"), "label")

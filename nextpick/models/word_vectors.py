@@ -1,34 +1,26 @@
 """Skip-gram vectors for the tokens of any sequences: words in lines, or movies in viewing histories.
 
-Spark ML's Word2Vec is the quick way, but it broadcasts the whole model. A vocabulary too large for
-that is trained as a table instead.
+Learned by negative sampling (Mikolov et al., 2013) with the model as a table, so the method is the
+same for a vocabulary of any size. A long sequence is cut into pieces, and each piece starts with the
+last tokens of the one before, so that every pair within the window is trained exactly once.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextpick.functions.arrays import collect_by
 from nextpick.models.checkpoints import Checkpoints
 from nextpick.models.descent import ShardWeights, Tensor, sigmoid
-from nextpick.models.training import Shards, embedding_table, train
+from nextpick.models.training import Schedule, Shards, embedding_table, train
 from nextpick.operators.batches import numbers, ragged
 from nextpick.operators.joins import salted_lookup
-from nextpick.operators.nearest import vector_bytes
-from nextpick.operators.ordering import dense_index
-from nextpick.settings import Limit, task_count
 from nextpick.sources.workspace import scratch_folder, stage
 
-# Also the length of the pieces that a very long line is shared out in; none of it is left out.
-_MIN_TOKENS_PER_TASK = 20_000
-
 
 @dataclass(frozen=True)
 class SkipGram:
@@ -40,6 +32,7 @@ class SkipGram:
     epochs: int = 1
     n_negatives: int = 5
     batch_size: int = 1024
+    piece_tokens: int = 1024
 
     @property
     def tables(self) -> dict[str, Tensor]:
@@ -49,63 +42,63 @@ class SkipGram:
     def layers(self) -> dict[str, Tensor]:
         return {}
 
+    def pieces(self, tokens: DataFrame) -> DataFrame:
+        """From rows of ``sequence``, ``place`` and ``token_id`` to pieces; carried-over tokens have negative places."""
+        homes = F.expr(f"sequence(place div {self.piece_tokens}, (place + {self.window}) div {self.piece_tokens})")
+        token = F.expr(f"struct(int(place - piece * {self.piece_tokens}) AS place, token_id)")
+        placed = tokens.withColumn("piece", F.explode(homes))
+        return placed.groupBy("sequence", "piece").agg(collect_by("place", token).alias("tokens"))
+
+    def pairs(self, pieces: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces' token ids end to end, and the positions of each (centre, neighbour) among them."""
+        tokens, bounds = ragged(pieces["tokens"])
+        places, piece = numbers(tokens.field("place"), np.int64), np.repeat(np.arange(len(pieces)), np.diff(bounds))
+        near = []
+        for gap in range(1, self.window + 1):
+            # A pair belongs to the piece of its later token.
+            is_pair = (piece[gap:] == piece[:-gap]) & (places[gap:] >= 0) & (places[gap:] - places[:-gap] <= self.window)
+            near.append(np.flatnonzero(is_pair)[:, None] + [0, gap])
+        return numbers(tokens.field("token_id"), np.int64), np.concatenate([*near, *(pair[:, ::-1] for pair in near)])
+
     def learn(self, weights: ShardWeights, examples: pa.Table, random: np.random.Generator) -> Iterator[tuple]:
-        """Each token tells its neighbours from tokens drawn at random from the shard."""
-        ids, bounds = ragged(examples["token_ids"])
-        tokens = weights.locate("centre", numbers(ids, np.int64))
-        sentence = np.repeat(np.arange(examples.num_rows), np.diff(bounds))
-        near = [
-            np.flatnonzero(sentence[gap:] == sentence[:-gap])[:, None] + [0, gap] for gap in range(1, self.window + 1)
-        ]
-        pairs = random.permutation(tokens[np.concatenate([*near, *(pair[:, ::-1] for pair in near)])])
-        signs = np.r_[1, [-1] * self.n_negatives].astype(np.float32)
+        """Each token tells its neighbours from tokens drawn at random from the shard.
+
+        A batch shares ten times ``n_negatives`` draws, each at a tenth of the weight, so they cost one matrix product.
+        """
+        ids, positions = self.pairs(examples)
+        tokens = weights.locate("centre", ids)
+        pairs, share = tokens[positions[random.permutation(len(positions))]], 0.1
         for start in range(0, len(pairs), self.batch_size):
             centre, neighbour = pairs[start : start + self.batch_size].T
-            context = np.column_stack([neighbour, random.choice(tokens, (len(centre), self.n_negatives))])
-            own, others = weights["centre"][centre][:, None], weights["context"][context]
-            margins = (own * others).sum(axis=-1) * signs
-            error = (-signs * sigmoid(-margins))[..., None]
-            weights.update_rows("centre", centre, (error * others).sum(axis=1))
-            weights.update_rows("context", context.ravel(), (error * own).reshape(-1, self.width))
-            yield margins.size, np.logaddexp(0, -margins).sum(), (margins > 0).sum()
+            drawn = random.choice(tokens, 10 * self.n_negatives)
+            own, near, far = weights["centre"][centre], weights["context"][neighbour], weights["context"][drawn]
+            margins, logits = np.einsum("ij,ij->i", own, near), own @ far.T
+            pull, push = sigmoid(-margins)[:, None], share * sigmoid(logits)
+            weights.update_rows("centre", centre, push @ far - pull * near)
+            weights.update_rows("context", np.r_[neighbour, drawn], np.vstack([-pull * own, push.T @ own]))
+            yield len(centre), _softplus(-margins).sum() + share * _softplus(logits).sum(), (margins > 0).sum()
 
 
-def learn_vectors(sentences: DataFrame, model: SkipGram, seed: int) -> DataFrame:
-    """``word``, ``n_tokens`` and ``vector`` of the tokens that occur at least ``min_count`` times.
+def learn_vectors(tokens: DataFrame, model: SkipGram, seed: int, schedule: Schedule = Schedule()) -> DataFrame:
+    """``word``, ``n_tokens`` and ``vector`` of the words that occur at least ``min_count`` times.
 
-    ``sentences`` has an array of strings ``tokens``; its other columns identify a row.
+    ``tokens`` has a row per token: its ``sequence``, its ``place`` there from 0, and its ``word``.
+    Rarer words are not learned, but keep their places.
     """
-    words = sentences.select(F.explode_outer("tokens").alias("word")).dropna()
-    counts = words.groupBy("word").agg(F.count("*").alias("n_tokens"))
-    vocabulary = stage(counts.where(F.col("n_tokens") >= model.min_count), "vocabulary")
-    n_words, n_tokens = vocabulary.selectExpr("count(*)", "sum(n_tokens)").first()
-    if n_words == 0:
-        return vocabulary.withColumn("vector", F.lit(None).cast("array<float>"))
-    if n_words * vector_bytes(model.width) > Limit.BROADCAST_BYTES.of(sentences.sparkSession):
-        return _learn_as_table(sentences, vocabulary, n_tokens, model, seed)
-
-    fitted = Word2Vec(
-        inputCol="tokens",
-        vectorSize=model.width,
-        windowSize=model.window,
-        minCount=model.min_count,
-        maxIter=model.epochs,
-        maxSentenceLength=_MIN_TOKENS_PER_TASK,
-        numPartitions=min(task_count(sentences.sparkSession), math.ceil(n_tokens / _MIN_TOKENS_PER_TASK)),
-        seed=seed,
-    ).fit(sentences)
-    return vocabulary.join(fitted.getVectors(), "word").withColumn("vector", vector_to_array("vector", "float32"))
-
-
-def _learn_as_table(
-    sentences: DataFrame, vocabulary: DataFrame, n_tokens: int, model: SkipGram, seed: int
-) -> DataFrame:
-    spark, keys = sentences.sparkSession, sentences.drop("tokens").columns
-    vocabulary = dense_index(vocabulary, "word", "token_id")
-    known = salted_lookup(sentences.select(*keys, F.posexplode("tokens").alias("place", "word")), vocabulary, "word")
-    examples = known.groupBy(keys).agg(collect_by("place", "token_id").alias("token_ids"))
-    shards = Shards.deal(examples, keys, n_tokens, dict.fromkeys(model.tables, F.array_distinct("token_ids")))
+    spark = tokens.sparkSession
+    counts = tokens.groupBy("word").agg(F.count("*").alias("n_tokens")).where(F.col("n_tokens") >= model.min_count)
+    vocabulary = stage(counts.withColumn("token_id", F.xxhash64("word")), "vocabulary")
+    n_tokens = vocabulary.agg(F.sum("n_tokens")).first()[0]
+    if not n_tokens:
+        return vocabulary.select("word", "n_tokens", F.lit(None).cast("array<float>").alias("vector"))
+    pieces = model.pieces(salted_lookup(tokens, vocabulary.drop("n_tokens"), "word"))
+    rows_used = dict.fromkeys(model.tables, F.array_distinct("tokens.token_id"))
+    shards = Shards.deal(pieces, ["sequence", "piece"], n_tokens, rows_used, schedule)
     checkpoints = Checkpoints(spark, scratch_folder(spark, "skip-gram"))
     train(model, shards, checkpoints, model.epochs, seed)
     vectors = embedding_table(checkpoints.best_weights(), "centre", "token_id", "vector")
     return vocabulary.join(vectors, "token_id").drop("token_id")
+
+
+def _softplus(x: np.ndarray) -> np.ndarray:
+    return np.maximum(x, 0) + np.log1p(np.exp(-np.abs(x)))

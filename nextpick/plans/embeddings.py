@@ -5,26 +5,28 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextpick.functions.arrays import collect_by
 from nextpick.functions.numbers import rounded_order
 from nextpick.functions.text import tokens, vector_line, vector_line_key, vector_line_values
 from nextpick.functions.vectors import is_nonzero
+from nextpick.models.training import Schedule
 from nextpick.models.word_vectors import SkipGram, learn_vectors
 from nextpick.operators.cells import approximate_nearest
 from nextpick.operators.matching import explode_matches
 from nextpick.operators.nearest import COSINE_DECIMALS, nearest_to_all, nearest_to_few
 from nextpick.operators.pooling import vector_width
-from nextpick.operators.sequences import numbered_ratings, with_stretch
+from nextpick.operators.sequences import numbered_ratings
 from nextpick.sources.feeds import read_feed, read_lines
 from nextpick.sources.sinks import show_first, write_lines, write_model_table, write_report, write_table
 from nextpick.sources.tables import read_input, read_model_table, read_table, table_path
-from nextpick.sources.workspace import scratch_folder, stage
+from nextpick.sources.workspace import frees_scratch, scratch_folder, stage
 
 N_NEIGHBOURS = 40
 N_PROBES = 100
 SEED = 1234
+SHARDS = 8
 
 
+@frees_scratch
 def train_word_vectors(
     spark: SparkSession,
     corpus_path: str,
@@ -35,16 +37,20 @@ def train_word_vectors(
     seed: int = SEED,
     show_word: str | None = None,
     input_format: str = "parquet",
+    shards: int = SHARDS,
+    shard_events: int = Schedule.shard_events,
 ) -> DataFrame:
     """Learn a vector per word of space-separated text; save them as a table and as ``word:v1 v2 ...`` lines.
 
-    With ``show_word``, also print the 40 words nearest to it.
+    Also print the 40 words nearest to ``show_word``, by default the commonest word.
     """
     model = SkipGram(width=width, min_count=min_count, epochs=epochs)
-    sentences = _sentences(read_lines(spark, corpus_path, "corpus", input_format))
-    vectors = write_model_table(learn_vectors(sentences, model, seed), model_dir, "word_vectors")
+    words, schedule = _words(read_lines(spark, corpus_path, "corpus", input_format)), Schedule(shards, shard_events)
+    vectors = write_model_table(learn_vectors(words, model, seed, schedule), model_dir, "word_vectors")
     export_vector_text(vectors, "word", "vector", model_dir)
-    write_report(spark, model_dir, vocabulary_size=vectors.count(), seed=seed, **asdict(model))
+    write_report(spark, model_dir, vocabulary_size=vectors.count(), seed=seed, **asdict(model), **asdict(schedule))
+    if show_word is None and (commonest := vectors.orderBy(F.desc("n_tokens"), "word").first()):
+        show_word = commonest.word
     if show_word is not None:
         show_first(find_synonyms(spark, model_dir, show_word), ["rank_no"], N_NEIGHBOURS)
     return vectors
@@ -60,17 +66,21 @@ def find_synonyms(spark: SparkSession, model_dir: str, word: str, count: int = N
     return explode_matches(nearest, "rank_no", synonym="id", cosine="score").withColumnRenamed("key", "word")
 
 
+@frees_scratch
 def train_movie_embeddings(
-    spark: SparkSession, ratings_path: str, output_dir: str, seed: int = SEED, input_format: str = "parquet"
+    spark: SparkSession,
+    ratings_path: str,
+    output_dir: str,
+    seed: int = SEED,
+    input_format: str = "parquet",
+    shards: int = SHARDS,
+    shard_events: int = Schedule.shard_events,
 ) -> DataFrame:
-    """Learn and write ``movie_embeddings``, treating each stretch of a user's viewing sequence as a sentence."""
-    events = with_stretch(numbered_ratings(read_input(spark, ratings_path, "ratings", input_format)))
-    sentences = events.groupBy("user_id", "stretch").agg(
-        collect_by("event_no", F.expr("string(movie_id)")).alias("tokens")
-    )
-    vectors = learn_vectors(stage(sentences, "sentences"), SkipGram(), seed)
-    movies = vectors.selectExpr("bigint(word) AS movie_id", "n_tokens AS n_events", "vector")
-    return write_table(movies, output_dir, "movie_embeddings")
+    """Learn and write ``movie_embeddings``, treating each user's viewing sequence as a sentence."""
+    events = numbered_ratings(read_input(spark, ratings_path, "ratings", input_format))
+    words = stage(events.selectExpr("user_id AS sequence", "event_no - 1 AS place", "movie_id AS word"), "events")
+    vectors = learn_vectors(words, SkipGram(), seed, Schedule(shards, shard_events))
+    return write_table(vectors.toDF("movie_id", "n_events", "vector"), output_dir, "movie_embeddings")
 
 
 def export_vector_text(vectors: DataFrame, key: str, vector: str, output_dir: str) -> DataFrame:
@@ -88,7 +98,8 @@ def word_vectors_train(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word's learned vector and its 40 nearest words."""
     model = SkipGram()
-    vectors = stage(learn_vectors(_sentences(read_feed(spark, data_dir, "corpus")), model, SEED), "word-vectors")
+    words = _words(read_feed(spark, data_dir, "corpus"))
+    vectors = stage(learn_vectors(words, model, SEED, Schedule(SHARDS)), "word-vectors")
     nearest = nearest_to_all(vectors.selectExpr("word AS key", "vector"), model.width, N_NEIGHBOURS)
     return vectors.join(nearest, F.col("word") == F.col("key")).selectExpr(
         "word", "vector", "matches.id AS synonyms", "matches.score AS cosines"
@@ -138,6 +149,11 @@ def _sentences(lines: DataFrame) -> DataFrame:
     return lines.where("line IS NOT NULL").select("line_id", tokens(F.col("line")).alias("tokens"))
 
 
+def _words(lines: DataFrame) -> DataFrame:
+    words = _sentences(lines).selectExpr("line_id AS sequence", "posexplode_outer(tokens) AS (place, word)")
+    return words.where("word IS NOT NULL")
+
+
 def _directions(vectors: DataFrame, key: str, vector: str) -> DataFrame:
     return vectors.select(key, vector).toDF("key", "vector").where(is_nonzero(F.col("vector")))
 

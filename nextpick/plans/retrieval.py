@@ -10,6 +10,7 @@ from nextpick.models.checkpoints import Checkpoints
 from nextpick.models.retrieval import train_retrieval_net
 from nextpick.models.retrieval_net import RetrievalNet
 from nextpick.models.stored import Net, load_nets, nets_table
+from nextpick.models.training import Schedule
 from nextpick.operators.catalogue import with_labels
 from nextpick.operators.joins import salted_lookup, shuffle_join
 from nextpick.operators.matching import explode_matches
@@ -22,6 +23,7 @@ from nextpick.sources.workspace import scratch_folder, stage
 
 TOP_N = 20
 N_RETRIEVED = 100
+_SPLITS = ("train", "test")
 
 
 def train_retrieval(
@@ -32,12 +34,15 @@ def train_retrieval(
     train_share: float = TRAIN_SHARE,
     seed: int = SPLIT_SEED,
     input_format: str = "parquet",
+    shards: int = Schedule.shards,
+    shard_events: int = Schedule.shard_events,
 ) -> DataFrame:
     """Train the retrieval model on the training users, and predict the best 20 movies for every window.
 
     A stopped run goes on from its last checkpoint. The model is saved as the tables ``net_layers``
     and ``movie_vectors``, the latter with each movie's label, so ``model_dir`` works wherever a
-    stored retrieval model is expected.
+    stored retrieval model is expected. The log has each epoch's loss, and how often the right movie
+    comes first in the whole vocabulary for the training and the test users.
     """
     events = stage(numbered_ratings(read_input(spark, ratings_path, "ratings", input_format)), "events")
     vocabulary = dense_index(events.select("movie_id").distinct(), "movie_id", "label")
@@ -48,13 +53,22 @@ def train_retrieval(
     )
     n_samples = training.where(F.col("event_no") > WINDOW_EVENTS).count()
     checkpoints = Checkpoints(spark, f"{model_dir}/checkpoints")
-    vectors, net = train_retrieval_net(samples, n_samples, vocabulary, RetrievalNet(), checkpoints, epochs, seed)
+
+    def predictions(vectors: DataFrame, net: Net, count: int) -> DataFrame:
+        keys = ["user_id", "event_no", "movie_id"]
+        best = movie_scoring.retrieve(movie_scoring.window_profiles(events, vectors, net), keys, vectors, net, count)
+        return best.select(*keys, split, "matches.id").toDF("user_id", "event_no", "target", "split", "top_movies")
+
+    def accuracies(vectors: DataFrame, net: Net) -> dict:
+        shares = (f"avg(int(top_movies[0] = target)) FILTER (WHERE split = '{s}') AS {s}_accuracy" for s in _SPLITS)
+        return predictions(stage(vectors, "vectors"), net, 1).selectExpr(*shares).first().asDict()
+
+    vectors, net = train_retrieval_net(
+        samples, n_samples, vocabulary, RetrievalNet(), checkpoints, epochs, seed, Schedule(shards, shard_events), accuracies
+    )
     vectors = write_model_table(vectors, model_dir, "movie_vectors")
     write_model_table(nets_table(spark, {"retrieval": net}), model_dir, "net_layers")
-
-    keys = ["user_id", "event_no", "movie_id"]
-    best = movie_scoring.retrieve(movie_scoring.window_profiles(events, vectors, net), keys, vectors, net, TOP_N)
-    return best.select(*keys, split, "matches.id").toDF("user_id", "event_no", "target", "split", "top_movies")
+    return predictions(vectors, net, TOP_N)
 
 
 def evaluate_retrieval(spark: SparkSession, model_dir: str, ratings_path: str, output_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Size limits that decide how work is cut into tasks.
+"""Size limits that decide how work is cut into tasks. None of them changes a result.
 
 Each can be set on the session as ``spark.nextpick.<name>``.
 """
@@ -27,8 +27,6 @@ class Limit(Enum):
     MATRIX_ITEMS = ("matrixItems", 100_000)
     # Consecutive events of one user that are held in one row.
     STRETCH_EVENTS = ("stretchEvents", 1024)
-    # Training events that one task holds in memory.
-    SHARD_EVENTS = ("shardEvents", 250_000)
 
     @property
     def key(self) -> str:

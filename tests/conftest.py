@@ -14,7 +14,6 @@ TINY_LIMITS = {
     Limit.TILE_ITEMS: 200,
     Limit.HEAVY_USER_ITEMS: 20,
     Limit.STRETCH_EVENTS: 7,
-    Limit.SHARD_EVENTS: 700,
 }
 
 

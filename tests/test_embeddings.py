@@ -4,10 +4,11 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from nextpick.models.word_vectors import SkipGram
 from nextpick.operators import cells
 from nextpick.plans import embeddings
-from nextpick.settings import Limit
-from tests.support import rating_histories, report_in, rows_of, table_rows, write_rows, write_text
+from tests.conftest import TINY_LIMITS
+from tests.support import assert_same_rows, rating_histories, report_in, rows_of, table_rows, write_rows, write_text
 
 
 def unit(vectors):
@@ -33,11 +34,28 @@ def assert_neighbours_are_alike(learned, sentences):
     ) + 0.1
 
 
-@pytest.mark.parametrize("limits", [{}, {Limit.BROADCAST_BYTES: 1000}], ids=["broadcast_model", "model_as_table"])
-def test_adjacent_words_get_similar_vectors(spark, large_dir, set_limits, limits):
-    set_limits(limits)
+def test_adjacent_words_get_similar_vectors(spark, large_dir, capsys):
     sentences = [[token for token in line.split(" ") if token] for line in corpus(large_dir)]
-    assert_neighbours_are_alike(rows_of(embeddings.word_vectors_train(spark, large_dir)), sentences)
+    learned = rows_of(embeddings.word_vectors_train(spark, large_dir))
+    assert_neighbours_are_alike(learned, sentences)
+    commonest = max(learned, key=lambda row: row[1])[0]
+    assert capsys.readouterr().out.count(f"\n|{commonest}") == 40
+
+
+def test_no_size_limit_changes_the_vectors(spark, medium_dir, set_limits):
+    usual = rows_of(embeddings.word_vectors_train(spark, medium_dir))
+    set_limits(TINY_LIMITS)
+    assert_same_rows(embeddings.word_vectors_train(spark, medium_dir), usual, tolerance=1e-5)
+
+
+@pytest.mark.parametrize("piece_tokens", [3, 1024])
+def test_every_pair_within_the_window_is_trained_once_across_any_cut(spark, piece_tokens):
+    model = SkipGram(piece_tokens=piece_tokens)
+    # Every seventh token is missing, as a rare word would be.
+    tokens = spark.range(42_000).where("id % 7 > 0").selectExpr("id div 21000", "id % 21000", "id")
+    ids, positions = model.pairs(model.pieces(tokens.toDF("sequence", "place", "token_id")).toArrow())
+    near = ((a, b) for a in range(42_000) for b in range(a - 5, a + 6) if a != b and a // 21_000 == b // 21_000)
+    assert sorted(map(tuple, ids[positions].tolist())) == [(a, b) for a, b in near if a % 7 and b % 7]
 
 
 def test_movies_watched_in_a_row_get_similar_vectors(spark, large_dir):
