@@ -2,16 +2,25 @@
 
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import chain
+from urllib.parse import unquote
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nextpick.operators.batches import loads
 from nextpick.settings import Limit, task_count
+from nextpick.sources.files import open_in_task
 from nextpick.sources.tables import small_table
+from nextpick.sources.workspace import stage
 
 Task = Callable[[Iterator[pa.RecordBatch], pa.Table], Iterator[pa.RecordBatch]]
+Fold = Callable[[pa.Table, pa.Table], pa.Table]
+
+_RESULT_BYTES_PER_ROW = 4096
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -40,13 +49,13 @@ def collect_model_part(table: DataFrame, row_bytes: int, description: str) -> pa
 
 
 def map_against(
-    rows: DataFrame, table: DataFrame, row_bytes: int, task: Task, schema: str, merge: Callable[[DataFrame], DataFrame]
+    rows: DataFrame, table: DataFrame, row_bytes: int, task: Task, schema: str, fold: Fold | None = None
 ) -> DataFrame:
-    """Run ``task(batches, table)`` so that every row meets every entry of ``table`` once.
+    """Run ``task(batches, table)`` so that every row meets every entry of ``table`` once. No row is shuffled.
 
-    A table within the broadcast limit goes whole to the tasks that already hold the rows. A larger
-    one is cut into blocks, each row visits each block, and ``merge`` combines the per-block results.
-    The first column of either input identifies its rows. A large table is read again, so it should be stored.
+    A table within the broadcast limit goes whole to the tasks. A larger one is stored in blocks, by
+    its first column, and a task reads those in turn for each load of its rows. ``fold`` combines the
+    results of the same rows from two blocks. A large table is read again, so it should be stored.
     """
     spark = rows.sparkSession
     collected = collect_if_small(table, row_bytes)
@@ -57,13 +66,18 @@ def map_against(
         return rows.mapInArrow(lambda batches: task(batches, shared.value), schema)
 
     n_blocks = math.ceil(table.count() / _rows_within(Limit.BLOCK_BYTES, table, row_bytes))
-    n_lanes = math.ceil(task_count(spark) / n_blocks)
-    lane = F.pmod(F.xxhash64(rows.columns[0]), F.lit(n_lanes))
-    block = F.pmod(F.xxhash64(table.columns[0]), F.lit(n_blocks))
-    last_shard = F.lit(n_blocks * n_lanes - 1)
-    rows = rows.withColumn("shard", F.explode(F.sequence(lane, last_shard, F.lit(n_lanes))))
-    table = table.withColumn("shard", F.explode(F.sequence(block * n_lanes, (block + 1) * n_lanes - 1)))
-    return merge(map_shards(rows, table, n_blocks * n_lanes, task, schema))
+    blocks = [unquote(uri) for uri in stage(table.repartition(n_blocks, table.columns[0]), "blocks").inputFiles()]
+    load_bytes = Limit.BLOCK_BYTES.of(spark)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for load in loads(batches, load_bytes, _RESULT_BYTES_PER_ROW):
+            results = (task(iter(load), block) for block in map(_read_block, blocks) if block.num_rows)
+            if fold:
+                yield from reduce(fold, map(pa.Table.from_batches, results)).to_batches()
+            else:
+                yield from chain.from_iterable(results)
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_shards(rows: DataFrame, table: DataFrame, n_shards: int, task: Task, schema: str) -> DataFrame:
@@ -91,6 +105,11 @@ def map_shards(rows: DataFrame, table: DataFrame, n_shards: int, task: Task, sch
     return entries_first.mapInArrow(run, schema)
 
 
+def _read_block(location: str) -> pa.Table:
+    file_system, path = open_in_task(location)
+    return pq.read_table(path, filesystem=file_system, partitioning=None, use_threads=False)
+
+
 def _unwrap(batches, side: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch[side].null_count < batch.num_rows:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextpick.functions.arrays import collect_by, last_category
-from nextpick.operators.joins import lookup, salted_lookup
+from nextpick.operators.joins import salted_lookup
 
 
 def with_labels(rows: DataFrame, column: str, catalogue: DataFrame, **labels: str) -> DataFrame:
@@ -16,7 +16,7 @@ def with_labels(rows: DataFrame, column: str, catalogue: DataFrame, **labels: st
     """
     entries = catalogue.select(catalogue.columns[0], *labels.values()).toDF(column, *labels)
     filled = [F.coalesce(name, F.lit("")).alias(name) for name in labels]
-    return lookup(rows, entries, column, "left").select(*rows.columns, *filled)
+    return salted_lookup(rows, entries, column, "left").select(*rows.columns, *filled)
 
 
 def product_categories(products: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ class CooccurrenceCounts:
         return self._covered.latest_version()
 
     def add(self, ratings: DataFrame, version: int) -> None:
-        """Count the user-movie pairs of ``ratings`` that are new. Only the users who occur in them are paired again."""
+        """Count the user-movie pairs of ``ratings`` that are new. Each is paired with its user's other movies only."""
         latest = self.latest_version()
         if version <= latest:
             return
@@ -42,9 +42,7 @@ class CooccurrenceCounts:
         baskets = Preferences.of(affected, "user", "item", F.col("is_old"))
         fresh = baskets.rows.where("value = 0")
 
-        sums = pair_sums(baskets, {"n_old": lambda x, y: x * y})
-        gained = sums.withColumn("n_both", F.expr("n_both - bigint(n_old)")).where("n_both > 0")
-        self._pairs.write_changes(gained, version)
+        self._pairs.write_changes(pair_sums(baskets, only_new=True), version)
         self._movies.write_changes(fresh.groupBy("item").agg(F.count("*").alias("n_users")), version)
         self._covered.write_changes(fresh, version)
         for table in (self._pairs, self._movies, self._covered):

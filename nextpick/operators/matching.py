@@ -63,7 +63,7 @@ def best_matches(
     """
     task = partial(match_batches, scorer, keys=keys, count=count, decimals=decimals)
     schema = matches_schema(rows, keys, catalogue, scorer)
-    return map_against(rows, catalogue, entry_bytes, task, schema, merge=partial(merge_matches, keys=keys, count=count))
+    return map_against(rows, catalogue, entry_bytes, task, schema, fold=partial(_best_of_both, count=count))
 
 
 def matches_schema(rows: DataFrame, keys: Sequence[str], catalogue: DataFrame, scorer: Scorer) -> str:
@@ -111,7 +111,20 @@ def all_matches(
             yield found.append_column("score", pa.array(scores[row, entry]))
 
     schema = f"{ddl(rows.select(*keys))}, id {catalogue.dtypes[0][1]}, score double"
-    return map_against(rows, catalogue, entry_bytes, task, schema, merge=lambda per_block: per_block)
+    return map_against(rows, catalogue, entry_bytes, task, schema)
+
+
+def _best_of_both(left: pa.Table, right: pa.Table, count: int) -> pa.Table:
+    """Merge the matches that the same rows have in two blocks."""
+    parts = [ragged(side["matches"]) for side in (left, right)]
+    matches = pa.concat_arrays([entries for entries, _ in parts])
+    rows = np.concatenate([np.repeat(np.arange(len(left)), np.diff(bounds)) for _, bounds in parts])
+    order = pa.table({"row": rows, "sort_key": matches.field("sort_key"), "id": matches.field("id")})
+    ranked = numbers(pc.sort_indices(order, [(name, "ascending") for name in order.column_names]), np.int64)
+    lengths = np.bincount(rows, minlength=len(left))
+    kept = ranked[np.arange(len(rows)) - np.repeat(np.cumsum(lengths) - lengths, lengths) < count]
+    best = list_column(matches.take(kept), np.minimum(lengths, count))
+    return left.drop_columns("matches").append_column("matches", best)
 
 
 def _best_cells(scores: np.ndarray, count: int, decimals: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

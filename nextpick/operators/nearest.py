@@ -61,5 +61,5 @@ def nearest_to_few(probes: DataFrame, vectors: DataFrame, width: int, count: int
             yield from match_batches(CosineScorer(), probe_block.to_batches(), block, ["key"], count, COSINE_DECIMALS)
 
     schema = matches_schema(probes, ["key"], vectors, CosineScorer())
-    per_batch = map_against(vectors, probes, vector_bytes(width), task, schema, merge=lambda per_block: per_block)
+    per_batch = map_against(vectors, probes, vector_bytes(width), task, schema)
     return merge_matches(per_batch, ["key"], count)

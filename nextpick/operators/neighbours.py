@@ -1,9 +1,9 @@
 """Each item's best neighbours by co-occurrence, exact without pairing out the heaviest users.
 
-A user with a million items links half a trillion pairs, nearly all of which lose. What such users
-add to a pair depends only on which of them hold each item, so every item gets a bit mask of its
-heavy users. Among pairs that no other user links, items with the same mask all prefer the same few
-partners. Those shortlists, and the pairs of the ordinary users, hold every winner.
+A user with a million items links half a trillion pairs, nearly all of which lose. What such users add
+to a pair depends only on which of them hold each item, so every item gets a *mask*: the list of its
+heavy users, however many there are. Among pairs that no other user links, items with the same mask all
+prefer the same few partners. Those shortlists, and the pairs of the ordinary users, hold every winner.
 """
 
 from dataclasses import replace
@@ -20,14 +20,13 @@ from nextpick.settings import Limit
 from nextpick.sources.workspace import stage
 
 SIMILARITY_DECIMALS = 9
-# Any heavy users beyond the bits of a mask are counted like ordinary ones.
-_MASK_BITS = 63
+_SHARED_HEAVY_USERS = "size(array_intersect(mask_i, mask_j))"
 
 
 def top_neighbours(preferences: Preferences, count: int) -> DataFrame:
     """``item_i``, ``item_j``, ``n_both``, ``similarity`` and ``rank_no``; the lower ``item_j`` wins ties."""
-    heavy_users = _heaviest_users(preferences)
-    if heavy_users:
+    heavy_users = _heavy_users(preferences)
+    if heavy_users is not None:
         contenders = _contenders(preferences, heavy_users, count)
     else:
         contenders = item_similarity(preferences, "cooccurrence")
@@ -35,27 +34,28 @@ def top_neighbours(preferences: Preferences, count: int) -> DataFrame:
     return top_per_group(contenders, ["item_i"], order, count)
 
 
-def _heaviest_users(preferences: Preferences) -> list:
+def _heavy_users(preferences: Preferences) -> DataFrame | None:
     limit = Limit.HEAVY_USER_ITEMS.of(preferences.rows.sparkSession)
     if preferences.n_items <= limit:
-        return []
+        return None
     sizes = preferences.rows.groupBy("user").count().where(F.col("count") > limit)
-    return [row.user for row in sizes.orderBy(F.desc("count"), "user").take(_MASK_BITS)]
+    heavy_users = stage(sizes.selectExpr("user", "true AS is_heavy"), "heavy-users")
+    return None if heavy_users.isEmpty() else heavy_users
 
 
-def _contenders(preferences: Preferences, heavy_users: list, count: int) -> DataFrame:
+def _contenders(preferences: Preferences, heavy_users: DataFrame, count: int) -> DataFrame:
     """A superset of the winning pairs, with their exact figures."""
-    flagged = preferences.rows.withColumn("heavy_no", F.array_position(F.lit(heavy_users), F.col("user")).cast("int"))
-    mask = F.expr("bit_or(if(heavy_no = 0, 0L, shiftleft(1L, heavy_no - 1)))")
+    flagged = salted_lookup(preferences.rows, heavy_users, "user", "left")
+    mask = F.expr("sort_array(collect_list(if(is_heavy, user, NULL)))")
     items = stage(flagged.groupBy("item").agg(F.count("*").alias("n"), mask.alias("mask")), "item-masks")
     items_i, items_j = items.toDF("item_i", "n_i", "mask_i"), items.toDF("item_j", "n_j", "mask_j")
     rounding_reach = 2 * 10.0**-SIMILARITY_DECIMALS * items.agg(F.sqrt(F.max("n"))).first()[0]
 
     # Only the least popular items of a mask can be anyone's best partners, so the heavy users are
     # paired over those alone. Any one of them then speaks for all items with its mask.
-    own_mask = items_j.where("mask_j != 0").withColumn("mask_i", F.col("mask_j"))
+    own_mask = items_j.where("size(mask_j) > 0").withColumn("mask_i", F.col("mask_j"))
     delegates = stage(_shortlist(own_mask, count, rounding_reach), "delegates")
-    delegate_rows = lookup(flagged.where("heavy_no > 0"), delegates.selectExpr("item_j AS item"), "item", "left_semi")
+    delegate_rows = lookup(flagged.where("is_heavy"), delegates.selectExpr("item_j AS item"), "item", "left_semi")
     speakers = delegates.groupBy("mask_i").agg(F.min("item_j").alias("item_i"))
     met = lookup(both_directions(pair_sums(Preferences(delegate_rows, delegates.count()))), speakers, "item_i")
     partners = lookup(met.select("mask_i", "item_j").union(delegates).distinct(), items_j, "item_j")
@@ -63,14 +63,14 @@ def _contenders(preferences: Preferences, heavy_users: list, count: int) -> Data
 
     proposed = salted_lookup(items_i, shortlists, "mask_i").where("item_i != item_j")
     pairs = (
-        both_directions(pair_sums(replace(preferences, rows=flagged.where("heavy_no = 0"))))
+        both_directions(pair_sums(replace(preferences, rows=flagged.where("is_heavy IS NULL"))))
         .union(proposed.selectExpr("item_i", "item_j", "0L AS n_both"))
         .groupBy("item_i", "item_j")
         .agg(F.sum("n_both").alias("n_both"))
     )
     return (
         lookup(lookup(pairs, items_i, "item_i"), items_j, "item_j")
-        .withColumn("n_both", F.expr("n_both + bit_count(mask_i & mask_j)"))
+        .withColumn("n_both", F.expr(f"n_both + {_SHARED_HEAVY_USERS}"))
         .selectExpr("item_i", "item_j", "n_both", f"{COOCCURRENCE} AS similarity")
     )
 
@@ -81,7 +81,7 @@ def _shortlist(partners: DataFrame, count: int, rounding_reach: float) -> DataFr
     One more than ``count`` are kept, since an item cannot be its own neighbour, and so are those
     close enough behind to tie once similarities are rounded.
     """
-    scored = partners.withColumn("strength", F.expr("bit_count(mask_i & mask_j) / sqrt(n_j)"))
+    scored = partners.withColumn("strength", F.expr(f"{_SHARED_HEAVY_USERS} / sqrt(n_j)"))
     leaders = top_per_group(scored, ["mask_i", "strength"], ["item_j"], count + 1)
     strongest_first = Window.partitionBy("mask_i").orderBy(F.desc("strength"))
     bar = F.nth_value("strength", count + 1).over(strongest_first.rowsBetween(Window.unboundedPreceding, 0))

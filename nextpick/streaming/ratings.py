@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from nextpick.functions.numbers import SECONDS_PER_DAY, floor_divide
 from nextpick.operators.incremental import CooccurrenceCounts
 from nextpick.operators.joins import with_stored
-from nextpick.operators.ratings import current_ratings, is_usable
+from nextpick.operators.ratings import is_usable, rating_changes
 from nextpick.operators.sequences import WINDOW_EVENTS, latest_rating_events, rating_events
+from nextpick.session import side_by_side
 from nextpick.sources.tables import SCHEMAS, ddl
 from nextpick.sources.versions import AppendTable, UpsertTable
 from nextpick.sources.workspace import stage
@@ -17,16 +18,22 @@ from nextpick.streaming.runner import FILES_PER_BATCH, Flow, read_stream, replay
 def keep_latest_ratings(
     spark: SparkSession, ratings_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH, follow: bool = False
 ) -> DataFrame:
-    """Upsert each user's latest rating of each movie into ``current_ratings``; set aside ``unusable_ratings``."""
+    """Upsert each user's latest rating of each movie into ``current_ratings``; set aside ``unusable_ratings``.
+
+    The stored table is all the state there is, and a batch writes only the ratings that it changes.
+    """
     ratings = read_stream(spark, ratings_dir, "ratings", files_per_batch)
     current = UpsertTable(spark, f"{output_dir}/current_ratings", SCHEMAS["ratings"], ["user_id", "movie_id"])
     unusable = AppendTable(spark, f"{output_dir}/unusable_ratings", SCHEMAS["ratings"])
-    run_flows(
-        output_dir,
-        follow,
-        current=Flow(current_ratings(ratings), current.commit),
-        unusable=Flow(ratings.where(~is_usable()), unusable.commit),
-    )
+
+    def update(batch: DataFrame, version: int) -> None:
+        side_by_side(
+            spark,
+            lambda: current.commit(rating_changes(current.read(), batch), version),
+            lambda: unusable.commit(batch.where(~is_usable()), version),
+        )
+
+    run_flows(output_dir, follow, current=Flow(ratings, update))
     return current.read()
 
 

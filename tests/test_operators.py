@@ -1,6 +1,7 @@
 """The building blocks, on inputs that take their skew and size handling to its limits."""
 
 import math
+import re
 from collections import Counter
 from itertools import accumulate
 
@@ -9,12 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from nextpick.operators import metrics, ordering, pairs, similarity
-from nextpick.operators.catalogue import gather
+from nextpick.operators.catalogue import gather, with_labels
 from nextpick.operators.categories import assemble_features
 from nextpick.operators.joins import salted_lookup
 from nextpick.operators.neighbours import top_neighbours
 from nextpick.operators.pairs import Preferences
-from nextpick.operators.recommend import recommend
+from nextpick.operators.recommend import recommend, recommend_by_join
 from nextpick.plans import click_data, click_data_sql, collaborative, evaluation, evaluation_sql
 from nextpick.settings import Limit
 from nextpick.sources.tables import read_table
@@ -76,7 +77,7 @@ def test_pair_sums_over_a_sparse_catalogue_in_many_small_steps(spark, odd_dir, s
     assert_same_rows(similarity.item_similarity(preferences, "cosine"), in_one_tile)
 
 
-@pytest.mark.parametrize("n_heavy", [1, 5, 70])
+@pytest.mark.parametrize("n_heavy", [1, 5, 70, 200])
 def test_heavy_users_count_in_full_without_being_paired_out(spark, set_limits, n_heavy):
     random = np.random.default_rng(n_heavy)
     sizes = [*random.integers(30, 250, n_heavy), *random.integers(1, 6, 200)]
@@ -191,3 +192,46 @@ def test_category_reach_is_exact_for_small_counts(spark, odd_dir):
     assert_same_rows(
         click_data.approx_category_reach(spark, odd_dir), run_sql(odd_dir, click_data_sql.EXACT_CATEGORY_REACH)[1]
     )
+
+
+def test_a_much_repeated_row_and_many_hot_keys_are_spread_over_tasks(spark, set_conf, tiny_limits):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(0, 300_000, 1, 32).selectExpr("if(id % 2 = 0, -1, id % 3001) AS key")
+    joined = with_labels(rows, "key", spark.range(-1, 9).selectExpr("id", "string(id) AS title"), title="title")
+    tasks = Counter(rows_of(joined.select(F.spark_partition_id(), "title")))
+    assert tasks.total() == 300_000 and max(tasks.values()) < 150_000 / 3
+
+
+def test_a_long_movie_list_is_scored_block_by_block_with_one_shuffle(spark, set_limits):
+    set_limits({Limit.BROADCAST_BYTES: 1 << 20, Limit.BLOCK_BYTES: 2 << 20})
+    rows = spark.range(60_000).selectExpr("id div 10 AS u", "if(id % 10 < 2, id % 7, id * 7 % 30011) AS i").distinct()
+    preferences = Preferences.of(rows, "u", "i", F.col("i") % 5)
+    links = stage(similarity.item_similarity(preferences, "cooccurrence"), "links")
+    best = recommend(preferences, links, 5)
+    assert_same_rows(best, recommend_by_join(preferences, links, 5))
+    assert final_plan(best).partition("Initial Plan")[0].count("Exchange") == 1
+
+
+@pytest.mark.parametrize("tile_items", [2048, 16])
+def test_new_entries_are_paired_without_pairing_the_old_ones(spark, set_limits, tile_items):
+    set_limits({Limit.TILE_ITEMS: tile_items})
+    basket = Preferences.of(spark.range(200).withColumn("u", F.lit(1)), "u", "id", ~F.col("id").isin(17, 150))
+    expected = [(i, j, 1) for j in range(200) for i in range(j) if {i, j} & {17, 150}]
+    assert_same_rows(pairs.pair_sums(basket, only_new=True), expected)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        collaborative.cf_recommend_publish,
+        collaborative.similar_movies_cooccurrence,
+        collaborative.similar_movies_cosine,
+        collaborative.similar_movies_euclidean,
+    ],
+)
+def test_the_first_twenty_rows_are_shown(spark, small_dir, capsys, query):
+    result = query(spark, small_dir)
+    owner, other, score = *result.columns[:2], "pref" if "pref" in result.columns else "similarity"
+    shown = re.findall(r"^\|(\d+) *\|(\d+) *\|", capsys.readouterr().out, re.MULTILINE)
+    first = result.orderBy(owner, F.desc(score), other).select(owner, other).take(20)
+    assert [tuple(map(int, row)) for row in shown] == first
