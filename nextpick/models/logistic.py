@@ -1,6 +1,7 @@
 """Logistic regression on sparse points."""
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,20 +12,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nextpick.functions.arrays import collect_by
 from nextpick.models.errors import NoUsableRows
 from nextpick.operators.blocks import spread_for_fitting
-from nextpick.operators.joins import salted_lookup
+from nextpick.operators.joins import salted_lookup, shuffle_join
 from nextpick.operators.metrics import best_f1
 from nextpick.operators.ordering import dense_index
+from nextpick.session import side_by_side
 from nextpick.settings import Limit
 from nextpick.sources.tables import small_table
 from nextpick.sources.workspace import stage
 
 REGRESSION_ROWS_PER_TASK = 80_000
 WEIGHTS_SCHEMA = "feature_index int, n_points bigint, weight double"
-# Up to this width, unused positions cost less than renumbering the features would.
-_ALWAYS_DIRECT_WIDTH = 1 << 16
+POSITIONS_SCHEMA = "feature int, position bigint"
 # With a single label the best intercept is infinite; this one gives the same probabilities.
 _LARGEST_INTERCEPT = 40.0
 
@@ -33,34 +33,26 @@ _LARGEST_INTERCEPT = 40.0
 class SparsePoints:
     """Stored points with a vector column ``features``.
 
-    A feature's position is its index, unless the indices are spread very thinly. Then ``positions``
-    maps each ``feature`` in use to a ``position``, so that a stray huge index cannot blow up the model.
+    ``positions`` maps each ``feature``, its written index less one, to its ``position`` in the vector, so
+    a stray huge index cannot blow up the model. It is saved with a model, and figures are reported by index.
     """
 
     rows: DataFrame
     n_points: int
     width: int
-    positions: DataFrame | None
+    positions: DataFrame
 
     @classmethod
     def of(cls, points: DataFrame) -> "SparsePoints":
         """From stored rows with ``line_id``, ``feature_indices`` and ``feature_values``."""
-        n_points, width = points.selectExpr("count(*)", "coalesce(max(array_max(feature_indices)), 0) + 1").first()
+        in_use = points.select(F.explode("feature_indices").alias("feature")).distinct()
+        index = partial(dense_index, in_use, "feature", "position")
+        n_points, positions = side_by_side(points.sparkSession, points.count, index)
         if n_points == 0:
             raise NoUsableRows("There are no valid points to train on")
-        positions, placed = None, points.withColumn("positions", F.col("feature_indices"))
-        if width > _ALWAYS_DIRECT_WIDTH:
-            written = points.select("line_id", F.explode("feature_indices").alias("feature"))
-            in_use = dense_index(written.select("feature").distinct(), "feature", "position")
-            if 4 * (n_in_use := in_use.count()) < width:
-                positions, width = in_use, n_in_use
-                lists = salted_lookup(written, positions, "feature").groupBy("line_id")
-                placed = points.join(lists.agg(collect_by("feature", "position").alias("positions")), "line_id", "left")
-
-        features = sparse_vector(width, F.coalesce("positions", F.array()), F.col("feature_values"))
-        rows = placed.withColumn("features", features).drop("positions", "feature_values")
-        rows = stage(spread_for_fitting(rows, n_points, REGRESSION_ROWS_PER_TASK), "points")
-        return cls(rows, n_points, width, positions)
+        width = max(1, positions.count())
+        rows = spread_for_fitting(with_features(points, positions, width), n_points, REGRESSION_ROWS_PER_TASK)
+        return cls(stage(rows, "points"), n_points, width, positions)
 
     def __post_init__(self) -> None:
         if self.bytes_per_class > Limit.MODEL_BYTES.of(self.rows.sparkSession):
@@ -74,15 +66,26 @@ class SparsePoints:
         """``feature_index`` from 1, with 0 for the intercept, the ``n_points`` that write it, and its ``weight``."""
         spark = self.rows.sparkSession
         usage = self.rows.select(F.explode("feature_indices").alias("feature")).groupBy("feature").count()
-        if self.positions is None:
-            placed = usage.withColumn("position", F.col("feature"))
-        else:
-            placed = usage.join(self.positions, "feature")
+        placed = usage.join(self.positions, "feature")
         learned = pa.table({"position": np.arange(self.width), "weight": model.coefficients.toArray()})
         features = placed.join(spark.createDataFrame(learned), "position").selectExpr("feature + 1", "count", "weight")
         intercept = [(0, self.n_points, finite_intercept(model.intercept))]
         return small_table(spark, intercept, WEIGHTS_SCHEMA).union(features)
 
+    def first_weights(self, model: LogisticRegressionModel, count: int) -> list[float]:
+        """The weights of the written indices 1 to ``count``; 0 for one that no point has."""
+        positions = dict(self.positions.where(F.col("feature") < count).collect())
+        return [float(model.coefficients[positions[feature]]) if feature in positions else 0.0 for feature in range(count)]
+
+
+def with_features(points: DataFrame, positions: DataFrame, width: int) -> DataFrame:
+    """Replace ``feature_values`` by the vector ``features``. A feature without a position counts as 0."""
+    written = points.selectExpr("line_id", "inline(arrays_zip(feature_indices, feature_values)) AS (feature, value)")
+    entries = F.sort_array(F.collect_list(F.struct("position", "value"))).alias("entries")
+    lists = salted_lookup(written, positions, "feature").groupBy("line_id").agg(entries)
+    vector = sparse_vector(width, *(F.coalesce(f"entries.{name}", F.array()) for name in ("position", "value")))
+    return shuffle_join(points, lists, "line_id", "left").withColumn("features", vector).drop("entries", "feature_values")
+
 
 def sparse_vector(size: int, positions: Column, values: Column) -> Column:
     """A Spark ML sparse vector. SQL has no constructor for one, but can read it from its JSON form."""

@@ -3,7 +3,7 @@
 The method is that of He et al., "Practical Lessons from Predicting Clicks on Ads at Facebook" (2014).
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -16,7 +16,7 @@ from pyspark.ml.classification import (
     LogisticRegressionSummary,
     LogisticRegressionTrainingSummary,
 )
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import SparseVector, Vector
 from pyspark.ml.param import Param, Params, TypeConverters, shared
@@ -65,6 +65,8 @@ REGRESSION_DEFAULTS = {
     "aggregationDepth": 2,
 }
 _OUTPUT_COLUMNS = ("predictionCol", "probabilityCol", "rawPredictionCol")
+# Both stages iterate, so their limits also go by the stage's name.
+_ITERATION_TITLES = {"GBTMaxIter": "numTrees", "LRMaxIter": "maxIter"}
 _THRESHOLD_TOLERANCE = 1e-5
 
 
@@ -72,6 +74,21 @@ def _param(name: str, doc: str, converter) -> Param:
     return Param(Params._dummy(), name, doc, typeConverter=converter)
 
 
+def _with_accessors(owner: type[Params]) -> type[Params]:
+    """Give every parameter the getter and chainable setter that Spark ML users expect, such as ``setMaxDepth``."""
+
+    def accessors(name: str) -> dict[str, Callable]:
+        return {"get": lambda self: self.getOrDefault(name), "set": lambda self, value: self._set(**{name: value})}
+
+    names = [name for name in dir(owner) if isinstance(getattr(owner, name), Param)]
+    for title, name in ({name[0].upper() + name[1:]: name for name in names} | _ITERATION_TITLES).items():
+        for verb, accessor in accessors(name).items():
+            if not hasattr(owner, verb + title):
+                setattr(owner, verb + title, accessor)
+    return owner
+
+
+@_with_accessors
 class _TreeLogisticParams(
     shared.HasFeaturesCol,
     shared.HasLabelCol,
@@ -119,6 +136,16 @@ class _TreeLogisticParams(
             raise TypeError(f"Unknown parameter {', '.join(unknown)}")
         return self._set(**params)
 
+    def setThreshold(self, value: float):
+        """Set ``threshold`` in place of any ``thresholds``."""
+        self.clear(self.thresholds)
+        return self._set(threshold=value)
+
+    def setThresholds(self, value: list[float]):
+        """Set ``thresholds`` in place of any ``threshold``."""
+        self.clear(self.threshold)
+        return self._set(thresholds=value)
+
     def getThreshold(self) -> float:
         """The probability above which a row is positive; class ``thresholds`` imply one, and must not disagree."""
         threshold = self.getOrDefault(self.threshold)
@@ -229,22 +256,24 @@ class TreeLogisticModel(Model, _TreeLogisticParams, MLReadable, MLWritable):
         """Available on a model that was fitted, not loaded."""
         return TreeLogisticSummary(self.trees.trees, list(self.trees.treeWeights), self.regression.summary)
 
+    def withLeaves(self, dataset: DataFrame, name: str) -> DataFrame:
+        """Add an array of the leaf that a row reaches in each tree, numbered from 0, left to right."""
+        trees = self.trees.copy().setFeaturesCol(self.getFeaturesCol()).setLeafCol(name)
+        routed = trees.setPredictionCol("").setProbabilityCol("").setRawPredictionCol("_margin").transform(dataset)
+        return routed.drop("_margin").withColumn(name, vector_to_array(name).cast("array<int>"))
+
     def combineFeatures(self, dataset: DataFrame) -> DataFrame:
         """Add the sparse vector of the features followed by each tree's leaf indicators, left to right."""
-        trees = self.trees.copy().setFeaturesCol(self.getFeaturesCol()).setLeafCol("_leaves")
-        routed = trees.setPredictionCol("").setProbabilityCol("").setRawPredictionCol("_margin").transform(dataset)
-        slots = F.zip_with(
-            vector_to_array("_leaves"),
-            F.lit(self._offsets()),
-            lambda leaf, offset: (leaf.cast("int") + offset).cast("string"),
-        )
-        all_slots = [str(slot) for slot in range(sum(self.leafCounts))]
-        encoder = CountVectorizerModel.from_vocabulary(all_slots, "_slots", "_indicators")
-        assembler = VectorAssembler(
-            inputCols=[self.getFeaturesCol(), "_indicators"], outputCol=self.getOrDefault(self.combinedFeaturesCol)
+        leaves, indicators = ([f"_{kind}{tree}" for tree in range(len(self.leafCounts))] for kind in ("leaf", "slots"))
+        # Told each column's number of values, the encoder is fitted without a pass over the rows.
+        described = (
+            F.col("_leaves")[tree].alias(leaves[tree], metadata={"ml_attr": {"type": "nominal", "num_vals": count}})
+            for tree, count in enumerate(self.leafCounts)
         )
-        encoded = encoder.transform(routed.withColumn("_slots", slots))
-        return assembler.transform(encoded).drop("_leaves", "_margin", "_slots", "_indicators")
+        routed = self.withLeaves(dataset, "_leaves").select("*", *described)
+        encoded = OneHotEncoder(inputCols=leaves, outputCols=indicators, dropLast=False).fit(routed).transform(routed)
+        assembler = VectorAssembler(inputCols=[self.getFeaturesCol(), *indicators], outputCol=self.getCombinedFeaturesCol())
+        return assembler.transform(encoded).drop("_leaves", *leaves, *indicators)
 
     def combinedVector(self, features: Vector) -> SparseVector:
         """``combineFeatures`` for a single vector."""

@@ -1,20 +1,14 @@
 """Uniform draws of items by dense index. Every draw is direct, so none can loop or fail to end."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextpick.functions.arrays import collect_by, count_leading
 from nextpick.functions.draws import draw_below
-from nextpick.operators.batches import list_column, numbers
 from nextpick.operators.blocks import spread
 from nextpick.operators.joins import lookup, salted_lookup
 from nextpick.operators.ordering import dense_index, sums_before
 from nextpick.settings import Limit
-from nextpick.sources.tables import ddl
 from nextpick.sources.workspace import stage
 
 
@@ -68,26 +62,19 @@ def candidate_lists(positives: DataFrame, pool: DataFrame, n_drawn: int, seed: i
     user, positive = positives.columns
     index = dense_index(pool.toDF("item"), "item", "item_idx")
     pool_size = index.count()
-    located = salted_lookup(positives, index.toDF(positive, "own_idx"), positive, "left").select(
-        user,
-        positive,
-        F.coalesce("own_idx", F.lit(pool_size)).alias("own_idx"),
-        F.xxhash64(F.lit(seed), user).alias("seed"),
-    )
+    located = salted_lookup(positives, index.toDF(positive, "own_idx"), positive, "left")
+    n_others = F.lit(pool_size).cast("long") - F.isnotnull("own_idx").cast("int")
 
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = []
-            for own, state in zip(numbers(batch["own_idx"], np.int64), numbers(batch["seed"], np.uint64)):
-                n_others = pool_size - (own < pool_size)
-                ranks = np.random.default_rng(state).choice(n_others, min(n_drawn, n_others), replace=False)
-                lists.append(ranks + (ranks >= own))
-            drawn = list_column(np.concatenate(lists), [len(ranks) for ranks in lists])
-            yield batch.select([user, positive]).append_column("drawn", drawn)
+    def draw_next(ranks: Column, highest: Column) -> Column:
+        """Floyd's method: draw up to ``highest``, and take that itself in place of a repeat."""
+        choices = F.array(draw_below(highest + 1, seed, user, highest), highest)
+        return F.slice(F.array_union(ranks, choices), 1, F.size(ranks) + 1)
 
-    drawn = spread(located, user).mapInArrow(draw, f"{ddl(positives)}, drawn array<bigint>")
-    entries = drawn.select(user, positive, F.posexplode_outer("drawn").alias("place", "item_idx"))
-    others = F.array_compact(collect_by("place", "item"))
+    steps = F.when(n_others > 0, F.sequence(F.greatest(n_others - n_drawn, F.lit(0)), n_others - 1))
+    ranks = F.aggregate(steps, F.array().cast("array<bigint>"), draw_next)
+    entries = spread(located, user).withColumn("rank", F.explode_outer(ranks))
+    entries = entries.select(user, positive, F.expr("rank + if(rank >= own_idx, 1, 0) AS item_idx"))
+    others = F.array_compact(collect_by(F.xxhash64(user, F.lit(seed), "item_idx"), "item"))
     return (
         lookup(entries, index, "item_idx", "left")
         .groupBy(user, positive)

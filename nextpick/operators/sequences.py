@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from nextpick.functions.arrays import collect_by
 from nextpick.functions.numbers import SECONDS_PER_DAY
-from nextpick.operators.joins import lookup, salted_lookup
+from nextpick.operators.blocks import spread
+from nextpick.operators.joins import salted_lookup
 from nextpick.operators.ordering import sums_before, top_per_group
-from nextpick.settings import Limit, task_count
+from nextpick.settings import Limit
 
 RATING_EVENT = ["user_id", "rated_at", "movie_id"]
 REVIEW_EVENT = ["reviewer_id", "unix_review_time", "asin"]
@@ -39,7 +40,7 @@ def review_events(reviews: DataFrame, products: DataFrame) -> DataFrame:
 def review_non_events(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """The reviews that ``review_events`` leaves out, with the ``reason``."""
     incomplete = reviews.where(~_all_present(REVIEW_EVENT)).withColumn("reason", F.lit("incomplete"))
-    unknown = lookup(reviews.where(_all_present(REVIEW_EVENT)), products, "asin", "left_anti")
+    unknown = salted_lookup(reviews.where(_all_present(REVIEW_EVENT)), products.select("asin"), "asin", "left_anti")
     return incomplete.unionByName(unknown.withColumn("reason", F.lit("unknown_product")))
 
 
@@ -118,23 +119,26 @@ def packed_sequences(events: DataFrame, user: str, text: Column, separator: str)
     return pieces.groupBy(user).agg(F.array_join(collect_by("stretch", "piece"), separator).alias("packed"))
 
 
-def with_history(events: DataFrame, user: str, item: str, wanted: Column) -> DataFrame:
-    """The ``wanted`` numbered events, each with ``history``: the items of all the user's earlier events.
+def with_history(events: DataFrame, user: str, item: str, first: str, last: str) -> DataFrame:
+    """The events numbered ``first`` to ``last``, each with ``history``: the items of all the user's earlier events.
 
-    The histories of one user grow with the square of their events, so they are cut only after the
-    last shuffle, which deals the stretches out to the tasks in turn.
+    Both bounds are SQL over ``n_events``. Events stay in their stretches, and each stretch is sent the
+    item lists of those before it. A user's histories grow with the square of their events, so they are
+    cut only after that last shuffle.
     """
-    picked = F.collect_list(F.when(wanted, F.struct(*events.drop(user).columns))).alias("picked")
-    stretches = with_stretch(events).groupBy(user, "stretch").agg(collect_by("event_no", item).alias("items"), picked)
-    users = stretches.groupBy(user).agg(
-        F.flatten(collect_by("stretch", "items")).alias("items"),
-        F.expr("collect_list(if(size(picked) > 0, picked, NULL)) AS stretches"),
+    size = Limit.STRETCH_EVENTS.of(events.sparkSession)
+    picked = F.when(F.expr(f"event_no BETWEEN {first} AND {last}"), F.struct(*events.drop(user).columns))
+    stretches = (
+        with_stretch(events.where(f"greatest(event_no, {first}) <= {last}"))
+        .groupBy(user, "n_events", "stretch")
+        .agg(collect_by("event_no", item).alias("items"), F.collect_list(picked).alias("picked"))
     )
-    n_tasks = task_count(events.sparkSession)
+    homes = F.expr(f"explode(sequence(greatest(stretch, ({first} - 1) div {size}), ({last} - 1) div {size}))")
+    sent = stretches.withColumn("home", homes).withColumn("picked", F.expr("if(home = stretch, picked, NULL)"))
     samples = (
-        users.select(user, "items", F.posexplode("stretches").alias("stretch", "picked"))
-        .withColumn("items", F.expr("slice(items, 1, array_max(picked.event_no) - 1)"))
-        .repartitionById(n_tasks, F.pmod(F.hash(user) % n_tasks + F.col("stretch"), F.lit(n_tasks)))
+        spread(sent, user, "home")
+        .groupBy(user, "home")
+        .agg(F.flatten(collect_by("stretch", "items")).alias("items"), F.first("picked", True).alias("picked"))
         .select(user, "items", F.inline("picked"))
     )
     return samples.withColumn("history", F.expr("slice(items, 1, event_no - 1)")).drop("items")

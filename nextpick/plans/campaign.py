@@ -50,9 +50,11 @@ def usable_calls(calls: DataFrame) -> DataFrame:
     return validate_calls(calls).where("status = 'ok'").select("call_id", "label", *FEATURES)
 
 
-def ingest_calls(spark: SparkSession, csv_path: str, output_dir: str, strict: bool = False) -> DataFrame:
+def ingest_calls(
+    spark: SparkSession, csv_path: str, output_dir: str, strict: bool = False, input_format: str = "csv"
+) -> DataFrame:
     """Load semicolon CSV into ``calls``, quarantining invalid rows; with ``strict``, a bad label stops the job."""
-    calls = validate_calls(read_input(spark, csv_path, "campaign_calls", "csv"))
+    calls = validate_calls(read_input(spark, csv_path, "campaign_calls", input_format))
     if strict and (bad := calls.where("status = 'bad_label'").first()):
         raise ValueError(f"Call {bad.call_id} has the label {bad.y!r}; only 'yes' and 'no' are allowed")
     return write_by_status(calls, output_dir, "calls")
@@ -74,7 +76,8 @@ def campaign_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calls after export to semicolon CSV and a validating load."""
     folder = scratch_folder(spark, "calls")
     write_csv(_calls(spark, data_dir), folder, "csv", separator=";")
-    return ingest_calls(spark, f"{folder}/csv", folder).select("call_id", "job", "y", "label", "n_missing", "status")
+    loaded = ingest_calls(spark, f"{folder}/csv", folder, input_format="multiline-csv")
+    return loaded.select("call_id", "job", "y", "label", "n_missing", "status")
 
 
 def category_string_index(spark: SparkSession, data_dir: str) -> DataFrame:

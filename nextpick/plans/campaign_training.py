@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import product
+from operator import and_
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
@@ -18,10 +19,10 @@ from nextpick.operators.blocks import spread_for_fitting
 from nextpick.operators.categories import frequency_index, index_labels
 from nextpick.operators.metrics import overall_auc
 from nextpick.plans.campaign import FEATURES, TEXT_FEATURES, leaf_report, usable_calls, validate_calls
-from nextpick.session import in_parallel
-from nextpick.sources.sinks import run_folder, write_report, write_table
+from nextpick.session import in_parallel, side_by_side
+from nextpick.sources.sinks import latest_run, log, run_folder, write_report, write_table
 from nextpick.sources.tables import read_input, read_table, table_path
-from nextpick.sources.workspace import scratch_folder, stage
+from nextpick.sources.workspace import frees_scratch, scratch_folder, stage
 
 TRAIN_SHARE = 0.8
 SEED = 1234
@@ -54,9 +55,13 @@ class CallEncoder:
     def transform(self, calls: DataFrame) -> DataFrame:
         return PipelineModel(self.stages).transform(calls)
 
-    def classifier(self, **params) -> TreeLogisticClassifier:
-        """A classifier with bins enough for every category."""
-        max_bins = max(TREE_DEFAULTS["maxBins"], *(len(values) + 1 for values in self.labels.values()))
+    def classifier(self, max_bins: int | None = None, **params) -> TreeLogisticClassifier:
+        """A classifier for these features. The trees need a bin per category; unless given, ``max_bins`` sees to that."""
+        needed = max(len(values) + 1 for values in self.labels.values())
+        if max_bins is None and (max_bins := max(TREE_DEFAULTS["maxBins"], needed)) > TREE_DEFAULTS["maxBins"]:
+            log.warning("A text feature has so many values that all features get %d bins", max_bins)
+        if max_bins < needed:
+            raise ValueError(f"max_bins must be at least {needed} for these categories, got {max_bins}")
         return TreeLogisticClassifier(maxBins=max_bins, **params)
 
     def followed_by(self, model: TreeLogisticModel) -> PipelineModel:
@@ -72,6 +77,7 @@ def predict_calls(model: PipelineModel, calls: DataFrame) -> DataFrame:
     )
 
 
+@frees_scratch
 def train_call_model(
     spark: SparkSession,
     calls_path: str,
@@ -84,17 +90,20 @@ def train_call_model(
     l1_share: float = PENALISED["elasticNetParam"],
     seed: int = SEED,
     input_format: str = "parquet",
+    max_bins: int | None = None,
+    train_share: float = TRAIN_SHARE,
 ) -> DataFrame:
-    """Train on four fifths of the usable calls, save the model, and predict all of them with the reloaded one.
+    """Train on a share of the usable calls, save the model, and predict all of them with the reloaded one.
 
     Each run gets a folder under ``model_dir``, named by its time, with the ``model``, the
     ``predictions``, the ``unusable_calls`` and a report of the training.
     """
     calls, folder = read_input(spark, calls_path, "campaign_calls", input_format), run_folder(spark, model_dir)
-    usable = _split_calls(calls, seed)
+    usable = _split_calls(calls, seed, train_share)
     training = usable.where("split = 'train'")
     encoder = CallEncoder.fit(training)
     classifier = encoder.classifier(
+        max_bins,
         numTrees=n_trees,
         maxDepth=max_depth,
         stepSize=step_size,
@@ -103,17 +112,21 @@ def train_call_model(
         elasticNetParam=l1_share,
         seed=seed,
     )
-    fitted = classifier.fit(encoder.transform(training))
+    fitted, unusable = side_by_side(
+        spark,
+        lambda: classifier.fit(encoder.transform(training)),
+        lambda: _by_status(write_table(validate_calls(calls).where("status != 'ok'"), folder, "unusable_calls")),
+    )
     encoder.followed_by(fitted).save(f"{folder}/model")
 
     predictions = write_table(predict_calls(PipelineModel.load(f"{folder}/model"), usable), folder, "predictions")
-    unusable = write_table(validate_calls(calls).where("status != 'ok'"), folder, "unusable_calls")
     test_auc, summary = _test_auc(predictions), fitted.summary
     write_report(
         spark,
         folder,
         test_auc=test_auc,
-        unusable_calls=dict(unusable.groupBy("status").count().collect()),
+        unusable_calls=unusable,
+        max_bins=fitted.getMaxBins(),
         leaves_per_tree=fitted.leafCounts,
         tree_weights=summary.treeWeights,
         loss_history=summary.objectiveHistory,
@@ -121,6 +134,36 @@ def train_call_model(
     return predictions.withColumn("test_auc", F.lit(test_auc).cast("double"))
 
 
+def score_new_calls(
+    spark: SparkSession, model_dir: str, calls_path: str, output_dir: str, input_format: str = "parquet"
+) -> DataFrame:
+    """Write ``scored_calls`` under a saved trained model; the calls need no outcome.
+
+    ``model_dir`` is the folder of a training run, or that of all runs for the latest. A call with a null
+    feature or with a text that training never saw is not scored, and its ``status`` says so.
+    """
+    folder = latest_run(spark, model_dir)
+    pipeline = PipelineModel.load(f"{folder}/model")
+    indexer, _, model = pipeline.stages
+    known = (F.array_contains(F.lit(list(values)), F.col(name)) for name, values in zip(TEXT_FEATURES, indexer.labelsArray))
+    status = F.when(F.col("n_missing") > 0, "missing_feature").when(reduce(and_, known), "ok").otherwise("unknown_category")
+    calls = validate_calls(read_input(spark, calls_path, "campaign_calls", input_format)).withColumn("status", status)
+
+    outcomes = model.withLeaves(pipeline.transform(calls.where("status = 'ok'")), "leaves").select(
+        "call_id",
+        "label",
+        "status",
+        "leaves",
+        vector_to_array("probability")[1].alias("probability"),
+        F.expr("int(prediction) AS prediction"),
+    )
+    others = calls.where("status != 'ok'").select("call_id", "label", "status")
+    scored = write_table(outcomes.unionByName(others, allowMissingColumns=True), output_dir, "scored_calls")
+    labelled = scored.where("status = 'ok' AND label IS NOT NULL").withColumnRenamed("probability", "score")
+    write_report(spark, output_dir, model=folder, calls=_by_status(scored), auc=overall_auc(labelled))
+    return scored
+
+
 def select_call_model(
     spark: SparkSession,
     calls_path: str,
@@ -146,7 +189,7 @@ def select_call_model(
     best, folder = max(range(len(settings)), key=lambda trial: aucs[trial] or 0), run_folder(spark, model_dir)
     models[best].save(f"{folder}/model")
     trials = [{**setting, "test_auc": auc} for setting, auc in zip(settings, aucs)]
-    write_report(spark, folder, best=settings[best], trials=trials)
+    write_report(spark, folder, best=settings[best], max_bins=classifier.getMaxBins(), trials=trials)
 
     def described(trial: int) -> DataFrame:
         return predictions[trial].select(
@@ -169,6 +212,23 @@ def tree_lr_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_call_model(spark, table_path(data_dir, "campaign_calls"), scratch_folder(spark, "call-model"))
 
 
+def tree_lr_score_new_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every call, with or without an outcome, as scored by a separate job with a model saved from all usable ones."""
+    calls_path, model_dir = table_path(data_dir, "campaign_calls"), scratch_folder(spark, "saved-call-model")
+    try:
+        train_call_model(spark, calls_path, model_dir, train_share=1.0)
+    except NoUsableRows:
+        return validate_calls(read_table(spark, data_dir, "campaign_calls")).selectExpr(
+            "call_id",
+            "label",
+            "if(n_missing > 0, 'missing_feature', 'unknown_category') AS status",
+            "CAST(NULL AS array<int>) AS leaves",
+            "double(NULL) AS probability",
+            "int(NULL) AS prediction",
+        )
+    return score_new_calls(spark, model_dir, calls_path, scratch_folder(spark, "scored-calls"))
+
+
 @empty_without_rows(
     "n_trees int, penalised boolean, call_id bigint, label int, split string, probability double, "
     "test_auc double, is_best boolean"
@@ -203,8 +263,12 @@ def _stored_calls(calls: DataFrame) -> DataFrame:
     return stage(spread_for_fitting(usable_calls(calls), calls.count(), _TREE_ROWS_PER_TASK), "calls")
 
 
-def _split_calls(calls: DataFrame, seed: int) -> DataFrame:
-    return _stored_calls(calls).withColumn("split", draw_split(TRAIN_SHARE, seed, "call_id"))
+def _by_status(calls: DataFrame) -> dict[str, int]:
+    return dict(calls.groupBy("status").count().collect())
+
+
+def _split_calls(calls: DataFrame, seed: int, train_share: float = TRAIN_SHARE) -> DataFrame:
+    return _stored_calls(calls).withColumn("split", draw_split(train_share, seed, "call_id"))
 
 
 def _test_auc(predictions: DataFrame) -> float | None:

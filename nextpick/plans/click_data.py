@@ -23,14 +23,22 @@ from nextpick.operators.sequences import (
     review_non_events,
     with_history,
 )
+from nextpick.plans.ingest import ingest_reviews
 from nextpick.session import side_by_side
-from nextpick.sources.sinks import write_report, write_table, write_tables
+from nextpick.sources.feeds import read_lines
+from nextpick.sources.parsers import parse_product_lines, valid_rows
+from nextpick.sources.sinks import write_by_status, write_report, write_table, write_tables
 from nextpick.sources.tables import read_input, read_table, table_path
-from nextpick.sources.workspace import scratch_folder, stage
+from nextpick.sources.workspace import frees_scratch, scratch_folder, stage
 
 SEED = 1234
 N_RANDOM_CANDIDATES = 99
 _SKETCH_SIZE_LOG2 = 14
+_EVENT_NUMBERS = {
+    "train": ("2", "n_events - 1"),
+    "test": ("greatest(2, n_events)", "n_events"),
+    "both": ("2", "n_events"),
+}
 
 
 @dataclass(frozen=True)
@@ -60,10 +68,18 @@ class IndexedReviews:
         return {"user_count": self.users.count(), **items.first().asDict()}
 
     def samples(self, split: str, n_items: int, seed: int) -> DataFrame:
-        """The events of one side of the leave-last-out split, each with its ``history`` and a ``neg_idx``."""
-        events = stage(self.events.select("user_idx", "event_no", "n_events", "item_idx"), "events")
-        drawn = with_negative(events, "user_idx", n_items, seed)
-        return with_history(drawn, "user_idx", "item_idx", wanted=leave_last_out() == split)
+        """The 'train' or 'test' events of the leave-last-out split, or 'both', each with ``history`` and ``neg_idx``."""
+        drawn = with_negative(stage(self.events.drop("unix_review_time"), "events"), "user_idx", n_items, seed)
+        return with_history(drawn, "user_idx", "item_idx", *_EVENT_NUMBERS[split])
+
+    def index_tables(self) -> dict[str, DataFrame]:
+        """The tables that lead from keys to indices and from items to categories, by name."""
+        return {
+            "user_index": self.users,
+            "item_index": self.items.select("asin", "item_idx"),
+            "category_index": self.items.select("category", "category_idx").dropna().distinct(),
+            "item_categories": self.items.select("item_idx", "category_idx"),
+        }
 
 
 def item_lookup(reviews: DataFrame, products: DataFrame) -> DataFrame:
@@ -74,23 +90,18 @@ def item_lookup(reviews: DataFrame, products: DataFrame) -> DataFrame:
     return stage(indexed.select("asin", "item_idx", "category", "category_idx", "n_events"), "items")
 
 
+@frees_scratch
 def remap_review_ids(spark: SparkSession, reviews_path: str, products_path: str, output_dir: str) -> DataFrame:
     """Store the events with dense indices in place of keys, the lookup tables, the other reviews and the counts."""
     reviews, products = read_input(spark, reviews_path, "reviews"), read_input(spark, products_path, "products")
     indexed = IndexedReviews.of(reviews, products)
-    written = write_tables(
-        output_dir,
-        events=indexed.events.drop("n_events"),
-        user_index=indexed.users,
-        item_index=indexed.items.select("asin", "item_idx"),
-        category_index=indexed.items.select("category", "category_idx").dropna().distinct(),
-        item_categories=indexed.items.select("item_idx", "category_idx"),
-        non_events=review_non_events(reviews, products),
-    )
+    events, non_events = indexed.events.drop("n_events"), review_non_events(reviews, products)
+    written = write_tables(output_dir, events=events, non_events=non_events, **indexed.index_tables())
     write_report(spark, output_dir, **indexed.counts(), dropped_count=written["non_events"].count())
     return written["events"]
 
 
+@frees_scratch
 def build_train_samples(
     spark: SparkSession, reviews_path: str, products_path: str, output_dir: str, seed: int = SEED
 ) -> DataFrame:
@@ -98,18 +109,14 @@ def build_train_samples(
     reviews, products = read_input(spark, reviews_path, "reviews"), read_input(spark, products_path, "products")
     indexed = IndexedReviews.of(reviews, products)
     counts = indexed.counts()
-    samples = (
-        indexed.samples("train", counts["item_count"], seed)
-        .selectExpr("*", "stack(2, 1, item_idx, 0, neg_idx) AS (label, target)")
-        .where("target IS NOT NULL")
-        .selectExpr("user_idx", "event_no", "label", "history", "item_idx AS next_item", "target")
-    )
+    samples = _labelled(indexed.samples("train", counts["item_count"], seed))
     samples = write_table(samples, output_dir, "train_samples", has_long_rows=True)
     write_table(indexed.items.select("item_idx", "category_idx"), output_dir, "item_categories")
     write_report(spark, output_dir, **counts, seed=seed)
     return samples
 
 
+@frees_scratch
 def build_test_samples(
     spark: SparkSession, reviews_path: str, products_path: str, output_dir: str, seed: int = SEED
 ) -> DataFrame:
@@ -117,9 +124,7 @@ def build_test_samples(
     reviews, products = read_input(spark, reviews_path, "reviews"), read_input(spark, products_path, "products")
     indexed = IndexedReviews.of(reviews, products)
     counts = indexed.counts()
-    last_events = indexed.samples("test", counts["item_count"], seed)
-    samples = last_events.selectExpr("user_idx", "history", "item_idx AS pos_item", "neg_idx AS neg_item")
-    samples = write_table(samples, output_dir, "test_samples")
+    samples = write_table(_paired(indexed.samples("test", counts["item_count"], seed)), output_dir, "test_samples")
     untested = write_table(indexed.users.join(samples, "user_idx", "left_anti"), output_dir, "untested_users")
     n_samples, n_untested = samples.count(), untested.count()
     if n_samples + n_untested != counts["user_count"]:
@@ -130,6 +135,48 @@ def build_test_samples(
     return samples
 
 
+@frees_scratch
+def build_samples_from_dumps(
+    spark: SparkSession,
+    reviews_dump_path: str,
+    products_dump_path: str,
+    output_dir: str,
+    seed: int = SEED,
+    input_format: str = "parquet",
+) -> DataFrame:
+    """Go from the raw review and product dumps to indexed ``train_samples`` and ``test_samples`` in one job.
+
+    A product that was delivered more than once counts once, as its latest line describes it. Invalid
+    lines are quarantined under ``reviews`` and ``products``, and reviews of unknown products go to
+    ``non_events``. Returns every event but a reviewer's first, with its history and a negative.
+    """
+    reviews = valid_rows(ingest_reviews(spark, reviews_dump_path, output_dir, input_format))
+    parsed = parse_product_lines(read_lines(spark, products_dump_path, "meta", input_format))
+    delivered = valid_rows(write_by_status(parsed, output_dir, "products"))
+    products = stage(delivered.groupBy("asin").agg(F.max_by("categories", "line_id").alias("categories")), "products")
+
+    indexed = IndexedReviews.of(reviews, products)
+    counts = indexed.counts()
+    samples = indexed.samples("both", counts["item_count"], seed).withColumn("split", leave_last_out())
+    samples = write_table(samples, output_dir, "samples", has_long_rows=True)
+    side_by_side(
+        spark,
+        partial(write_table, _labelled(samples.where("split = 'train'")), output_dir, "train_samples", True),
+        partial(write_table, _paired(samples.where("split = 'test'")), output_dir, "test_samples"),
+        partial(write_tables, output_dir, non_events=review_non_events(reviews, products), **indexed.index_tables()),
+    )
+    write_report(spark, output_dir, **counts, seed=seed)
+    return samples.selectExpr(
+        "user_idx", "event_no", "split", "history", "item_idx AS pos_item", "category_idx", "neg_idx AS neg_item"
+    )
+
+
+def dumps_to_click_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The click models' training and test events, built straight from the delivered dump lines."""
+    lines_path = table_path(data_dir, "file_lines")
+    return build_samples_from_dumps(spark, lines_path, lines_path, scratch_folder(spark, "dump-samples"))
+
+
 def review_id_remap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered events with dense reviewer, product and category indices."""
     return remap_review_ids(spark, *_review_paths(data_dir), scratch_folder(spark, "remapped"))
@@ -214,6 +261,16 @@ def swap_adjacent_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.select("request_id", swap_adjacent(F.col("candidates")).alias("swapped"))
 
 
+def _labelled(samples: DataFrame) -> DataFrame:
+    """Each event once with its own item and label 1, and once with its negative and label 0."""
+    both = samples.selectExpr("*", "stack(2, 1, item_idx, 0, neg_idx) AS (label, target)").where("target IS NOT NULL")
+    return both.selectExpr("user_idx", "event_no", "label", "history", "item_idx AS next_item", "target")
+
+
+def _paired(samples: DataFrame) -> DataFrame:
+    return samples.selectExpr("user_idx", "history", "item_idx AS pos_item", "neg_idx AS neg_item")
+
+
 def _reviewed_products(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """``asin``, ``n_events`` and ``category``. Counting first leaves the join one row per product."""
     counts = complete_reviews(reviews).groupBy("asin").agg(F.count("*").alias("n_events"))

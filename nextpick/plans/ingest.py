@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextpick.functions.arrays import last_category
+from nextpick.session import temporary_settings
 from nextpick.sources.feeds import read_lines
 from nextpick.sources.parsers import (
+    JSON_SETTINGS,
     parse_point_lines,
     parse_product_lines,
     parse_rating_lines,
@@ -28,8 +30,9 @@ def ingest_ratings(spark: SparkSession, lines_path: str, output_dir: str, input_
 
 def ingest_reviews(spark: SparkSession, dump_path: str, output_dir: str, input_format: str = "parquet") -> DataFrame:
     """Load a JSON-lines review dump into ``reviews``; returns every line with its status."""
-    parsed = parse_review_lines(read_lines(spark, dump_path, "reviews", input_format))
-    return write_by_status(parsed, output_dir, "reviews").drop("line")
+    with temporary_settings(spark, JSON_SETTINGS):
+        parsed = parse_review_lines(read_lines(spark, dump_path, "reviews", input_format))
+        return write_by_status(parsed, output_dir, "reviews").drop("line")
 
 
 def ingest_products(
@@ -45,11 +48,12 @@ def ingest_products(
     return valid_rows(write_by_status(products, output_dir, "products"))
 
 
-def ingest_points(spark: SparkSession, lines_path: str, output_dir: str, input_format: str = "parquet") -> DataFrame:
-    """Load sparse labelled points into ``points``; returns every line with its status."""
-    return write_by_status(
-        parse_point_lines(read_lines(spark, lines_path, "points", input_format)), output_dir, "points"
-    )
+def ingest_points(
+    spark: SparkSession, lines_path: str, output_dir: str, input_format: str = "parquet", allow_unlabelled: bool = False
+) -> DataFrame:
+    """Load sparse points into ``points``; returns every line with its status."""
+    parsed = parse_point_lines(read_lines(spark, lines_path, "points", input_format), allow_unlabelled)
+    return write_by_status(parsed, output_dir, "points")
 
 
 def rating_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

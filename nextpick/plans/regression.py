@@ -7,20 +7,22 @@ from pyspark.sql import functions as F
 from nextpick.functions.draws import draw_split
 from nextpick.models.errors import empty_without_rows
 from nextpick.models.logistic import (
+    POSITIONS_SCHEMA,
     WEIGHTS_SCHEMA,
     SparsePoints,
     best_threshold,
     finite_intercept,
     fit_regression,
     predict,
+    with_features,
 )
 from nextpick.operators.blocks import collect_model_part
 from nextpick.operators.metrics import auc, roc_points
 from nextpick.plans.ingest import ingest_points
 from nextpick.sources.parsers import valid_rows
-from nextpick.sources.sinks import run_folder, write_report, write_table
+from nextpick.sources.sinks import latest_run, run_folder, write_report, write_table
 from nextpick.sources.tables import small_table, table_path
-from nextpick.sources.workspace import scratch_folder
+from nextpick.sources.workspace import frees_scratch, scratch_folder
 
 TRAIN_SHARE = 0.8
 SEED = 1234
@@ -29,6 +31,7 @@ _BINARY_LABEL = "int(label > 0)"
 _HISTORY_SCHEMA = "iteration int, n_points bigint, objective double"
 
 
+@frees_scratch
 def train_binary_regression(
     spark: SparkSession,
     points_path: str,
@@ -38,14 +41,15 @@ def train_binary_regression(
     l1_share: float = 0.0,
     seed: int = SEED,
     input_format: str = "parquet",
+    train_share: float = TRAIN_SHARE,
 ) -> DataFrame:
     """Tell labels above 0 from label 0, choose the threshold of best training F1, and predict with the saved model.
 
-    Each run gets a folder under ``model_dir``, named by its time, with the ``model``, the parsed
-    ``points``, the ``predictions``, the ``training_roc`` and a report.
+    Each run gets a folder under ``model_dir``, named by its time, with the ``model`` and its
+    ``feature_positions``, the parsed ``points``, the ``predictions``, the ``training_roc`` and a report.
     """
     folder = run_folder(spark, model_dir)
-    points, counts = _split_points(spark, points_path, folder, seed, input_format)
+    points, counts = _split_points(spark, points_path, folder, train_share, seed, input_format)
     rows = points.rows.withColumn("label", F.expr(_BINARY_LABEL))
     training = rows.where("split = 'train'")
     fitted = fit_regression(training, "binomial", max_iterations, penalty, l1_share)
@@ -53,22 +57,14 @@ def train_binary_regression(
     fitted.save(f"{folder}/model")
 
     model = LogisticRegressionModel.load(f"{folder}/model")
-    predictions = predict(model, rows).selectExpr(
-        "line_id",
-        "label",
-        "split",
-        "probabilities[1] AS probability",
-        f"{model.getThreshold()!r}D AS threshold",
-        "prediction",
-    )
-    predictions = write_table(predictions, folder, "predictions")
+    predictions = write_table(_decisions(model, rows, "line_id", "label", "split"), folder, "predictions")
     scored = predictions.withColumnRenamed("probability", "score")
     write_table(roc_points(scored.where("split = 'train'"), []), folder, "training_roc")
     write_report(
         spark,
         folder,
         counts=counts,
-        first_coefficients=model.coefficients.toArray()[:10].tolist(),
+        first_coefficients=points.first_weights(model, 10),
         intercept=finite_intercept(model.intercept),
         objective_history=list(fitted.summary.objectiveHistory),
         auc={row.split: row.auc for row in auc(scored, ["split"]).collect()},
@@ -77,6 +73,27 @@ def train_binary_regression(
     return predictions
 
 
+def score_points(
+    spark: SparkSession, model_dir: str, points_path: str, output_dir: str, input_format: str = "parquet"
+) -> DataFrame:
+    """Write ``scored_points`` under a saved binary regression and its threshold; a label may be '?'.
+
+    ``model_dir`` is the folder of a training run, or that of all runs for the latest. Indices that the
+    model has not seen count as 0.
+    """
+    folder = latest_run(spark, model_dir)
+    model = LogisticRegressionModel.load(f"{folder}/model")
+    if model.getFamily() != "binomial":
+        raise ValueError(f"{folder} holds a multinomial model; scoring needs a binary one")
+    positions = spark.read.schema(POSITIONS_SCHEMA).parquet(f"{folder}/feature_positions")
+    lines = ingest_points(spark, points_path, output_dir, input_format, allow_unlabelled=True)
+    rows = with_features(valid_rows(lines), positions, model.numFeatures).withColumn("label", F.expr(_BINARY_LABEL))
+    scored = write_table(_decisions(model, rows, "line_id", "label"), output_dir, "scored_points")
+    counts = lines.selectExpr("count_if(status = 'ok') AS scored", "count_if(status != 'ok') AS skipped").first()
+    write_report(spark, output_dir, model=folder, counts=counts.asDict())
+    return scored
+
+
 def train_multinomial_regression(
     spark: SparkSession,
     points_path: str,
@@ -90,10 +107,10 @@ def train_multinomial_regression(
     """Give every point a probability for each training label, in ascending order of those labels.
 
     Each run gets a folder under ``model_dir``, named by its time, with the ``model`` and a report
-    of its classes, coefficient matrix and intercepts.
+    of its classes, intercepts and coefficient matrix, whose columns follow ``feature_indices``.
     """
     folder = run_folder(spark, model_dir)
-    points, counts = _split_points(spark, points_path, folder, seed, input_format)
+    points, counts = _split_points(spark, points_path, folder, TRAIN_SHARE, seed, input_format)
     training = points.rows.where("split = 'train'")
     labels = collect_model_part(training.select("label").distinct(), points.bytes_per_class, "classes")
     classes = sorted(labels["label"].to_pylist())
@@ -105,6 +122,7 @@ def train_multinomial_regression(
         folder,
         counts=counts,
         classes=classes,
+        feature_indices=sorted(feature + 1 for feature in points.positions.toArrow()["feature"].to_pylist()),
         coefficients=model.coefficientMatrix.toArray().tolist(),
         intercepts=[finite_intercept(intercept) for intercept in model.interceptVector.toArray().tolist()],
     )
@@ -128,6 +146,14 @@ def lr_multinomial_train(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@empty_without_rows("line_id bigint, label int, probability double, threshold double, prediction int")
+def lr_score_new_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every point, labelled or not, as scored by a separate job with a regression saved from all labelled ones."""
+    points_path, model_dir = table_path(data_dir, "file_lines"), scratch_folder(spark, "saved-regression")
+    train_binary_regression(spark, points_path, model_dir, train_share=1.0)
+    return score_points(spark, model_dir, points_path, scratch_folder(spark, "scored-points"))
+
+
 @empty_without_rows(WEIGHTS_SCHEMA)
 def lr_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of a binary regression on all points; feature 0 is the intercept."""
@@ -144,11 +170,16 @@ def lr_objective_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, _HISTORY_SCHEMA)
 
 
+def _decisions(model: LogisticRegressionModel, rows: DataFrame, *columns: str) -> DataFrame:
+    threshold = f"{model.getThreshold()!r}D AS threshold"
+    return predict(model, rows).selectExpr(*columns, "probabilities[1] AS probability", threshold, "prediction")
+
+
 def _split_points(
-    spark: SparkSession, path: str, folder: str, seed: int, input_format: str
+    spark: SparkSession, path: str, folder: str, train_share: float, seed: int, input_format: str
 ) -> tuple[SparsePoints, dict]:
     """The points with their ``split``, and the numbers of training, test and skipped lines."""
-    split = F.when(F.col("status") == "ok", draw_split(TRAIN_SHARE, seed, "line_id")).otherwise("skipped")
+    split = F.when(F.col("status") == "ok", draw_split(train_share, seed, "line_id")).otherwise("skipped")
     lines = ingest_points(spark, path, folder, input_format).withColumn("split", split)
     counts = lines.selectExpr(
         *(f"count_if(split = '{name}') AS {name}" for name in ("train", "test", "skipped"))
@@ -156,8 +187,7 @@ def _split_points(
     if counts.test and not counts.train:
         raise ValueError(f"Too few points in {path}: none was drawn for training")
     points = SparsePoints.of(valid_rows(lines))
-    if points.positions is not None:
-        write_table(points.positions, folder, "feature_positions")
+    write_table(points.positions, folder, "feature_positions")
     return points, counts.asDict()
 
 

@@ -17,6 +17,8 @@ from nextpick.functions.text import tokens
 
 RATINGS_HEADER = "userId,movieId,rating,timestamp"
 EVENT_SEPARATOR = "||"
+# Without this, Spark fails a whole JSON line over a repeated key inside one of its values.
+JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": True}
 
 _ID = "[0-9]{1,18}"
 _SMALL_ID = "[0-9]{1,9}"
@@ -71,8 +73,11 @@ def parse_sequence_lines(lines: DataFrame) -> DataFrame:
     return _typed(lines, F.when(is_valid, "ok"), user_id=user.cast("bigint"), events=F.transform(pairs, event))
 
 
-def parse_point_lines(lines: DataFrame) -> DataFrame:
-    """Sparse points ``label index:value ...`` as ``label``, 0-based ``feature_indices`` and ``feature_values``."""
+def parse_point_lines(lines: DataFrame, allow_unlabelled: bool = False) -> DataFrame:
+    """Sparse points ``label index:value ...`` as ``label``, 0-based ``feature_indices`` and ``feature_values``.
+
+    Where allowed, a point may have '?' for a label, which becomes null.
+    """
     text = F.ltrim("line")
     label = F.substring_index(text, " ", 1)
     pairs = tokens(F.substr(text, F.length(label) + 1))
@@ -88,11 +93,12 @@ def parse_point_lines(lines: DataFrame) -> DataFrame:
 
     indices = F.transform(pairs, index)
     is_ascending = indices == F.sort_array(F.array_distinct(indices))
-    is_valid = _is_all(label, _SMALL_ID) & F.forall(pairs, is_feature) & is_ascending
+    is_label = _is_all(label, _SMALL_ID) | ((label == "?") & F.lit(allow_unlabelled))
+    is_valid = is_label & F.forall(pairs, is_feature) & is_ascending
     return _typed(
         lines,
         F.when(is_valid, "ok"),
-        label=label.cast("int"),
+        label=label.try_cast("int"),
         feature_indices=indices,
         feature_values=F.transform(pairs, value),
     )

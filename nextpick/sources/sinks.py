@@ -57,7 +57,7 @@ def write_csv(rows: DataFrame, output_dir: str, name: str, separator: str = ",",
     """Write CSV, one file per task, and return the rows as read back from the files."""
     path = f"{output_dir}/{name}"
     rows.write.mode("overwrite").options(sep=separator, header=header, **CSV_OPTIONS).csv(path)
-    return read_csv(rows.sparkSession, path, ddl(rows), separator, header)
+    return read_csv(rows.sparkSession, path, ddl(rows), separator, header, multi_line=True)
 
 
 def write_lines(lines: DataFrame, output_dir: str, name: str) -> DataFrame:
@@ -107,6 +107,15 @@ def run_folder(spark: SparkSession, output_dir: str) -> str:
     return folder
 
 
+def latest_run(spark: SparkSession, model_dir: str) -> str:
+    """``model_dir`` itself if a training run finished there, else the last of its ``run_folder``s in which one did."""
+    runs = sorted(filter(str.isdigit, file_names(spark, model_dir)), reverse=True)
+    for folder in (model_dir, *(f"{model_dir}/{name}" for name in runs)):
+        if exists(spark, f"{folder}/model") and exists(spark, f"{folder}/report.json"):
+            return folder
+    raise FileNotFoundError(f"No trained model in {model_dir}")
+
+
 def write_report(spark: SparkSession, output_dir: str, **figures: Any) -> None:
     """Log a job's figures and keep them beside its output as ``report.json``."""
     log.info("%s: %s", output_dir, json.dumps(figures))

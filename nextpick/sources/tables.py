@@ -76,23 +76,29 @@ def read_model_table(spark: SparkSession, model_dir: str, table: str) -> DataFra
 
 
 def read_input(spark: SparkSession, path: str, table: str, input_format: str = "parquet") -> DataFrame:
-    """Rows laid out like a standard table, from ``parquet`` or ``csv`` files at any path."""
+    """Rows laid out like a standard table, from ``parquet``, ``csv`` or ``multiline-csv`` files at any path."""
     if input_format == "parquet":
         return spark.read.schema(SCHEMAS[table]).parquet(path)
-    if input_format == "csv":
-        return read_csv(spark, path, SCHEMAS[table], separator=";" if table == "campaign_calls" else ",")
-    raise ValueError(f"input_format must be 'parquet' or 'csv', got {input_format!r}")
+    if input_format in ("csv", "multiline-csv"):
+        separator = ";" if table == "campaign_calls" else ","
+        return read_csv(spark, path, SCHEMAS[table], separator, multi_line=input_format == "multiline-csv")
+    raise ValueError(f"input_format must be 'parquet', 'csv' or 'multiline-csv', got {input_format!r}")
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: str | None, separator: str = ",", header: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: str | None,
+    separator: str = ",",
+    header: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
     """CSV whose fields are matched to ``schema`` by position; unreadable fields become null.
 
-    Without a schema, names and types are inferred in an extra pass. Text fields may span lines, so
-    files that have any are read one per task, while all-numeric files are split among tasks.
+    Without a schema, names and types are inferred in an extra pass. Files are split among tasks,
+    unless ``multi_line`` says that quoted fields may hold line breaks: then a task reads a whole file.
     """
-    reader = spark.read.options(sep=separator, header=header, **CSV_OPTIONS)
+    reader = spark.read.options(sep=separator, header=header, multiLine=multi_line, **CSV_OPTIONS)
     if schema is None:
-        return reader.csv(path, inferSchema=True, multiLine=True)
-    return reader.csv(path, schema=schema, nullValue=_UNUSED_NULL_TEXT, multiLine="string" in schema)
+        return reader.csv(path, inferSchema=True)
+    return reader.csv(path, schema=schema, nullValue=_UNUSED_NULL_TEXT)

@@ -109,7 +109,31 @@ def test_points_with_a_single_label(spark, tmp_path, label):
         regression.lr_objective_history,
         regression.lr_binary_train,
         regression.lr_multinomial_train,
+        regression.lr_score_new_points,
     ],
 )
 def test_no_points_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
+
+
+def test_a_stray_huge_index_does_not_move_the_reported_coefficients(spark, tmp_path):
+    def coefficients(name, *more_lines):
+        lines = [f"{int(n % 7 + n % 3 > 3 or n % 11 == 0)} 3:{n % 7} 8:{n % 3}" for n in range(300)]
+        path = write_text(tmp_path / f"{name}.txt", [*lines, *more_lines])
+        regression.train_binary_regression(spark, path, f"{tmp_path}/{name}", input_format="text", train_share=1.0)
+        return report_in(next((tmp_path / name).iterdir()))["first_coefficients"]
+
+    usual = coefficients("usual")
+    assert np.flatnonzero(usual).tolist() == [2, 7]
+    assert coefficients("stray", "0 999999999:1") == pytest.approx(usual, abs=0.01)
+
+
+def test_a_saved_model_scores_new_points_in_a_job_of_its_own(spark, tmp_path):
+    labelled = [f"{int(n % 7 > 3 or n % 11 == 0) * 2} 3:{n % 7} 70000:{n % 2}" for n in range(200)]
+    data_dir = write_points(spark, tmp_path, [*labelled, "? 3:5 70000:1", "? 2:9 3:5 70000:1 80000:1", "?", "?? 3:1"])
+    rows = {row.line_id: row for row in regression.lr_score_new_points(spark, data_dir).collect()}
+    assert sorted(rows) == list(range(203)) and [rows[n].label for n in (1, 5, 200)] == [0, 1, None]
+    assert rows[5].probability == rows[200].probability == rows[201].probability > rows[202].probability
+    assert all(row.prediction == (row.probability > row.threshold) for row in rows.values())
+    with pytest.raises(FileNotFoundError, match="No trained model"):
+        regression.score_points(spark, f"{tmp_path}/none", table_path(data_dir, "file_lines"), f"{tmp_path}/out")

@@ -1,5 +1,6 @@
 """Samples and random draws: their fixed parts are exact, and their random parts valid, uniform and repeatable."""
 
+import json
 import math
 from collections import Counter
 
@@ -8,7 +9,15 @@ import pytest
 from nextpick.plans import click_data, viewing, viewing_sql
 from nextpick.sources.tables import read_table, table_path
 from tests.conftest import TINY_LIMITS
-from tests.support import assert_matches_sql, assert_same_rows, report_in, review_histories, rows_of, write_rows
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    report_in,
+    review_histories,
+    rows_of,
+    write_rows,
+    write_text,
+)
 
 
 def write_reviews(spark, folder, histories: dict[str, str]) -> str:
@@ -110,6 +119,21 @@ def test_remap_accounts_for_every_review(spark, odd_dir, tmp_path):
     assert [spark.read.parquet(f"{tmp_path}/{table}").count() for table in tables] == [*counts, counts.item_count]
 
 
+def test_raw_dumps_become_samples_without_doubling_a_product_delivered_twice(spark, tmp_path, any_limits):
+    # Both dumps, with their broken lines, are made up for the test.
+    events = [("ann", "b"), ("ann", "a"), ("ann", "unknown"), ("ann", "b"), ("bo", "c"), ("bo", "c"), ("cy", "a")]
+    reviews = [json.dumps({"reviewerID": who, "asin": asin, "unixReviewTime": n}) for n, (who, asin) in enumerate(events)]
+    products = [repr({"asin": asin, "categories": [[name]]}) for asin, name in (("a", "old"), ("b", "B"), ("a", "Z"))]
+    paths = write_text(tmp_path / "r.json", [*reviews, "{"]), write_text(tmp_path / "p.txt", [*products, "{'asin': 'c'}", "x()"])
+    samples = sorted(rows_of(click_data.build_samples_from_dumps(spark, *paths, f"{tmp_path}/out", input_format="text")))
+    assert samples[:2] == [(0, 2, "train", [1], 0, 1, 2), (0, 3, "test", [1, 0], 1, 0, 2)]
+    assert samples[2:] in ([(1, 2, "test", [2], 2, None, negative)] for negative in (0, 1))
+    counts = {"user_count": 3, "item_count": 3, "category_count": 2, "example_count": 6, "seed": 1234}
+    assert report_in(tmp_path / "out") == counts
+    tables = ["train_samples", "test_samples", "non_events", "reviews/status=rejected", "products/status=rejected"]
+    assert [spark.read.parquet(f"{tmp_path}/out/{table}").count() for table in tables] == [2, 2, 1, 1, 1]
+
+
 def test_exported_sequences(spark, odd_dir, any_limits):
     exported = viewing.sequence_export(spark, odd_dir)
     assert_matches_sql(exported.drop("split"), odd_dir, viewing_sql.PACKED_SEQUENCES)
@@ -129,6 +153,7 @@ def test_exported_files_give_the_same_windows_as_the_ratings(spark, small_dir, t
     [
         click_data.ctr_train_samples,
         click_data.ctr_test_samples,
+        click_data.dumps_to_click_samples,
         click_data.negative_samples,
         click_data.candidate_sets,
         viewing.sequence_export,

@@ -7,6 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
+from pyspark.sql import functions as F
 
 from nextpick.models.forest import Forest, Split
 from nextpick.models.tree_lr import TreeLogisticClassifier, TreeLogisticModel
@@ -208,3 +209,41 @@ def test_calls_that_all_have_the_same_label(spark, small_dir, tmp_path):
 )
 def test_no_calls_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
+
+
+def test_parameters_are_set_and_read_by_name_in_a_chain(spark):
+    classifier = TreeLogisticClassifier().setGBTMaxIter(7).setLRMaxIter(30).setMaxDepth(3).setFeaturesCol("x")
+    assert (classifier.getNumTrees(), classifier.getMaxIter(), classifier.getMaxDepth()) == (7, 30, 3)
+    assert classifier.setThresholds([0.1, 0.9]).setThreshold(0.3).getThresholds() == [0.7, 0.3]
+    for param, value in classifier.extractParamMap().items():
+        title = param.name[0].upper() + param.name[1:]
+        other = getattr(TreeLogisticClassifier(), f"set{title}")(value)
+        assert other.isSet(param.name) and getattr(other, f"get{title}")() == value
+
+
+def test_a_saved_model_scores_new_calls_in_a_job_of_its_own(spark, small_dir, tmp_path):
+    model_dir, calls = f"{tmp_path}/models", read_table(spark, small_dir, "campaign_calls")
+    with pytest.raises(FileNotFoundError, match="No trained model"):
+        campaign_training.score_new_calls(spark, model_dir, table_path(small_dir, "campaign_calls"), f"{tmp_path}/out")
+    options = {"n_trees": 2, "max_depth": 3, "max_bins": 40}
+    trained = campaign_training.train_call_model(spark, table_path(small_dir, "campaign_calls"), model_dir, **options)
+    (folder,) = (tmp_path / "models").iterdir()
+    assert PipelineModel.load(f"{folder}/model").stages[-1].getMaxBins() == report_in(folder)["max_bins"] == 40
+
+    seen = dict(rows_of(trained.where("split = 'train'").select("call_id", "probability")))
+    changed, emptied, *unchanged = sorted(seen)
+    damage = {"job": F.expr(f"if(call_id = {changed}, 'new', job)"), "age": F.expr(f"if(call_id = {emptied}, NULL, age)")}
+    calls.drop("y").withColumns(damage).write.parquet(f"{tmp_path}/new")
+    scored = campaign_training.score_new_calls(spark, model_dir, f"{tmp_path}/new", f"{tmp_path}/out")
+    rows = {row.call_id: row for row in scored.collect()}
+    assert len(rows) == calls.count()
+    assert rows[changed][1:] == (None, "unknown_category", None, None, None)
+    assert rows[emptied][1:] == (None, "missing_feature", None, None, None)
+    assert all(rows[call].probability == seen[call] and len(rows[call].leaves) == 2 for call in unchanged)
+
+
+def test_without_any_outcome_no_call_can_be_scored(spark, small_dir, tmp_path):
+    calls = read_table(spark, small_dir, "campaign_calls")
+    calls.drop("y").write.parquet(table_path(tmp_path, "campaign_calls"))
+    scored = campaign_training.tree_lr_score_new_calls(spark, str(tmp_path))
+    assert scored.where("status != 'ok' AND probability IS NULL").count() == calls.count()
