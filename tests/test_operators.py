@@ -204,7 +204,7 @@ def test_a_much_repeated_row_and_many_hot_keys_are_spread_over_tasks(spark, set_
 
 def test_a_long_movie_list_is_scored_block_by_block_with_one_shuffle(spark, set_limits):
     set_limits({Limit.BROADCAST_BYTES: 1 << 20, Limit.BLOCK_BYTES: 2 << 20})
-    rows = spark.range(60_000).selectExpr("id div 10 AS u", "if(id % 10 < 2, id % 7, id * 7 % 30011) AS i").distinct()
+    rows = spark.range(60_000).selectExpr("id div 10 AS u", "if(id % 10 = 0, id % 701, id * 7 % 30011) AS i").distinct()
     preferences = Preferences.of(rows, "u", "i", F.col("i") % 5)
     links = stage(similarity.item_similarity(preferences, "cooccurrence"), "links")
     best = recommend(preferences, links, 5)
