@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Iterator, Sequence
+from types import ModuleType
 from typing import get_args, get_origin
 
 from nextpick.plans import (
@@ -44,20 +45,20 @@ MODULES = (
 )
 
 
-def commands() -> Iterator[Callable]:
+def commands(modules: Sequence[ModuleType] = MODULES) -> Iterator[Callable]:
     """The modules' public functions that start from a session."""
-    for module in MODULES:
+    for module in modules:
         for name, function in inspect.getmembers(module, inspect.isfunction):
             is_own = function.__module__ == module.__name__ and not name.startswith("_")
             if is_own and "spark" in inspect.signature(function).parameters:
                 yield function
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = MODULES) -> argparse.ArgumentParser:
     """One command per job or query, with an option for each of its parameters."""
     parser = argparse.ArgumentParser(prog="nextpick", description="Recommender data work on Spark.")
     choices = parser.add_subparsers(required=True, metavar="command")
-    for job in commands():
+    for job in commands(modules):
         about = inspect.getdoc(job).replace("``", "")
         command = choices.add_parser(job.__name__.replace("_", "-"), help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -67,8 +68,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = MODULES) -> None:
+    arguments = vars(build_parser(modules).parse_args(argv))
     job, save_to, head = (arguments.pop(name) for name in ("job", "save_to", "head"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     log.setLevel(logging.INFO)

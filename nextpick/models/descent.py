@@ -44,7 +44,7 @@ class ShardWeights:
             self._ids[name], newest = np.unique(numbers(rows["row"], np.int64), return_index=True)
             self._values[name], self._uses[name] = np.empty((0, *tensor.shape)), np.zeros(len(newest))
             if len(newest):
-                values, self._states[name] = (matrix(rows[column], np.float32)[newest] for column in ("values", "state"))
+                values, self._states[name] = (matrix(rows[part], np.float32)[newest] for part in ("values", "state"))
                 self._values[name] = values.reshape(tensor.shape) if name in learner.layers else values
 
     def __getitem__(self, name: str) -> np.ndarray:

@@ -74,8 +74,8 @@ class SparsePoints:
 
     def first_weights(self, model: LogisticRegressionModel, count: int) -> list[float]:
         """The weights of the written indices 1 to ``count``; 0 for one that no point has."""
-        positions = dict(self.positions.where(F.col("feature") < count).collect())
-        return [float(model.coefficients[positions[feature]]) if feature in positions else 0.0 for feature in range(count)]
+        positions, weights = dict(self.positions.where(F.col("feature") < count).collect()), model.coefficients
+        return [float(weights[positions[feature]]) if feature in positions else 0.0 for feature in range(count)]
 
 
 def with_features(points: DataFrame, positions: DataFrame, width: int) -> DataFrame:
@@ -84,7 +84,8 @@ def with_features(points: DataFrame, positions: DataFrame, width: int) -> DataFr
     entries = F.sort_array(F.collect_list(F.struct("position", "value"))).alias("entries")
     lists = salted_lookup(written, positions, "feature").groupBy("line_id").agg(entries)
     vector = sparse_vector(width, *(F.coalesce(f"entries.{name}", F.array()) for name in ("position", "value")))
-    return shuffle_join(points, lists, "line_id", "left").withColumn("features", vector).drop("entries", "feature_values")
+    placed = shuffle_join(points, lists, "line_id", "left")
+    return placed.withColumn("features", vector).drop("entries", "feature_values")
 
 
 def sparse_vector(size: int, positions: Column, values: Column) -> Column:

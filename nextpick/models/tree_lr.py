@@ -272,7 +272,9 @@ class TreeLogisticModel(Model, _TreeLogisticParams, MLReadable, MLWritable):
         )
         routed = self.withLeaves(dataset, "_leaves").select("*", *described)
         encoded = OneHotEncoder(inputCols=leaves, outputCols=indicators, dropLast=False).fit(routed).transform(routed)
-        assembler = VectorAssembler(inputCols=[self.getFeaturesCol(), *indicators], outputCol=self.getCombinedFeaturesCol())
+        assembler = VectorAssembler(
+            inputCols=[self.getFeaturesCol(), *indicators], outputCol=self.getOrDefault(self.combinedFeaturesCol)
+        )
         return assembler.transform(encoded).drop("_leaves", *leaves, *indicators)
 
     def combinedVector(self, features: Vector) -> SparseVector:

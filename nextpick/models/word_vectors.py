@@ -55,9 +55,9 @@ class SkipGram:
         places, piece = numbers(tokens.field("place"), np.int64), np.repeat(np.arange(len(pieces)), np.diff(bounds))
         near = []
         for gap in range(1, self.window + 1):
+            is_near = (piece[gap:] == piece[:-gap]) & (places[gap:] - places[:-gap] <= self.window)
             # A pair belongs to the piece of its later token.
-            is_pair = (piece[gap:] == piece[:-gap]) & (places[gap:] >= 0) & (places[gap:] - places[:-gap] <= self.window)
-            near.append(np.flatnonzero(is_pair)[:, None] + [0, gap])
+            near.append(np.flatnonzero(is_near & (places[gap:] >= 0))[:, None] + [0, gap])
         return numbers(tokens.field("token_id"), np.int64), np.concatenate([*near, *(pair[:, ::-1] for pair in near)])
 
     def learn(self, weights: ShardWeights, examples: pa.Table, random: np.random.Generator) -> Iterator[tuple]:

@@ -56,7 +56,7 @@ class CallEncoder:
         return PipelineModel(self.stages).transform(calls)
 
     def classifier(self, max_bins: int | None = None, **params) -> TreeLogisticClassifier:
-        """A classifier for these features. The trees need a bin per category; unless given, ``max_bins`` sees to that."""
+        """A classifier for these features. Unless given, ``max_bins`` is 32 or as many as the categories need."""
         needed = max(len(values) + 1 for values in self.labels.values())
         if max_bins is None and (max_bins := max(TREE_DEFAULTS["maxBins"], needed)) > TREE_DEFAULTS["maxBins"]:
             log.warning("A text feature has so many values that all features get %d bins", max_bins)
@@ -145,8 +145,9 @@ def score_new_calls(
     folder = latest_run(spark, model_dir)
     pipeline = PipelineModel.load(f"{folder}/model")
     indexer, _, model = pipeline.stages
-    known = (F.array_contains(F.lit(list(values)), F.col(name)) for name, values in zip(TEXT_FEATURES, indexer.labelsArray))
-    status = F.when(F.col("n_missing") > 0, "missing_feature").when(reduce(and_, known), "ok").otherwise("unknown_category")
+    seen = zip(TEXT_FEATURES, indexer.labelsArray)
+    is_known = reduce(and_, (F.array_contains(F.lit(list(values)), F.col(name)) for name, values in seen))
+    status = F.when(F.col("n_missing") > 0, "missing_feature").when(is_known, "ok").otherwise("unknown_category")
     calls = validate_calls(read_input(spark, calls_path, "campaign_calls", input_format)).withColumn("status", status)
 
     outcomes = model.withLeaves(pipeline.transform(calls.where("status = 'ok'")), "leaves").select(

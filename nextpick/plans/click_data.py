@@ -68,7 +68,7 @@ class IndexedReviews:
         return {"user_count": self.users.count(), **items.first().asDict()}
 
     def samples(self, split: str, n_items: int, seed: int) -> DataFrame:
-        """The 'train' or 'test' events of the leave-last-out split, or 'both', each with ``history`` and ``neg_idx``."""
+        """The leave-last-out split's 'train' or 'test' events, or 'both', with ``history`` and ``neg_idx``."""
         drawn = with_negative(stage(self.events.drop("unix_review_time"), "events"), "user_idx", n_items, seed)
         return with_history(drawn, "user_idx", "item_idx", *_EVENT_NUMBERS[split])
 

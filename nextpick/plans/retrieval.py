@@ -52,7 +52,7 @@ def train_retrieval(
         "user_id", "event_no", "history", "label", example_age("rated_at", events)
     )
     n_samples = training.where(F.col("event_no") > WINDOW_EVENTS).count()
-    checkpoints = Checkpoints(spark, f"{model_dir}/checkpoints")
+    checkpoints, schedule = Checkpoints(spark, f"{model_dir}/checkpoints"), Schedule(shards, shard_events)
 
     def predictions(vectors: DataFrame, net: Net, count: int) -> DataFrame:
         keys = ["user_id", "event_no", "movie_id"]
@@ -64,7 +64,7 @@ def train_retrieval(
         return predictions(stage(vectors, "vectors"), net, 1).selectExpr(*shares).first().asDict()
 
     vectors, net = train_retrieval_net(
-        samples, n_samples, vocabulary, RetrievalNet(), checkpoints, epochs, seed, Schedule(shards, shard_events), accuracies
+        samples, n_samples, vocabulary, RetrievalNet(), checkpoints, epochs, seed, schedule, accuracies
     )
     vectors = write_model_table(vectors, model_dir, "movie_vectors")
     write_model_table(nets_table(spark, {"retrieval": net}), model_dir, "net_layers")

@@ -122,10 +122,14 @@ def test_remap_accounts_for_every_review(spark, odd_dir, tmp_path):
 def test_raw_dumps_become_samples_without_doubling_a_product_delivered_twice(spark, tmp_path, any_limits):
     # Both dumps, with their broken lines, are made up for the test.
     events = [("ann", "b"), ("ann", "a"), ("ann", "unknown"), ("ann", "b"), ("bo", "c"), ("bo", "c"), ("cy", "a")]
-    reviews = [json.dumps({"reviewerID": who, "asin": asin, "unixReviewTime": n}) for n, (who, asin) in enumerate(events)]
-    products = [repr({"asin": asin, "categories": [[name]]}) for asin, name in (("a", "old"), ("b", "B"), ("a", "Z"))]
-    paths = write_text(tmp_path / "r.json", [*reviews, "{"]), write_text(tmp_path / "p.txt", [*products, "{'asin': 'c'}", "x()"])
-    samples = sorted(rows_of(click_data.build_samples_from_dumps(spark, *paths, f"{tmp_path}/out", input_format="text")))
+    reviews = [{"reviewerID": who, "asin": asin, "unixReviewTime": n} for n, (who, asin) in enumerate(events)]
+    products = [{"asin": asin, "categories": [[name]]} for asin, name in (("a", "old"), ("b", "B"), ("a", "Z"))]
+    paths = (
+        write_text(tmp_path / "reviews.json", [*map(json.dumps, reviews), "{"]),
+        write_text(tmp_path / "products.txt", [*map(repr, products), "{'asin': 'c'}", "x()"]),
+        f"{tmp_path}/out",
+    )
+    samples = sorted(rows_of(click_data.build_samples_from_dumps(spark, *paths, input_format="text")))
     assert samples[:2] == [(0, 2, "train", [1], 0, 1, 2), (0, 3, "test", [1, 0], 1, 0, 2)]
     assert samples[2:] in ([(1, 2, "test", [2], 2, None, negative)] for negative in (0, 1))
     counts = {"user_count": 3, "item_count": 3, "category_count": 2, "example_count": 6, "seed": 1234}

@@ -232,8 +232,8 @@ def test_a_saved_model_scores_new_calls_in_a_job_of_its_own(spark, small_dir, tm
 
     seen = dict(rows_of(trained.where("split = 'train'").select("call_id", "probability")))
     changed, emptied, *unchanged = sorted(seen)
-    damage = {"job": F.expr(f"if(call_id = {changed}, 'new', job)"), "age": F.expr(f"if(call_id = {emptied}, NULL, age)")}
-    calls.drop("y").withColumns(damage).write.parquet(f"{tmp_path}/new")
+    job, age = F.expr(f"if(call_id = {changed}, 'new', job)"), F.expr(f"if(call_id = {emptied}, NULL, age)")
+    calls.drop("y").withColumns({"job": job, "age": age}).write.parquet(f"{tmp_path}/new")
     scored = campaign_training.score_new_calls(spark, model_dir, f"{tmp_path}/new", f"{tmp_path}/out")
     rows = {row.call_id: row for row in scored.collect()}
     assert len(rows) == calls.count()
