@@ -9,7 +9,6 @@ bounds the error. Only vectors that may be among the nearest within that bound a
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -98,7 +97,9 @@ class BitCodeIndex:
         schema = "vec_id bigint, embedding array<double>, code binary, radius double, alignment double"
         return cls(stage(usable.mapInArrow(encode, schema), "codes"), quantiser)
 
-    def search(self, queries: DataFrame, k: int = 10, confidence: float = 2.5, block_bytes: int = _BLOCK_BYTES) -> DataFrame:
+    def search(
+        self, queries: DataFrame, k: int = 10, confidence: float = 2.5, block_bytes: int = _BLOCK_BYTES
+    ) -> DataFrame:
         """For each usable (vec_id, embedding), its ``k`` nearest under another id: query_id, rank, vec_id, score.
 
         The score is the exact distance, and ties go to the smaller id. ``confidence`` is the width of
@@ -106,7 +107,7 @@ class BitCodeIndex:
         Index and queries are both cut into blocks of ``block_bytes``, and a task holds one of each.
         An empty index or no queries give no rows.
         """
-        width = len(self.quantiser.centre)
+        quantiser, width = self.quantiser, len(self.quantiser.centre)
         queries = stage(_usable(queries).where(F.size("embedding") == width), "queries")
         block_rows = max(1, block_bytes // (8 * width + 512))
         n_blocks = max(_MIN_BLOCKS, math.ceil(self.rows.count() / block_rows))
@@ -119,9 +120,9 @@ class BitCodeIndex:
 
         stored = tiled(self.rows, "block", n_blocks, "turn", n_query_blocks)
         asked = tiled(queries, "turn", n_query_blocks, "block", n_blocks)
-        scan = partial(_nearest_in_block, self.quantiser, k, confidence)
         found = stored.cogroup(asked).applyInArrow(
-            lambda block, questions: scan(block, questions), "query_id bigint, vec_id bigint, score double"
+            lambda block, questions: _nearest_in_block(quantiser, k, confidence, block, questions),
+            "query_id bigint, vec_id bigint, score double",
         )
         ranked = top_per_group(found, ["query_id"], ["score", "vec_id"], k)
         return ranked.select("query_id", F.col("rank_no").alias("rank"), "vec_id", "score")

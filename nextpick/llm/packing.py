@@ -126,7 +126,7 @@ def pack_pieces(pieces: DataFrame, window: int = 1024, shard_pieces: int = 20_00
 
 
 def assemble_sequences(placed: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFrame:
-    """One row per sequence of placed pieces: its ``ids`` padded to the window, and its pieces' documents and lengths."""
+    """One row per sequence: its ``ids`` padded to the window, and the documents and lengths of its pieces."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda before, piece: F.concat(before, piece))
     return (

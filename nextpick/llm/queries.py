@@ -90,7 +90,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's group of near duplicates, linked by 80% Jaccard similarity of five-word shingles."""
+    """Every document's group of near duplicates, linked by a Jaccard similarity of 0.8 on five-word shingles."""
     groups = near_duplicate_components(read_corpus_table(spark, data_dir, "documents"))
     return groups.select("doc_id", "n_shingles", "component_id", "copy_of")
 

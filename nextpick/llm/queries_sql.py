@@ -8,7 +8,9 @@ WITH payloads AS (
 )
 SELECT page_id, payload_bytes,
        array_to_string([
-           'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[1 + ((('0x' || substr(hex, 1 + i // 8 * 10, 10))::BIGINT >> (35 - i % 8 * 5)) & 31)]
+           'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+               1 + ((('0x' || substr(hex, 1 + i // 8 * 10, 10))::BIGINT >> (35 - i % 8 * 5)) & 31)
+           ]
            FOR i IN range(32)
        ], '') AS payload_digest,
        if(page_id IS DISTINCT FROM original, 'revisit', 'response') AS record_type,

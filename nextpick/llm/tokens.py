@@ -31,7 +31,8 @@ class BlockTokenizer:
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        vocabulary, added, splitter = tokenizer.get_vocab(), tokenizer.get_added_tokens_decoder(), tokenizer.pre_tokenizer
+        vocabulary, added = tokenizer.get_vocab(), tokenizer.get_added_tokens_decoder()
+        splitter = tokenizer.pre_tokenizer
         self._is_wordwise = (
             isinstance(splitter, ByteLevel)
             and splitter.use_regex

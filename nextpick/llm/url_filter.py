@@ -101,7 +101,8 @@ def _fitting_rule(rules: Sequence[Rule]) -> Column:
     if unknown := {rule.verdict for rule in rules} - set(VERDICTS):
         raise ValueError(f"A rule's verdict must be one of {VERDICTS}, got {sorted(unknown)}")
     dotted_host, fits = F.concat(F.lit("."), "host"), []
-    for verdict, host, path in sorted(rules, key=lambda r: (len(r.host + r.path), len(r.host), r.verdict), reverse=True):
+    by_precedence = sorted(rules, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict))
+    for verdict, host, path in reversed(by_precedence):
         outcome = F.struct(F.lit(host + path).alias("rule"), F.lit(verdict).alias("verdict"))
         fits.append(F.when(dotted_host.endswith(f".{host.lower()}") & F.col("path").startswith(path), outcome))
     return F.coalesce(*fits, F.lit(None).cast("struct<rule: string, verdict: string>"))

@@ -16,7 +16,6 @@ from string import punctuation
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -25,7 +24,7 @@ from pyspark.sql.types import StructType
 from nextpick.llm.texts import ROW_BYTES, utf8
 from nextpick.operators.joins import salted_lookup
 from nextpick.settings import task_count
-from nextpick.sources.files import qualified
+from nextpick.sources.files import open_in_task, qualified
 from nextpick.sources.workspace import stage
 
 _RECORD_FIELDS = "page_id bigint, url string, record_type string, refers_to bigint, payload_digest string"
@@ -35,6 +34,8 @@ RECORD_SCHEMA = f"{_RECORD_FIELDS}, payload binary"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HEAD_END = b"\r\n\r\n"
 _BATCH_BYTES = 8 << 20
+# A task holds the index entries of its open archive.
+_MAX_ARCHIVE_RECORDS = 100_000
 
 
 def payload_digest(payload: Column) -> Column:
@@ -107,7 +108,7 @@ def read_records(selected: DataFrame, folder: str, max_gap: int = 64 << 10, max_
     location, schema = qualified(spark, folder), to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
 
     def fetch(entries: Iterator[dict]) -> Iterator[dict]:
-        file_system, root = _open_folder(location)
+        file_system, root = open_in_task(f"{location}/archives")
         for archive, own in groupby(entries, key=lambda entry: entry["archive"]):
             with file_system.open_input_file(f"{root}/{archive}") as file:
                 for request in coalesce_ranges(own, max_gap, max_request):
@@ -117,7 +118,8 @@ def read_records(selected: DataFrame, folder: str, max_gap: int = 64 << 10, max_
                         yield _parse_record(data[entry["offset"] - start : _end(entry) - start], entry)
 
     wanted = selected.select("archive", "offset", "length", "url", "payload_digest")
-    in_order = wanted.repartitionByRange(task_count(spark), "archive", "offset").sortWithinPartitions("archive", "offset")
+    place = ["archive", "offset"]
+    in_order = wanted.repartitionByRange(task_count(spark), *place).sortWithinPartitions(place)
     return in_order.mapInArrow(lambda batches: _batches(fetch(_rows(batches)), schema), RECORD_SCHEMA)
 
 
@@ -149,7 +151,7 @@ def _end(entry: dict) -> int:
 
 def _write_archive(rows: Iterator[dict], location: str, date: str, archive_bytes: int) -> Iterator[dict]:
     """Take rows until one archive is full, and give their index entries."""
-    file_system, root = _open_folder(location)
+    file_system, root = open_in_task(f"{location}/archives")
     file_system.create_dir(root)
     draft, content, entries, size = f"{root}/.{uuid.uuid4().hex}.open", hashlib.sha1(), [], 0
     with file_system.open_output_stream(draft, compression=None) as file:
@@ -160,7 +162,7 @@ def _write_archive(rows: Iterator[dict], location: str, date: str, archive_bytes
             content.update(member)
             entries.append(row | {"offset": size, "length": len(member)})
             size += len(member)
-            if size >= archive_bytes or len(entries) * ROW_BYTES >= 4 * _BATCH_BYTES:
+            if size >= archive_bytes or len(entries) == _MAX_ARCHIVE_RECORDS:
                 break
     # Named by its content, so a repeated task can only replace an archive with the same bytes.
     name = f"{content.hexdigest()}.warc.gz"
@@ -213,10 +215,6 @@ def _record_id(page_id: int | None, sha1: str) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'{page_id}:{sha1}').urn}>"
 
 
-def _open_folder(location: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(f"{location}/archives", safe=":/@"))
-
-
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     return chain.from_iterable(batch.to_pylist() for batch in batches)
 

@@ -51,14 +51,18 @@ def hard_corpus():
 
 
 @pytest.mark.parametrize(
-    ("scheme", "slice_shingles"), [(PrefixScheme(), 1 << 18), (PrefixScheme(80, (2, 6)), 8000), (PrefixScheme(50), 30_000)]
+    ("scheme", "slice_shingles"),
+    [(PrefixScheme(), 1 << 18), (PrefixScheme(80, (2, 6)), 20_000), (PrefixScheme(50), 60_000)],
 )
 def test_links_and_components_equal_brute_force(spark, scheme, slice_shingles):
     texts = hard_corpus()
     sets = [shingles(text) for text in texts]
     first = {own: doc_id for doc_id, own in reversed(list(enumerate(sets))) if own}
-    overlaps = ((*sorted([first[a], first[b]]), len(a & b), len(a) + len(b)) for a, b in combinations(first, 2))
-    links = [(a, b, both / (total - both)) for a, b, both, total in overlaps if 100 * both >= scheme.percent * (total - both)]
+    links = []
+    for a, b in combinations(first, 2):
+        both = len(a & b)
+        if 100 * both >= scheme.percent * (either := len(a) + len(b) - both):
+            links.append((*sorted([first[a], first[b]]), both / either))
     roots = smallest_reachable(range(len(texts)), [link[:2] for link in links])
     expected = [(n, len(own), roots[first.get(own, n)], first.get(own, n)) for n, own in enumerate(sets)]
 
@@ -105,7 +109,7 @@ def test_components_of_chains_stars_and_random_links(spark):
 
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     one, other, third = prose(50, 1), prose(50, 2), prose(50, 3)
-    rows = [(None, one), (5, one), (5, one), (8, one + " x"), (5, other), (None, third), (None, third), (6, ""), (7, "")]
+    rows = [(None, one), (5, one), (5, one), (8, one + " x"), (5, other), *[(None, third)] * 2, (6, ""), (7, "")]
     docs = with_clutter(table(spark, "documents", rows), "node", "text_hash", "component_id")
     groups = near_duplicate_components(docs).select("doc_id", "component_id")
     assert_same_rows(groups, [(None, 5), (5, 5), (5, 5), (8, 5), (5, 5), (None, None), (None, None), (6, 6), (7, 7)])

@@ -82,7 +82,8 @@ def test_odd_rows_across_many_shards(spark, tiny_limits):
     pieces = with_clutter(cut_pieces(docs, window=64), "offset", "shard", "piece")
     placed = pack_pieces(pieces, window=64, shard_pieces=100)
     found = placed.collect()
-    cuts = [(doc_id, start, ids[start : start + 64]) for doc_id, text in rows for ids in [true_ids(text)] for start in range(0, len(ids), 64)]
+    encoded = [(doc_id, true_ids(text)) for doc_id, text in rows]
+    cuts = [(doc_id, start, ids[start : start + 64]) for doc_id, ids in encoded for start in range(0, len(ids), 64)]
     expected = Counter((doc_id, start, np.array(ids, "<u4").tobytes()) for doc_id, start, ids in cuts)
     assert Counter((piece.doc_id, piece.start, bytes(piece.ids)) for piece in found) == expected
     n_shards = -(-len(found) // 100)

@@ -59,5 +59,6 @@ def test_the_tables_find_exactly_what_lies_within_the_radius(spark, radius, slic
 def test_no_python_runs_and_an_empty_table_gives_nothing(spark, medium_dir, capsys):
     docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
     fingerprints(docs).explain()
-    assert not any(name in capsys.readouterr().out for name in ("Python", "Arrow"))
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "Python" not in plan and "Arrow" not in plan
     assert near_documents(fingerprints(docs.limit(0))).collect() == []
