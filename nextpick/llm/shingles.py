@@ -19,16 +19,18 @@ from pyspark.sql import functions as F
 
 from nextpick.llm.texts import ROW_BYTES, packed, ranges, run_bounds, text_blocks, unpacked, utf8
 from nextpick.operators.batches import numbers, ragged, whole
+from nextpick.settings import task_count
 
 # Documents are numbered within their block by 16 bits.
-_BLOCK_BYTES = (1 << 15) * ROW_BYTES
-_RANGES_PER_PARTITION = 2
+_BLOCK_BYTES = (1 << 14) * ROW_BYTES
+# The text behind one hash range.
+_RANGE_BYTES = 8 << 20
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 # A question lists a block's shingles in one hash range, with the first holder and the number of holders of
 # each. A block's roster, told by its doc_ids, lists its documents and all the further holders.
 _MESSAGE = (
-    "hash_range bigint, block bigint, shingles binary, holders binary, counts binary, "
+    "hash_range int, block bigint, shingles binary, holders binary, counts binary, "
     "doc_ids array<bigint>, text_hashes array<bigint>"
 )
 _PROFILE = "doc_id bigint, text_hash bigint, n_shingles bigint, set_digest binary, shared binary, frequencies binary"
@@ -49,12 +51,10 @@ def shingle_profiles(docs: DataFrame, shingle_words: int, percent: int) -> DataF
     These and ``set_digest``, which is equal for equal sets, are null unless ``percent`` of a
     document's shingles are shared, as it cannot be that similar to any other otherwise.
     """
-    spark = docs.sparkSession
     text = F.col("text").cast("string")
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("text_hash"), utf8(text).alias("text"))
     n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_ranges = max(_RANGES_PER_PARTITION * n_partitions, math.ceil(n_bytes / _BLOCK_BYTES))
+    n_ranges = max(task_count(docs.sparkSession), math.ceil(n_bytes / _RANGE_BYTES))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block in enumerate(text_blocks(batches, _BLOCK_BYTES), TaskContext.get().partitionId() << 32):
@@ -62,7 +62,7 @@ def shingle_profiles(docs: DataFrame, shingle_words: int, percent: int) -> DataF
 
     # Sorted, a task that runs again forms the same blocks, whose other messages may already have been read.
     questions = texts.sortWithinPartitions("text_hash", "doc_id").mapInArrow(ask, _MESSAGE)
-    answers = questions.groupBy("hash_range").applyInArrow(_answers, _MESSAGE)
+    answers = questions.repartitionById(n_ranges, "hash_range").groupBy("hash_range").applyInArrow(_answers, _MESSAGE)
     return answers.groupBy("block").applyInArrow(lambda messages: _profiles(messages, percent), _PROFILE)
 
 
@@ -111,7 +111,7 @@ def _questions(block: pa.Table, number: int, shingle_words: int, n_ranges: int)
 
 def _message(hash_ranges: np.ndarray, block: int, columns: list[pa.Array]) -> pa.RecordBatch:
     names = ["hash_range", "block", "shingles", "holders", "counts", "doc_ids", "text_hashes"]
-    return pa.record_batch([hash_ranges, np.full(len(hash_ranges), block), *columns], names=names)
+    return pa.record_batch([hash_ranges.astype(np.int32), np.full(len(hash_ranges), block), *columns], names=names)
 
 
 def _answers(messages: pa.Table) -> pa.Table:
