@@ -6,7 +6,7 @@ Every step is a minimum per node and a join with it, so no task needs all the li
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextpick.operators.joins import shuffle_join
+from nextpick.operators.joins import salted_lookup
 from nextpick.sources.workspace import stage
 
 
@@ -19,21 +19,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.toDF("node", "root")
 
 
-def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("lowest"))
+def _with_lowest(edges: DataFrame, end: str) -> DataFrame:
+    """Add the ``lowest`` smaller neighbour of each edge's 'high' or 'low' end, if it has one."""
+    lowest = stage(edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest")), "lowest")
+    return salted_lookup(edges, lowest, end, "left")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours to its lowest one."""
-    handed = shuffle_join(edges, _lowest_neighbours(edges, "low"), "low", "left")
-    return handed.select("high", F.coalesce("lowest", "low").alias("low"))
+    return _with_lowest(edges, "low").select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node keeps its lowest neighbour, and hands its other smaller neighbours to that one."""
     high = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    handed = shuffle_join(edges, _lowest_neighbours(edges, "high"), "high")
-    return handed.select(high.alias("high"), F.col("lowest").alias("low")).distinct()
+    return _with_lowest(edges, "high").select(high.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
 def _only_stars(edges: DataFrame) -> bool:

@@ -19,7 +19,7 @@ from nextpick.llm.prefixes import PrefixScheme
 from nextpick.llm.shingles import shingle_profiles
 from nextpick.llm.texts import unpacked
 from nextpick.operators.batches import at_most, numbers
-from nextpick.operators.joins import lookup, shuffle_join
+from nextpick.operators.joins import lookup, salted_lookup, shuffle_join, with_group_totals
 from nextpick.settings import task_count
 from nextpick.sources.workspace import short_lived_shuffles, stage, staged_result
 
@@ -48,20 +48,20 @@ class JaccardJoin:
     ):
         self._percent, self._slice_shingles = scheme.percent, slice_shingles
         self._profiles = stage(shingle_profiles(docs, shingle_words, scheme.percent), "profiles")
-        distinct = (
-            self._profiles.where("set_digest IS NOT NULL")
-            .groupBy("set_digest")
-            .agg(F.min(_precedence()).alias("first"), *(F.first(c).alias(c) for c in ("n_shingles", "shared", "frequencies")))
-        )
+        copies = self._profiles.where("set_digest IS NOT NULL").groupBy("set_digest")
+        alike = (F.first(name).alias(name) for name in ("n_shingles", "shared", "frequencies"))
+        distinct = copies.agg(F.min(_precedence()).alias("first"), *alike)
         self._sets = stage(distinct.withColumn("node", F.monotonically_increasing_id()), "sets")
-        self._crowds = stage(_crowds(self._sets, scheme), "crowds")
+        self._members = self._sliced(_crowds(self._sets, scheme))
 
     def pairs(self) -> DataFrame:
         """Every link between different sets, each set named by its smallest id: doc_id, other_id, similarity."""
-        tiles = self._meetings(self._crowds, self._sliced(self._crowds))
-        links = self._verified(tiles, _all_links, "node bigint, other bigint, similarity double").distinct()
+        tiles = _meetings(self._members, self._members)
+        links = self._verified(tiles, _all_links, "node bigint, other bigint, similarity double")
+        links = stage(links.distinct(), "links")
         names = self._sets.select("node", "first.doc_id")
-        named = lookup(lookup(links, names, "node"), names.toDF("other", "other_id"), "other")
+        named = salted_lookup(links, names, "node")
+        named = salted_lookup(named, names.toDF("other", "other_id"), "other", sample_from=links)
         is_ordered = F.coalesce(F.col("doc_id") <= F.col("other_id"), F.isnull("other_id"))
         ends = F.when(is_ordered, F.array("doc_id", "other_id")).otherwise(F.array("other_id", "doc_id"))
         return named.select(ends[0].alias("doc_id"), ends[1].alias("other_id"), "similarity")
@@ -75,9 +75,9 @@ class JaccardJoin:
         """
         roots = self._roots()
         sets = stage(_rooted(self._sets.select("set_digest", "first", "node"), roots), "rooted")
-        sets = shuffle_join(sets, sets.groupBy("root").agg(F.min("first").alias("leader")), "root")
+        sets = with_group_totals(sets, "root", F.min("first").alias("leader"))
         documents = self._profiles.select("doc_id", "text_hash", "n_shingles", "set_digest")
-        linkable = shuffle_join(documents.where("set_digest IS NOT NULL"), sets, "set_digest")
+        linkable = salted_lookup(documents.where("set_digest IS NOT NULL"), sets, "set_digest")
         alone = documents.where("set_digest IS NULL").withColumns({"first": _precedence(), "leader": _precedence()})
         return alone.unionByName(linkable.select(alone.columns)).select(
             "doc_id",
@@ -95,47 +95,33 @@ class JaccardJoin:
         tie the slices together. That settles a large group of near copies in linear time. Then the
         strays, which ended up outside their crowd's largest component, meet all its slices.
         """
-        members = self._sliced(self._crowds)
         every_slice = F.sequence(F.lit(0), F.col("n_slices") - 1)
         is_anchor = F.col("node").isin(F.col("pivot"), F.col("anchor"))
         slices = F.explode(F.when(is_anchor, every_slice).otherwise(F.array("slice"))).alias("slice")
-        tiles = members.select("pivot", slices, F.lit(0).alias("visit"), "node")
+        tiles = self._members.select("pivot", slices, F.lit(0).alias("visit"), "node")
         roots = connected_components(self._verified(tiles, _spanning_links, "node bigint, root bigint"))
 
-        large = stage(_rooted(members.where("n_slices > 1"), roots), "large-crowds")
+        large = stage(_rooted(self._members.where("n_slices > 1"), roots), "large-crowds")
         if large.isEmpty():
             return roots
         main = large.groupBy("pivot", "root").count().groupBy("pivot").agg(F.max_by("root", "count").alias("main"))
         # Even if the crowd's smallest set held all that a stray shares, the two may still be too far apart.
         may_link = (100 + self._percent) * F.col("n_shared") >= self._percent * (F.col("size") + F.col("least_size"))
-        strays = shuffle_join(large, main, "pivot").where((F.col("root") != F.col("main")) & may_link)
-        strays = stage(strays.select(self._crowds.columns), "strays")
-        if strays.isEmpty():
-            return roots
-        more = self._verified(self._meetings(strays, large), _spanning_links, "node bigint, root bigint")
-        return connected_components(roots.union(more))
+        strays = salted_lookup(large, stage(main, "main"), "pivot").where((F.col("root") != F.col("main")) & may_link)
+        tiles = _meetings(self._sliced(strays), large)
+        return connected_components(roots.union(self._verified(tiles, _spanning_links, "node bigint, root bigint")))
 
     def _sliced(self, crowds: DataFrame) -> DataFrame:
         """Add each member's ``slice``, and its crowd's ``n_slices``, random ``anchor`` and ``least_size``."""
         load = F.sum(F.least(F.col("n_shared") + _SET_OVERHEAD, F.lit(self._slice_shingles // 2)))
-        summary = crowds.groupBy("pivot").agg(
+        members = with_group_totals(
+            stage(crowds.select("pivot", "node", "size", "n_shared"), "crowds"),
+            "pivot",
             F.ceil(load / self._slice_shingles).alias("n_slices"),
             F.min_by("node", F.xxhash64("pivot", "node")).alias("anchor"),
             F.min("size").alias("least_size"),
         )
-        return shuffle_join(crowds, summary, "pivot").withColumn("slice", F.pmod(F.xxhash64("node"), "n_slices"))
-
-    def _meetings(self, visitors: DataFrame, members: DataFrame) -> DataFrame:
-        """Tiles in which each slice of a pivot's visitors meets each slice of its members."""
-        visitors = self._sliced(visitors).select("pivot", "node", "slice", "n_slices")
-        visitors = visitors.withColumnsRenamed({"slice": "visit", "n_slices": "n_visits"})
-
-        def copied(rows: DataFrame, others: DataFrame, count: str, name: str) -> DataFrame:
-            counted = shuffle_join(rows, others.select("pivot", count).distinct(), "pivot")
-            copies = counted.withColumn(name, F.explode(F.sequence(F.lit(0), F.col(count) - 1)))
-            return copies.select("pivot", "slice", "visit", "node")
-
-        return copied(visitors, members, "n_slices", "slice").union(copied(members, visitors, "n_visits", "visit"))
+        return stage(members.withColumn("slice", F.pmod(F.xxhash64("node"), "n_slices")), "members")
 
     def _verified(self, tiles: DataFrame, report: Callable[[pa.Table, int], pa.Table], schema: str) -> DataFrame:
         percent, keys = self._percent, ["pivot", "slice", "visit"]
@@ -172,6 +158,18 @@ def _rooted(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return lookup(rows, roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
+def _meetings(visitors: DataFrame, members: DataFrame) -> DataFrame:
+    """Tiles in which each slice of a pivot's visitors meets each slice of its members."""
+    visitors = visitors.withColumnsRenamed({"slice": "visit", "n_slices": "n_visits"})
+
+    def copied(rows: DataFrame, others: DataFrame, count: str, name: str) -> DataFrame:
+        counted = salted_lookup(rows, stage(others.select("pivot", count).distinct(), "counts"), "pivot")
+        copies = counted.withColumn(name, F.explode(F.sequence(F.lit(0), F.col(count) - 1)))
+        return copies.select("pivot", "slice", "visit", "node")
+
+    return copied(visitors, members, "n_slices", "slice").union(copied(members, visitors, "n_visits", "visit"))
+
+
 def _crowds(sets: DataFrame, scheme: PrefixScheme) -> DataFrame:
     """Distinct (pivot, node, size, n_shared): the set ``node`` holds a shared signature that has this pivot."""
 
@@ -192,12 +190,9 @@ def _crowds(sets: DataFrame, scheme: PrefixScheme) -> DataFrame:
 
     schema = "node bigint, size bigint, n_shared bigint, typicality double, signature bigint"
     held = stage(sets.select("node", "n_shingles", "shared", "frequencies").mapInArrow(sign, schema), "signatures")
-    pivots = (
-        held.groupBy("signature")
-        .agg(F.max(F.struct("typicality", "node")).node.alias("pivot"), F.count("*").alias("n_holders"))
-        .where("n_holders > 1")
-    )
-    return shuffle_join(held, pivots, "signature").select("pivot", "node", "size", "n_shared").distinct()
+    pivot = F.max(F.struct("typicality", "node")).node.alias("pivot")
+    gathered = with_group_totals(held, "signature", pivot, F.count("*").alias("n_holders"), having="n_holders > 1")
+    return gathered.select("pivot", "node", "size", "n_shared").distinct()
 
 
 def _similarities(tile: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
