@@ -14,7 +14,7 @@ from itertools import combinations, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextpick.operators.joins import shuffle_join
+from nextpick.operators.joins import salted_lookup, with_group_totals
 from nextpick.sources.workspace import stage
 
 BITS = 64
@@ -110,21 +110,22 @@ def _near_lists(distinct: DataFrame, radius: int, slice_rows: int) -> DataFrame:
 
     A bucket is cut into slices of about ``slice_rows``, and every two of its slices are compared as arrays.
     """
-    masks, bucket = F.array(*(F.lit(mask).cast("long") for mask in table_masks(radius))), ["table_no", "key"]
-    fingerprint = F.col("entry.fingerprint")
+    masks = F.array(*(F.lit(mask).cast("long") for mask in table_masks(radius)))
+    fingerprint, size = F.col("entry.fingerprint"), F.count("*").alias("size")
     entries = distinct.select(F.struct("*").alias("entry"), F.posexplode(masks).alias("table_no", "mask"))
-    entries = entries.select("entry", "table_no", fingerprint.bitwiseAND(F.col("mask")).alias("key"))
-    sizes = stage(entries.groupBy(*bucket).count().where("count > 1"), "buckets")
-    slice_no = F.pmod(F.xxhash64(fingerprint), F.ceil(F.col("count") / slice_rows))
-    slices = shuffle_join(entries, sizes, bucket).groupBy(*bucket, slice_no).agg(F.collect_list("entry").alias("own"))
-    slices = stage(slices.select(*bucket, "own"), "slices")
+    bucket = F.struct("table_no", fingerprint.bitwiseAND(F.col("mask")).alias("key")).alias("bucket")
+    entries = with_group_totals(entries.select("entry", bucket), "bucket", size, having="size > 1")
+    # As one key, so that Spark does not leave a bucket's slices together where the join put them.
+    place = F.struct("bucket", F.pmod(F.xxhash64(fingerprint), F.ceil(F.col("size") / slice_rows))).alias("place")
+    slices = entries.groupBy(place).agg(F.collect_list("entry").alias("own"))
+    slices = stage(slices.select("place.bucket", "own"), "slices")
 
     def belongs_here(other: Column) -> Column:
         """Near, and this is the first table in which the two share a bucket."""
         difference = fingerprint.bitwiseXOR(other.fingerprint)
         first_table = F.array_position(F.transform(masks, lambda mask: mask.bitwiseAND(difference) == 0), True) - 1
-        return F.bit_count(difference).between(1, radius) & (first_table == F.col("table_no"))
+        return F.bit_count(difference).between(1, radius) & (first_table == F.col("bucket.table_no"))
 
-    tiles = shuffle_join(slices, slices.withColumnRenamed("own", "others"), bucket).hint("rebalance")
-    compared = tiles.select("table_no", "others", F.explode("own").alias("entry"))
+    tiles = salted_lookup(slices, slices.toDF("bucket", "others"), "bucket").hint("rebalance")
+    compared = tiles.select("bucket", "others", F.explode("own").alias("entry"))
     return compared.select(fingerprint, F.filter("others", belongs_here).alias("near"))
