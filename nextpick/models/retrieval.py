@@ -1,14 +1,19 @@
 """Training the next-movie retrieval model into the form that ``movie_scoring`` applies."""
 
-from collections.abc import Callable
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextpick.models.checkpoints import Checkpoints
+from nextpick.models.descent import ShardWeights
+from nextpick.models.movie_scoring import retrieve
 from nextpick.models.retrieval_net import AGE_UNIT_DAYS, RetrievalNet
 from nextpick.models.stored import Layer, Net
 from nextpick.models.training import Schedule, Shards, embedding_table, layer_arrays, train
+from nextpick.operators.batches import matrix, vector_column
 
 
 def train_retrieval_net(
@@ -20,33 +25,41 @@ def train_retrieval_net(
     epochs: int,
     seed: int,
     schedule: Schedule,
-    evaluate: Callable[[DataFrame, Net], dict],
 ) -> tuple[DataFrame, Net]:
     """Train or resume, and return the movie vectors and the net.
 
     ``samples`` holds ``user_id``, ``event_no``, ``history``, ``label`` and ``example_age``, and
     ``vocabulary`` maps ``movie_id`` to ``label``. Movies in no sample keep their starting vectors.
-    ``evaluate(vectors, net)`` gives the figures of each epoch.
+    An epoch's logged accuracy is the share of the samples whose movie comes first in the whole vocabulary.
     """
     rows_used = {"input": F.col("history"), "output": F.array_append("history", F.col("label"))}
     shards = Shards.deal(samples, ["user_id", "event_no"], n_samples, rows_used, schedule)
     rows = vocabulary.select(F.explode(F.lit(list(net.tables))).alias("name"), F.col("label").alias("row"))
 
     def test(weights: DataFrame) -> dict:
-        return evaluate(*_exported(weights, vocabulary, net))
+        profiles = shards.run(net, weights, _profiles, "label bigint, example_age double, profile array<double>")
+        outputs = embedding_table(weights, "output", "movie_id", "output_vec")
+        best = retrieve(profiles, ["label"], outputs, _layers(weights, net), 1)
+        return best.selectExpr("avg(int(matches[0].id = label)) AS train_accuracy").first().asDict()
 
     train(net, shards, checkpoints, epochs, seed, rows, evaluate=test)
-    return _exported(checkpoints.best_weights(), vocabulary, net)
-
-
-def _exported(weights: DataFrame, vocabulary: DataFrame, net: RetrievalNet) -> tuple[DataFrame, Net]:
-    vectors = vocabulary
+    weights, vectors = checkpoints.best_weights(), vocabulary
     for table in net.tables:
         vectors = vectors.join(embedding_table(weights, table, "label", f"{table}_vec"), "label")
+    return vectors.selectExpr("movie_id", "input_vec", "output_vec", "float(0) AS bias", "label"), _layers(weights, net)
+
+
+def _profiles(weights: ShardWeights, samples: pa.Table) -> Iterator[pa.RecordBatch]:
+    for batch in samples.to_batches(10_000):
+        inputs = weights["input"][weights.locate("input", matrix(batch["history"], np.int64))]
+        profiles = vector_column(inputs.mean(axis=1, dtype=np.float64))
+        yield batch.select(["label", "example_age"]).append_column("profile", profiles)
+
+
+def _layers(weights: DataFrame, net: RetrievalNet) -> Net:
     arrays = layer_arrays(weights, net)
     arrays["weights1"][-1] /= AGE_UNIT_DAYS
-    layers = [
+    return [
         Layer("relu" if layer < net.n_layers else "none", arrays[f"weights{layer}"], arrays[f"bias{layer}"])
         for layer in range(1, net.n_layers + 1)
     ]
-    return vectors.selectExpr("movie_id", "input_vec", "output_vec", "float(0) AS bias", "label"), layers

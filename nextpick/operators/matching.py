@@ -59,7 +59,7 @@ def best_matches(
 ) -> DataFrame:
     """``keys`` and ``matches``: each row's best ``count`` entries as structs of id, score and details.
 
-    They are ordered by score rounded to ``decimals``, descending, then by id. ``keys`` must identify a row.
+    They are ordered by score rounded to ``decimals``, descending, then by id.
     """
     task = partial(match_batches, scorer, keys=keys, count=count, decimals=decimals)
     schema = matches_schema(rows, keys, catalogue, scorer)

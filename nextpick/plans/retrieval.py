@@ -1,5 +1,7 @@
 """Next-movie retrieval: training the model, and serving and evaluating stored ones."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +19,14 @@ from nextpick.operators.matching import explode_matches
 from nextpick.operators.ordering import dense_index, top_per_group
 from nextpick.operators.sequences import WINDOW_EVENTS, example_age, numbered_ratings, rating_events, window_samples
 from nextpick.plans.viewing import SPLIT_SEED, TRAIN_SHARE
+from nextpick.session import side_by_side
 from nextpick.sources.sinks import write_model_table, write_report, write_table
 from nextpick.sources.tables import read_input, read_model_table, read_table, table_path
 from nextpick.sources.workspace import scratch_folder, stage
 
 TOP_N = 20
 N_RETRIEVED = 100
-_SPLITS = ("train", "test")
+SHARDS = 8
 
 
 def train_retrieval(
@@ -34,7 +37,7 @@ def train_retrieval(
     train_share: float = TRAIN_SHARE,
     seed: int = SPLIT_SEED,
     input_format: str = "parquet",
-    shards: int = Schedule.shards,
+    shards: int = SHARDS,
     shard_events: int = Schedule.shard_events,
 ) -> DataFrame:
     """Train the retrieval model on the training users, and predict the best 20 movies for every window.
@@ -42,7 +45,7 @@ def train_retrieval(
     A stopped run goes on from its last checkpoint. The model is saved as the tables ``net_layers``
     and ``movie_vectors``, the latter with each movie's label, so ``model_dir`` works wherever a
     stored retrieval model is expected. The log has each epoch's loss, and how often the right movie
-    comes first in the whole vocabulary for the training and the test users.
+    comes first in the whole vocabulary.
     """
     events = stage(numbered_ratings(read_input(spark, ratings_path, "ratings", input_format)), "events")
     vocabulary = dense_index(events.select("movie_id").distinct(), "movie_id", "label")
@@ -53,22 +56,18 @@ def train_retrieval(
     )
     n_samples = training.where(F.col("event_no") > WINDOW_EVENTS).count()
     checkpoints, schedule = Checkpoints(spark, f"{model_dir}/checkpoints"), Schedule(shards, shard_events)
-
-    def predictions(vectors: DataFrame, net: Net, count: int) -> DataFrame:
-        keys = ["user_id", "event_no", "movie_id"]
-        best = movie_scoring.retrieve(movie_scoring.window_profiles(events, vectors, net), keys, vectors, net, count)
-        return best.select(*keys, split, "matches.id").toDF("user_id", "event_no", "target", "split", "top_movies")
-
-    def accuracies(vectors: DataFrame, net: Net) -> dict:
-        shares = (f"avg(int(top_movies[0] = target)) FILTER (WHERE split = '{s}') AS {s}_accuracy" for s in _SPLITS)
-        return predictions(stage(vectors, "vectors"), net, 1).selectExpr(*shares).first().asDict()
-
     vectors, net = train_retrieval_net(
-        samples, n_samples, vocabulary, RetrievalNet(), checkpoints, epochs, seed, schedule, accuracies
+        samples, n_samples, vocabulary, RetrievalNet(), checkpoints, epochs, seed, schedule
+    )
+    vectors, _ = side_by_side(
+        spark,
+        partial(write_model_table, vectors, model_dir, "movie_vectors"),
+        partial(write_model_table, nets_table(spark, {"retrieval": net}), model_dir, "net_layers"),
     )
-    vectors = write_model_table(vectors, model_dir, "movie_vectors")
-    write_model_table(nets_table(spark, {"retrieval": net}), model_dir, "net_layers")
-    return predictions(vectors, net, TOP_N)
+
+    keys = ["user_id", "event_no", "movie_id"]
+    best = movie_scoring.retrieve(movie_scoring.window_profiles(events, vectors, net), keys, vectors, net, TOP_N)
+    return best.select(*keys, split, "matches.id").toDF("user_id", "event_no", "target", "split", "top_movies")
 
 
 def evaluate_retrieval(spark: SparkSession, model_dir: str, ratings_path: str, output_dir: str) -> DataFrame:

@@ -40,9 +40,14 @@ class Limit(Enum):
         return limit
 
 
+def is_one_process(spark: SparkSession) -> bool:
+    """Whether driver and executor are the same JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def task_count(spark: SparkSession) -> int:
     """Tasks for compute-bound stages: one per core. A cluster may yet grow, so it gets at least its shuffle width."""
     context = spark.sparkContext
-    if context.master.startswith("local"):
+    if is_one_process(spark):
         return context.defaultParallelism
     return max(context.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

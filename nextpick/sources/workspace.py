@@ -11,6 +11,7 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from nextpick.session import temporary_settings
+from nextpick.settings import is_one_process
 from nextpick.sources.files import TransientFolder
 
 _run_folders: dict[tuple[str, str], TransientFolder] = {}
@@ -23,7 +24,7 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_one_process(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="nextpick-"))
     return context.getCheckpointDir()
