@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nextpick.sources.files import folder_bytes
 from nextpick.sources.tables import table_path
 
 SCHEMAS = {
@@ -9,8 +10,16 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
     "embeddings": "vec_id bigint, embedding array<double>",
 }
+_WORTH_DEALING_BYTES = range(2 << 20, 256 << 20)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One table from a folder that holds each as ``<table>.parquet``. Undeclared columns are not read."""
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
+    """One table from a folder that holds each as ``<table>.parquet``. Undeclared columns are not read.
+
+    A table of fewer files than cores may also have fewer row groups. If it is small, it is dealt out to all cores.
+    """
+    path, n_cores = table_path(data_dir, table), spark.sparkContext.defaultParallelism
+    rows = spark.read.schema(SCHEMAS[table]).parquet(path)
+    if len(rows.inputFiles()) < n_cores and folder_bytes(spark, path) in _WORTH_DEALING_BYTES:
+        return rows.repartition(n_cores)
+    return rows
