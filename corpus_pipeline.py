@@ -2,6 +2,9 @@
 
 Each stage takes the documents that the one before it kept. Its result is written as Parquet to the
 cluster's shared folder and read back, so a lost executor never repeats an earlier stage.
+
+Every stage reads whole texts, ignores columns beyond those of ``documents``, and gives no rows for an
+empty table. A row with a null or repeated id is a document like any other, and a null source is a source.
 """
 
 from functools import partial
@@ -31,7 +34,10 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest doc_id of each group of exact and near copies. Texts without words are in no group."""
+    """Keep the smallest doc_id of each group of exact and near copies. Texts without words are in no group.
+
+    A null id counts as the largest, and rows that repeat both id and text stay once.
+    """
     return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS))
 
 
@@ -41,12 +47,18 @@ def mask_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their target weights: a document appears up to three times, or not at all."""
+    """Bring the sources to their target weights: a document appears up to three times, or not at all.
+
+    Null and wordless texts add nothing to a mix and are left out.
+    """
     return mix_sources(docs, cycling_weight()).documents(docs.select(DOCUMENT_COLUMNS))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the token ids of every row, repeats included, into sequences of 1,024. One row per piece."""
+    """Pack the token ids of every row, repeats included, into sequences of 1,024. One row per piece.
+
+    A null or empty text is the end-of-document id alone.
+    """
     return pack_pieces(cut_pieces(docs)).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids"
     )
