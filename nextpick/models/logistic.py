@@ -8,9 +8,8 @@ import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from nextpick.models.errors import NoUsableRows
 from nextpick.operators.blocks import spread_for_fitting
@@ -52,7 +51,7 @@ class SparsePoints:
             raise NoUsableRows("There are no valid points to train on")
         width = max(1, positions.count())
         rows = spread_for_fitting(with_features(points, positions, width), n_points, REGRESSION_ROWS_PER_TASK)
-        return cls(stage(rows, "points"), n_points, width, positions)
+        return cls(stored_as_vectors(rows), n_points, width, positions)
 
     def __post_init__(self) -> None:
         if self.bytes_per_class > Limit.MODEL_BYTES.of(self.rows.sparkSession):
@@ -79,20 +78,21 @@ class SparsePoints:
 
 
 def with_features(points: DataFrame, positions: DataFrame, width: int) -> DataFrame:
-    """Replace ``feature_values`` by the vector ``features``. A feature without a position counts as 0."""
+    """Replace ``feature_values`` by ``features``, the fields of a sparse vector. One without a position counts as 0."""
     written = points.selectExpr("line_id", "inline(arrays_zip(feature_indices, feature_values)) AS (feature, value)")
     entries = F.sort_array(F.collect_list(F.struct("position", "value"))).alias("entries")
     lists = salted_lookup(written, positions, "feature").groupBy("line_id").agg(entries)
-    vector = sparse_vector(width, *(F.coalesce(f"entries.{name}", F.array()) for name in ("position", "value")))
+    vector = F.expr(
+        f"struct(0Y AS type, {width} AS size, CAST(coalesce(entries.position, array()) AS array<int>) AS indices, "
+        "coalesce(entries.value, array()) AS values)"
+    )
     placed = shuffle_join(points, lists, "line_id", "left")
     return placed.withColumn("features", vector).drop("entries", "feature_values")
 
 
-def sparse_vector(size: int, positions: Column, values: Column) -> Column:
-    """A Spark ML sparse vector. SQL has no constructor for one, but can read it from its JSON form."""
-    parts = {"type": F.lit(0), "size": F.lit(size), "indices": positions, "values": values}
-    vector = F.struct(*(part.alias(name) for name, part in parts.items())).alias("vector")
-    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT()))["vector"]
+def stored_as_vectors(rows: DataFrame) -> DataFrame:
+    """SQL has no constructor for a Spark ML vector, but its stored fields can be read back as one."""
+    return stage(rows, "points", read_as=rows.drop("features").schema.add("features", VectorUDT()))
 
 
 def finite_intercept(intercept: float) -> float:

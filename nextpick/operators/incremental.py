@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from nextpick.operators.pairs import Preferences, pair_sums
 from nextpick.operators.ratings import is_usable
 from nextpick.operators.similarity import COOCCURRENCE, with_audiences
-from nextpick.sources.versions import AppendTable, CounterTable
+from nextpick.sources.versions import CounterTable, SortedTable
 
 
 class CooccurrenceCounts:
@@ -22,7 +22,7 @@ class CooccurrenceCounts:
             spark, f"{path}/pair_counts", "item_i bigint, item_j bigint, n_both bigint", pair_key
         )
         self._movies = CounterTable(spark, f"{path}/movie_counts", "item bigint, n_users bigint", ["item"])
-        self._covered = AppendTable(spark, f"{path}/covered", "user bigint, item bigint")
+        self._covered = SortedTable(spark, f"{path}/covered", "user bigint, item bigint")
 
     def latest_version(self) -> int:
         return self._covered.latest_version()
@@ -33,7 +33,7 @@ class CooccurrenceCounts:
         if version <= latest:
             return
         arrived = ratings.where(is_usable()).selectExpr("user_id AS user", "movie_id AS item", "0 AS is_old")
-        earlier = self._covered.read(latest).join(arrived.select("user").distinct(), "user", "left_semi")
+        earlier = self._covered.rows_of(arrived, latest)
         affected = (
             arrived.unionByName(earlier.withColumn("is_old", F.lit(1)))
             .groupBy("user", "item")

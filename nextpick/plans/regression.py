@@ -14,6 +14,7 @@ from nextpick.models.logistic import (
     finite_intercept,
     fit_regression,
     predict,
+    stored_as_vectors,
     with_features,
 )
 from nextpick.operators.blocks import collect_model_part
@@ -73,6 +74,7 @@ def train_binary_regression(
     return predictions
 
 
+@frees_scratch
 def score_points(
     spark: SparkSession, model_dir: str, points_path: str, output_dir: str, input_format: str = "parquet"
 ) -> DataFrame:
@@ -87,7 +89,8 @@ def score_points(
         raise ValueError(f"{folder} holds a multinomial model; scoring needs a binary one")
     positions = spark.read.schema(POSITIONS_SCHEMA).parquet(f"{folder}/feature_positions")
     lines = ingest_points(spark, points_path, output_dir, input_format, allow_unlabelled=True)
-    rows = with_features(valid_rows(lines), positions, model.numFeatures).withColumn("label", F.expr(_BINARY_LABEL))
+    points = valid_rows(lines).withColumn("label", F.expr(_BINARY_LABEL))
+    rows = stored_as_vectors(with_features(points, positions, model.numFeatures))
     scored = write_table(_decisions(model, rows, "line_id", "label"), output_dir, "scored_points")
     counts = lines.selectExpr("count_if(status = 'ok') AS scored", "count_if(status != 'ok') AS skipped").first()
     write_report(spark, output_dir, model=folder, counts=counts.asDict())

@@ -42,12 +42,6 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
     file_system.create(location, True).close()
 
 
-def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted names of the complete folders directly under ``folder``."""
-    file_system, pattern = _locate(spark, f"{folder}/*/{COMPLETE_MARKER}")
-    return sorted(status.getPath().getParent().getName() for status in file_system.globStatus(pattern) or [])
-
-
 def file_names(spark: SparkSession, folder: str) -> set[str]:
     file_system, pattern = _locate(spark, f"{folder}/*")
     return {status.getPath().getName() for status in file_system.globStatus(pattern) or []}

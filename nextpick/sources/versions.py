@@ -7,17 +7,18 @@ Folders older than the newest snapshot are no longer read and are left to the ow
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextpick.sources.files import complete_subfolders, folder_bytes, mark_complete
+from nextpick.sources.files import file_names, folder_bytes, is_complete, mark_complete
 from nextpick.sources.sinks import write_table
 from nextpick.sources.tables import small_table
 
 CHANGES_PER_SNAPSHOT = 16
 _MAX_CHANGES = 512
+_MAX_PUSHED_VALUES = 1000
 _VERSION_FOLDER = re.compile(r"(\d{10})-(changes|snapshot)")
 
 
@@ -32,7 +33,7 @@ class AppendTable:
 
     def latest_version(self) -> int:
         """The newest complete version, -1 for a table that was never written."""
-        return max((version for version, _ in self._folders()), default=-1)
+        return next((version for version, _ in self._folders()), -1)
 
     def read(self, version: int | None = None, with_version: bool = False) -> DataFrame:
         """The rows as of ``version``, by default the newest."""
@@ -69,20 +70,20 @@ class AppendTable:
     def _merge(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         return snapshot.unionByName(changes)
 
-    def _folders(self) -> list[tuple[int, str]]:
-        matches = map(_VERSION_FOLDER.fullmatch, complete_subfolders(self.spark, self.path))
-        return [(int(match[1]), match[0]) for match in matches if match]
+    def _folders(self) -> Iterator[tuple[int, str]]:
+        """The complete folders, newest first. Each is looked into only when it is reached."""
+        matches = map(_VERSION_FOLDER.fullmatch, sorted(file_names(self.spark, self.path), reverse=True))
+        folders = ((int(match[1]), match[0]) for match in matches if match)
+        return ((number, name) for number, name in folders if is_complete(self.spark, f"{self.path}/{name}"))
 
     def _live_folders(self, version: int | None) -> tuple[list[str], list[str]]:
-        snapshot, changes = [], []
+        changes = []
         for number, name in self._folders():
-            if version is not None and number > version:
-                break
-            if name.endswith("snapshot"):
-                snapshot, changes = [name], []
-            else:
+            if version is None or number <= version:
+                if name.endswith("snapshot"):
+                    return [name], changes
                 changes.append(name)
-        return snapshot, changes
+        return [], changes
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -95,6 +96,22 @@ class AppendTable:
         mark_complete(self.spark, f"{self.path}/{name}")
 
 
+class SortedTable(AppendTable):
+    """An append table stored in the order of its first column, so that reading a few of its values skips the rest."""
+
+    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        super()._write(rows.sort(self.columns[0]), version, kind)
+
+    def rows_of(self, wanted: DataFrame, version: int) -> DataFrame:
+        """The rows as of ``version`` whose first column has a value that occurs in ``wanted``."""
+        key, rows = self.columns[0], self.read(version)
+        values = wanted.select(key).distinct()
+        listed = [value for (value,) in values.take(_MAX_PUSHED_VALUES + 1)]
+        if len(listed) <= _MAX_PUSHED_VALUES:
+            return rows.where(F.col(key).isin(listed))
+        return rows.join(values, key, "left_semi")
+
+
 class UpsertTable(AppendTable):
     """A table with one row per key, in which a changed row replaces the stored one."""
 

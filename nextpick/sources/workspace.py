@@ -9,6 +9,7 @@ from contextvars import ContextVar
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from nextpick.session import temporary_settings
 from nextpick.settings import is_one_process
@@ -26,7 +27,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not is_one_process(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="nextpick-"))
+    context.setCheckpointDir(TransientFolder(spark, f"file://{tempfile.gettempdir()}").path)
     return context.getCheckpointDir()
 
 
@@ -57,7 +58,9 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
         folder.discard()
 
 
-def stage(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
+def stage(
+    rows: DataFrame, purpose: str, partition_by: str | None = None, read_as: StructType | None = None
+) -> DataFrame:
     """Compute ``rows`` once and continue from the written table.
 
     This cuts lineage, lets later steps prune columns, and tells Spark the table's true size, so
@@ -65,7 +68,7 @@ def stage(rows: DataFrame, purpose: str, partition_by: str | None = None) -> Dat
     """
     path = scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(path, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(read_as or rows.schema).parquet(path)
 
 
 def staged_result(spark: SparkSession, purpose: str, compute: Callable[[], DataFrame]) -> DataFrame:

@@ -151,3 +151,12 @@ def test_a_late_rating_in_a_later_run_does_not_replace_a_newer_one(spark, tmp_pa
         ratings.keep_latest_ratings(spark, folder, str(tmp_path / "out")), [(1, 1, 2.0, 500), (1, 2, 3.0, 500)]
     )
     assert spark.read.parquet(f"{tmp_path}/out/unusable_ratings/*").count() == 1
+
+
+def test_a_few_wanted_keys_reach_the_scan_of_a_sorted_table(spark, tmp_path, capsys):
+    table = versions.SortedTable(spark, str(tmp_path), "key bigint, value bigint")
+    table.commit(spark.range(9000).selectExpr("id % 3000 AS key", "id AS value"), 0)
+    few, many = (table.rows_of(spark.range(count).toDF("key"), 0) for count in (2, 2000))
+    assert (few.count(), many.count()) == (6, 6000)
+    few.explain("formatted")
+    assert "PushedFilters: [In(key" in capsys.readouterr().out
