@@ -25,7 +25,7 @@ from nextpick.sources.workspace import short_lived_shuffles, stage, staged_resul
 
 # A slice of a crowd holds about this many shingles. Every set counts for some more, which bounds its sets too.
 _SLICE_SHINGLES = 1 << 18
-_SET_OVERHEAD = 512
+_SET_OVERHEAD = 1024
 _MATRIX_CELLS = 1 << 22
 
 
