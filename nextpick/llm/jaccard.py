@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from nextpick.llm.components import connected_components
 from nextpick.llm.prefixes import PrefixScheme
+from nextpick.llm.selection import chosen_rows, identity
 from nextpick.llm.shingles import shingle_profiles
 from nextpick.llm.texts import unpacked
 from nextpick.operators.batches import at_most, numbers
@@ -143,11 +144,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     Rows that repeat both id and text stay once.
     """
     components = near_duplicate_components(docs, shingle_words, percent)
-    dropped = components.where("NOT is_first").select(F.struct("doc_id", "text_hash").alias("key")).distinct()
-    text_hash = F.xxhash64(F.col("text").cast("string")).alias("text_hash")
-    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash).alias("key")
-    distinct = docs.select(key, F.struct("*").alias("row")).dropDuplicates(["key"])
-    return shuffle_join(distinct, dropped, "key", "left_anti").select("row.*")
+    firsts = components.where("is_first").select("doc_id", "text_hash").distinct()
+    return chosen_rows(docs, identity(), components, firsts)
 
 
 def _precedence() -> Column:

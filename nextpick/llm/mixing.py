@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nextpick.llm.selection import chosen_rows, identity
 from nextpick.operators.batches import numbers
-from nextpick.operators.joins import salted_lookup, shuffle_join
+from nextpick.operators.joins import salted_lookup
 from nextpick.operators.ordering import sums_before
 from nextpick.sources.tables import ddl, small_table
 from nextpick.sources.workspace import stage
@@ -27,8 +28,8 @@ class Mix:
     """The outcome of ``mix_sources``.
 
     ``usage`` has a row for each input row: doc_id, size, source_size, target (its source's), taken
-    (words, repeats counted) and source. ``stream`` has a row for each use of a document: doc_id,
-    source, text_hash, size, epoch and position, the number of words before it in the mix.
+    (words, repeats counted), source and text_hash. ``stream`` has a row for each use of a document:
+    doc_id, source, text_hash, size, epoch and position, the number of words before it in the mix.
     """
 
     usage: DataFrame
@@ -36,10 +37,7 @@ class Mix:
 
     def documents(self, docs: DataFrame) -> DataFrame:
         """The rows of the mixed table, all columns unchanged, each as often as the mix takes it."""
-        key = F.struct(*_identity()).alias("key")
-        distinct = docs.select(key, F.struct("*").alias("row")).dropDuplicates(["key"])
-        uses = self.stream.select(F.struct("doc_id", "source", "text_hash").alias("key"))
-        return shuffle_join(uses, distinct, "key").select("row.*")
+        return chosen_rows(docs, _identity(), self.usage, self.stream)
 
 
 def named_weights(weights: Mapping[str, float], default: float = 0.0) -> Column:
@@ -84,18 +82,13 @@ def mix_sources(docs: DataFrame, weight: Column, budget_share: float = 1.0, max_
     taken = F.filter(turns, lambda own: (own.finish < finish) | ((own.finish == finish) & (own.source_rank <= rank)))
     taken_words = (F.col("size") * F.coalesce(F.array_size(taken), F.lit(0))).alias("taken")
     return Mix(
-        queued.select("doc_id", "size", "source_size", "target", taken_words, "source"),
+        queued.select("doc_id", "size", "source_size", "target", taken_words, "source", "text_hash"),
         stream.select("doc_id", "source", "text_hash", "size", "epoch", F.col("words_before").alias("position")),
     )
 
 
 def _identity() -> list[Column]:
-    """What tells documents apart, even where ids are null or repeated."""
-    return [
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.col("source").cast("string").alias("source"),
-        F.xxhash64("text").alias("text_hash"),
-    ]
+    return [*identity(), F.col("source").cast("string").alias("source")]
 
 
 def _source_targets(sized: DataFrame, weight: Column, budget_share: float, max_epochs: int) -> DataFrame:

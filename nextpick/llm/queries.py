@@ -67,7 +67,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix as large as the corpus takes of each document, with up to three epochs of a source."""
-    return mix_sources(read_corpus_table(spark, data_dir, "documents"), cycling_weight()).usage
+    return mix_sources(read_corpus_table(spark, data_dir, "documents"), cycling_weight()).usage.drop("text_hash")
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nextpick.llm.selection import identity
 from nextpick.llm.texts import ROW_BYTES, packed, ranges, run_bounds, text_blocks, unpacked, utf8
 from nextpick.operators.batches import numbers, ragged, whole
 from nextpick.settings import task_count
@@ -51,8 +52,7 @@ def shingle_profiles(docs: DataFrame, shingle_words: int, percent: int) -> DataF
     These and ``set_digest``, which is equal for equal sets, are null unless ``percent`` of a
     document's shingles are shared, as it cannot be that similar to any other otherwise.
     """
-    text = F.col("text").cast("string")
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("text_hash"), utf8(text).alias("text"))
+    texts = docs.select(*identity(), utf8(F.col("text")).alias("text"))
     n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     n_ranges = max(task_count(docs.sparkSession), math.ceil(n_bytes / _RANGE_BYTES))
 

@@ -85,5 +85,5 @@ def test_every_stretch_of_the_stream_has_the_target_proportions(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]], ids=["no_rows", "no_words"])
 def test_nothing_to_mix(spark, rows):
     mix = mix_sources(table(spark, "documents", rows), queries.cycling_weight())
-    assert_same_rows(mix.usage, [(doc_id, 0, 0, 0.0, 0, None) for doc_id, _ in rows])
+    assert_same_rows(mix.usage.drop("text_hash"), [(doc_id, 0, 0, 0.0, 0, None) for doc_id, _ in rows])
     assert mix.stream.collect() == []
