@@ -1,8 +1,8 @@
 """Mixing sources to target weights by weighted fair queueing.
 
-Each source is a queue of its documents in shuffled order, repeated for a few epochs. A document's
-virtual finish time is the words of its queue up to and including it, divided by the source's target.
-Sorting all queues by that time interleaves them so that every stretch of the stream has the target
+Each source is a queue of its documents in shuffled order, repeated until it covers the source's target.
+A document's virtual finish time is the words of its queue up to and including it, divided by that target.
+Sorting all queues by this time interleaves them so that every stretch of the stream has the target
 proportions, and the stream is cut at the budget.
 """
 
@@ -51,8 +51,8 @@ def mix_sources(docs: DataFrame, weight: Column, budget_share: float = 1.0, max_
 
     ``weight`` is an expression over ``source``, ``source_size`` and ``source_rank``, which counts
     from 0 in code point order with the null source last. Sources share the budget by weight, but none
-    gets more than ``max_epochs`` times its size; the excess goes to the others. Each source falls
-    short of its target by less than one document, and the stream never exceeds the budget.
+    gets more than ``max_epochs`` times its size; the excess goes to the others. Each source misses its
+    target by less than one of its own documents, and the stream never exceeds the budget.
 
     A word is a run of anything but ASCII white space. Null and empty texts have size 0 and are never
     taken, nor are sources without a positive weight. Every row is a document, also one that is repeated
@@ -67,12 +67,16 @@ def mix_sources(docs: DataFrame, weight: Column, budget_share: float = 1.0, max_
     queued = _with_words_before(sized, shuffled).withColumn("queue", F.struct("source"))
     queued = salted_lookup(queued, sources, "queue")
 
+    earlier_words = F.col("words_before") - F.col("source_start")
+
     def turn(epoch: Column) -> Column:
-        served = epoch * F.col("source_size") + F.col("words_before") - F.col("source_start") + F.col("size")
+        served = epoch * F.col("source_size") + earlier_words + F.col("size")
         return F.struct((served / F.col("target")).alias("finish"), "source_rank", epoch.alias("epoch"))
 
-    epochs = F.when((F.col("size") > 0) & (F.col("target") > 0), F.sequence(F.lit(0), F.lit(max_epochs - 1)))
-    turns = F.transform(epochs, turn)
+    def is_queued(epoch: Column) -> Column:
+        return (F.col("size") > 0) & (epoch * F.col("source_size") + earlier_words < F.col("target"))
+
+    turns = F.transform(F.filter(F.lit(list(range(max_epochs))), is_queued), turn)
     entries = queued.select("doc_id", "source", "text_hash", "size", F.inline(turns))
     budget = budget_share * (sources.agg(F.sum("source_size")).first()[0] or 0)
     stream = _with_words_before(entries, [F.col("finish"), F.col("source_rank")])
@@ -80,7 +84,7 @@ def mix_sources(docs: DataFrame, weight: Column, budget_share: float = 1.0, max_
 
     finish, rank = stream.agg(F.max(F.struct("finish", "source_rank"))).first()[0] or (0.0, 0)
     taken = F.filter(turns, lambda own: (own.finish < finish) | ((own.finish == finish) & (own.source_rank <= rank)))
-    taken_words = (F.col("size") * F.coalesce(F.array_size(taken), F.lit(0))).alias("taken")
+    taken_words = (F.col("size") * F.size(taken)).alias("taken")
     return Mix(
         queued.select("doc_id", "size", "source_size", "target", taken_words, "source", "text_hash"),
         stream.select("doc_id", "source", "text_hash", "size", "epoch", F.col("words_before").alias("position")),

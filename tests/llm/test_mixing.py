@@ -15,6 +15,7 @@ ROWS = [
     *[(700, "one much repeated row", None, "a")] * 60,
     (None, prose(9, 1), None, None),
     (701, None, None, "wordless"),
+    (702, prose(30_000, 2), None, "one long text"),
 ]
 
 
@@ -46,7 +47,7 @@ def assert_meets_targets(usage, rows):
     for source, target in true_targets(source_sizes).items():
         own = by_source[source]
         assert all(row.source_size == source_sizes[source] and row.target == pytest.approx(target) for row in own)
-        assert -max(row.size for row in own) <= sum(row.taken for row in own) - target <= largest
+        assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own)
         epochs = {row.taken / row.size for row in own if row.size}
         assert epochs <= {0, 1, 2, 3} and max(epochs, default=0) - min(epochs, default=0) <= 1
     assert 0 <= sum(row.size - row.taken for row in usage) < largest
