@@ -109,7 +109,9 @@ class JaccardJoin:
         # Even if the crowd's smallest set held all that a stray shares, the two may still be too far apart.
         may_link = (100 + self._percent) * F.col("n_shared") >= self._percent * (F.col("size") + F.col("least_size"))
         strays = salted_lookup(large, stage(main, "main"), "pivot").where((F.col("root") != F.col("main")) & may_link)
-        tiles = _meetings(self._sliced(strays), large)
+        if (strays := self._sliced(strays)).isEmpty():
+            return roots
+        tiles = _meetings(strays, large)
         return connected_components(roots.union(self._verified(tiles, _spanning_links, "node bigint, root bigint")))
 
     def _sliced(self, crowds: DataFrame) -> DataFrame:
