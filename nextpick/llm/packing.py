@@ -121,8 +121,8 @@ def pack_pieces(pieces: DataFrame, window: int = 1024, shard_pieces: int = 20_00
         return rows.append_column("sequence_id", pa.array(sequence_ids)).append_column("offset", pa.array(offsets))
 
     schema = StructType(pieces.schema.fields[:]).add("sequence_id", "long").add("offset", "long")
-    shards = keyed.select(F.pmod(F.xxhash64("key", salt.cast("long")), F.lit(n_shards)).alias("shard"), "piece")
-    return shards.groupBy("shard").applyInArrow(place, schema)
+    shard = F.pmod(F.xxhash64("key", salt.cast("long")), F.lit(n_shards)).cast("int").alias("shard")
+    return keyed.select(shard, "piece").repartitionById(n_shards, "shard").groupBy("shard").applyInArrow(place, schema)
 
 
 def assemble_sequences(placed: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFrame:
