@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from tokenizers import Tokenizer
 
 from nextpick.llm.texts import packed, ranges, text_blocks, utf8
 from nextpick.llm.tokens import BlockTokenizer
@@ -25,8 +26,8 @@ from nextpick.sources.workspace import stage
 
 PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
-_BLOCK_BYTES = 32 << 20
-_DOCUMENTS_PER_BATCH = 1024
+_BLOCK_BYTES = 8 << 20
+_DOCUMENTS_PER_BATCH = 256
 
 
 class OpenWindows:
@@ -85,16 +86,18 @@ def cut_pieces(docs: DataFrame, window: int = 1024, tokenizer_path: str | None =
     by default ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
     """
     path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    definition = docs.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
+    # A worker keeps a broadcast between tasks. A tokenizer per task would leave its word cache behind each time.
+    shared = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_file(str(path)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = None
         for block in text_blocks(batches, _BLOCK_BYTES):
-            tokenizer = tokenizer or BlockTokenizer(definition.value)
+            tokenizer = tokenizer or BlockTokenizer(shared.value)
             encoded = tokenizer.encode(block["text"])
             for first in range(0, block.num_rows, _DOCUMENTS_PER_BATCH):
                 doc_ids = whole(block["doc_id"].slice(first, _DOCUMENTS_PER_BATCH))
                 yield _pieces(doc_ids, list(islice(encoded, len(doc_ids))), window, end_id)
+            pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), utf8(F.make_valid_utf8("text")).alias("text"))
     return texts.mapInArrow(cut, PIECE_SCHEMA)

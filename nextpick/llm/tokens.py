@@ -23,12 +23,12 @@ _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
 
 class BlockTokenizer:
-    """Encodes with a ``tokenizers`` JSON definition, adding no special tokens."""
+    """Encodes without adding special tokens, and turns the tokenizer's truncation and padding off."""
 
-    def __init__(self, definition: str):
+    def __init__(self, tokenizer: Tokenizer):
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer = tokenizer
         tokenizer.no_truncation()
         tokenizer.no_padding()
         vocabulary, added = tokenizer.get_vocab(), tokenizer.get_added_tokens_decoder()

@@ -24,7 +24,7 @@ TEXTS = st.lists(st.sampled_from([*FRAGMENTS, "the", "Word", "<", "<|endoftext|>
 @cache
 def tokenizers(name="byte_bpe_50k.json"):
     definition = Path(os.environ["TOKENIZER_DIR"], name).read_text()
-    return Tokenizer.from_str(definition), BlockTokenizer(definition)
+    return Tokenizer.from_str(definition), BlockTokenizer(Tokenizer.from_str(definition))
 
 
 def true_ids(text):
