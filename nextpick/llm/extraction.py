@@ -93,13 +93,13 @@ def _judged_blocks(blocks: list[Block]) -> tuple[list[Block], bool]:
 def _nearest_kept(blocks: list[Block], labels: list[Label], is_marked: bool) -> list[Block | None]:
     """For each block, the nearest decided block before it if that one is good, else None.
 
-    A block in the same container counts as nearer than any other, so a box of links does not cut a text in two.
+    A sibling with the same tag counts as nearer than any other, so a box of links does not cut a text in two.
     """
-    nearest, by_container, found = blocks[0] if is_marked else None, {}, []
+    nearest, siblings, found = blocks[0] if is_marked else None, {}, []
     for block, label in zip(blocks, labels):
-        found.append(by_container.get(block.container, nearest))
+        found.append(siblings.get((block.container, block.tag), nearest))
         if label in (Label.GOOD, Label.BAD):
-            nearest = by_container[block.container] = block if label is Label.GOOD else None
+            nearest = siblings[block.container, block.tag] = block if label is Label.GOOD else None
     return found
 
 
