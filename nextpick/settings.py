@@ -41,7 +41,7 @@ class Limit(Enum):
 
 
 def is_one_process(spark: SparkSession) -> bool:
-    """Whether driver and executor are the same JVM."""
+    """Whether the whole application runs in one JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
