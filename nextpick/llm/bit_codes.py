@@ -7,22 +7,29 @@ bounds the error. Only vectors that may be among the nearest within that bound a
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextpick.llm.texts import packed, unpacked
 from nextpick.operators.batches import at_most, matrix, numbers
 from nextpick.operators.ordering import top_per_group
-from nextpick.settings import task_count
+from nextpick.sources.files import open_in_task
 from nextpick.sources.workspace import stage
 
-_MIN_BLOCKS = 8
-_BLOCK_BYTES = 32 << 20
+# The order of scanning decides which rare neighbours are missed, so none of these sizes comes from the cluster.
+_MIN_FILES = 8
+_FILE_BYTES = 64 << 20
+_BLOCK_BYTES = 16 << 20
+_MIN_TASKS = 1024
+_TASK_QUERIES = 2048
+_TASK_VECTORS = 1 << 24
 # The best estimates, this many per neighbour wanted, are measured first to learn how near is near.
 _FIRST_GUESSES = 4
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -54,7 +61,9 @@ class Quantiser:
         codes = packed(bits.ravel(), bits.shape[1] * np.arange(len(bits) + 1))
         return {"code": codes, "radius": pa.array(radii), "alignment": pa.array(alignments)}
 
-    def estimates(self, block: pa.Table, queries: np.ndarray, confidence: float) -> Iterator[tuple[np.ndarray, ...]]:
+    def estimates(
+        self, block: pa.Table | pa.RecordBatch, queries: np.ndarray, confidence: float
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each query, its estimated squared distances to a block of codes, and their lower bounds."""
         width, radii, alignments = len(self.centre), numbers(block["radius"]), numbers(block["alignment"])
         bits = np.unpackbits(unpacked(block["code"])[0].reshape(len(block), -1), axis=1, count=width)
@@ -69,9 +78,10 @@ class Quantiser:
 
 @dataclass(frozen=True)
 class BitCodeIndex:
-    """A stored table of (vec_id, embedding, code, radius, alignment) and its quantiser."""
+    """Parquet files of (vec_id, embedding, code, radius, alignment) in the shared folder, and their quantiser."""
 
-    rows: DataFrame
+    files: tuple[str, ...]
+    n_vectors: int
     quantiser: Quantiser
 
     @classmethod
@@ -83,7 +93,8 @@ class BitCodeIndex:
         counts. Other columns are ignored.
         """
         usable = stage(_usable(vectors), "vectors")
-        width = usable.agg(F.mode(F.size("embedding"), deterministic=True)).first()[0] or 1
+        widths = usable.groupBy(F.size("embedding").alias("width")).count()
+        width, n_vectors = widths.orderBy(F.desc("count"), "width").first() or (1, 0)
         usable = usable.where(F.size("embedding") == width)
         means = dict(usable.select(F.posexplode("embedding")).groupBy("pos").avg("col").collect())
         # Rounded, so that the order of summing cannot flip a bit from one run to the next.
@@ -95,7 +106,9 @@ class BitCodeIndex:
                 yield pa.record_batch(columns | quantiser.encode(matrix(batch["embedding"])))
 
         schema = "vec_id bigint, embedding array<double>, code binary, radius double, alignment double"
-        return cls(stage(usable.mapInArrow(encode, schema), "codes"), quantiser)
+        n_files = max(_MIN_FILES, math.ceil(n_vectors * 8 * width / _FILE_BYTES))
+        codes = usable.repartition(n_files, "vec_id").sortWithinPartitions("vec_id").mapInArrow(encode, schema)
+        return cls(tuple(sorted(map(unquote, stage(codes, "codes").inputFiles()))), n_vectors, quantiser)
 
     def search(
         self, queries: DataFrame, k: int = 10, confidence: float = 2.5, block_bytes: int = _BLOCK_BYTES
@@ -104,26 +117,26 @@ class BitCodeIndex:
 
         The score is the exact distance, and ties go to the smaller id. ``confidence`` is the width of
         the error bound in standard deviations; the default misses under one neighbour in a hundred.
-        Index and queries are both cut into blocks of ``block_bytes``, and a task holds one of each.
         An empty index or no queries give no rows.
+
+        The index is not shuffled. A task holds a group of queries and reads a shard of the files past
+        them, ``block_bytes`` at a time, so that every block is pruned by the nearest found so far.
         """
-        quantiser, width = self.quantiser, len(self.quantiser.centre)
+        quantiser, files, width = self.quantiser, self.files, len(self.quantiser.centre)
         queries = stage(_usable(queries).where(F.size("embedding") == width), "queries")
         block_rows = max(1, block_bytes // (8 * width + 512))
-        n_blocks = max(_MIN_BLOCKS, math.ceil(self.rows.count() / block_rows))
-        n_query_blocks = max(1, math.ceil(queries.count() / block_rows))
-
-        def tiled(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
-            copies = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).cast("int"))
-            copies = copies.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-            return copies.repartition(task_count(rows.sparkSession), "block", "turn").groupBy("block", "turn")
-
-        stored = tiled(self.rows, "block", n_blocks, "turn", n_query_blocks)
-        asked = tiled(queries, "turn", n_query_blocks, "block", n_blocks)
-        found = stored.cogroup(asked).applyInArrow(
-            lambda block, questions: _nearest_in_block(quantiser, k, confidence, block, questions),
-            "query_id bigint, vec_id bigint, score double",
-        )
+        n_groups = max(1, math.ceil(queries.count() / min(block_rows, _TASK_QUERIES)))
+        n_shards = min(len(files), math.ceil(max(_MIN_TASKS / n_groups, self.n_vectors / _TASK_VECTORS)))
+
+        def scan(asked: pa.Table) -> pa.Table:
+            blocks = _blocks(files[asked["shard"][0].as_py() :: n_shards], block_rows)
+            return _nearest_in_blocks(quantiser, k, confidence, blocks, asked)
+
+        group = F.pmod(F.xxhash64("vec_id"), F.lit(n_groups))
+        asked = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
+        asked = asked.withColumn("task", (group * n_shards + F.col("shard")).cast("int"))
+        tasks = asked.repartitionById(n_groups * n_shards, "task").groupBy("task")
+        found = tasks.applyInArrow(scan, "query_id bigint, vec_id bigint, score double")
         ranked = top_per_group(found, ["query_id"], ["score", "vec_id"], k)
         return ranked.select("query_id", F.col("rank_no").alias("rank"), "vec_id", "score")
 
@@ -135,20 +148,47 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(is_usable).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
-def _nearest_in_block(quantiser: Quantiser, k: int, confidence: float, block: pa.Table, queries: pa.Table) -> pa.Table:
-    if not len(block) or not len(queries):
-        return _FOUND.empty_table()
-    block = block.sort_by("vec_id")
-    ids, vectors, targets = numbers(block["vec_id"], np.int64), matrix(block["embedding"]), matrix(queries["embedding"])
-    estimates, n_guesses, found = quantiser.estimates(block, targets, confidence), _FIRST_GUESSES * k, []
-    for query_id, target, (estimated, lowest) in zip(numbers(queries["vec_id"], np.int64), targets, estimates):
-        is_wanted = ids != query_id
-        if len(ids) > n_guesses:
-            guesses = np.argpartition(np.where(is_wanted, estimated, np.inf), n_guesses)[:n_guesses]
-            is_wanted &= lowest <= np.sort(np.square(vectors[guesses] - target).sum(axis=1))[k - 1]
-            is_wanted[guesses] = True
-        chosen = np.flatnonzero(is_wanted)
-        distances = np.sqrt(np.square(vectors[chosen] - target).sum(axis=1))
-        best = np.argsort(distances, kind="stable")[:k]
-        found.append((np.full(len(best), query_id), ids[chosen[best]], distances[best]))
-    return pa.table([np.concatenate(column) for column in zip(*found)], _FOUND)
+class _Neighbours:
+    """One query's ``k`` nearest among the vectors that have been measured, nearest first."""
+
+    def __init__(self, query_id: int, target: np.ndarray, k: int):
+        self.query_id, self._target, self._k = query_id, target, k
+        self.ids, self.distances = np.empty(0, np.int64), np.empty(0)
+
+    def rerank(self, ids: np.ndarray, vectors: np.ndarray, estimated: np.ndarray, lowest: np.ndarray) -> None:
+        """Measure those vectors of a block whose lower bound lets them be among the nearest."""
+        chosen, n_guesses = np.flatnonzero((lowest <= self._reach()) & (ids != self.query_id)), _FIRST_GUESSES * self._k
+        if len(chosen) > n_guesses:
+            guesses, others = np.split(chosen[np.argpartition(estimated[chosen], n_guesses)], [n_guesses])
+            self._measure(ids[guesses], vectors[guesses])
+            chosen = others[lowest[others] <= self._reach()]
+        self._measure(ids[chosen], vectors[chosen])
+
+    def _reach(self) -> float:
+        """The squared distance to beat, a little widened so that rounding loses no tie."""
+        return self.distances[-1] ** 2 * (1 + 1e-9) if len(self.ids) == self._k else math.inf
+
+    def _measure(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+        ids = np.concatenate([self.ids, ids])
+        distances = np.concatenate([self.distances, np.sqrt(np.square(vectors - self._target).sum(axis=1))])
+        best = np.lexsort((ids, distances))[: self._k]
+        self.ids, self.distances = ids[best], distances[best]
+
+
+def _blocks(files: Iterable[str], block_rows: int) -> Iterator[pa.RecordBatch]:
+    for file_system, path in map(open_in_task, files):
+        with pq.ParquetFile(path, filesystem=file_system) as file:
+            yield from file.iter_batches(block_rows, use_threads=False)
+
+
+def _nearest_in_blocks(
+    quantiser: Quantiser, k: int, confidence: float, blocks: Iterable[pa.RecordBatch], queries: pa.Table
+) -> pa.Table:
+    targets = matrix(queries["embedding"])
+    found = [_Neighbours(query_id, target, k) for query_id, target in zip(queries["vec_id"].to_pylist(), targets)]
+    for block in blocks:
+        ids, vectors = numbers(block["vec_id"], np.int64), matrix(block["embedding"])
+        for neighbours, (estimated, lowest) in zip(found, quantiser.estimates(block, targets, confidence)):
+            neighbours.rerank(ids, vectors, estimated, lowest)
+    rows = ((np.full(len(own.ids), own.query_id), own.ids, own.distances) for own in found)
+    return pa.table([np.concatenate(column) for column in zip(*rows)], _FOUND)
