@@ -2,8 +2,10 @@
 
 import re
 from collections import Counter
+from collections.abc import Container
 from enum import IntEnum
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
 
@@ -37,14 +39,31 @@ _BLOCK_TAGS = _CONTAINER_TAGS | HEADING_TAGS | _SIBLING_TAGS | _TEXT_TAGS
 
 # Words in class, id and role attributes.
 _FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement adverts aside banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies copyright dialog foot footer header masthead menu modal nav navbar navigation
-    newsletter notice pagination popup promo related replies reply share sidebar social sponsor sponsored
-    subscribe""".split()
+    """ad ads advert advertisement advertising adverts alertdialog aside banner breadcrumb breadcrumbs comment
+    commentlist comments complementary consent contentinfo cookie cookies copyright dialog foot footer gdpr header
+    masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo related replies
+    reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar""".split()
 )
 _CONTENT_NAMES = frozenset("article content entry main post story".split())
 # These describe the layout around an element, as in "has-sidebar", not the element.
 _LAYOUT_NAMES = frozenset("has layout no with without".split())
+# Furniture with one of these tags or names may instead wrap the whole article, as "content-sidebar-wrap" does.
+_WRAPPER_TAGS = frozenset(["article", "form"])
+_WRAPPER_NAMES = _CONTENT_NAMES | {"container", "wrap", "wrapper"}
+# The head of a page holds a title without wrapping anything.
+_PAGE_HEAD_NAMES = frozenset(["banner", "header", "masthead"])
+# In source code, names are those of syntax highlighting, such as "comment".
+_CODE_TAGS = frozenset(["code", "pre"])
+
+# Headings that open the readers' comments: with their number, as an invitation, or the bare word.
+_COMMENTS = "(?:reader )?(?:comments?|responses?|repl(?:y|ies)|kommentare?|commentaires?|comentarios?)"
+_COMMENTS_HEADING = re.compile(
+    rf"(?:\d+|leave a|add a|post a|schreibe einen|laisser un|deja un) {_COMMENTS}(?: (?:on|to) [\"“].*)?"
+    rf"|{_COMMENTS} ?\(\d+\)|(?P<bare>(?:reader )?comments|kommentare|commentaires|comentarios):?",
+    re.IGNORECASE,
+)
+# With less text than this above it, such a heading is a counter in the byline, and the article is yet to come.
+_BYLINE_CHARS = 100
 
 _MARKUP = re.compile(
     r"""<(?:(?P<slash>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>=]++|=)*+)>?"""
@@ -65,11 +84,14 @@ class _Element(NamedTuple):
     region: Region
     is_unseen: bool
     is_link: bool
+    is_code: bool
     # The number of the nearest container, and the number that text directly in this element gets.
     inner_container: int
     container: int
     # The region that a heading gets here: the header of an article holds its title.
     heading_region: Region
+    # The element's own number, if it is marked as furniture but may be a wrapper.
+    suspect: int | None = None
 
 
 def page_blocks(html: str) -> list[Block]:
@@ -77,6 +99,12 @@ def page_blocks(html: str) -> list[Block]:
 
     References are decoded and white space is collapsed. One ``<br>`` is a space, and two end the block.
     """
+    page = _read_page(html, wrappers=())
+    wrappers = page.wrappers()
+    return _read_page(html, wrappers).blocks if wrappers else page.blocks
+
+
+def _read_page(html: str, wrappers: Container[int]) -> "_Page":
     page, position = _Page(), 0
     while markup := _MARKUP.search(html, position):
         page.add_text(html[position : markup.start()])
@@ -87,10 +115,10 @@ def page_blocks(html: str) -> list[Block]:
             if not markup["attributes"].endswith("/"):
                 position = _RAW_TEXT_ENDS[tag].search(html, position).end()
         elif tag:
-            page.open(tag, markup["attributes"], position)
+            page.open(tag, markup["attributes"], position, position in wrappers)
     page.add_text(html[position:])
     page.end_block()
-    return page.blocks
+    return page
 
 
 class _Page:
@@ -98,11 +126,27 @@ class _Page:
 
     def __init__(self):
         self.blocks: list[Block] = []
-        self._elements = [_Element("", "", Region.UNMARKED, False, False, 0, 0, Region.UNMARKED)]
+        self._elements = [_Element("", "", Region.UNMARKED, False, False, False, 0, 0, Region.UNMARKED)]
         self._open_counts = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
         self._after_break = False
+        self._chars_since_title = 0
+        # For each possible wrapper, how many blocks came before its start and its end; -1 while it is open.
+        self._suspects: dict[int, list[int]] = {}
+
+    def wrappers(self) -> set[int]:
+        """The elements that were taken for furniture, though they hold the title and most of the text."""
+        titles = [block.tag == "h1" for block in self.blocks]
+        if any(is_title and block.region != Region.FURNITURE for is_title, block in zip(titles, self.blocks)):
+            return set()
+        n_titles = list(accumulate(titles, initial=0))
+        n_chars = list(accumulate((len(block.text) - block.link_chars for block in self.blocks), initial=0))
+        return {
+            number
+            for number, (start, end) in self._suspects.items()
+            if n_titles[end] > n_titles[start] and 2 * (n_chars[end] - n_chars[start]) > n_chars[-1]
+        }
 
     def add_text(self, text: str) -> None:
         element = self._elements[-1]
@@ -115,10 +159,10 @@ class _Page:
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             element = self._elements[-1]
-            self.blocks.append(Block(text, self._link_chars, element.block_tag, element.region, element.container))
+            self._add_block(Block(text, self._link_chars, element.block_tag, element.region, element.container))
         self._pieces, self._link_chars, self._after_break = [], 0, False
 
-    def open(self, tag: str, attributes: str, number: int) -> None:
+    def open(self, tag: str, attributes: str, number: int, is_wrapper: bool) -> None:
         if tag in _BLOCK_TAGS or tag == "br" and self._after_break:
             self.end_block()
         if tag in _BLOCK_TAGS:
@@ -129,8 +173,10 @@ class _Page:
             self._pieces.append(" ")
             self._after_break = True
         elif tag not in _VOID_TAGS and not (tag in _UNSEEN_TAGS and attributes.endswith("/")):
-            self._elements.append(_child(self._elements[-1], tag, attributes, number))
+            self._elements.append(_child(self._elements[-1], tag, attributes, number, is_wrapper))
             self._open_counts[tag] += 1
+            if self._elements[-1].suspect:
+                self._suspects[number] = [len(self.blocks), -1]
 
     def close(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:
@@ -141,26 +187,56 @@ class _Page:
         while self._open_counts[tag]:
             if self._elements[-1].tag in _BLOCK_TAGS:
                 self.end_block()
-            closed = self._elements.pop().tag
-            self._open_counts[closed] -= 1
-            if closed == tag:
+            closed = self._elements.pop()
+            self._open_counts[closed.tag] -= 1
+            if closed.suspect:
+                self._suspects[closed.suspect][1] = len(self.blocks)
+            if closed.tag == tag:
                 break
 
+    def _add_block(self, block: Block) -> None:
+        """A heading that opens the comments is furniture, and so is the rest of the element that it stands in."""
+        if block.tag in HEADING_TAGS and _opens_comments(block):
+            block = block._replace(region=Region.FURNITURE)
+            if self._chars_since_title >= _BYLINE_CHARS:
+                parent = self._elements[-2]
+                self._elements[-2] = parent._replace(region=Region.FURNITURE, heading_region=Region.FURNITURE)
+        elif block.tag == "h1":
+            self._chars_since_title = 0
+        elif block.region != Region.FURNITURE:
+            self._chars_since_title += len(block.text) - block.link_chars
+        self.blocks.append(block)
+
+
+def _opens_comments(heading: Block) -> bool:
+    """A title is no such heading, nor is the bare word within an article, where it may name a section."""
+    match = heading.tag != "h1" and _COMMENTS_HEADING.fullmatch(heading.text)
+    return bool(match) and not (match["bare"] and heading.region == Region.ARTICLE)
+
 
-def _child(parent: _Element, tag: str, attribute_text: str, number: int) -> _Element:
+def _child(parent: _Element, tag: str, attribute_text: str, number: int, is_wrapper: bool) -> _Element:
     attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(attribute_text)}
-    names = _names(attributes) if attributes and tag not in ("html", "body") else set()
-    furniture = (names & _FURNITURE_NAMES) | ({tag} & _FURNITURE_TAGS)
+    is_code = parent.is_code or tag in _CODE_TAGS
+    in_heading = (tag if tag in _BLOCK_TAGS else parent.block_tag) in HEADING_TAGS
+    if in_heading:
+        # A heading's id spells its own words, and its link to that id leads nowhere else.
+        attributes.pop("id", None)
+        if attributes.get("href", "").startswith("#"):
+            del attributes["href"]
+    is_named = attributes and tag not in ("html", "body") and not (is_code and tag not in _BLOCK_TAGS)
+    names = _names(attributes) - ({"header"} if in_heading else set()) if is_named else set()
+    furniture = set() if is_wrapper else (names & _FURNITURE_NAMES) | ({tag} & _FURNITURE_TAGS)
     is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
     is_unseen = parent.is_unseen or is_hidden or tag in _UNSEEN_TAGS
     is_link = parent.is_link or tag == "a" and "href" in attributes
     if tag not in _BLOCK_TAGS:
-        return parent._replace(tag=tag, is_unseen=is_unseen or bool(furniture), is_link=is_link)
+        is_unseen |= bool(furniture)
+        return parent._replace(tag=tag, is_unseen=is_unseen, is_link=is_link, is_code=is_code, suspect=None)
 
     region = parent.heading_region if tag in HEADING_TAGS else parent.region
     if tag == "main" or attributes.get("role") == "main":
         region = max(region, Region.CONTENT)
-    elif furniture and not (tag in HEADING_TAGS and furniture == {"header"}):
+    elif furniture:
         region = Region.FURNITURE
     elif region != Region.FURNITURE and (tag == "article" or attributes.get("itemprop") == "articleBody"):
         region = Region.ARTICLE
@@ -168,7 +244,11 @@ def _child(parent: _Element, tag: str, attribute_text: str, number: int) -> _Ele
         region = max(region, Region.CONTENT)
     heading_region = parent.region if furniture == {"header"} and parent.region == Region.ARTICLE else region
     inner_container = number if tag in _CONTAINER_TAGS else parent.inner_container
-    return _Element(tag, tag, region, is_unseen, is_link, inner_container, parent.inner_container, heading_region)
+    may_wrap = tag in _WRAPPER_TAGS or names & _WRAPPER_NAMES and not furniture & _PAGE_HEAD_NAMES
+    suspect = number if furniture and may_wrap else None
+    return _Element(
+        tag, tag, region, is_unseen, is_link, is_code, inner_container, parent.inner_container, heading_region, suspect
+    )
 
 
 def _names(attributes: dict[str, str]) -> set[str]:

@@ -61,12 +61,55 @@ def test_layout_names_and_an_articles_own_header_do_not_hide_the_text():
     assert main_text(page) == "Flood\nShort."
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        '<form id="page">{}</form>',
+        '<div class="content-sidebar-wrap">{}</div>',
+        '<article class="post tag-social comments-open">{}</article>',
+        '<form><div class="container sidebar-left">{}',
+    ],
+)
+def test_a_wrapper_that_looks_like_furniture_does_not_hide_the_text(wrapper):
+    inner = f'{LINKS}<div><h1>Flood</h1><p>{FIRST}</p></div><div class="sidebar-content"><p>{SECOND}</p></div>'
+    assert main_text(f"<header><h1>The Daily</h1></header>{wrapper.format(inner)}") == f"Flood\n{FIRST}"
+
+
+def test_furniture_with_a_title_and_much_text_is_no_wrapper_beside_the_article():
+    comments = f'<div class="comments-container"><h1>Your say</h1>{f"<p>{SECOND}</p>" * 9}</div>'
+    head = f'<div class="header-wrap"><h1>The Daily</h1><p>{SECOND}</p></div>'
+    assert main_text(f"<article><h1>Flood</h1><p>{FIRST}</p></article>{comments}") == f"Flood\n{FIRST}"
+    assert main_text(f"{head}<article><p>Short.</p></article>") == "Short."
+
+
+@pytest.mark.parametrize("heading", ["Comments", "12 comments", "Kommentare (3)", "<b>Leave a reply</b>"])
+@pytest.mark.parametrize("section", ["<div>{}</div>", "{}"])
+def test_comments_are_known_by_their_heading_alone(heading, section):
+    comments = section.format(f"<h3>{heading}</h3><div><h4>Jo</h4><p>{SECOND}</p></div><p>{SECOND}</p>")
+    assert main_text(f"<main><h1>Flood</h1><p>{FIRST}</p>{comments}</main>") == f"Flood\n{FIRST}"
+
+
+def test_a_count_of_comments_above_the_text_does_not_end_it():
+    page = f"<article><h1>Flood</h1><p>By the desk</p><h4>12 comments</h4><p>{FIRST}</p></article>"
+    assert main_text(page) == f"Flood\nBy the desk\n{FIRST}"
+
+
+def test_an_articles_own_sections_and_code_are_not_taken_for_furniture():
+    page = (
+        '<article><h1>3 replies</h1><h2 id="comments"><a class="header" href="#comments">Comments</a></h2>'
+        f'<p>{FIRST}</p><pre>x = 1 <span class="comment"># one</span></pre></article>'
+    )
+    assert main_text(page) == f"3 replies\nComments\n{FIRST}\nx = 1 # one"
+
+
 def test_references_white_space_and_sloppy_markup():
     page = '<ARTICLE><P title="a>b">a &amp;amp; &lt;b&gt;\n\t&#233;<b>x</b>y<br>1 < 2<br> <br>next<li>one<li>two &am'
     assert main_text(page) == "a &amp; <b> éxy 1 < 2\nnext\none\ntwo &am"
 
 
-@pytest.mark.parametrize("unit", ["<div>", "<", "<a b='", '<a b="', "<!--", "</b>", "<script>", "&#9", "<p><b>x"])
+@pytest.mark.parametrize(
+    "unit", ["<div>", "<", "<a b='", '<a b="', "<!--", "</b>", "<script>", "&#9", "<p><b>x", "<form><h1>x"]
+)
 def test_broken_pages_take_linear_time(unit):
     start = time.process_time()
     main_text(unit * 100_000)
