@@ -14,7 +14,16 @@ _LOOK_ALIKES = {
 }
 # Soft hyphen, zero-width spaces and joiners, direction marks and the byte order mark.
 _INVISIBLE = "".join(map(chr, (0x00AD, 0x200B, 0x200C, 0x200D, 0x200E, 0x200F, 0x2060, 0xFEFF)))
-_DIGIT_NAMES = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
+# The digits 0 to 9 by language, and the German, French and Spanish words for "." and "@".
+_DIGIT_NAMES = {
+    "en": "zero one two three four five six seven eight nine".split(),
+    "de": "null eins zwei drei vier fünf sechs sieben acht neun".split(),
+    "fr": "zéro un deux trois quatre cinq six sept huit neuf".split(),
+    "es": "cero uno dos tres cuatro cinco seis siete ocho nueve".split(),
+}
+_OTHER_DOTS = "punkt|point|punto"
+_OTHER_ATS = "arobase|arroba"
+_DIGITS = {name: str(digit) for names in _DIGIT_NAMES.values() for digit, name in enumerate(names)}
 
 
 class Edit(NamedTuple):
@@ -59,25 +68,41 @@ def _plain_forms() -> dict[int, str]:
     return forms
 
 
+def _dictated(match: re.Match) -> str:
+    """The number that a run of digit names and words for "dot" spells."""
+    return "".join(_DIGITS.get(word, ".") for word in re.findall(r"\w+|\.", match[0].casefold()))
+
+
 def _transducers() -> tuple[Transducer, ...]:
     forms = _plain_forms()
     # One range stands for the characters beyond U+FFFF, which a character class would try one by one.
     homoglyph = "[" + "".join(chr(code) for code in forms if code <= 0xFFFF) + "\U00010000-\U0001ffff]"
-    digit_name = "|".join(_DIGIT_NAMES)
+    digit_name = "|".join(_DIGIT_NAMES["en"])
+    # Outside English, only a run of names is a number: alone, "un" or "dos" is an everyday word.
+    any_name, initials = rf"(?:{'|'.join(_DIGITS)})\b", "".join(sorted({name[0] for name in _DIGITS}))
+    dictated = rf"\b(?=[{initials}]){any_name}(?:(?: (?:dot|{_OTHER_DOTS}) |, |[ .-]){any_name})++"
     opening, closing = r" {0,2}[\[({<] ?", r" ?[\])}>] {0,2}"
-    dot = rf"{opening}(?:dot|\.){closing}|(?<=\w) dot (?=\w)"
+    dot = rf"{opening}(?:dot|{_OTHER_DOTS}|\.){closing}|(?<=\w) dot (?=\w)"
     # A bare "at" is an ordinary word, as in "sold at example.com", unless the dot after it is disguised too.
-    at = rf"{opening}(?:at|@){closing}| @ (?=[\w-]++(?:\.[a-z]|{dot}))| at (?=[\w.-]++(?:{dot})[a-z])"
+    at = rf"{opening}(?:at|{_OTHER_ATS}|@){closing}| (?:{_OTHER_ATS}) "
+    at += rf"| @ (?=[\w-]++(?:\.[a-z]|{dot}))| at (?=[\w.-]++(?:{dot})[a-z])"
+    # A bare "point" is an ordinary word too, unless it stands in a domain that has no dot yet.
+    bare_dot = rf" (?:{_OTHER_DOTS}) "
     flags = re.IGNORECASE | re.ASCII
     return (
         Transducer(re.compile(f"[{_INVISIBLE}][{_INVISIBLE}]*"), lambda _: ""),
         Transducer(re.compile(f"{homoglyph}{homoglyph}*"), lambda match: match[0].translate(forms)),
+        Transducer(re.compile(dictated, re.IGNORECASE), _dictated),
         Transducer(
             re.compile(rf"\b(?:({digit_name})\b(?:[ -](?=(?:{digit_name})\b))?|plus (?=\d|(?:{digit_name})\b))", flags),
-            lambda match: str(_DIGIT_NAMES.index(match[1].lower())) if match[1] else "+",
+            lambda match: _DIGITS[match[1].lower()] if match[1] else "+",
+        ),
+        Transducer(
+            re.compile(rf"(?=[ \[({{<][ \[({{<adp@.])(?:({at})|{dot})", flags), lambda match: "@" if match[1] else "."
         ),
         Transducer(
-            re.compile(rf"(?=[ \[({{<][ \[({{<ad@.])(?:({at})|{dot})", flags), lambda match: "@" if match[1] else "."
+            re.compile(rf"@[\w-]++(?:{bare_dot}[\w-]++)++", flags),
+            lambda match: re.sub(bare_dot, ".", match[0], flags=flags),
         ),
     )
 

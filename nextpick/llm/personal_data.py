@@ -21,6 +21,7 @@ _AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_NEXT_WORD = re.compile(r"[ ().-]* [A-Za-z]+")
 
 
 class Span(NamedTuple):
@@ -75,7 +76,7 @@ def find_spans(text: str) -> list[Span]:
     """The identifiers of one text, by kind in the order of ``KINDS``, then by place.
 
     Plain spans of one kind are leftmost and do not overlap. A disguised span is added unless it lies
-    within a plain one of its kind.
+    within a plain one of its kind, or adds only the next word to it, as "one" in "... 4444 one day".
     """
     plain, spans = PlainText(text), []
     for kind, detect in _DETECTORS.items():
@@ -84,12 +85,16 @@ def find_spans(text: str) -> list[Span]:
         for place in detect(plain.text) if plain.text != text else ():
             start, end = plain.source_span(*place)
             n_before = bisect_right(found, start, key=lambda span: span.start)
-            if not n_before or found[n_before - 1].end < end:
+            if not n_before or _adds_to(found[n_before - 1], text, start, end):
                 added.append(Span(kind, start, end, True))
         spans += sorted(found + added)
     return spans
 
 
+def _adds_to(plain: Span, text: str, start: int, end: int) -> bool:
+    return plain.end < end and not (plain.start == start and _NEXT_WORD.fullmatch(text, plain.end, end))
+
+
 def masked(text: str) -> str:
     """The text with a tag such as ``<EMAIL>`` for each identifier; overlapping ones share the first one's tag."""
     pieces, position = [], 0

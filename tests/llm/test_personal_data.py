@@ -59,6 +59,12 @@ def test_plain_spans_are_those_of_the_patterns_and_always_stay(text):
         ("email", "j\u043e@ex\u0430mple.\u043erg"),
         ("email", "ｊｏ＠ｅｘａｍｐｌｅ．ｏｒｇ"),
         ("email", "𝐣𝐨\u200b@\u200bexample {dot} org"),
+        ("email", "jo arroba example punto org"),
+        ("email", "jo [arobase] mail point example point org"),
+        ("email", "jo (at) example (Punkt) org"),
+        ("ip", "uno nueve dos punto cero punto dos punto siete"),
+        ("card", "vier, eins, eins, eins 1111 1111 1111"),
+        ("phone", "plus trois trois un Zéro zéro 00 00 fünf-null"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "one nine two dot zero dot two dot seven"),
         ("ip", "١٩٢.٠.٢.٧"),
@@ -72,6 +78,12 @@ def test_a_disguise_is_found_at_its_exact_place(kind, disguise):
     assert find_spans(before + disguise + after) == [(kind, len(before), len(before + disguise), True)]
 
 
+@pytest.mark.parametrize("after", [" one day", ". Two rang", " un jour", " point taken", ", at this point we left"])
+@pytest.mark.parametrize(("plain", "tag"), [("+1 555 010 4444", "<PHONE>"), ("jo@example.org", "<EMAIL>")])
+def test_an_everyday_word_after_an_identifier_stays(plain, tag, after):
+    assert masked(f"Try {plain}{after}") == f"Try {tag}{after}"
+
+
 @pytest.mark.parametrize(
     "text",
     ["sold at example.org", "meet at noon. One or two came", "someone phoned", "a polka dot dress", "1.2.3.256", "ſix"],
