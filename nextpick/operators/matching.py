@@ -16,6 +16,8 @@ from nextpick.operators.ordering import top_per_group
 from nextpick.sources.tables import ddl
 
 _CELLS_PER_STEP = 1 << 19
+# Numpy is slow to take the maxima of fewer column groups than this.
+_MIN_GROUPS = 128
 NO_MATCH = -np.inf
 
 
@@ -130,7 +132,7 @@ def _best_of_both(left: pa.Table, right: pa.Table, count: int) -> pa.Table:
 def _best_cells(scores: np.ndarray, count: int, decimals: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, column and ascending sort key of each row's best cells, in order; the lower column wins ties."""
     # The best cells of ``count`` groups of columns are ``count`` different cells, so the least of them is a floor.
-    n_groups = min(scores.shape[1], 3 * count)
+    n_groups = min(scores.shape[1], max(3 * count, _MIN_GROUPS))
     peaks = scores[:, : scores.shape[1] // n_groups * n_groups].reshape(len(scores), -1, n_groups).max(axis=1)
     kth = max(n_groups - count, 0)
     cutoff = np.partition(peaks, kth, axis=1)[:, kth] - 2 * 10.0**-decimals
