@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from nextpick.models.forest import Forest
 from nextpick.models.logistic import REGRESSION_ROWS_PER_TASK
 from nextpick.operators.blocks import spread_for_fitting
-from nextpick.session import in_parallel
+from nextpick.session import in_parallel, side_by_side
 
 # Defaults of the settings that are passed on to the trees, and to the regression.
 TREE_DEFAULTS = {
@@ -233,7 +233,6 @@ class TreeLogisticClassifier(Estimator, _TreeLogisticParams, DefaultParamsReadab
 
     def _fit_regression(self, dataset: DataFrame, trees: GBTClassificationModel, n_rows: int) -> "TreeLogisticModel":
         model = self._copyValues(TreeLogisticModel(trees))
-        # Behind this shuffle the leaves are worked out once, not again for each of the regression's first passes.
         combined = spread_for_fitting(model.combineFeatures(dataset), n_rows, REGRESSION_ROWS_PER_TASK)
         model.regression = self._regression().fit(combined)
         return model
@@ -333,16 +332,22 @@ class _ModelWriter(MLWriter):
         self.model = model
 
     def saveImpl(self, path: str) -> None:
-        self.model.trees.save(f"{path}/trees")
-        self.model.regression.save(f"{path}/regression")
+        side_by_side(
+            self.sparkSession,
+            lambda: self.model.trees.save(f"{path}/trees"),
+            lambda: self.model.regression.save(f"{path}/regression"),
+        )
         DefaultParamsWriter.saveMetadata(self.model, path, self.sparkSession)
 
 
 class _ModelReader(MLReader):
     def load(self, path: str) -> TreeLogisticModel:
         metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
-        model = TreeLogisticModel(
-            GBTClassificationModel.load(f"{path}/trees"), LogisticRegressionModel.load(f"{path}/regression")
+        trees, regression = side_by_side(
+            self.sparkSession,
+            lambda: GBTClassificationModel.load(f"{path}/trees"),
+            lambda: LogisticRegressionModel.load(f"{path}/regression"),
         )
+        model = TreeLogisticModel(trees, regression)
         DefaultParamsReader.getAndSetParams(model._resetUid(metadata["uid"]), metadata)
         return model

@@ -29,8 +29,13 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def spread_for_fitting(rows: DataFrame, n_rows: int, min_rows_per_task: int) -> DataFrame:
-    """Deal out rows that a Spark ML fit passes over many times, into no more tasks than repay their overhead."""
-    return rows.repartition(min(task_count(rows.sparkSession), n_rows // min_rows_per_task + 1))
+    """Deal out rows that a Spark ML fit passes over many times, into no more tasks than repay their overhead.
+
+    Rows that can keep every core busy, and lie in enough files to do so, are not shuffled.
+    """
+    n_cores = task_count(rows.sparkSession)
+    n_tasks = min(n_cores, n_rows // min_rows_per_task + 1)
+    return rows if n_tasks == n_cores <= len(rows.inputFiles()) else rows.repartition(n_tasks)
 
 
 def collect_if_small(table: DataFrame, row_bytes: int, limit: Limit = Limit.BROADCAST_BYTES) -> pa.Table | None:

@@ -1,13 +1,15 @@
 """Indexing text columns by frequency."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+from pyspark.ml.feature import StringIndexer, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextpick.operators.blocks import collect_if_small
 from nextpick.operators.joins import salted_lookup
 from nextpick.operators.ordering import sums_before
+from nextpick.settings import Limit
 from nextpick.sources.workspace import stage
 
 # Allows for the copies of a label that a query plan and its tasks hold.
@@ -35,6 +37,17 @@ def index_labels(index: DataFrame, columns: Sequence[str]) -> dict[str, list[str
     return labels
 
 
+def fit_indexer(rows: DataFrame, outputs: Mapping[str, str]) -> StringIndexerModel:
+    """The frequency index as a Spark ML stage, from each text column to its output. Unseen texts share one index.
+
+    The stage holds all categories, so their number is checked first.
+    """
+    n_categories = rows.unpivot([], list(outputs), "column_name", "category").distinct().count()
+    if n_categories * _LABEL_BYTES > Limit.BROADCAST_BYTES.of(rows.sparkSession):
+        raise ValueError(f"The text features have too many distinct values for one model: {n_categories}")
+    return StringIndexer(inputCols=list(outputs), outputCols=list(outputs.values()), handleInvalid="keep").fit(rows)
+
+
 def assemble_features(rows: DataFrame, features: Sequence[str], text_columns: Sequence[str]) -> DataFrame:
     """Add ``features``, an array of the columns with each text replaced by its frequency index.
 

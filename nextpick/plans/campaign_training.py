@@ -7,7 +7,7 @@ from itertools import product
 from operator import and_
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from nextpick.functions.draws import draw_split
 from nextpick.models.errors import NoUsableRows, empty_without_rows
 from nextpick.models.tree_lr import TREE_DEFAULTS, TreeLogisticClassifier, TreeLogisticModel
 from nextpick.operators.blocks import spread_for_fitting
-from nextpick.operators.categories import frequency_index, index_labels
+from nextpick.operators.categories import fit_indexer
 from nextpick.operators.metrics import overall_auc
 from nextpick.plans.campaign import FEATURES, TEXT_FEATURES, leaf_report, usable_calls, validate_calls
 from nextpick.session import in_parallel, side_by_side
@@ -40,15 +40,11 @@ class CallEncoder:
 
     @classmethod
     def fit(cls, calls: DataFrame) -> "CallEncoder":
-        labels = index_labels(frequency_index(calls, TEXT_FEATURES), TEXT_FEATURES)
-        if labels is None:
-            raise ValueError("The text features have too many distinct values for trees to split on")
+        indices = {name: f"{name}_index" for name in TEXT_FEATURES}
+        indexer = fit_indexer(calls, indices)
+        labels = dict(zip(TEXT_FEATURES, map(list, indexer.labelsArray)))
         if not all(labels.values()):
             raise NoUsableRows("There are no usable calls to train on")
-        indices = {name: f"{name}_index" for name in TEXT_FEATURES}
-        indexer = StringIndexerModel.from_arrays_of_labels(
-            list(labels.values()), TEXT_FEATURES, list(indices.values()), "keep"
-        )
         assembler = VectorAssembler(inputCols=[indices.get(name, name) for name in FEATURES], outputCol="features")
         return cls(labels, [indexer, assembler])
 

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from nextpick.models.forest import Forest, Split
 from nextpick.models.tree_lr import TreeLogisticClassifier, TreeLogisticModel
+from nextpick.operators.blocks import spread_for_fitting
 from nextpick.plans import campaign_training
 from nextpick.plans.campaign import FEATURES, usable_calls
+from nextpick.settings import Limit, task_count
 from nextpick.sources.sinks import write_csv
 from nextpick.sources.tables import read_table, table_path
+from nextpick.sources.workspace import stage
 from tests.support import assert_same_rows, pairwise_auc, report_in, rows_of, run_sql, table_rows
 
 
@@ -133,6 +136,30 @@ def test_routing_with_awkward_categories_nulls_and_a_lone_leaf(spark):
     assert (forest.leaves[3].sql(), forest.leaves[3].words()) == ("true", "")
 
 
+def test_each_text_feature_has_only_its_own_categories(spark, small_dir, tmp_path):
+    calls = usable_calls(read_table(spark, small_dir, "campaign_calls"))
+    campaign_training.CallEncoder.fit(calls).transform(calls).write.parquet(f"{tmp_path}/encoded")
+    encoded, rows = spark.read.parquet(f"{tmp_path}/encoded"), calls.collect()
+    for feature in encoded.schema["features"].metadata["ml_attr"]["attrs"]["nominal"]:
+        counts = Counter(row[feature["name"].removesuffix("_index")] for row in rows)
+        assert feature["vals"][:-1] == sorted(counts, key=lambda value: (-counts[value], value))
+
+
+def test_too_many_categories_are_refused(spark, small_dir, set_limits):
+    set_limits({Limit.BROADCAST_BYTES: 10 << 10})
+    with pytest.raises(ValueError, match="too many distinct values"):
+        campaign_training.CallEncoder.fit(usable_calls(read_table(spark, small_dir, "campaign_calls")))
+
+
+def test_only_few_or_badly_spread_rows_are_shuffled_for_fitting(spark):
+    n_cores = task_count(spark)
+    one_file, many_files = (stage(spark.range(0, 1000, 1, n_files), "rows") for n_files in (1, n_cores))
+    assert spread_for_fitting(many_files, 1000, 1) is many_files
+    for rows, min_rows_per_task, n_tasks in ((one_file, 1, n_cores), (many_files, 2000, 1)):
+        dealt = spread_for_fitting(rows, 1000, min_rows_per_task)
+        assert dealt.select(F.spark_partition_id()).distinct().count() == n_tasks
+
+
 def test_training_job_from_csv(spark, medium_dir, tmp_path):
     calls = read_table(spark, medium_dir, "campaign_calls")
     write_csv(calls, str(tmp_path), "csv", ";")
