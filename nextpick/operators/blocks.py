@@ -8,7 +8,7 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from nextpick.operators.batches import loads
@@ -38,6 +38,14 @@ def spread_for_fitting(rows: DataFrame, n_rows: int, min_rows_per_task: int) ->
     return rows if n_tasks == n_cores <= len(rows.inputFiles()) else rows.repartition(n_tasks)
 
 
+def numbered_groups(rows: DataFrame, key: str, n_groups: int) -> GroupedData:
+    """Group rows by an int column that runs from 0 to ``n_groups`` - 1, and give each group a task of its own.
+
+    Beyond ``Limit.GROUP_TASKS`` the groups share tasks evenly, and a task still holds one at a time.
+    """
+    return rows.repartitionById(min(n_groups, Limit.GROUP_TASKS.of(rows.sparkSession)), key).groupBy(key)
+
+
 def collect_if_small(table: DataFrame, row_bytes: int, limit: Limit = Limit.BROADCAST_BYTES) -> pa.Table | None:
     """The table's rows, or None if they exceed the limit."""
     max_rows = _rows_within(limit, table, row_bytes)
