@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from nextpick.llm.texts import packed, unpacked
 from nextpick.operators.batches import at_most, matrix, numbers
+from nextpick.operators.blocks import numbered_groups
 from nextpick.operators.ordering import top_per_group
 from nextpick.sources.files import open_in_task
 from nextpick.sources.workspace import stage
@@ -135,7 +136,7 @@ class BitCodeIndex:
         group = F.pmod(F.xxhash64("vec_id"), F.lit(n_groups))
         asked = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
         asked = asked.withColumn("task", (group * n_shards + F.col("shard")).cast("int"))
-        tasks = asked.repartitionById(n_groups * n_shards, "task").groupBy("task")
+        tasks = numbered_groups(asked, "task", n_groups * n_shards)
         found = tasks.applyInArrow(scan, "query_id bigint, vec_id bigint, score double")
         ranked = top_per_group(found, ["query_id"], ["score", "vec_id"], k)
         return ranked.select("query_id", F.col("rank_no").alias("rank"), "vec_id", "score")

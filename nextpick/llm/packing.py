@@ -21,6 +21,7 @@ from tokenizers import Tokenizer
 from nextpick.llm.texts import packed, ranges, text_blocks, utf8
 from nextpick.llm.tokens import BlockTokenizer
 from nextpick.operators.batches import numbers, whole
+from nextpick.operators.blocks import numbered_groups
 from nextpick.operators.joins import salt_count
 from nextpick.sources.workspace import stage
 
@@ -125,7 +126,7 @@ def pack_pieces(pieces: DataFrame, window: int = 1024, shard_pieces: int = 20_00
 
     schema = StructType(pieces.schema.fields[:]).add("sequence_id", "long").add("offset", "long")
     shard = F.pmod(F.xxhash64("key", salt.cast("long")), F.lit(n_shards)).cast("int").alias("shard")
-    return keyed.select(shard, "piece").repartitionById(n_shards, "shard").groupBy("shard").applyInArrow(place, schema)
+    return numbered_groups(keyed.select(shard, "piece"), "shard", n_shards).applyInArrow(place, schema)
 
 
 def assemble_sequences(placed: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFrame:

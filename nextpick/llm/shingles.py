@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from nextpick.llm.selection import identity
 from nextpick.llm.texts import ROW_BYTES, packed, ranges, run_bounds, text_blocks, unpacked, utf8
 from nextpick.operators.batches import numbers, ragged, whole
+from nextpick.operators.blocks import numbered_groups
 from nextpick.settings import task_count
 
 # Documents are numbered within their block by 16 bits.
@@ -62,7 +63,7 @@ def shingle_profiles(docs: DataFrame, shingle_words: int, percent: int) -> DataF
 
     # Sorted, a task that runs again forms the same blocks, whose other messages may already have been read.
     questions = texts.sortWithinPartitions("text_hash", "doc_id").mapInArrow(ask, _MESSAGE)
-    answers = questions.repartitionById(n_ranges, "hash_range").groupBy("hash_range").applyInArrow(_answers, _MESSAGE)
+    answers = numbered_groups(questions, "hash_range", n_ranges).applyInArrow(_answers, _MESSAGE)
     return answers.groupBy("block").applyInArrow(lambda messages: _profiles(messages, percent), _PROFILE)
 
 

@@ -10,6 +10,8 @@ from nextpick.llm import queries, queries_sql
 from nextpick.llm.components import connected_components
 from nextpick.llm.jaccard import JaccardJoin, drop_near_duplicates, near_duplicate_components
 from nextpick.llm.prefixes import PrefixScheme
+from nextpick.llm.shingles import shingle_profiles
+from nextpick.settings import Limit
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, table, with_clutter, words
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
@@ -107,6 +109,13 @@ def test_components_of_chains_stars_and_random_links(spark):
     assert_same_rows(found, [(node, root) for node, root in roots.items() if node != root])
 
 
+def test_hash_ranges_may_share_tasks(spark, set_limits):
+    docs = documents(spark, [edited(prose(100, n % 5), n % 3, n) for n in range(30)])
+    expected = rows_of(shingle_profiles(docs, 5, 80))
+    set_limits({Limit.GROUP_TASKS: 3})
+    assert sorted(rows_of(shingle_profiles(docs, 5, 80))) == sorted(expected)
+
+
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     one, other, third = prose(50, 1), prose(50, 2), prose(50, 3)
     rows = [(None, one), (5, one), (5, one), (8, one + " x"), (5, other), *[(None, third)] * 2, (6, ""), (7, "")]

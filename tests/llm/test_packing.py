@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 from nextpick.llm import queries
 from nextpick.llm.packing import assemble_sequences, best_fit, cut_pieces, pack_pieces
 from nextpick.llm.tokens import BlockTokenizer
+from nextpick.settings import Limit
 from tests.llm.corpus import ODD_TEXTS, prose, table, with_clutter
 from tests.support import table_rows
 
@@ -97,3 +98,11 @@ def test_odd_rows_across_many_shards(spark, tiny_limits):
 
 def test_an_empty_table(spark):
     assert assemble_sequences(pack_pieces(cut_pieces(table(spark, "documents", [])))).collect() == []
+
+
+def test_shards_that_share_tasks_are_packed_alike(spark, set_limits):
+    pieces = spark.range(2000).selectExpr("id AS doc_id", "0L AS start", "1 + pmod(xxhash64(id), 1024) AS length")
+    expected = sorted(pack_pieces(pieces, shard_pieces=100).collect())
+    set_limits({Limit.GROUP_TASKS: 3})
+    placed = pack_pieces(pieces, shard_pieces=100).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted(row[:-1] for row in placed) == expected and {row.task for row in placed} == {0, 1, 2}
