@@ -4,51 +4,125 @@ A user with a million items links half a trillion pairs, nearly all of which los
 to a pair depends only on which of them hold each item, so every item gets a *mask*: the list of its
 heavy users, however many there are. Among pairs that no other user links, items with the same mask all
 prefer the same few partners. Those shortlists, and the pairs of the ordinary users, hold every winner.
-"""
 
-from dataclasses import replace
+The pairs of the ordinary users never become rows either. A task gets a block of items with the baskets
+that hold them, counts all their pairs, and sends on only those that can still win.
+"""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextpick.functions.numbers import rounded_order
-from nextpick.operators.joins import lookup, salted_lookup
-from nextpick.operators.ordering import top_per_group
-from nextpick.operators.pairs import Preferences, both_directions, pair_sums
+from nextpick.operators.batches import numbers, ragged
+from nextpick.operators.blocks import spread
+from nextpick.operators.joins import lookup, salted_lookup, shuffle_join
+from nextpick.operators.ordering import sums_before, top_per_group
+from nextpick.operators.pairs import Preferences, both_directions, pair_sums, product_steps
 from nextpick.operators.similarity import COOCCURRENCE, item_similarity
 from nextpick.settings import Limit
 from nextpick.sources.workspace import stage
 
 SIMILARITY_DECIMALS = 9
 _SHARED_HEAVY_USERS = "size(array_intersect(mask_i, mask_j))"
+_BYTES_PER_PAIR = 256
 
 
 def top_neighbours(preferences: Preferences, count: int) -> DataFrame:
     """``item_i``, ``item_j``, ``n_both``, ``similarity`` and ``rank_no``; the lower ``item_j`` wins ties."""
-    heavy_users = _heavy_users(preferences)
-    if heavy_users is not None:
-        contenders = _contenders(preferences, heavy_users, count)
-    else:
+    spark = preferences.rows.sparkSession
+    if preferences.n_items <= min(Limit.TILE_ITEMS.of(spark), Limit.HEAVY_USER_ITEMS.of(spark)):
         contenders = item_similarity(preferences, "cooccurrence")
+    else:
+        contenders = _contenders(preferences, count)
     order = [rounded_order(F.col("similarity"), SIMILARITY_DECIMALS).desc(), "item_j"]
     return top_per_group(contenders, ["item_i"], order, count)
 
 
-def _heavy_users(preferences: Preferences) -> DataFrame | None:
-    limit = Limit.HEAVY_USER_ITEMS.of(preferences.rows.sparkSession)
-    if preferences.n_items <= limit:
-        return None
-    sizes = preferences.rows.groupBy("user").count().where(F.col("count") > limit)
-    heavy_users = stage(sizes.selectExpr("user", "true AS is_heavy"), "heavy-users")
-    return None if heavy_users.isEmpty() else heavy_users
+def _contenders(preferences: Preferences, count: int) -> DataFrame:
+    """A superset of the winning pairs, in which those have their exact figures."""
+    rows, spark = preferences.rows, preferences.rows.sparkSession
+    block_pairs = max(1, Limit.BLOCK_BYTES.of(spark) // _BYTES_PER_PAIR)
+    sizes = rows.groupBy("user").agg(F.count("*").alias("size"))
+    sizes = stage(sizes.withColumn("is_heavy", F.col("size") > Limit.HEAVY_USER_ITEMS.of(spark)), "basket-sizes")
+    flagged = stage(salted_lookup(rows, sizes, "user"), "sized")
+    mask = F.expr("sort_array(collect_list(user)) AS mask")
+    totals = flagged.groupBy("item").agg(F.count("*").alias("n"), F.expr("sum(if(is_heavy, 0, size)) AS n_pairs"))
+    totals = totals.join(flagged.where("is_heavy").groupBy("item").agg(mask), "item", "left").withColumns(
+        {"mask": F.coalesce("mask", F.array()), "is_popular": F.col("n_pairs") > block_pairs}
+    )
+    running = {"code": F.lit(1), "pairs_before": F.expr("if(is_popular, 0, n_pairs)")}
+    items = stage(sums_before(stage(totals, "item-totals"), [], ["item"], running), "item-masks")
+
+    block = f"if(is_popular, NULL, pairs_before div {block_pairs}) AS block"
+    coded = items.selectExpr("item", "code", "n", "size(mask) AS n_heavy", block)
+    entries = salted_lookup(flagged.where("NOT is_heavy AND size > 1").select("user", "item"), coded, "item")
+    pairs = _ordinary_pairs(stage(entries.drop("item"), "coded"), count)
+    if not sizes.where("is_heavy").isEmpty():
+        proposed = _heavy_pairs(flagged, items, count).withColumn("n_both", F.lit(0))
+        pairs = pairs.unionByName(proposed).groupBy("code_i", "code_j").agg(F.sum("n_both").alias("n_both"))
+    for side in "ji":
+        pairs = lookup(pairs, _one_side(items, side, "code", "item", "n", "mask"), f"code_{side}")
+    exact = pairs.withColumn("n_both", F.expr(f"n_both + {_SHARED_HEAVY_USERS}"))
+    return exact.selectExpr("item_i", "item_j", "n_both", f"{COOCCURRENCE} AS similarity")
+
+
+def _one_side(items: DataFrame, side: str, *names: str) -> DataFrame:
+    return items.selectExpr(*(f"{name} AS {name}_{side}" for name in names))
+
 
+def _ordinary_pairs(entries: DataFrame, count: int) -> DataFrame:
+    """``code_i``, ``code_j`` and their number of ordinary users ``n_both``, for the pairs that can win.
 
-def _contenders(preferences: Preferences, heavy_users: DataFrame, count: int) -> DataFrame:
-    """A superset of the winning pairs, with their exact figures."""
-    flagged = salted_lookup(preferences.rows, heavy_users, "user", "left")
-    mask = F.expr("sort_array(collect_list(if(is_heavy, user, NULL)))")
-    items = stage(flagged.groupBy("item").agg(F.count("*").alias("n"), mask.alias("mask")), "item-masks")
-    items_i, items_j = items.toDF("item_i", "n_i", "mask_i"), items.toDF("item_j", "n_j", "mask_j")
+    An item with more pairs than a block holds has no ``block``. Its pairs are counted where its users are.
+    """
+    entries = spread(entries, "user")
+    listed = F.collect_list(F.struct("code", "n", "n_heavy"))
+    baskets = entries.groupBy("user").agg(*(listed[name].alias(name) for name in ("code", "n", "n_heavy")))
+    shares = entries.groupBy("user", "block").agg(F.collect_list("code").alias("own"))
+    shares = shuffle_join(shares, baskets, "user").drop("user")
+
+    in_blocks = spread(shares.where("block IS NOT NULL"), "block").groupBy("block")
+    pruned = in_blocks.applyInArrow(lambda block: _block_pairs(block, count), "code_i long, code_j long, n_both long")
+    popular = shares.where("block IS NULL").selectExpr("explode(own) AS code_i", "code")
+    popular = popular.selectExpr("code_i", "explode(code) AS code_j").where("code_i != code_j")
+    return pruned.union(popular.groupBy("code_i", "code_j").count())
+
+
+def _block_pairs(baskets: pa.Table, count: int) -> pa.Table:
+    """Count the pairs of each basket's ``own`` items, and drop those that ``count`` others are sure to beat."""
+    (own, own_bounds), (members, bounds) = ragged(baskets["own"]), ragged(baskets["code"])
+    codes, members = np.unique(numbers(members, np.int64), return_inverse=True)
+    own, (n, n_heavy) = np.searchsorted(codes, numbers(own, np.int64)), np.empty((2, len(codes)))
+    n[members], n_heavy[members] = (numbers(ragged(baskets[name])[0]) for name in ("n", "n_heavy"))
+    steps = product_steps(*(np.repeat(part, np.diff(own_bounds)) for part in (bounds[:-1], np.diff(bounds))))
+    cells = np.concatenate([own[left] * len(codes) + members[right] for left, right in steps])
+    cells, n_both = np.unique(cells, return_counts=True)
+    i, j = np.divmod(cells, len(codes))
+    i, j, n_both = (part[i != j] for part in (i, j, n_both))
+
+    # Heavy users can add no more to a pair than either item has of them.
+    unsure, scale = np.minimum(n_heavy[i], n_heavy[j]), np.sqrt(n[i] * n[j])
+    least, most, units = n_both / scale, (n_both + unsure) / scale, 10**SIMILARITY_DECIMALS
+    offset, n_partners = i * 4 * units, np.bincount(i)
+    best_first = np.sort(offset - (least * units).astype(np.int64))
+    last_winner = np.cumsum(n_partners) - n_partners + np.minimum(n_partners, count) - 1
+    close = np.flatnonzero(offset - (most * units).astype(np.int64) <= best_first[last_winner[i]] + 2)
+
+    # The sort is stable, so pairs that tie exactly stay in the order of their partners.
+    close = close[np.lexsort((least[close], i[close]))]
+    is_beaten = np.zeros(len(close), bool)
+    behind = close[count:]
+    ahead = close[: len(behind)]
+    is_beaten[count:] = (i[behind] == i[ahead]) & (least[behind] == least[ahead]) & (unsure[behind] == 0)
+    kept = close[~is_beaten]
+    return pa.table({"code_i": codes[i[kept]], "code_j": codes[j[kept]], "n_both": n_both[kept]})
+
+
+def _heavy_pairs(flagged: DataFrame, items: DataFrame, count: int) -> DataFrame:
+    """``code_i`` and ``code_j`` of the pairs that can win through heavy users alone."""
+    items_i, items_j = _one_side(items, "i", "code", "mask"), _one_side(items, "j", "item", "n", "mask")
     rounding_reach = 2 * 10.0**-SIMILARITY_DECIMALS * items.agg(F.sqrt(F.max("n"))).first()[0]
 
     # Only the least popular items of a mask can be anyone's best partners, so the heavy users are
@@ -59,20 +133,9 @@ def _contenders(preferences: Preferences, heavy_users: DataFrame, count: int) ->
     speakers = delegates.groupBy("mask_i").agg(F.min("item_j").alias("item_i"))
     met = lookup(both_directions(pair_sums(Preferences(delegate_rows, delegates.count()))), speakers, "item_i")
     partners = lookup(met.select("mask_i", "item_j").union(delegates).distinct(), items_j, "item_j")
-    shortlists = stage(_shortlist(partners, count, rounding_reach), "shortlists")
-
-    proposed = salted_lookup(items_i, shortlists, "mask_i").where("item_i != item_j")
-    pairs = (
-        both_directions(pair_sums(replace(preferences, rows=flagged.where("is_heavy IS NULL"))))
-        .union(proposed.selectExpr("item_i", "item_j", "0L AS n_both"))
-        .groupBy("item_i", "item_j")
-        .agg(F.sum("n_both").alias("n_both"))
-    )
-    return (
-        lookup(lookup(pairs, items_i, "item_i"), items_j, "item_j")
-        .withColumn("n_both", F.expr(f"n_both + {_SHARED_HEAVY_USERS}"))
-        .selectExpr("item_i", "item_j", "n_both", f"{COOCCURRENCE} AS similarity")
-    )
+    shortlists = lookup(_shortlist(partners, count, rounding_reach), _one_side(items, "j", "item", "code"), "item_j")
+    proposed = salted_lookup(items_i, stage(shortlists, "shortlists"), "mask_i")
+    return proposed.where("code_i != code_j").select("code_i", "code_j")
 
 
 def _shortlist(partners: DataFrame, count: int, rounding_reach: float) -> DataFrame:

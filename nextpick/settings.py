@@ -26,7 +26,7 @@ class Limit(Enum):
     # Items along one side of a tile of the item-by-item matrix.
     TILE_ITEMS = ("tileItems", 2048)
     # Users with more items than this are not paired out when only the best neighbours are wanted.
-    HEAVY_USER_ITEMS = ("heavyUserItems", 2048)
+    HEAVY_USER_ITEMS = ("heavyUserItems", 32_768)
     # Largest catalogue whose similarities are treated as a matrix; larger ones are joined.
     MATRIX_ITEMS = ("matrixItems", 100_000)
     # Consecutive events of one user that are held in one row.
