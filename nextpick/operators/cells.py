@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from nextpick.operators.batches import at_most, vector_column
 from nextpick.operators.blocks import spread
+from nextpick.operators.joins import shuffle_join
 from nextpick.operators.matching import match_batches, matches_schema, merge_matches
 from nextpick.operators.nearest import COSINE_DECIMALS, CosineScorer, nearest_to_few, unit_vectors, vector_bytes
 from nextpick.operators.ordering import top_per_group
@@ -38,29 +39,40 @@ def approximate_nearest(
     centres = _centres(targets, width, min_cell_size, seed)
     n_visits = _visits_for_recall(vectors, targets, centres, count, recall, seed)
 
-    homes = stage(_with_cells(targets, centres, 1), "homes")
-    visits = stage(_with_cells(vectors, centres, n_visits), "visits")
+    homes = stage(_with_cells(targets, centres, 1).selectExpr("key", "vector", "cells[0] AS cell"), "homes")
+    routes = stage(_with_cells(vectors, centres, n_visits), "routes")
+    first_visits = routes.selectExpr("key", "vector", "double('inf') AS bar", "cells[0] AS cell")
+    nearby = stage(_search_cells(first_visits, homes, count), "nearby")
+
+    # The nearest cell sets a bar. What the other cells offer behind it cannot win, and is never shuffled.
+    bars = nearby.groupBy("key").agg(F.min(F.get("matches.sort_key", count - 1)).alias("bar"))
+    onward = shuffle_join(routes, bars, "key", "left").fillna(math.inf, ["bar"])
+    visits = onward.selectExpr("key", "vector", "bar", f"explode(slice(cells, 2, {n_visits})) AS cell")
+    further = _search_cells(visits, homes, count).where("size(matches) > 0")
+    return merge_matches(nearby.unionByName(further), ["key"], count)
+
+
+def _search_cells(visits: DataFrame, homes: DataFrame, count: int) -> DataFrame:
+    """``key`` and the best ``matches`` in each visited cell, as far as their sort key is within the ``bar``."""
     sizes = _group_counts(homes, "n_parts").join(_group_counts(visits, "n_lanes"), "cell")
 
     def on_grid(side: DataFrame, own: str, other: str) -> DataFrame:
         """A crowded cell becomes a grid of groups: its targets split into parts, its visitors into lanes."""
         # There is one row per centre, and the centres are within the broadcast limit.
         placed = side.join(F.broadcast(sizes), "cell").selectExpr(
-            "key",
-            "vector",
-            "cell",
+            *side.columns,
             f"pmod(xxhash64(key), n_{own}s) AS {own}",
             f"explode(sequence(0, n_{other}s - 1)) AS {other}",
         )
         return spread(placed, "cell", "part", "lane").groupBy("cell", "part", "lane")
 
     def search(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        found = match_batches(CosineScorer(), visitors.to_batches(), residents, ["key"], count, COSINE_DECIMALS)
+        found = match_batches(CosineScorer(), visitors.to_batches(), residents, ["key", "bar"], count, COSINE_DECIMALS)
         return pa.Table.from_batches(list(found))
 
     groups = on_grid(visits, "lane", "part").cogroup(on_grid(homes, "part", "lane"))
-    per_cell = groups.applyInArrow(search, matches_schema(vectors, ["key"], vectors, CosineScorer()))
-    return merge_matches(per_cell, ["key"], count)
+    per_cell = groups.applyInArrow(search, matches_schema(visits, ["key", "bar"], homes, CosineScorer()))
+    return per_cell.selectExpr("key", "filter(matches, found -> found.sort_key <= bar) AS matches")
 
 
 def _centres(targets: DataFrame, width: int, min_cell_size: int, seed: int) -> np.ndarray:
@@ -94,17 +106,18 @@ def _visits_for_recall(
 
 
 def _with_cells(vectors: DataFrame, centres: np.ndarray, n_cells: int) -> DataFrame:
-    """One row per vector and each of its ``n_cells`` nearest cells."""
+    """Add each vector's ``n_cells`` nearest ``cells``, the nearest first."""
     shared = vectors.sparkSession.sparkContext.broadcast(centres)
     step = max(16, (1 << 22) // len(centres))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in at_most(batches, step):
             closeness = unit_vectors(batch["vector"]) @ shared.value.T
-            yield batch.append_column("cells", vector_column(np.argpartition(closeness, -n_cells)[:, -n_cells:]))
+            cells = np.argpartition(closeness, -n_cells)[:, -n_cells:]
+            order = np.argsort(-np.take_along_axis(closeness, cells, axis=1))
+            yield batch.append_column("cells", vector_column(np.take_along_axis(cells, order, axis=1)))
 
-    assigned = vectors.mapInArrow(assign, f"{ddl(vectors)}, cells array<bigint>")
-    return assigned.select("key", "vector", F.explode("cells").alias("cell"))
+    return vectors.mapInArrow(assign, f"{ddl(vectors)}, cells array<bigint>")
 
 
 def _group_counts(side: DataFrame, name: str) -> DataFrame:
