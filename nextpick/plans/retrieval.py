@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextpick.functions.draws import draw_split
@@ -16,7 +16,7 @@ from nextpick.models.training import Schedule
 from nextpick.operators.catalogue import with_labels
 from nextpick.operators.joins import salted_lookup, shuffle_join
 from nextpick.operators.matching import explode_matches
-from nextpick.operators.ordering import dense_index, top_per_group
+from nextpick.operators.ordering import dense_index
 from nextpick.operators.sequences import WINDOW_EVENTS, example_age, numbered_ratings, rating_events, window_samples
 from nextpick.plans.viewing import SPLIT_SEED, TRAIN_SHARE
 from nextpick.session import side_by_side
@@ -126,9 +126,17 @@ def retrieve_then_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     retrieved = movie_scoring.retrieve_unseen_with_clicks(
         profiles, vectors, nets["retrieval"], nets["movie_click"], N_RETRIEVED
     )
-    candidates = explode_matches(retrieved, "retrieval_rank", movie_id="id", score="click")
-    order = [rounded_order(F.col("score"), movie_scoring.LOGIT_DECIMALS).desc(), "movie_id"]
-    best = top_per_group(candidates, ["user_id"], order, TOP_N)
+
+    def by_click(match: Column, place: Column) -> Column:
+        sort_key = -rounded_order(match["click"], movie_scoring.LOGIT_DECIMALS)
+        fields = {"sort_key": sort_key, "id": match["id"], "retrieval_rank": place + 1, "click": match["click"]}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    # A user's candidates are all in one row, so they are ranked there and no task sorts the rows of all its users.
+    ranked = F.slice(F.sort_array(F.transform("matches", by_click)), 1, TOP_N)
+    best = retrieved.select("user_id", F.posexplode(ranked)).selectExpr(
+        "user_id", "pos + 1 AS rank_no", "col.id AS movie_id", "col.retrieval_rank", "col.click AS score"
+    )
     titled = with_labels(best, "movie_id", read_table(spark, data_dir, "movies"), title="title")
     return titled.select("user_id", "rank_no", "movie_id", "title", "retrieval_rank", "score")
 
