@@ -15,6 +15,7 @@ Backward = Callable[[np.ndarray], np.ndarray]
 
 _MOMENTUM, _VARIANCE_DECAY, _STATISTICS_DECAY = 0.9, 0.999, 0.9
 DICE_EPSILON = 1e-9
+_NEGLIGIBLE_MOMENTUM, _STEPS_PER_CLEARING = 1e-30, 32
 
 
 @dataclass(frozen=True)
@@ -62,6 +63,9 @@ class ShardWeights:
         if name not in self._moments:
             self._moments[name] = state[:, 1 : 1 + width].copy(), state[:, 1 + width :].copy()
         step, (mean, square) = float(state[0, 0]), self._moments[name]
+        if step % _STEPS_PER_CLEARING == 0:
+            # An idle unit's momentum would decay to subnormal numbers, which move no weight but are slow to work with.
+            mean[np.abs(mean) < _NEGLIGIBLE_MOMENTUM] = 0
         change = gradient - mean
         mean += np.multiply(change, 1 - _MOMENTUM, out=change)
         np.square(gradient, out=change)
