@@ -126,7 +126,9 @@ class Forest:
         leaves = small_table(
             rows.sparkSession, listed, "tree_no int, leaf_no int, slot int, weight double, rule string"
         )
-        reached = rows.select(F.explode_outer(self.slots()).alias("slot"), is_positive.alias("is_positive"))
+        # Within the explode, the trees would be interpreted and not compiled.
+        routed = rows.select(self.slots().alias("slots"), is_positive.alias("is_positive"))
+        reached = routed.select(F.explode_outer("slots").alias("slot"), "is_positive")
         counts = reached.groupBy("slot").agg(
             F.count("*").alias("n_rows"), F.count_if("is_positive").alias("n_positive")
         )

@@ -38,6 +38,7 @@ from nextpick.models.forest import Forest
 from nextpick.models.logistic import REGRESSION_ROWS_PER_TASK
 from nextpick.operators.blocks import spread_for_fitting
 from nextpick.session import in_parallel, side_by_side
+from nextpick.sources.workspace import stage
 
 # Defaults of the settings that are passed on to the trees, and to the regression.
 TREE_DEFAULTS = {
@@ -234,7 +235,8 @@ class TreeLogisticClassifier(Estimator, _TreeLogisticParams, DefaultParamsReadab
     def _fit_regression(self, dataset: DataFrame, trees: GBTClassificationModel, n_rows: int) -> "TreeLogisticModel":
         model = self._copyValues(TreeLogisticModel(trees))
         combined = spread_for_fitting(model.combineFeatures(dataset), n_rows, REGRESSION_ROWS_PER_TASK)
-        model.regression = self._regression().fit(combined)
+        # Spark ML goes back to its input several times, and would route every row through the trees each time.
+        model.regression = self._regression().fit(stage(combined, "combined"))
         return model
 
 
