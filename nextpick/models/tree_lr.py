@@ -16,7 +16,7 @@ from pyspark.ml.classification import (
     LogisticRegressionSummary,
     LogisticRegressionTrainingSummary,
 )
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import SparseVector, Vector
 from pyspark.ml.param import Param, Params, TypeConverters, shared
@@ -265,18 +265,15 @@ class TreeLogisticModel(Model, _TreeLogisticParams, MLReadable, MLWritable):
 
     def combineFeatures(self, dataset: DataFrame) -> DataFrame:
         """Add the sparse vector of the features followed by each tree's leaf indicators, left to right."""
-        leaves, indicators = ([f"_{kind}{tree}" for tree in range(len(self.leafCounts))] for kind in ("leaf", "slots"))
-        # Told each column's number of values, the encoder is fitted without a pass over the rows.
-        described = (
-            F.col("_leaves")[tree].alias(leaves[tree], metadata={"ml_attr": {"type": "nominal", "num_vals": count}})
-            for tree, count in enumerate(self.leafCounts)
-        )
-        routed = self.withLeaves(dataset, "_leaves").select("*", *described)
-        encoded = OneHotEncoder(inputCols=leaves, outputCols=indicators, dropLast=False).fit(routed).transform(routed)
+        # Each reached leaf is a word in a vocabulary of all leaves, so a row builds one vector and not one per tree.
+        slots = ", ".join(f"string(_leaves[{tree}] + {offset})" for tree, offset in enumerate(self._offsets()))
+        routed = self.withLeaves(dataset, "_leaves").withColumn("_slots", F.expr(f"array({slots})"))
+        vocabulary = [str(slot) for slot in range(sum(self.leafCounts))]
+        encoded = CountVectorizerModel.from_vocabulary(vocabulary, "_slots", "_indicators").transform(routed)
         assembler = VectorAssembler(
-            inputCols=[self.getFeaturesCol(), *indicators], outputCol=self.getOrDefault(self.combinedFeaturesCol)
+            inputCols=[self.getFeaturesCol(), "_indicators"], outputCol=self.getOrDefault(self.combinedFeaturesCol)
         )
-        return assembler.transform(encoded).drop("_leaves", *leaves, *indicators)
+        return assembler.transform(encoded).drop("_leaves", "_slots", "_indicators")
 
     def combinedVector(self, features: Vector) -> SparseVector:
         """``combineFeatures`` for a single vector."""

@@ -2,7 +2,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from nextpick.models.tree_lr import TreeLogisticClassifier
+from nextpick.models.tree_lr import TreeLogisticClassifier, TreeLogisticModel
 
 
 @pytest.fixture(scope="module")
@@ -21,3 +21,16 @@ def test_the_regression_routes_each_row_through_the_trees_once(spark, points):
 
     classifier._fit_regression(points.withColumn("label", counted("label")), *classifier._grow_trees(points))
     assert n_reads.value == 40
+
+
+def test_more_trees_build_no_more_vectors_per_row(points, capsys):
+    def n_vector_calls(n_trees):
+        trees, _ = TreeLogisticClassifier(numTrees=n_trees, maxDepth=1)._grow_trees(points)
+        model = TreeLogisticModel(trees)
+        combined = model.combineFeatures(points)
+        for features, vector in combined.select("features", model.getCombinedFeaturesCol()).collect():
+            assert vector.toArray().tolist() == model.combinedVector(features).toArray().tolist()
+        combined.explain()
+        return capsys.readouterr().out.count("UDF(")
+
+    assert n_vector_calls(2) == n_vector_calls(4)
