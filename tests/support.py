@@ -17,6 +17,22 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
+def shuffled_rows(frame: DataFrame) -> list[int]:
+    """Run a plan, and give the number of rows that each of its shuffles wrote."""
+
+    def written(node) -> list[int]:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own = [node.metrics().apply("shuffleRecordsWritten").value()] if node.nodeName() == "Exchange" else []
+        children = node.children()
+        return own + [count for place in range(children.size()) for count in written(children.apply(place))]
+
+    frame.collect()
+    return written(frame._jdf.queryExecution().executedPlan())
+
+
 def table_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
