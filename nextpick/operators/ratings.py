@@ -1,10 +1,13 @@
 """From raw rating and review rows to the clean views that the recommenders work on."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextpick.functions.numbers import is_finite
-from nextpick.operators.joins import with_stored
+from nextpick.operators.blocks import spread
+from nextpick.operators.joins import salt_count, with_stored
 
 RATING_COLUMNS = ("user_id", "movie_id", "rating", "rated_at")
 REVIEW_COLUMNS = ("reviewer_id", "asin", "overall", "unix_review_time")
@@ -31,6 +34,18 @@ def current_ratings(ratings: DataFrame, columns: tuple[str, ...] = RATING_COLUMN
     return latest.select(user, item, f"latest.{value}", f"latest.{time}")
 
 
+def deduplicate_by_user(ratings: DataFrame, deduplicate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``deduplicate(ratings)`` on a shuffle by ``user_id`` alone, which then serves the next steps by user too.
+
+    ``deduplicate`` keeps the columns and leaves one row per user and movie. A hot user's rows also pass
+    through it beforehand, spread over all tasks, so that their own task gets at most one row per movie.
+    """
+    n_salts = salt_count(ratings.where("user_id IS NOT NULL"), "user_id")
+    if n_salts is not None:
+        ratings = ratings.where(n_salts == 1).unionByName(deduplicate(ratings.where(n_salts > 1)))
+    return deduplicate(spread(ratings, "user_id"))
+
+
 def rating_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """The delivered ratings that are newer than the stored ones, with ``outcome`` 'inserted' or 'updated'."""
     version = F.struct("rated_at", "rating")

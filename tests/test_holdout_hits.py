@@ -1,10 +1,12 @@
 import pytest
 
 from nextpick.operators.pairs import Preferences
+from nextpick.operators.ratings import current_ratings, deduplicate_by_user
 from nextpick.operators.recommend import recommend
 from nextpick.plans import collaborative, collaborative_sql
 from nextpick.settings import Limit
-from nextpick.sources.tables import small_table
+from nextpick.sources.tables import SCHEMAS, small_table
+from nextpick.sources.workspace import stage
 from tests.support import assert_matches_sql, assert_same_rows, shuffled_rows, write_rows
 
 
@@ -27,3 +29,32 @@ def test_targets_keep_only_their_own_recommendations(spark, set_limits, limits):
     targets = small_table(spark, targets, "user long, item string")
     assert_same_rows(recommend(preferences, links, 2, targets), [(1, 2, "c", 0.5)])
     assert_same_rows(recommend(preferences, links, None, targets), [(1, "c", 0.5), (2, "d", 0.25)])
+
+
+def test_deduplicating_and_holding_out_share_one_shuffle(spark, small_dir, monkeypatch):
+    shuffles = {}
+
+    def counting_stage(rows, purpose):
+        shuffles[purpose] = len(shuffled_rows(rows))
+        return stage(rows, purpose)
+
+    monkeypatch.setattr("nextpick.plans.collaborative.stage", counting_stage)
+    monkeypatch.setattr("nextpick.operators.pairs.stage", counting_stage)
+    collaborative.cf_holdout_hit_rate(spark, small_dir)
+    assert [shuffles[purpose] for purpose in ("ratings", "held-out", "prefs")] == [1, 0, 0]
+
+
+def test_null_and_tied_times_repeats_and_single_movies(spark, tmp_path):
+    ratings = [(1, 1, 2.0, None), (1, 2, 3.0, None), (2, 1, 4.0, 5), (2, 2, 1.0, None), (2, 3, 5.0, 5)]
+    ratings += [(3, 1, 1.0, 1), (3, 1, 2.0, 9), (3, 2, 2.0, 5), (4, 2, 3.0, 1), (4, 2, 3.0, 1), (4, None, 3.0, 2)]
+    ratings += [(5, 1, 3.0, 1), (5, 2, float("nan"), 2), (5, 3, None, 3), (None, 1, 1.0, 1), (None, 3, 1.0, 2)]
+    write_rows(spark, tmp_path, "ratings", ratings)
+    expected = [(measure, 3, 2, 2 / 3) for measure in ("cooccurrence", "cosine", "euclidean")]
+    assert_same_rows(collaborative.cf_holdout_hit_rate(spark, str(tmp_path)), expected)
+
+
+def test_a_hot_user_reaches_their_task_with_one_row_per_movie(spark, tiny_limits):
+    rows = [(1, time % 3, 1.0, time) for time in range(900)] + [(2, 1, 1.0, 1), (2, 1, 2.0, 1), (None, 1, 1.0, 1)]
+    current = deduplicate_by_user(small_table(spark, rows, SCHEMAS["ratings"]).coalesce(2), current_ratings)
+    assert max(shuffled_rows(current)) <= 6
+    assert_same_rows(current, [(1, 0, 1.0, 897), (1, 1, 1.0, 898), (1, 2, 1.0, 899), (2, 1, 2.0, 1)])
