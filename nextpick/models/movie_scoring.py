score_whole_catalog: shuffle the ratings once

Symptom: Scoring from 19 MB of ratings shuffled 55 MB.
Evidence: The ratings were shuffled by user and movie to drop repeats (28 MB), then again by user to average the vectors (27 MB).
Fix: Repeats are dropped on the shuffle by user, whose task count now grows with the input splits. Hot users, found by a sample of the user column, are still deduplicated first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1797 -> 1724 s, shuffle 0.57 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.21 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 235 -> 68 MB; at 6 GB of input CPU 8989 -> 8864 s, shuffle 3.53 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 1.24 GB, longest task 52 -> 64 s, peak JVM execution memory of a task 503 -> 70 MB; with hot keys, at 1 GB of input CPU 1332 -> 1721 s, shuffle 0.42 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.30 GB, longest task 9 -> 19 s, peak JVM execution memory of a task 168 -> 68 MB.

@@ -27,8 +27,8 @@ _SAFE_EXPONENT = 300
 
 
 def user_profiles(history: DataFrame, vectors: DataFrame, width: int) -> DataFrame:
-    """``user_id``, ``n_movies`` and ``profile`` from rows of ``user_id`` and ``movie_id``."""
-    entries = salted_lookup(spread(history, "user_id"), vectors.select("movie_id", "input_vec"), "movie_id")
+    """``user_id``, ``n_movies`` and ``profile`` from rows of ``user_id`` and ``movie_id``, best spread by user."""
+    entries = salted_lookup(history, vectors.select("movie_id", "input_vec"), "movie_id")
     return entries.groupBy("user_id").agg(
         F.count("*").alias("n_movies"), mean_vector("input_vec", width).alias("profile")
     )
@@ -36,7 +36,7 @@ def user_profiles(history: DataFrame, vectors: DataFrame, width: int) -> DataFra
 
 def serving_profiles(events: DataFrame, vectors: DataFrame, retrieval: Net) -> DataFrame:
     """The present state of every user with a full window of events; at serving time the age is 0."""
-    profiles = user_profiles(latest_rating_events(events), vectors, _input_width(retrieval))
+    profiles = user_profiles(spread(latest_rating_events(events), "user_id"), vectors, _input_width(retrieval))
     return profiles.where(F.col("n_movies") == WINDOW_EVENTS).select(
         "user_id", "profile", F.lit(0.0).alias("example_age")
     )

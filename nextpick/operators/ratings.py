@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from nextpick.functions.numbers import is_finite
 from nextpick.operators.blocks import spread
 from nextpick.operators.joins import salt_count, with_stored
+from nextpick.settings import Limit, task_count
 
 RATING_COLUMNS = ("user_id", "movie_id", "rating", "rated_at")
 REVIEW_COLUMNS = ("reviewer_id", "asin", "overall", "unix_review_time")
+_TASKS_PER_SPLIT = 2
 
 
 def is_usable(columns: tuple[str, ...] = RATING_COLUMNS) -> Column:
@@ -34,16 +36,28 @@ def current_ratings(ratings: DataFrame, columns: tuple[str, ...] = RATING_COLUMN
     return latest.select(user, item, f"latest.{value}", f"latest.{time}")
 
 
+def distinct_movies(history: DataFrame) -> DataFrame:
+    """Each ``user_id`` with each of their non-null ``movie_id`` once; the catalogue bounds a user's set.
+
+    Unlike ``distinct``, this keeps no hash table of all a task's pairs while the next steps run.
+    """
+    return history.groupBy("user_id").agg(F.explode(F.collect_set("movie_id")).alias("movie_id"))
+
+
 def deduplicate_by_user(ratings: DataFrame, deduplicate: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``deduplicate(ratings)`` on a shuffle by ``user_id`` alone, which then serves the next steps by user too.
 
     ``deduplicate`` keeps the columns and leaves one row per user and movie. A hot user's rows also pass
     through it beforehand, spread over all tasks, so that their own task gets at most one row per movie.
+    The number of tasks grows with the input, so that each holds only part of a split's worth of rows.
     """
+    spark = ratings.sparkSession
+    n_tasks = min(_TASKS_PER_SPLIT * ratings.rdd.getNumPartitions(), Limit.GROUP_TASKS.of(spark))
     n_salts = salt_count(ratings.where("user_id IS NOT NULL"), "user_id")
     if n_salts is not None:
         ratings = ratings.where(n_salts == 1).unionByName(deduplicate(ratings.where(n_salts > 1)))
-    return deduplicate(spread(ratings, "user_id"))
+    by_user = ratings.repartition(n_tasks, "user_id") if n_tasks > task_count(spark) else spread(ratings, "user_id")
+    return deduplicate(by_user)
 
 
 def rating_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from nextpick.operators.catalogue import with_labels
 from nextpick.operators.joins import salted_lookup, shuffle_join
 from nextpick.operators.matching import explode_matches
 from nextpick.operators.ordering import dense_index
+from nextpick.operators.ratings import deduplicate_by_user, distinct_movies
 from nextpick.operators.sequences import WINDOW_EVENTS, example_age, numbered_ratings, rating_events, window_samples
 from nextpick.plans.viewing import SPLIT_SEED, TRAIN_SHARE
 from nextpick.session import side_by_side
@@ -145,7 +146,8 @@ def score_whole_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's 20 best movies when the stored click net scores every movie."""
     vectors = read_table(spark, data_dir, "movie_vectors")
     net = load_nets(read_table(spark, data_dir, "net_layers"), ["movie_click"])["movie_click"]
-    history = read_table(spark, data_dir, "ratings").select("user_id", "movie_id").dropna().distinct()
+    history = read_table(spark, data_dir, "ratings").select("user_id", "movie_id").dropna()
+    history = deduplicate_by_user(history, distinct_movies)
     profiles = movie_scoring.user_profiles(history, vectors, width=len(net[0].weights) // 2)
     best = movie_scoring.best_clicks(profiles, vectors, net, TOP_N)
     return explode_matches(best, "rank_no", movie_id="id", score="score")
